@@ -1,0 +1,68 @@
+"""Keep the game and player dimensions current from single fetches, which may arrive in any order.
+
+Each dimension gains a ``fetched_at`` column, so that a late, older fetch cannot overwrite a newer one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from scorebook.operators.execution import cached, together
+from scorebook.operators.latest import latest_fetch
+from scorebook.plans.quarantine import record_rejects
+from scorebook.schemas import DIM_GAMES, DIM_PLAYERS, DIM_TEAMS, PROFILE_FEED, SCHEDULE_FEED, Table
+from scorebook.sources.tables import read_table, trial_warehouse
+from scorebook.sources.warehouse import Change, Warehouse
+from scorebook.streaming.replay import BATCHES, replay
+from scorebook.streaming.sinks import start_changes
+from scorebook.transforms.games import read_schedule, storable
+from scorebook.transforms.players import read_profiles, with_team_ids
+from scorebook.transforms.rejects import rejects_of
+
+
+def merge_newer(change: Change, table: Table, candidates: DataFrame) -> None:
+    """Merge each key's newest storable candidate unless the stored row is newer, and record the refused."""
+    (key,) = table.key
+    change.declare(table.with_columns(fetched_at="timestamp"))
+    stored = change.read(table).selectExpr(key, "fetched_at AS stored_at")
+    newest = latest_fetch(storable(candidates), key).join(stored, key, "left")
+
+    def merge() -> None:
+        with cached(newest.where("stored_at IS NULL OR stored_at < fetched_at")) as newer:
+            if newer.count():
+                change.merge(table, newer)
+
+    together(change.spark, merge, lambda: record_rejects(change, rejects_of(candidates, table).distinct()))
+
+
+def start_live_scores(schedule: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Start merging a stream of schedule records into the games, without waiting for box scores."""
+
+    def apply(change: Change, batch: DataFrame) -> None:
+        merge_newer(change, DIM_GAMES, read_schedule(batch))
+
+    return start_changes(schedule, warehouse, "live_scores", apply, every)
+
+
+def start_player_upserts(profiles: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Start merging a stream of profiles into the players, whether or not they have appeared in a game."""
+
+    def apply(change: Change, batch: DataFrame) -> None:
+        merge_newer(change, DIM_PLAYERS, with_team_ids(read_profiles(batch), change.read(DIM_TEAMS)))
+
+    return start_changes(profiles, warehouse, "player_upserts", apply, every)
+
+
+def stream_live_scores(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Replay the schedule feed into the stored games, and return them."""
+    warehouse = trial_warehouse(spark, data_dir, DIM_GAMES)
+    start_live_scores(replay(read_table(spark, data_dir, SCHEDULE_FEED), batches), warehouse).awaitTermination()
+    return warehouse.read(DIM_GAMES)
+
+
+def stream_player_upserts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Replay the profile feed into the stored players, and return them."""
+    warehouse = trial_warehouse(spark, data_dir, DIM_PLAYERS, DIM_TEAMS)
+    start_player_upserts(replay(read_table(spark, data_dir, PROFILE_FEED), batches), warehouse).awaitTermination()
+    return warehouse.read(DIM_PLAYERS)
