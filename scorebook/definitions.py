@@ -9,13 +9,21 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _INCLUDE = re.compile(r"^-- include: (\w+)$", re.MULTILINE)
 
 
+def _source(job: Callable) -> Traversable:
+    return files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+
+
+def has_sql_definition(job: Callable) -> bool:
+    """Fitted models and approximations have none."""
+    return _source(job).is_file()
+
+
 def sql_definition(job: Callable) -> str:
     """The SQL that states a job's result."""
-    package = job.__module__.rpartition(".")[0]
-    statement = (files(package) / "sql" / f"{job.__name__}.sql").read_text()
     shared = files("scorebook.transforms") / "sql"
-    return _INCLUDE.sub(lambda line: (shared / f"{line[1]}.sql").read_text().strip() + ",", statement)
+    return _INCLUDE.sub(lambda line: (shared / f"{line[1]}.sql").read_text().strip() + ",", _source(job).read_text())

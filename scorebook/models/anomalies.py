@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from scorebook.audits.consistency import impossibility_rules
 from scorebook.functions.rules import first_broken
+from scorebook.functions.stats import row_count
 from scorebook.operators.joins import lookup, union_all
+from scorebook.operators.latest import greatest_per_key
 from scorebook.operators.ranking import with_place
 from scorebook.schemas import BATTING_LOG, DIM_GAMES, PITCHING_LOG
 from scorebook.sources.scratch import checkpoint
@@ -25,43 +27,49 @@ PRIOR_LINES = 1
 # The least variance assumed on the square-root scale, which is that of pure Poisson luck.
 LUCK_VARIANCE = 0.25
 
-
-def _root(stat: str) -> Column:
-    """Anscombe's transform, under which small and large counts scatter alike."""
-    return F.sqrt(F.col(stat) + 0.375)
+# Counts are compared as sqrt(count + this), Anscombe's transform, under which small and large ones scatter alike.
+OFFSET = 0.375
 
 
 def line_surprises(log: DataFrame, role: Role) -> DataFrame:
-    """Give every possible line its most surprising stat, in standard deviations from the player's other lines."""
-    stats = WATCHED_STATS[role.name]
-    lines = log.where(first_broken(impossibility_rules(role)).isNull())
-    moments = {f"{stat}_{power}": F.sum(_root(stat) ** power) for stat in stats for power in range(3)}
-    habits = checkpoint(lines.groupBy("player_id").agg(*(total.alias(name) for name, total in moments.items())))
-    league = habits.agg(*(F.sum(name).alias(name) for name in moments)).first()
-
-    def judge(stat: str) -> Column:
-        def mean_of_others(power: int) -> Column:
-            league_mean = league[f"{stat}_{power}"] / league[f"{stat}_0"] if league[f"{stat}_0"] else 0.0
-            others = F.col(f"{stat}_{power}") - _root(stat) ** power
-            return (others + PRIOR_LINES * league_mean) / (F.col(f"{stat}_0") - 1 + PRIOR_LINES)
-
-        usual = mean_of_others(1)
-        scatter = F.sqrt(F.greatest(mean_of_others(2) - usual**2, F.lit(LUCK_VARIANCE)))
-        return F.struct(
-            (F.abs(_root(stat) - usual) / scatter).alias("surprise"),
-            F.lit(stat).alias("stat"),
-            F.col(stat).cast("double").alias("stat_value"),
-            F.greatest(usual**2 - 0.375, F.lit(0.0)).alias("usual_value"),
-        )
-
-    judged = lookup(lines, habits, "player_id", "inner").withColumn("worst", F.greatest(*map(judge, stats)))
-    return judged.select(F.lit(role.name).alias("log_name"), "player_id", "game_id", "game_date", "worst.*")
+    """One row per possible line and watched stat: how many standard deviations it is from the player's others."""
+    stats = list(WATCHED_STATS[role.name])
+    figures = (
+        log.where(first_broken(impossibility_rules(role)).isNull())
+        .select("player_id", "game_id", "game_date", F.posexplode(F.array(*stats)).alias("stat_no", "stat_value"))
+        .withColumn("root", F.sqrt(F.col("stat_value") + OFFSET))
+        .dropna(subset="root")
+    )
+    root = F.col("root")
+    moments = row_count("lines"), F.sum(root).alias("total"), F.sum(root * root).alias("squares")
+    habits = checkpoint(figures.groupBy("player_id", "stat_no").agg(*moments))
+
+    # The league has one row per watched stat.
+    league = habits.groupBy("stat_no").agg(
+        *((F.sum(name) / F.sum("lines")).alias(f"league_{name}") for name in ("total", "squares"))
+    )
+    known = lookup(figures, habits, ["player_id", "stat_no"], "inner").join(F.broadcast(league), "stat_no")
+
+    def mean_of_others(name: str, own: Column) -> Column:
+        return (F.col(name) - own + PRIOR_LINES * F.col(f"league_{name}")) / (F.col("lines") - 1 + PRIOR_LINES)
+
+    usual = mean_of_others("total", root)
+    scatter = F.sqrt(F.greatest(mean_of_others("squares", root * root) - usual * usual, F.lit(LUCK_VARIANCE)))
+    return known.select(
+        F.lit(role.name).alias("log_name"),
+        *("player_id", "game_id", "game_date"),
+        F.get(F.lit(stats), "stat_no").alias("stat"),
+        F.col("stat_value").cast("double"),
+        F.greatest(usual * usual - OFFSET, F.lit(0.0)).alias("usual_value"),
+        (F.abs(root - usual) / scatter).alias("surprise"),
+    )
 
 
 def rank_surprises(batting: DataFrame, pitching: DataFrame, games: DataFrame, min_surprise: float = 3.5) -> DataFrame:
-    """Rank each log's surprising lines. ``in_facts`` says whether a line already counts in the facts."""
+    """Rank each log's lines by their most surprising stat. ``in_facts`` says whether the facts count a line."""
     surprises = union_all([line_surprises(batting, BATTING), line_surprises(pitching, PITCHING)])
-    flagged = checkpoint(surprises.where(F.col("surprise") >= min_surprise))
+    line_key = ["log_name", "player_id", "game_id"]
+    flagged = checkpoint(greatest_per_key(surprises.where(surprises.surprise >= min_surprise), line_key, ["surprise", "stat"]))
     return (
         with_place(flagged, ["log_name"], "surprise", band_width=0.001)
         .join(games.select("game_id", F.lit(True).alias("in_facts")), "game_id", "left")

@@ -114,9 +114,13 @@ def strikeout_forecasts(pitching: DataFrame, batting: DataFrame, cutoff: date =
         *(F.when(timed, F.lit(1)).alias("timed"), F.when(timed, lines.ip).alias("timed_ip")),
         F.when(timed, lines.k).alias("timed_k"),
     )
-    at_bats = batting.where("k BETWEEN 0 AND ab").selectExpr("team_id AS opposing_team_id", "game_date", "ab", "k AS whiffs")
+    at_bats = batting.where("k BETWEEN 0 AND ab").selectExpr(
+        "team_id AS opposing_team_id", "game_date", "ab", "k AS whiffs"
+    )
     pitchers = totals_before(outings, ["player_id"], outings.columns[2:])
-    opponents = totals_before(at_bats, ["opposing_team_id"], ["ab", "whiffs"])
+    # The dates to forecast are listed too, so that no feature depends on that day's batting lines.
+    dates = lines.select("opposing_team_id", "game_date")
+    opponents = totals_before(union_all([at_bats, dates]), ["opposing_team_id"], ["ab", "whiffs"])
 
     length = _shrunk("timed_ip", "timed", TYPICAL_IP_PER_OUTING, 0.3)
     features = F.array(

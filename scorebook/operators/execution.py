@@ -5,15 +5,31 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Without this setting a cache keeps one partition per shuffle partition, however few rows it holds,
+# and every write from it makes as many files. Spark reads it at the moment of caching.
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_CACHING = Lock()
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. They keep their lineage, so lost parts are recomputed."""
-    rows.persist()
+    """Cache rows for the length of a block. They keep their lineage, so lost parts are recomputed.
+
+    Once they have been counted their size is known, and Spark broadcasts them in joins if they are few.
+    """
+    settings = rows.sparkSession.conf
+    with _CACHING:
+        previous = settings.get(_COALESCE_CACHES)
+        settings.set(_COALESCE_CACHES, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_COALESCE_CACHES, previous)
     try:
         yield rows
     finally:

@@ -46,6 +46,12 @@ def refresh_fact_for_games(change: Change, role: Role, games: DataFrame) -> None
     refresh_fact(change, role, lines_of_games(change.read(role.log), games).select("player_id", season_of()))
 
 
+def refresh_fact_for_corrections(change: Change, role: Role, corrected: DataFrame) -> None:
+    """Refresh the seasons that corrected lines are in now, and those that they were in before the change."""
+    former = change.base.read(role.log).join(corrected, list(role.log.key), "left_semi")
+    refresh_fact(change, role, former.union(corrected.select(*former.columns)).select("player_id", season_of()))
+
+
 def _season_to_date(
     spark: SparkSession, data_dir: str, role: Role, player_id: int | None, season: int | None
 ) -> DataFrame:

@@ -19,10 +19,10 @@ from scorebook.transforms.roles import BATTING, PITCHING, Role
 
 
 def line_rejects(change: Change, role: Role, judged: DataFrame) -> DataFrame:
-    """The refused lines, except sides that are stored only because this same load ran before."""
-    own_sides = change.base.written_by(role.log, change.label).select("game_id", "is_home").distinct()
-    repeats = own_sides.withColumn("reason", F.lit("already_stored"))
-    return rejects_of(judged, role.log).join(repeats, repeats.columns, "left_anti")
+    """The refused lines, except those that an earlier run of the same load stored exactly as they are."""
+    line = F.struct(*role.log.columns).alias("line")
+    own = change.base.written_by(role.log, change.label).select(line)
+    return rejects_of(judged.select("*", line).join(own, "line", "left_anti"), role.log)
 
 
 def append_sides(change: Change, role: Role, boxscores: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -31,9 +32,9 @@ def compact(change: Change, table: Table | str) -> None:
     change.replace(definition, rows.repartitionByRange(*order) if definition.sort_by else rows.hint("rebalance"))
 
 
-def compact_logs(warehouse: Warehouse) -> None:
+def compact_tables(warehouse: Warehouse, tables: Sequence[Table | str]) -> None:
     with warehouse.change("compact") as change:
-        together(warehouse.spark, *(partial(compact, change, role.log) for role in ROLES))
+        together(warehouse.spark, *(partial(compact, change, table) for table in tables))
 
 
 def replace_table(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
@@ -75,8 +76,9 @@ def season_inventory(log: DataFrame) -> DataFrame:
 
 def compact_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite both logs by season in player and date order, and describe each season from the new files."""
-    warehouse = trial_warehouse(spark, data_dir, *(role.log for role in ROLES))
-    compact_logs(warehouse)
+    logs = [role.log for role in ROLES]
+    warehouse = trial_warehouse(spark, data_dir, *logs)
+    compact_tables(warehouse, logs)
     return union_all(
         season_inventory(warehouse.read(role.log)).select(F.lit(role.name).alias("log_name"), "*") for role in ROLES
     )

@@ -31,19 +31,26 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_tables(spark, data_dir, table)[0]
 
 
+def stream_table(spark: SparkSession, data_dir: str, table: Table, batch_bytes: int | None = None) -> DataFrame:
+    """Stream the Parquet files that land in a table's folder, at most about ``batch_bytes`` at a time."""
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(table.ddl).options(**limit).parquet(table_path(data_dir, table))
+
+
 def buckets_for(spark: SparkSession, data_dir: str) -> int:
     """A bucket count that suits a warehouse built from a data folder of this size."""
     return max(1, min(MAX_BUCKETS, ceil(Folder(spark, data_dir).size() / BYTES_PER_BUCKET)))
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-    """A scratch warehouse that starts with the given tables of a Parquet data folder.
+    """A scratch warehouse that starts with the given tables of a data folder.
 
     The tables are attached, not copied, and the data folder is never written to. That shows what a job
     would do to them for no more than the cost of the job.
     """
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), buckets_for(spark, data_dir))
+    source = Warehouse(spark, data_dir).snapshot()
     with warehouse.change("attach") as change:
         for table in tables:
-            change.attach(table, table_path(data_dir, table))
+            change.attach(table, *(source.paths(table) if source.version else [table_path(data_dir, table)]))
     return warehouse

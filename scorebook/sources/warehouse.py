@@ -42,7 +42,7 @@ class StoredTable:
 
     table: Table
     folders: tuple[str, ...] = ()
-    attached: str | None = None
+    attached: tuple[str, ...] = ()
 
     @property
     def has_data(self) -> bool:
@@ -50,7 +50,7 @@ class StoredTable:
 
     @classmethod
     def parse(cls, entry: dict) -> StoredTable:
-        return cls(Table(**entry["table"]), tuple(entry["folders"]), entry["attached"])
+        return cls(Table(**entry["table"]), tuple(entry["folders"]), tuple(entry["attached"]))
 
 
 def _partition_of(folder: str) -> tuple[str, ...]:
@@ -101,6 +101,11 @@ class Snapshot:
         partition, *_ = self.layout(stored.table).values()
         return rows.where(partition.isin(list(partitions))) if stored.attached else rows
 
+    def paths(self, table: Table | str) -> list[str]:
+        """Where a table's Parquet files are, for tools that read them directly."""
+        stored = self.stored(table)
+        return [*stored.attached, *(self.root / folder for folder in stored.folders)]
+
     def written_by(self, table: Table, label: str) -> DataFrame:
         """Read the rows that changes of this label wrote, without scanning the rest."""
         stored = self.stored(table)
@@ -110,7 +115,7 @@ class Snapshot:
     def _rows(self, stored: StoredTable) -> DataFrame:
         table = stored.table
         reader = self.spark.read.schema(table.ddl)
-        parts = [reader.parquet(stored.attached)] if stored.attached else []
+        parts = [reader.parquet(*stored.attached)] if stored.attached else []
         if stored.folders:
             paths = [self.root / folder for folder in stored.folders]
             parts.append(reader.option("basePath", self.root / table.name).parquet(*paths))
@@ -145,9 +150,10 @@ class Change(Snapshot):
     def truncate(self, table: Table) -> None:
         self.tables[table.name] = StoredTable(table)
 
-    def attach(self, table: Table, path: str) -> None:
+    def attach(self, table: Table, *paths: str) -> None:
         """Make a table of existing Parquet data, which is neither copied nor ever written to."""
-        self.tables[table.name] = StoredTable(table, attached=Folder(self.spark, path).location)
+        locations = tuple(Folder(self.spark, path).location for path in paths)
+        self.tables[table.name] = StoredTable(table, attached=locations)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         stored = self.stored(table)

@@ -28,8 +28,7 @@ REQUIRED_FIELDS = {
     "venue_id": "venue_id",
 }
 
-# Where games name a team or venue differently, the game that is greatest in these columns decides.
-NAME_PRECEDENCE = ("game_date", "fetched_at", "game_id")
+_OFFERED_BY = ("game_id", "fetched_at", "precedence")
 
 
 def storable(candidates: DataFrame) -> DataFrame:
@@ -37,7 +36,10 @@ def storable(candidates: DataFrame) -> DataFrame:
 
 
 def read_schedule(schedule: DataFrame) -> DataFrame:
-    """Type each schedule record as a game row that keeps its names and fetch time."""
+    """Type each schedule record as a game row that keeps its names and fetch time.
+
+    Where games name a team or venue differently, the one with the greatest ``precedence`` decides.
+    """
     games = schedule.select(
         "game_id",
         F.col("home_id").alias("home_team_id"),
@@ -50,7 +52,8 @@ def read_schedule(schedule: DataFrame) -> DataFrame:
         *("venue_id", "home_name", "away_name", "venue_name", "fetched_at"),
     )
     missing = {field: F.col(column).isNull() for field, column in REQUIRED_FIELDS.items()}
-    return games.withColumn("reason", first_broken(missing))
+    precedence = F.struct("game_date", "fetched_at", "game_id")
+    return games.withColumns({"precedence": precedence, "reason": first_broken(missing)})
 
 
 def latest_games(schedule: DataFrame) -> DataFrame:
@@ -84,21 +87,21 @@ def team_offers(games: DataFrame) -> DataFrame:
         "null_name": F.col("team_name").isNull(),
         "long_name": longer_than("team_name", TEAM_NAME_WIDTH),
     }
-    offers = games.select(*NAME_PRECEDENCE, F.inline(F.array(side("home", 1), side("away", 0))))
+    offers = games.select(*_OFFERED_BY, F.inline(F.array(side("home", 1), side("away", 0))))
     return offers.withColumn("reason", first_broken(rules))
 
 
 def venue_offers(games: DataFrame) -> DataFrame:
     """The venue that each game names. A null name is allowed."""
     rules = {"null_id": F.col("venue_id").isNull(), "long_name": longer_than("venue_name", VENUE_NAME_WIDTH)}
-    return games.select(*NAME_PRECEDENCE, "venue_id", "venue_name", first_broken(rules).alias("reason"))
+    return games.select(*_OFFERED_BY, "venue_id", "venue_name", first_broken(rules).alias("reason"))
 
 
 def team_rows(games: DataFrame, load_date: date) -> DataFrame:
     """One row per team, stamped with the load date. Within one game the away name wins."""
-    winners = greatest_per_key(storable(team_offers(games)), ["team_id"], [*NAME_PRECEDENCE, -F.col("is_home")])
+    winners = greatest_per_key(storable(team_offers(games)), ["team_id"], ["precedence", -F.col("is_home")])
     return winners.withColumn("modified", F.lit(load_date))
 
 
 def venue_rows(games: DataFrame) -> DataFrame:
-    return greatest_per_key(storable(venue_offers(games)), ["venue_id"], NAME_PRECEDENCE)
+    return greatest_per_key(storable(venue_offers(games)), ["venue_id"], ["precedence"])

@@ -42,7 +42,7 @@ def with_game_context(boxscores: DataFrame, games: DataFrame) -> DataFrame:
 
 def latest_boxscores(boxscores: DataFrame, games: DataFrame) -> DataFrame:
     """The latest box score of each given game, with the game's date and teams."""
-    return latest_fetch(with_game_context(boxscores, games), "game_id")
+    return latest_fetch(boxscores, "game_id").join(games.select("game_id", *GAME_CONTEXT), "game_id")
 
 
 def sides(boxscores: DataFrame, role: Role) -> DataFrame:
