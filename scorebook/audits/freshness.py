@@ -1,4 +1,4 @@
-"""Audits of how far the stored tables lag behind the feeds."""
+"""Audits of how far the stored tables lag behind their sources."""
 
 from __future__ import annotations
 
@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.dates import each_day, season_of
 from scorebook.functions.stats import row_count, sums
-from scorebook.operators.joins import lookup, union_all
+from scorebook.operators.joins import union_all
 from scorebook.operators.latest import latest_fetch
 from scorebook.schemas import BATTING_LOG, BATTING_TOTALS, BOXSCORE_FEED, DIM_GAMES, SCHEDULE_FEED
+from scorebook.sources.scratch import materialize
 from scorebook.sources.tables import read_tables
 from scorebook.transforms.conflicts import LINE_KEY, lines_of_games
-from scorebook.transforms.facts import PLAYER_SEASON, counted_lines
+from scorebook.transforms.facts import PLAYER_SEASON, counted_lines, fact_rows
 from scorebook.transforms.games import fetched_games, latest_games, storable
-from scorebook.transforms.lines import first_line_per_player, latest_boxscores, lists_of, log_lines, typed_lines
-from scorebook.transforms.roles import BATTING
+from scorebook.transforms.lines import (
+    GAME_CONTEXT,
+    first_line_per_player,
+    latest_boxscores,
+    lists_of,
+    log_lines,
+    typed_lines,
+)
+from scorebook.transforms.roles import BATTING, Role
 
 
 def calendar_runs(games: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -59,11 +67,12 @@ def frozen_stats(log: DataFrame, boxscores: DataFrame) -> DataFrame:
 
 def restated_seasons(boxscores: DataFrame, schedule: DataFrame, log: DataFrame, games: DataFrame) -> DataFrame:
     """Per player-season, the appearances that loading the feeds would publish, and the fact rows they move."""
-    arriving = storable(fetched_games(schedule, boxscores))
+    arriving = materialize(storable(fetched_games(schedule, boxscores)).select("game_id", *GAME_CONTEXT))
     fetched = storable(log_lines(latest_boxscores(lists_of(boxscores, BATTING), arriving), BATTING))
     logged = lines_of_games(log, arriving).select(*LINE_KEY, "game_date")
     unlogged = fetched.select(*logged.columns).distinct().join(logged, LINE_KEY, "left_anti")
-    new = unlogged.unionByName(lookup(logged, games, "game_id", "left_anti"))
+    uncounted = lines_of_games(log, arriving.join(games, "game_id", "left_anti"))
+    new = unlogged.union(uncounted.select(*unlogged.columns))
 
     events = union_all(
         [
@@ -88,6 +97,26 @@ def restated_seasons(boxscores: DataFrame, schedule: DataFrame, log: DataFrame,
     )
 
 
+def stale_seasons(stored_fact: DataFrame, log: DataFrame, games: DataFrame, role: Role) -> DataFrame:
+    """The player-seasons whose stored fact rows are not what the log now gives; ``refresh_fact`` takes them."""
+    key = [*PLAYER_SEASON, "game_date"]
+    # Rates follow from the totals. Innings are compared to a millionth, since sums of odd fractions vary.
+    totals = [F.col(name) for name, kind in role.fact.columns.items() if kind == "bigint" and name not in key]
+    figures = F.struct(*totals, *([F.round("ip", 6)] if "ip" in role.fact.columns else []))
+    current = fact_rows(counted_lines(log, games), role).select(*key, figures.alias("current"))
+    rows = stored_fact.select(*key, figures.alias("stored")).join(current, key, "full")
+    return (
+        rows.where(~rows.stored.eqNullSafe(rows.current))
+        .groupBy(*PLAYER_SEASON)
+        .agg(
+            F.min("game_date").alias("stale_from"),
+            F.count_if(rows.stored.isNull()).alias("rows_missing"),
+            F.count_if(rows.current.isNull()).alias("rows_surplus"),
+            F.count_if(rows.stored != rows.current).alias("rows_wrong"),
+        )
+    )
+
+
 def load_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days that were never loaded or still have games waiting, to plan backfills."""
     return calendar_runs(*read_tables(spark, data_dir, DIM_GAMES, SCHEDULE_FEED))

@@ -6,7 +6,7 @@ from scorebook.audits import consistency, feeds, freshness
 from scorebook.models import anomalies, forecasts, networks, ratings, roles, run_values, sketches, skill
 from scorebook.plans import dimensions, facts, ingest, loads, logs, maintenance, publish, quarantine, setup
 from scorebook.reports import batting, careers, exports, leaders, pitching, splits, teams
-from scorebook.streaming import bursts, incremental, landing, live_dimensions, live_totals, monitoring
+from scorebook.streaming import alerts, bursts, incremental, landing, live_dimensions, live_totals, monitoring
 
 # Audits, reports and models.
 QUERIES = (
@@ -76,7 +76,9 @@ TRIALS = (
     dimensions.upsert_venues,
     logs.append_batting_log,
     logs.append_missing_batters,
+    logs.append_missing_pitchers,
     logs.append_pitching_log,
+    logs.correct_batting_lines,
     logs.correct_pitching_lines,
     quarantine.quarantine_line_rejects,
     quarantine.quarantine_schedule_rejects,
@@ -88,6 +90,7 @@ TRIALS = (
     maintenance.compact_game_logs,
     maintenance.replace_table_in_place,
     publish.publish_to_database,
+    alerts.stream_stalled_games,
     bursts.stream_refresh_bursts,
     incremental.stream_incremental_load,
     landing.stream_landed_files,

@@ -21,9 +21,11 @@ from scorebook.sources.files import Folder
 from scorebook.sources.landing import landed_lines
 from scorebook.sources.tables import read_table, stream_table
 from scorebook.sources.warehouse import Warehouse
-from scorebook.streaming import bursts, incremental, landing, live_dimensions, live_totals, monitoring
+from scorebook.streaming import alerts, bursts, incremental, landing, live_dimensions, live_totals, monitoring
 from scorebook.transforms.roles import ROLES
 
+STREAMS = ("route", "load", "scores", "players", "totals", "health", "match", "stalls", "bursts")
+
 
 def _feeds(warehouse: Warehouse, args: Namespace) -> loads.Feeds:
     return loads.Feeds.read(warehouse.spark, args.feeds or args.location)
@@ -67,7 +69,7 @@ def _correct(warehouse: Warehouse, args: Namespace) -> None:
     boxscores = feeds.boxscores_of(feeds.games_between(args.first_day, args.last_day))
     with warehouse.change("correct") as change:
         for role in ROLES:
-            facts.refresh_fact_for_corrections(change, role, logs.correct_lines(change, role, boxscores))
+            facts.refresh_fact_after_corrections(change, role, logs.correct_lines(change, role, boxscores))
 
 
 def _facts(warehouse: Warehouse, args: Namespace) -> None:
@@ -113,6 +115,8 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
             start = partial(monitoring.start_feed_health, deliveries())
         case "match":
             start = partial(monitoring.start_matching, deliveries())
+        case "stalls":
+            start = partial(alerts.start_stall_alerts, source(SCHEDULE_FEED))
         case _:
             start = partial(bursts.start_refresh_queue, source(REFRESH_REQUESTS))
     start(warehouse, args.every).awaitTermination()
@@ -172,7 +176,7 @@ def build_parser() -> ArgumentParser:
     command(_compact).add_argument("tables", nargs="*")
 
     stream = command(_stream)
-    stream.add_argument("job", choices=["route", "load", "scores", "players", "totals", "health", "match", "bursts"])
+    stream.add_argument("job", choices=STREAMS)
     stream.add_argument("source", help="the landing folder for 'route', else a folder of <table>.parquet folders")
     stream.add_argument("--every", help="such as '5 minutes'; without it the job stops once it has caught up")
     stream.add_argument("--batch-bytes", type=int)

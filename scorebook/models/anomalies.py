@@ -12,7 +12,7 @@ from scorebook.operators.joins import lookup, union_all
 from scorebook.operators.latest import greatest_per_key
 from scorebook.operators.ranking import with_place
 from scorebook.schemas import BATTING_LOG, DIM_GAMES, PITCHING_LOG
-from scorebook.sources.scratch import checkpoint
+from scorebook.sources.scratch import checkpoint, materialize
 from scorebook.sources.tables import read_tables
 from scorebook.transforms.roles import BATTING, PITCHING, Role
 
@@ -42,7 +42,7 @@ def line_surprises(log: DataFrame, role: Role) -> DataFrame:
     )
     root = F.col("root")
     moments = row_count("lines"), F.sum(root).alias("total"), F.sum(root * root).alias("squares")
-    habits = checkpoint(figures.groupBy("player_id", "stat_no").agg(*moments))
+    habits = materialize(figures.groupBy("player_id", "stat_no").agg(*moments))
 
     # The league has one row per watched stat.
     league = habits.groupBy("stat_no").agg(

@@ -121,7 +121,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_rows: int = 4096) -> Data
     sample = points.select("position").sample(fraction, seed=0).toPandas().position if depth else []
     cells = Tree.grow(np.stack(sample), depth) if len(sample) else Tree.grow(np.empty((0, 1)), 0)
 
-    @F.pandas_udf("bigint")
+    @F.pandas_udf("int")
     def cell_of(position: pd.Series) -> pd.Series:
         return pd.Series(cells.leaves(np.stack(position)))
 
@@ -139,12 +139,12 @@ def nearest_neighbours(points: DataFrame, k: int, cell_rows: int = 4096) -> Data
         return pd.DataFrame({"id": visitors.id, "found": list(found), "distances": list(distances)})
 
     finds = "id bigint, found array<bigint>, distances array<double>"
-    reach = "owner bigint, position array<double>, cell bigint, radius double, visits array<bigint>"
-    placed = points.withColumn("cell", cell_of("position")).repartition(2**depth, "cell")
+    reach = "owner bigint, position array<double>, cell int, radius double, visits array<int>"
+    placed = points.withColumn("cell", cell_of("position")).repartitionById(2**depth, "cell")
     local = checkpoint(placed.groupBy("cell").applyInPandas(search_own_cell, f"{finds}, {reach}"))
 
     def by_cell(*columns: str):
-        return local.selectExpr("id", "owner", "position", *columns).repartition(2**depth, "cell").groupBy("cell")
+        return local.selectExpr("id", "owner", "position", *columns).repartitionById(2**depth, "cell").groupBy("cell")
 
     visitors = by_cell("radius", "explode(array_remove(visits, cell)) AS cell")
     remote = visitors.cogroup(by_cell("cell")).applyInPandas(search_other_cell, finds)

@@ -14,6 +14,7 @@ from scorebook.sources.tables import trial_warehouse
 from scorebook.sources.warehouse import Change
 from scorebook.transforms.conflicts import lines_of_games
 from scorebook.transforms.facts import counted_lines, fact_rows, lines_in_scope, lines_of, requested_seasons
+from scorebook.transforms.games import storable
 from scorebook.transforms.roles import BATTING, PITCHING, Role
 
 
@@ -41,12 +42,14 @@ def refresh_fact(change: Change, role: Role, requests: DataFrame) -> None:
             change.replace_scope(role.fact, scope, fact_rows(lines, role))
 
 
-def refresh_fact_for_games(change: Change, role: Role, games: DataFrame) -> None:
-    """Refresh everyone with a line in these games, as older lines start to count when their game arrives."""
-    refresh_fact(change, role, lines_of_games(change.read(role.log), games).select("player_id", season_of()))
+def refresh_fact_after_load(change: Change, role: Role, games: DataFrame) -> None:
+    """Refresh the player-seasons that gained a line in this change, or whose older lines' game has arrived."""
+    arrived = storable(games).where("has_boxscore").join(change.base.read(DIM_GAMES), "game_id", "left_anti")
+    gained = change.added_to(role.log).unionByName(lines_of_games(change.base.read(role.log), arrived))
+    refresh_fact(change, role, gained.select("player_id", season_of()))
 
 
-def refresh_fact_for_corrections(change: Change, role: Role, corrected: DataFrame) -> None:
+def refresh_fact_after_corrections(change: Change, role: Role, corrected: DataFrame) -> None:
     """Refresh the seasons that corrected lines are in now, and those that they were in before the change."""
     former = change.base.read(role.log).join(corrected, list(role.log.key), "left_semi")
     refresh_fact(change, role, former.union(corrected.select(*former.columns)).select("player_id", season_of()))

@@ -91,16 +91,34 @@ def append_pitching_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _append(spark, data_dir, PITCHING)
 
 
+def _complete(spark: SparkSession, data_dir: str, role: Role) -> DataFrame:
+    warehouse = trial_warehouse(spark, data_dir, role.log)
+    with warehouse.change("complete") as change:
+        append_missing_lines(change, role, _latest_boxscores(spark, data_dir, role))
+    return change.added_to(role.log)
+
+
 def append_missing_batters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the single batting lines that the log lacks, and return them as stored."""
-    warehouse = trial_warehouse(spark, data_dir, BATTING.log)
-    with warehouse.change("complete") as change:
-        append_missing_lines(change, BATTING, _latest_boxscores(spark, data_dir, BATTING))
-    return warehouse.snapshot().written_by(BATTING.log, change.label)
+    return _complete(spark, data_dir, BATTING)
+
+
+def append_missing_pitchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the single pitching lines that the log lacks, mostly relievers', and return them as stored."""
+    return _complete(spark, data_dir, PITCHING)
+
+
+def _correct(spark: SparkSession, data_dir: str, role: Role) -> DataFrame:
+    warehouse = trial_warehouse(spark, data_dir, role.log)
+    with warehouse.change("correct") as change:
+        return correct_lines(change, role, _latest_boxscores(spark, data_dir, role))
+
+
+def correct_batting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the latest box scores over the batting log, and return what changed."""
+    return _correct(spark, data_dir, BATTING)
 
 
 def correct_pitching_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest box scores over the pitching log, and return what changed."""
-    warehouse = trial_warehouse(spark, data_dir, PITCHING.log)
-    with warehouse.change("correct") as change:
-        return correct_lines(change, PITCHING, _latest_boxscores(spark, data_dir, PITCHING))
+    return _correct(spark, data_dir, PITCHING)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.dates import season_of
 from scorebook.functions.stats import (
+    FULL_GAME_INNINGS,
     batting_average,
     earned_run_average,
     ip_from_tenths,
@@ -24,8 +25,6 @@ from scorebook.sources.tables import read_tables
 from scorebook.transforms.facts import counted_lines, regular_season
 from scorebook.transforms.results import TEAM_SEASON, contests, team_results
 
-FULL_GAME_INNINGS = 9
-
 
 def running_team_totals(batting: DataFrame, pitching: DataFrame, games: DataFrame) -> DataFrame:
     """Each team's season totals over both logs after every date with a line in either."""
@@ -34,18 +33,18 @@ def running_team_totals(batting: DataFrame, pitching: DataFrame, games: DataFram
     measures = [*batted, "ip_tenths", "runs_allowed", "earned_runs"]
     pitched = [ip_tenths().alias("ip_tenths"), F.col("runs").alias("runs_allowed"), "earned_runs"]
     lines = union_all([batting.select(*team_game, *batted), pitching.select(*team_game, *pitched)])
-    by_game = counted_lines(lines.groupBy(*team_game).agg(*sums(*measures)), games)
+    by_game = lines.groupBy(*team_game).agg(*sums(*measures))
 
     # A game whose lines bear several dates counts once, on the first.
-    first_date = F.min("game_date").over(Window.partitionBy("game_id", *TEAM_SEASON))
-    days = (
-        by_game.withColumn("games_played", (F.col("game_date") == first_date).cast("int"))
-        .groupBy(*TEAM_SEASON, "game_date")
-        .agg(*sums("games_played", *measures))
+    first_date = F.min("game_date").over(Window.partitionBy("team_id", "game_id", F.year("game_date")))
+    dated = by_game.withColumn("games_played", (F.col("game_date") == first_date).cast("int"))
+    days = counted_lines(dated, games).groupBy(*TEAM_SEASON, "game_date").agg(*sums("games_played", *measures))
+    totals = accumulate(days, TEAM_SEASON, "game_date", ["games_played", *measures])
+    return totals.withColumn("ip", ip_from_tenths()).select(
+        *("team_id", "season", "game_date", "games_played", *batted, "ip", "runs_allowed", "earned_runs"),
+        batting_average().alias("bat_avg"),
+        earned_run_average().alias("era"),
     )
-    totals = accumulate(days, TEAM_SEASON, "game_date", ["games_played", *measures]).withColumn("ip", ip_from_tenths())
-    rates = batting_average().alias("bat_avg"), earned_run_average().alias("era")
-    return totals.select("team_id", "season", "game_date", "games_played", *batted, "ip", "runs_allowed", "earned_runs", *rates)
 
 
 def standings(games: DataFrame, teams: DataFrame) -> DataFrame:

@@ -142,6 +142,12 @@ class Change(Snapshot):
         self.consulted.add(stored.table.name)
         return stored
 
+    def added_to(self, table: Table) -> DataFrame:
+        """Read the rows that this change has written to a table so far."""
+        stored = self.stored(table)
+        own = set(stored.folders) - set(self.base.stored(table).folders)
+        return self._rows(StoredTable(stored.table, tuple(sorted(own))))
+
     def declare(self, table: Table) -> None:
         """Create a table if it is missing, and add the columns it lacks, null in the existing rows."""
         stored = self.stored(table)

@@ -267,6 +267,7 @@ def test_forecasts_stay_in_range_on_absurd_lines(spark, awkward_dir):
 
 def test_planted_typos_top_the_suspicious_lines_and_impossible_lines_stay_out(spark, small_dir):
     batting, pitching, games = read_tables(spark, small_dir, BATTING_LOG, PITCHING_LOG, DIM_GAMES)
+    # The stored log has a typo of its own, 924 pitches, which must rank above the planted line.
     days = [date(2025, 4, 1) + timedelta(offset) for offset in range(20)]
     reliever = [line(-1, n, day, ip=1.0, pitches=14 + n % 4, k=1) for n, day in enumerate(days)]
     starters_line = line(-1, 99, ip=7.0, pitches=104, k=8)
@@ -276,8 +277,8 @@ def test_planted_typos_top_the_suspicious_lines_and_impossible_lines_stay_out(sp
         pitching.union(frame(PITCHING_LOG, [*reliever, starters_line])),
         games,
     )
-    planted = values(ranked.where("player_id < 0"), "log_name", "player_id", "game_id", "stat", "place")
-    assert planted == [("batting", -2, 99, "ab", 1), ("pitching", -1, 99, "pitches", 1)]
+    found = values(ranked.where("player_id < 0 OR place = 1"), "log_name", "place", "stat", "stat_value")
+    assert found == [("batting", 1, "ab", 144), ("pitching", 1, "pitches", 924), ("pitching", 2, "pitches", 104)]
     assert ranked.count() < 0.01 * (batting.count() + pitching.count())
 
 
