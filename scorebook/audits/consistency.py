@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.codes import NO_TEAM
-from scorebook.functions.rules import all_broken
+from scorebook.functions.rules import all_broken, first_broken
 from scorebook.functions.stats import extra_base_hits, row_count, sums
 from scorebook.operators.joins import union_all
 from scorebook.schemas import (
@@ -96,8 +96,10 @@ def impossibility_rules(role: Role) -> dict[str, Column]:
 
 def impossible_lines(log: DataFrame, role: Role) -> DataFrame:
     """One row per line and rule that it breaks."""
-    broken = F.explode(all_broken(impossibility_rules(role))).alias("rule_name")
-    return log.select(F.lit(role.name).alias("log_name"), "player_id", "game_id", broken, "game_date")
+    rules = impossibility_rules(role)
+    rule_name = F.explode(all_broken(rules)).alias("rule_name")
+    flawed = log.where(first_broken(rules).isNotNull())
+    return flawed.select(F.lit(role.name).alias("log_name"), "player_id", "game_id", rule_name, "game_date")
 
 
 def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,10 +45,11 @@ def calendar_runs(games: DataFrame, schedule: DataFrame) -> DataFrame:
     state = F.when(has_stored & has_waiting, "mixed").when(has_stored, "loaded").when(has_waiting, "waiting")
     days = calendar.join(played, "game_date", "left").fillna(0).withColumn("state", state.otherwise("empty"))
     run = F.unix_date("game_date") - F.row_number().over(Window.partitionBy("state").orderBy("game_date"))
+    ends = F.min("game_date").alias("first_day"), F.max("game_date").alias("last_day")
     return (
         days.withColumn("run", run)
         .groupBy("state", "run")
-        .agg(F.min("game_date").alias("first_day"), F.max("game_date").alias("last_day"), row_count("day_count"), *counts)
+        .agg(*ends, row_count("day_count"), *counts)
         .select("first_day", "last_day", "state", "day_count", "stored_games", "waiting_games")
     )
 

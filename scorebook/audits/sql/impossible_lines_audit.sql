@@ -1,7 +1,8 @@
 WITH checks AS (
     SELECT 'batting' AS log_name, player_id, game_id, game_date,
            least(ab, runs, hits, doubles, triples, hr, rbi, sb, bb, k, lob) < 0 AS negative,
-           hits > ab AS hits_over_ab, doubles::BIGINT + triples + hr > hits AS extra_bases_over_hits, k > ab AS k_over_ab
+           hits > ab AS hits_over_ab, doubles::BIGINT + triples + hr > hits AS extra_bases_over_hits,
+           k > ab AS k_over_ab
     FROM batting_log
     UNION ALL BY NAME
     SELECT 'pitching' AS log_name, player_id, game_id, game_date,

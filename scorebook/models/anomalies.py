@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from scorebook.audits.consistency import impossibility_rules
 from scorebook.functions.rules import first_broken
-from scorebook.functions.stats import row_count
 from scorebook.operators.joins import lookup, union_all
 from scorebook.operators.latest import greatest_per_key
 from scorebook.operators.ranking import with_place
@@ -34,32 +33,32 @@ OFFSET = 0.375
 def line_surprises(log: DataFrame, role: Role) -> DataFrame:
     """One row per possible line and watched stat: how many standard deviations it is from the player's others."""
     stats = list(WATCHED_STATS[role.name])
-    figures = (
-        log.where(first_broken(impossibility_rules(role)).isNull())
-        .select("player_id", "game_id", "game_date", F.posexplode(F.array(*stats)).alias("stat_no", "stat_value"))
-        .withColumn("root", F.sqrt(F.col("stat_value") + OFFSET))
-        .dropna(subset="root")
-    )
-    root = F.col("root")
-    moments = row_count("lines"), F.sum(root).alias("total"), F.sum(root * root).alias("squares")
-    habits = materialize(figures.groupBy("player_id", "stat_no").agg(*moments))
-
-    # The league has one row per watched stat.
-    league = habits.groupBy("stat_no").agg(
-        *((F.sum(name) / F.sum("lines")).alias(f"league_{name}") for name in ("total", "squares"))
-    )
-    known = lookup(figures, habits, ["player_id", "stat_no"], "inner").join(F.broadcast(league), "stat_no")
-
-    def mean_of_others(name: str, own: Column) -> Column:
-        return (F.col(name) - own + PRIOR_LINES * F.col(f"league_{name}")) / (F.col("lines") - 1 + PRIOR_LINES)
-
+    lines = log.where(first_broken(impossibility_rules(role)).isNull())
+    roots = [F.sqrt(F.col(stat) + OFFSET) for stat in stats]
+    moments = {"lines": F.count, "total": F.sum, "squares": lambda root: F.sum(root * root)}
+
+    # Each moment is an array with an element per stat, so that lines are shuffled whole and split afterwards.
+    own = (F.array(*map(moment, roots)).alias(name) for name, moment in moments.items())
+    habits = materialize(lines.groupBy("player_id").agg(*own))
+    places = range(len(stats))
+    league = habits.agg(
+        *(F.array(*(F.try_divide(F.sum(habits[name][i]), F.sum(habits.lines[i])) for i in places)) for name in moments)
+    ).first()
+    league_means = {name: F.lit([mean or 0.0 for mean in means]) for name, means in zip(moments, league)}
+
+    def mean_of_others(name: str, this_line: Column) -> Column:
+        others = F.get(name, "place") - this_line + PRIOR_LINES * F.get(league_means[name], "place")
+        return F.try_divide(others, F.get("lines", "place") - 1 + PRIOR_LINES)
+
+    figures = lookup(lines, habits, "player_id").select("*", F.posexplode(F.array(*stats)).alias("place", "stat_value"))
+    root = F.sqrt(figures.stat_value + OFFSET)
     usual = mean_of_others("total", root)
     scatter = F.sqrt(F.greatest(mean_of_others("squares", root * root) - usual * usual, F.lit(LUCK_VARIANCE)))
-    return known.select(
+    return figures.select(
         F.lit(role.name).alias("log_name"),
         *("player_id", "game_id", "game_date"),
-        F.get(F.lit(stats), "stat_no").alias("stat"),
-        F.col("stat_value").cast("double"),
+        F.get(F.lit(stats), "place").alias("stat"),
+        figures.stat_value.cast("double"),
         F.greatest(usual * usual - OFFSET, F.lit(0.0)).alias("usual_value"),
         (F.abs(root - usual) / scatter).alias("surprise"),
     )
@@ -68,8 +67,8 @@ def line_surprises(log: DataFrame, role: Role) -> DataFrame:
 def rank_surprises(batting: DataFrame, pitching: DataFrame, games: DataFrame, min_surprise: float = 3.5) -> DataFrame:
     """Rank each log's lines by their most surprising stat. ``in_facts`` says whether the facts count a line."""
     surprises = union_all([line_surprises(batting, BATTING), line_surprises(pitching, PITCHING)])
-    line_key = ["log_name", "player_id", "game_id"]
-    flagged = checkpoint(greatest_per_key(surprises.where(surprises.surprise >= min_surprise), line_key, ["surprise", "stat"]))
+    notable = surprises.where(surprises.surprise >= min_surprise)
+    flagged = checkpoint(greatest_per_key(notable, ["log_name", "player_id", "game_id"], ["surprise", "stat"]))
     return (
         with_place(flagged, ["log_name"], "surprise", band_width=0.001)
         .join(games.select("game_id", F.lit(True).alias("in_facts")), "game_id", "left")

@@ -21,14 +21,24 @@ from scorebook.sources.tables import read_tables
 from scorebook.transforms.facts import PLAYER_SEASON
 
 CUTOFF = date(2024, 1, 1)
+TEAM_GAME = ["team_id", "game_id", "game_date"]
 
-# A rout says little more about a team than a clear win does.
+# A rout says little more about a team than a clear win does, and longer lines than these are typos.
 MAX_MARGIN = 10
+MAX_PA = 12
+MAX_IP = 15
 
 # Typical values, toward which short histories are pulled.
 TYPICAL_PRODUCTION_PER_PA = 0.7
 TYPICAL_IP_PER_OUTING = 2.0
 TYPICAL_K_PER_IP = 0.9
+TYPICAL_K_PER_AB = 0.25
+
+# How much history those typical values count for.
+TEAM_PRIOR_GAMES = 20
+TEAM_PRIOR_PA = 700
+PRIOR_OUTINGS = 0.3
+PRIOR_IP = 30
 
 # Candidates for the plate appearances of league-average slugging to add to each player's record.
 PRIOR_PA_CHOICES = (25, 50, 75, 100, 150, 200, 300, 500, 800)
@@ -54,33 +64,49 @@ def _training_set(examples: DataFrame, label: str, cutoff: date) -> DataFrame:
     return known.select(array_to_vector("features").alias("features"), F.col(label).cast("double").alias("label"))
 
 
+def _from_other_games(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per team, game and date among the rows, the team's totals over other games' rows of earlier dates.
+
+    The lines of a resumed game bear an earlier date than the game, so its own share is taken out again.
+    """
+    by_game = checkpoint(rows.groupBy(*TEAM_GAME).agg(*sums(*measures)))
+    own = totals_before(by_game, ["team_id", "game_id"], measures).select(*TEAM_GAME, F.struct(*measures).alias("own"))
+    both = lookup(own, totals_before(by_game, ["team_id"], measures), ["team_id", "game_date"])
+    return both.select(*TEAM_GAME, *((both[name] - both.own[name]).alias(name) for name in measures))
+
+
 def _team_form(games: DataFrame, batting: DataFrame) -> DataFrame:
-    """Per team and date: its earlier run margin per game, and its batters' production less its opponents'."""
-    margin = _clamp(games.home_score.cast("bigint") - games.away_score, -MAX_MARGIN, MAX_MARGIN).alias("margin")
-    results = games.select("*", margin).selectExpr(
-        "game_date", "1 AS games", "stack(2, home_team_id, margin, away_team_id, -margin) AS (team_id, margin)"
+    """Per team and game: its earlier run margin per game, and its batters' production less its opponents'."""
+    margin = _clamp(games.home_score.cast("bigint") - games.away_score, -MAX_MARGIN, MAX_MARGIN)
+    results = games.withColumn("margin", margin).selectExpr(
+        "game_id",
+        "game_date",
+        "stack(2, home_team_id, 1, margin, away_team_id, 1, -margin) AS (team_id, games, margin)",
     )
     production = (
         batting.withColumns({"pa": plate_appearances(), "made": total_bases() + batting.hits + batting.bb})
-        .where("pa BETWEEN 1 AND 12 AND hits BETWEEN 0 AND pa AND made BETWEEN 0 AND 5 * pa")
-        .groupBy("team_id", "opposing_team_id", "game_date")
+        .where(f"pa BETWEEN 1 AND {MAX_PA} AND hits BETWEEN 0 AND pa AND made BETWEEN 0 AND 5 * pa")
+        .groupBy(*TEAM_GAME, "opposing_team_id")
         .agg(*sums("pa", "made"))
         .selectExpr(
+            "game_id",
             "game_date",
             "stack(2, team_id, pa, made, 0L, 0L, opposing_team_id, 0L, 0L, pa, made)"
             " AS (team_id, pa, made, faced, allowed)",
         )
     )
-    past = totals_before(union_all([results, production]), ["team_id"], ["games", "margin", "pa", "made", "faced", "allowed"])
-    made, allowed = (_shrunk(*pair, TYPICAL_PRODUCTION_PER_PA, 700) for pair in (("made", "pa"), ("allowed", "faced")))
-    return past.select("team_id", "game_date", F.array(_shrunk("margin", "games", 0, 20), made - allowed))
+    past = _from_other_games(union_all([results, production]), ["games", "margin", "pa", "made", "faced", "allowed"])
+    made = _shrunk("made", "pa", TYPICAL_PRODUCTION_PER_PA, TEAM_PRIOR_PA)
+    allowed = _shrunk("allowed", "faced", TYPICAL_PRODUCTION_PER_PA, TEAM_PRIOR_PA)
+    return past.select(*TEAM_GAME, F.array(_shrunk("margin", "games", 0, TEAM_PRIOR_GAMES), made - allowed))
 
 
 def home_win_chances(games: DataFrame, batting: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """Score games from ``cutoff`` on by a logistic regression on the gap in form between the two teams."""
-    form = _team_form(games, batting)
-    sheet = lookup(games, form.toDF("home_team_id", "game_date", "home"), ["home_team_id", "game_date"])
-    sheet = lookup(sheet, form.toDF("away_team_id", "game_date", "away"), ["away_team_id", "game_date"])
+    form, sheet = _team_form(games, batting), games
+    for side in ("home", "away"):
+        key = [f"{side}_team_id", "game_id", "game_date"]
+        sheet = sheet.join(form.toDF(*key, side), key)
     examples = checkpoint(
         sheet.selectExpr(
             "game_id",
@@ -101,41 +127,42 @@ def home_win_chances(games: DataFrame, batting: DataFrame, cutoff: date = CUTOFF
     )
 
 
-def strikeout_forecasts(pitching: DataFrame, batting: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
-    """Forecast the strikeouts of each line from ``cutoff`` on, beside the pitcher's plain earlier mean.
+def _strikeout_examples(lines: DataFrame, batting: DataFrame) -> DataFrame:
+    timed = lines.ip.between(0, MAX_IP)
+    history = {
+        "outings": F.lit(1),
+        "past_k": lines.k,
+        "timed": F.when(timed, 1),
+        "timed_ip": F.when(timed, lines.ip),
+        "timed_k": F.when(timed, lines.k),
+    }
+    pitchers = totals_before(lines.withColumns(history), ["player_id"], list(history))
 
-    A linear regression combines how long the pitcher usually stays in, their strikeouts per inning, and
-    how often the opposing team's batters strike out.
-    """
-    lines = pitching.where("k >= 0")
-    timed = F.col("ip").between(0, 15)
-    outings = lines.select(
-        *("player_id", "game_date", F.lit(1).alias("outings"), F.col("k").alias("past_k")),
-        *(F.when(timed, F.lit(1)).alias("timed"), F.when(timed, lines.ip).alias("timed_ip")),
-        F.when(timed, lines.k).alias("timed_k"),
-    )
-    at_bats = batting.where("k BETWEEN 0 AND ab").selectExpr(
-        "team_id AS opposing_team_id", "game_date", "ab", "k AS whiffs"
-    )
-    pitchers = totals_before(outings, ["player_id"], outings.columns[2:])
-    # The dates to forecast are listed too, so that no feature depends on that day's batting lines.
-    dates = lines.select("opposing_team_id", "game_date")
-    opponents = totals_before(union_all([at_bats, dates]), ["opposing_team_id"], ["ab", "whiffs"])
+    # The games to forecast are listed too, so that no feature depends on whether they have batting lines.
+    faced = lines.select("opposing_team_id", "game_id", "game_date").toDF(*TEAM_GAME)
+    at_bats = batting.where("k BETWEEN 0 AND ab").selectExpr(*TEAM_GAME, "ab", "k AS whiffs")
+    opponents = _from_other_games(union_all([at_bats, faced]), ["ab", "whiffs"])
 
-    length = _shrunk("timed_ip", "timed", TYPICAL_IP_PER_OUTING, 0.3)
+    length = _shrunk("timed_ip", "timed", TYPICAL_IP_PER_OUTING, PRIOR_OUTINGS)
     features = F.array(
-        _shrunk("past_k", "outings", TYPICAL_IP_PER_OUTING * TYPICAL_K_PER_IP, 1),
+        _shrunk("past_k", "outings", TYPICAL_IP_PER_OUTING * TYPICAL_K_PER_IP, PRIOR_OUTINGS),
         length,
-        length * _shrunk("timed_k", "timed_ip", TYPICAL_K_PER_IP, 30),
-        length * _shrunk("whiffs", "ab", 0.25, 700),
-    )
-    known = lookup(lookup(lines, pitchers, ["player_id", "game_date"]), opponents, ["opposing_team_id", "game_date"])
-    examples = checkpoint(
-        known.select(
-            "player_id", "game_id", "game_date", "k", F.try_divide("past_k", "outings").alias("mean_k"), features.alias("features")
-        )
+        length * _shrunk("timed_k", "timed_ip", TYPICAL_K_PER_IP, PRIOR_IP),
+        length * _shrunk("whiffs", "ab", TYPICAL_K_PER_AB, TEAM_PRIOR_PA),
     )
+    outings = lines.selectExpr("player_id", "game_id", "game_date", "k", "opposing_team_id AS team_id")
+    known = lookup(lookup(outings, pitchers, ["player_id", "game_date"]), opponents, TEAM_GAME)
+    mean_k = F.try_divide("past_k", "outings").alias("mean_k")
+    return known.select("player_id", "game_id", "game_date", "k", mean_k, features.alias("features"))
+
 
+def strikeout_forecasts(pitching: DataFrame, batting: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
+    """Forecast the strikeouts of each line from ``cutoff`` on, beside the pitcher's plain earlier mean.
+
+    A linear regression combines how long the pitcher usually stays in, their strikeouts per inning, and
+    how often the opposing team's batters strike out.
+    """
+    examples = checkpoint(_strikeout_examples(pitching.where("k >= 0"), batting))
     training = _training_set(examples, "k", cutoff)
     overall_mean, variance = training.agg(F.avg("label"), F.var_pop("label")).first()
     if variance:
@@ -164,7 +191,11 @@ def slugging_projections(log: DataFrame, games: DataFrame, season: int = CUTOFF.
         own = (totals.season == year).cast("int")
         earlier = F.when(totals.season < year, F.pow(YEARLY_DECAY, year - 1 - totals.season)).otherwise(0)
         weights = {name: own, f"before_{name}": earlier}
-        return [F.sum(w * totals[stat]).alias(f"{stat}_{span}") for span, w in weights.items() for stat in ("pa", "bases")]
+        return [
+            F.sum(weight * totals[stat]).alias(f"{stat}_{span}")
+            for span, weight in weights.items()
+            for stat in ("pa", "bases")
+        ]
 
     def slugging(name: str) -> Column:
         return F.when(F.col(f"pa_{name}") >= min_pa, F.try_divide(f"bases_{name}", f"pa_{name}"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.dates import season_of
@@ -19,13 +19,10 @@ def all_lines(batting: DataFrame, pitching: DataFrame) -> DataFrame:
     return batting.select(*columns).union(pitching.select(*columns))
 
 
-def _games_by(lines: DataFrame, *keys: str) -> DataFrame:
-    return lines.groupBy(*keys).agg(F.count_distinct("game_id").alias("games"))
-
-
 def team_networks(batting: DataFrame, pitching: DataFrame, min_games: int = 10) -> DataFrame:
     """Group the teams that are linked, however indirectly, by players with ``min_games`` games for each."""
-    spells = checkpoint(_games_by(all_lines(batting, pitching), "player_id", "team_id"))
+    by_team = all_lines(batting, pitching).groupBy("player_id", "team_id")
+    spells = checkpoint(by_team.agg(F.count_distinct("game_id").alias("games")))
     members = spells.where(F.col("games") >= min_games)
 
     # Linking a player's teams to the lowest of them connects them as well as linking every pair.
@@ -49,11 +46,18 @@ def separation(batting: DataFrame, pitching: DataFrame, min_games: int = 5) -> D
 
     Teammates have ``min_games`` games each for one team in one season.
     """
-    lines = all_lines(batting, pitching)
-    players = checkpoint(_games_by(lines, "player_id").withColumnRenamed("player_id", "member"))
-    origin = players.orderBy(F.desc("games"), "member").limit(1).select("member")
-    rosters = _games_by(lines, "player_id", "team_id", "season").where(F.col("games") >= min_games)
-    memberships = rosters.select(rosters.player_id.alias("member"), F.struct("team_id", "season").alias("group"))
+    # A game counts toward a player's total once, even where the two logs put it on different rosters.
+    by_game = all_lines(batting, pitching).repartition("player_id", "game_id").distinct()
+    turn = F.row_number().over(Window.partitionBy("player_id", "game_id").orderBy("team_id", "season"))
+    rosters = checkpoint(
+        by_game.withColumn("is_first", turn == 1)
+        .groupBy(F.col("player_id").alias("member"), "team_id", "season")
+        .agg(row_count("games"), F.count_if("is_first").alias("distinct_games"))
+    )
+    players = rosters.groupBy("member").agg(*sums("distinct_games"))
+    origin = checkpoint(players.orderBy(F.desc("distinct_games"), "member").limit(1).select("member"))
+    regulars = rosters.where(rosters.games >= min_games)
+    memberships = regulars.select("member", F.struct("team_id", "season").alias("group"))
     chains = players.join(hops_from(memberships, origin), "member", "left")
     return chains.selectExpr("member AS player_id", "hops AS separation")
 

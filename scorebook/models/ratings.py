@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.stats import row_count, sums
 from scorebook.operators.joins import lookup, union_all
 from scorebook.schemas import DIM_GAMES
-from scorebook.sources.scratch import checkpoint, materialize
+from scorebook.sources.scratch import checkpoint, loop_checkpoints, materialize
 from scorebook.sources.tables import read_tables
 from scorebook.transforms.facts import regular_season
 from scorebook.transforms.results import TEAM_SEASON, team_results
@@ -84,11 +84,13 @@ def elo_ratings(games: DataFrame) -> DataFrame:
     update = [*sums("games"), (F.max("rating") + F.zeroifnull(gain)).alias("rating")]
 
     history = [meetings.select("team_id", "month_start", "games", F.lit(ELO_START).alias("rating")).limit(0)]
+    save = loop_checkpoints()
     for month in months:
         opening = ratings.select("team_id", "rating")
         played = lookup(meetings.where(meetings.month_start == month), opening, "team_id", at_most=team_count)
         played = lookup(played, opening.toDF("opponent_id", "opposing"), "opponent_id", at_most=team_count)
-        ratings = materialize(union_all([opening, played.select("team_id", "games", surprise)]).groupBy("team_id").agg(*update))
+        terms = union_all([opening, played.select("team_id", "games", surprise)])
+        ratings = save(terms.groupBy("team_id").agg(*update))
         history.append(ratings.where("games > 0").withColumn("month_start", F.lit(month)))
     return union_all(history)
 

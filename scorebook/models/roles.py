@@ -18,6 +18,9 @@ TRAITS = {"mean_pitches": "pitches", "mean_k": "k", "mean_bb": "bb"}
 # The clustering has settled when at most this share of seasons would still change sides.
 SETTLED_SHARE = 0.005
 
+# A variance or squared distance below this is only floating-point error.
+NOISE = 1e-18
+
 Centres = Sequence[Sequence[float]]
 
 
@@ -26,7 +29,7 @@ def _distances(centres: Centres, variances: Sequence[float]) -> Column:
 
     def squared(centre: Sequence[float]) -> str:
         terms = zip(TRAITS, centre, variances)
-        return " + ".join(["0D", *(f"pow({name} - {at!r}D, 2) / {var!r}D" for name, at, var in terms if var > 1e-18)])
+        return " + ".join(["0D", *(f"pow({name} - {at!r}D, 2) / {var!r}D" for name, at, var in terms if var > NOISE)])
 
     return F.expr(f"array({', '.join(map(squared, centres))})")
 
@@ -44,6 +47,17 @@ def _describe(seasons: DataFrame, cluster: Column, former: Column) -> list[Row]:
     return sorted(assigned.groupBy("cluster").agg(centre, row_count("size"), moved).collect())
 
 
+def _refill(seasons: DataFrame, centres: Centres, variances: Sequence[float], wanted: int) -> Centres:
+    """Restart each empty cluster at the season farthest from all centres, as long as one lies off them."""
+    while len(centres) < wanted:
+        remoteness = F.struct(F.array_min(_distances(centres, variances)), F.array(*TRAITS))
+        gap, point = seasons.agg(F.max(remoteness)).first()[0]
+        if gap < NOISE:
+            break
+        centres = [*centres, point]
+    return centres
+
+
 def cluster_roles(log: DataFrame, roles: int = 3, min_games: int = 5) -> DataFrame:
     """Give each pitcher's season a ``role``, numbered from 1 for the longest outings.
 
@@ -61,21 +75,15 @@ def cluster_roles(log: DataFrame, roles: int = 3, min_games: int = 5) -> DataFra
         return seasons.withColumn("role", F.lit(1))
 
     assignment = sum(((F.col("mean_pitches") > cut).cast("int") for cut in cuts), F.lit(1))
-    clusters = _describe(seasons, assignment, assignment)
+    clusters, tolerated = _describe(seasons, assignment, assignment), 0
     while True:
-        centres = [cluster.centre for cluster in clusters]
-        while len(centres) < roles:
-            # An empty cluster restarts at the season farthest from all centres, if any lies off them.
-            gap, point = seasons.agg(F.max(F.struct(F.array_min(_distances(centres, variances)), F.array(*TRAITS)))).first()[0]
-            if gap < 1e-18:
-                break
-            centres.append(point)
+        centres = _refill(seasons, [cluster.centre for cluster in clusters], variances, roles)
         improved = _nearest(centres, variances)
         after = _describe(seasons, improved, assignment)
-        moved, size = sum(cluster.moved for cluster in after), sum(cluster.size for cluster in after)
-        if len(centres) == len(clusters) and moved <= SETTLED_SHARE * size:
+        if len(centres) == len(clusters) and sum(cluster.moved for cluster in after) <= tolerated:
             break
         assignment, clusters = improved, after
+        tolerated = SETTLED_SHARE * sum(cluster.size for cluster in after)
 
     longest_first = [cluster.cluster for cluster in sorted(clusters, key=lambda cluster: cluster.centre, reverse=True)]
     return seasons.withColumn("role", F.array_position(F.lit(longest_first), assignment).cast("int"))

@@ -105,13 +105,16 @@ def similar_seasons(log: DataFrame, games: DataFrame, count: int = 5, min_pa: in
         .where(F.col("pa") >= min_pa)
     )
     position = F.array(*(F.col(stat) / F.col("pa") for stat in PROFILE_STATS)).alias("position")
-    profiles = checkpoint(totals.select(*PLAYER_SEASON, position)).withColumn("id", F.monotonically_increasing_id())
+    profiles = checkpoint(totals.select(*PLAYER_SEASON, position, F.monotonically_increasing_id().alias("id")))
     pairs = nearest_neighbours(profiles.withColumn("owner", profiles.player_id), count)
-    others = profiles.toDF("similar_player_id", "similar_season", "other_position", "neighbour_id")
-    gaps = (F.col("position")[axis] - F.col("other_position")[axis] for axis in range(len(PROFILE_STATS)))
-    measured = pairs.join(others, "neighbour_id").join(profiles, "id").withColumn("distance", F.sqrt(sum(gap * gap for gap in gaps)))
+
     similar = ["similar_player_id", "similar_season"]
-    return first_rows(measured, ["id"], ["distance", *similar], count).select(*PLAYER_SEASON, "place", *similar, "distance")
+    others = profiles.toDF(*similar, "other_position", "neighbour_id")
+    gaps = (F.col("position")[axis] - F.col("other_position")[axis] for axis in range(len(PROFILE_STATS)))
+    distance = F.sqrt(sum(gap * gap for gap in gaps))
+    measured = pairs.join(others, "neighbour_id").join(profiles, "id").withColumn("distance", distance)
+    placed = first_rows(measured, ["id"], ["distance", *similar], count)
+    return placed.select(*PLAYER_SEASON, "place", *similar, "distance")
 
 
 def shrunk_batting_averages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.joins import lookup, union_all
-from scorebook.sources.scratch import checkpoint
+from scorebook.sources.scratch import checkpoint, loop_checkpoints
 
 _LAYERS_PER_UNION = 32
 
@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves get no row. This is the alternating large-star and small-star algorithm of Kiveris
     et al. (2014): even a long chain takes few passes, and no node's neighbours are gathered in one task.
     """
-    links = checkpoint(_links(edges))
+    save = loop_checkpoints()
+    links = save(_links(edges))
     while True:
         ends = links.selectExpr("stack(2, high, 1, low, 0) AS (node, parents)")
         nodes = ends.groupBy("node").agg(F.sum("parents").alias("parents"), F.count("*").alias("degree"))
@@ -35,18 +36,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not unsettled:
             return links.toDF("node", "root")
         large = lookup(links, _lowest_neighbours(links, "low"), "low", at_most=size)
-        links = checkpoint(large.select("high", F.coalesce("lowest", "low").alias("low")))
+        links = save(large.select("high", F.coalesce("lowest", "low").alias("low")))
         small = lookup(links, _lowest_neighbours(links, "high"), "high", at_most=size)
-        links = checkpoint(_links(small.select(F.explode(F.array("high", "low")), "lowest")))
+        links = save(_links(small.select(F.explode(F.array("high", "low")), "lowest")))
 
 
 def hops_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """The fewest shared groups on a chain from any origin to each reachable ``member``, as ``hops``.
 
-    ``memberships`` has the columns ``member`` and ``group``, and ``origins`` has ``member``. The search moves
-    from group to group through the members they share, so the pairs within a group are never formed.
+    ``memberships`` has the columns ``member`` and ``group``, and ``origins`` has ``member``; both are read
+    several times. The search moves from group to group through the members they share, so the pairs within
+    a group are never formed.
     """
-    memberships = checkpoint(memberships)
     shared = memberships.groupBy("member").count().where("count > 1").select("member")
     bridges = checkpoint(lookup(memberships, shared, "member", "left_semi"))
     size = bridges.count()
@@ -64,4 +65,5 @@ def hops_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
         previous, frontier, hops = frontier, checkpoint(unseen), hops + 1
 
     reached = [lookup(memberships, union_all(layers), "group", "inner")] if layers else []
-    return union_all([origins.withColumn("hops", F.lit(0)), *reached]).groupBy("member").agg(F.min("hops").alias("hops"))
+    chains = union_all([origins.withColumn("hops", F.lit(0)), *reached])
+    return chains.groupBy("member").agg(F.min("hops").alias("hops"))

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A table of a few numeric columns with this many rows makes a broadcast of some ten megabytes.
-BROADCAST_ROWS = 200_000
+# A table of a few numeric columns with this many rows makes a broadcast of a few tens of megabytes.
+BROADCAST_ROWS = 500_000
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**24
 

@@ -2,7 +2,8 @@ WITH
 -- include: landed_records
 lists AS (
     SELECT line_id, unnest([1, 2, 3, 4]) AS slot,
-           unnest(json_extract(document, ['$.homeBatters', '$.awayBatters', '$.homePitchers', '$.awayPitchers'])) AS side
+           unnest(json_extract(document, ['$.homeBatters', '$.awayBatters', '$.homePitchers', '$.awayPitchers']))
+               AS side
     FROM landed_records WHERE feed = 'boxscore'
 ),
 elements AS (

@@ -10,7 +10,8 @@ checks AS (
                 WHEN length(team_name) > 50 THEN 'long_name' END
     FROM team_offers
     UNION ALL
-    SELECT game_id, 'venue', CASE WHEN venue_id IS NULL THEN 'null_id' WHEN length(venue_name) > 100 THEN 'long_name' END
+    SELECT game_id, 'venue',
+           CASE WHEN venue_id IS NULL THEN 'null_id' WHEN length(venue_name) > 100 THEN 'long_name' END
     FROM latest_games WHERE has_boxscore
 )
 SELECT * FROM checks WHERE reason IS NOT NULL

@@ -1,7 +1,8 @@
 WITH
 -- include: latest_games
 accepted AS (
-    SELECT team_id, first(team_name ORDER BY game_date DESC NULLS LAST, fetched_at DESC, game_id DESC, is_home) AS team_name,
+    SELECT team_id, first(team_name ORDER BY game_date DESC NULLS LAST, fetched_at DESC, game_id DESC,
+           is_home) AS team_name,
            DATE '2025-07-31' AS modified
     FROM team_offers WHERE team_id IS NOT NULL AND length(team_name) <= 50
     GROUP BY team_id

@@ -38,9 +38,10 @@ def game_summaries(
         F.sum(F.when(log.is_home == 0, log.hits)).alias("away_hits"),
         F.max_by("player_id", most_hits_then_lowest_id).alias("top_batter_id"),
     )
+    batters = players.selectExpr("player_id AS top_batter_id", "player_name AS top_batter_name")
     return (
         games.join(batting, "game_id", "left")
-        .join(players.selectExpr("player_id AS top_batter_id", "player_name AS top_batter_name"), "top_batter_id", "left")
+        .join(batters, "top_batter_id", "left")
         .join(teams.selectExpr("team_id AS home_team_id", "team_name AS home_name"), "home_team_id", "left")
         .join(teams.selectExpr("team_id AS away_team_id", "team_name AS away_name"), "away_team_id", "left")
         .join(venues, "venue_id", "left")

@@ -92,8 +92,8 @@ def daily_home_run_leaders(log: DataFrame, games: DataFrame, places: int = 5) ->
     """
     lines = counted_lines(log, regular_season(games))
     race_order = [F.desc("hr"), "player_id"]
-    milestones = season_to_date(lines.where("hr > 0"), ["player_id"], ["hr"]).withColumnRenamed("game_date", "reached_on")
-    contenders = first_rows(milestones, ["reached_on"], race_order, places)
+    milestones = season_to_date(lines.where("hr > 0"), ["player_id"], ["hr"])
+    contenders = first_rows(milestones.withColumnRenamed("game_date", "reached_on"), ["reached_on"], race_order, places)
     surpassed_on = F.lead("reached_on").over(Window.partitionBy(*PLAYER_SEASON).orderBy("reached_on"))
     year_end = F.make_date("season", F.lit(12), F.lit(31))
     spans = contenders.withColumn("until", F.coalesce(F.date_sub(surpassed_on, 1), year_end))

@@ -64,7 +64,8 @@ def head_to_head(
     if crowds.isEmpty():
         pairs = met(lines)
     else:
-        worst = first_rows(lookup(lines, crowds, SIDE, "inner"), ["batter_id"], [F.desc("crowd"), "game_id"], min_games - 1)
+        crowded = lookup(lines, crowds, SIDE, "inner")
+        worst = first_rows(crowded, ["batter_id"], [F.desc("crowd"), "game_id"], min_games - 1)
         held_back = materialize(worst.select(*lines.columns))
         found = materialize(met(lines.join(held_back, ["batter_id", "game_id"], "left_anti")))
         confirmed = found.select(*pair).join(held_back, "batter_id").join(pitchers, pitchers.columns, "left_semi")

@@ -7,5 +7,6 @@ totals AS (
 )
 SELECT season, category, player_id, player_name, stat_value,
        (rank() OVER (PARTITION BY season, category ORDER BY stat_value DESC))::INT AS place
-FROM (FROM totals UNPIVOT (stat_value FOR category IN (hits, hr, rbi, sb, bat_avg))) LEFT JOIN dim_players USING (player_id)
+FROM (FROM totals UNPIVOT (stat_value FOR category IN (hits, hr, rbi, sb, bat_avg)))
+LEFT JOIN dim_players USING (player_id)
 QUALIFY place <= 10

@@ -5,7 +5,8 @@ WITH hitting AS (
     FROM batting_log WHERE hits IS NOT NULL GROUP BY game_id
 )
 SELECT game_id, year(game_date)::INT AS season, game_date,
-       CASE game_type_id WHEN 1 THEN 'Regular Season' WHEN 2 THEN 'Postseason' WHEN 4 THEN 'Spring Training' END AS game_type,
+       CASE game_type_id WHEN 1 THEN 'Regular Season' WHEN 2 THEN 'Postseason' WHEN 4 THEN 'Spring Training' END
+           AS game_type,
        home.team_name AS home_name, away.team_name AS away_name, venue_name, home_score, away_score,
        home_hits, away_hits, top_batter_id, player_name AS top_batter_name
 FROM dim_games

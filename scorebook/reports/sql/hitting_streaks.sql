@@ -1,7 +1,8 @@
 WITH
 -- include: counted_lines
 marked AS (
-    SELECT *, count(*) FILTER (hits <= 0) OVER season_order AS blanks, lead(game_id) OVER season_order IS NULL AS is_last
+    SELECT *, count(*) FILTER (hits <= 0) OVER season_order AS blanks,
+           lead(game_id) OVER season_order IS NULL AS is_last
     FROM batting WHERE ab > 0 AND hits IS NOT NULL
     WINDOW season_order AS (PARTITION BY player_id, season ORDER BY game_date, game_id)
 )

@@ -5,7 +5,8 @@ WITH marked AS (
     WINDOW history AS (PARTITION BY player_id ORDER BY fetched_at)
 ),
 versions AS (
-    SELECT player_id, version_no, current_team, field_position, active, min(fetched_at) AS valid_from, count(*) AS fetches
+    SELECT player_id, version_no, current_team, field_position, active, min(fetched_at) AS valid_from,
+           count(*) AS fetches
     FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY player_id ORDER BY fetched_at) AS version_no FROM marked)
     GROUP BY ALL
 )

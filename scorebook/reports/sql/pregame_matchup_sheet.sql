@@ -1,7 +1,8 @@
 WITH
 -- include: team_results
 known AS (
-    SELECT game_id, team_id, count(*) OVER this_year AS games, count(*) FILTER (scored > allowed) OVER this_year AS wins,
+    SELECT game_id, team_id, count(*) OVER this_year AS games,
+           count(*) FILTER (scored > allowed) OVER this_year AS wins,
            coalesce(sum(scored - allowed) OVER this_year, 0)::BIGINT AS margin,
            (game_date - max(game_date) OVER this_year - 1)::INT AS rest_days,
            count(*) OVER rivalry AS meetings, count(*) FILTER (scored > allowed) OVER rivalry AS meetings_won

@@ -61,8 +61,9 @@ def standings(games: DataFrame, teams: DataFrame) -> DataFrame:
 
     last_ten = first_rows(results, TEAM_SEASON, [F.desc("game_date"), F.desc("game_id")], 10)
     form = last_ten.groupBy(*TEAM_SEASON).agg(F.count_if("won").alias("wins_last_10"))
+    outcomes = results.select(*TEAM_SEASON, "game_date", "game_id", "won")
     streaks = (
-        with_runs(results.select(*TEAM_SEASON, "game_date", "game_id", "won"), TEAM_SEASON, "game_date", "game_id", "won")
+        with_runs(outcomes, TEAM_SEASON, "game_date", "game_id", "won")
         .groupBy(*TEAM_SEASON, "run_no")
         .agg(F.count_if("won").alias("streak"))
         .groupBy(*TEAM_SEASON)
@@ -109,7 +110,9 @@ def scoring_by_ground(games: DataFrame, venues: DataFrame, min_games: int = 10)
 
     homes = by_ground("home_team_id", "home").where(F.col("home_games") >= min_games)
     visits = by_ground("away_team_id", "visit")
-    away = visits.groupBy("team_id").agg(F.sum("visit_games").alias("away_games"), F.sum("visit_runs").alias("away_runs"))
+    away = visits.groupBy("team_id").agg(
+        F.sum("visit_games").alias("away_games"), F.sum("visit_runs").alias("away_runs")
+    )
     grounds = lookup(homes.join(visits, ["venue_id", "team_id"], "left"), away, "team_id").fillna(0)
 
     road_games = F.col("away_games") - F.col("visit_games")

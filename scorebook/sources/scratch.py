@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,3 +46,13 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = f"{scratch_folder(spark, 'rows')}/table"
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def loop_checkpoints() -> Callable[[DataFrame], DataFrame]:
+    """A ``checkpoint`` for the steps of one loop that joins a table to itself.
+
+    A checkpoint inherits Spark's size estimate, which such a loop squares at every step until it
+    overflows. Every few steps the rows are therefore written as a table, whose size is measured afresh.
+    """
+    ways = cycle([checkpoint] * 4 + [materialize])
+    return lambda rows: next(ways)(rows)

@@ -53,6 +53,10 @@ class StoredTable:
         return cls(Table(**entry["table"]), tuple(entry["folders"]), tuple(entry["attached"]))
 
 
+def _version_file(version: int) -> str:
+    return f"{version:09d}.json"
+
+
 def _partition_of(folder: str) -> tuple[str, ...]:
     """The layout values in a path such as ``batting_fact/written_by=x/season=2025/bucket=3``."""
     return tuple(level.partition("=")[2] for level in folder.split("/")[2:])
@@ -227,16 +231,17 @@ class Warehouse:
     @property
     def version(self) -> int:
         """The number of changes published so far. Probing in growing steps avoids listing them."""
-        step = 1
+        version, step = self._seen, 1
         while step:
-            if self._versions.exists(f"{self._seen + step:09d}.json"):
-                self._seen, step = self._seen + step, step * 2
+            if self._versions.exists(_version_file(version + step)):
+                version, step = version + step, step * 2
             else:
                 step //= 2
-        return self._seen
+        self._seen = version
+        return version
 
     def _contents(self, version: int) -> dict:
-        return json.loads(self._versions.read_text(f"{version:09d}.json")) if version else self._empty
+        return json.loads(self._versions.read_text(_version_file(version))) if version else self._empty
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as they are now, or as they were at an earlier version."""
@@ -269,7 +274,7 @@ class Warehouse:
                     raise ConcurrentChange(f"{name} changed while {label} was running")
             entries = {name: asdict(stored) for name, stored in (latest.tables | tables).items()}
             contents = {"buckets": change.buckets, "marks": latest.marks | marks, "tables": entries}
-            if not self._versions.publish_text(f"{latest.version + 1:09d}.json", json.dumps(contents)):
+            if not self._versions.publish_text(_version_file(latest.version + 1), json.dumps(contents)):
                 raise ConcurrentChange(f"another job published just before {label}")
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.rules import first_broken
 from scorebook.operators.joins import lookup, union_all
-from scorebook.sources.scratch import checkpoint
+from scorebook.sources.scratch import loop_checkpoints
 from scorebook.transforms.games import storable
 from scorebook.transforms.lines import (
     FETCH_KEY,
@@ -98,12 +98,13 @@ def judge_sides_in_fetch_order(boxscores: DataFrame, role: Role, log: DataFrame)
     without gathering a game's fetches in one task.
     """
     side = Window.partitionBy(*FETCH_KEY, "is_home")
+    save = loop_checkpoints()
 
     def settle(claims: DataFrame, taken: DataFrame) -> DataFrame:
         """Mark sides that meet a taken key: ``lost`` if an earlier fetch took it, else false; null if open."""
         earlier = F.col("taken_at").isNull() | (F.col("taken_at") < F.col("fetched_at"))
         met = lookup(claims, taken.withColumn("taken", F.lit(True)), LINE_KEY)
-        return checkpoint(met.select(*claims.columns, F.max(F.when(met.taken, earlier)).over(side).alias("lost")))
+        return save(met.select(*claims.columns, F.max(F.when(met.taken, earlier)).over(side).alias("lost")))
 
     logged = lines_of_games(log, boxscores).select(*LINE_KEY, F.lit(None).cast("timestamp").alias("taken_at"))
     passes = [settle(_claims(boxscores, role), logged)]

@@ -39,7 +39,8 @@ pitcher_lines AS (
         SELECT game_id, fetched_at, is_latest, is_home, line_no, person_id,
                try_cast(regexp_extract(COLUMNS('^(h|r|er|bb|k|hr|p|s)$'), '^ *([+-]?[0-9]{1,9}) *$', 1) AS INT),
                CASE WHEN length(regexp_replace(COLUMNS('^(ip|era)$'), '[^0-9]', '', 'g')) BETWEEN 1 AND 18
-                    THEN try_cast(regexp_extract(COLUMNS('^(ip|era)$'), '^ *([+-]?[0-9]*\.?[0-9]*) *$', 1) AS DOUBLE) END
+                    THEN try_cast(regexp_extract(COLUMNS('^(ip|era)$'), '^ *([+-]?[0-9]*\.?[0-9]*) *$', 1) AS DOUBLE)
+                        END
         FROM raw_pitchers
     )
 )

@@ -5,7 +5,8 @@ typed_schedule AS (
            CASE WHEN game_type = 'R' THEN 1 WHEN game_type IN ('F', 'D', 'L', 'W', 'P') THEN 2
                 WHEN game_type = 'S' THEN 4 END AS game_type_id,
            CASE WHEN trim(game_date, ' ') >= '0001'
-                THEN try_cast(regexp_extract(game_date, '^ *([0-9]{4}-[0-9]{2}-[0-9]{2}) *$', 1) AS DATE) END AS game_date,
+                THEN try_cast(regexp_extract(game_date, '^ *([0-9]{4}-[0-9]{2}-[0-9]{2}) *$', 1) AS DATE) END
+                    AS game_date,
            try_cast(regexp_extract(current_inning, '^ *([+-]?[0-9]{1,9}) *$', 1) AS INT) AS innings,
            venue_id, home_name, away_name, venue_name, fetched_at
     FROM (SELECT DISTINCT * FROM schedule_feed)

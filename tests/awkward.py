@@ -20,6 +20,7 @@ ODD_NUMBERS = [
     *("3\t", "3\n", " 3", "٣", "999999999", "1234567890", "1.23456789012345678", "1.234567890123456789"),
 ]
 ODD_DATES = [None, "", "2025-7-18", "07/18/2025", "2025-02-30", "2025-07-18T00", " 2025-07-18 ", "0000-01-01"]
+HANDS = ["Right", "Switch", "Both", "right", None]
 NAMES = ["Otters", "otters", "Otters ", "King's Men", "", "é" * 50, "⚾" * 51, "😀" * 50, "x" * 101, None]
 BROKEN_PAYLOADS = [
     *("", "   ", "\t", "null", "7", "[]", "{}", "<html>busy</html>", '{"game_id":1'),
@@ -60,7 +61,8 @@ def _history(dice: Dice) -> dict[str, list[dict]]:
     for game_id in dice.sample(range(400), 400):
         day = dice.choice(starts) + timedelta(dice.randrange(20))
         home, away = dice.choices(TEAMS, k=2)
-        result = {"home_score": dice.randint(0, 6), "away_score": dice.randint(0, 5), "innings": dice.mostly(9, [5, 12])}
+        result = {"home_score": dice.randint(0, 6), "away_score": dice.randint(0, 5)}
+        result["innings"] = dice.mostly(9, [5, 12])
         setting = {"game_type_id": dice.mostly(1, [2, 3, 4], 0.2), "venue_id": dice.mostly(7, [8, 9], 0.3)}
         if dice.random() < 0.9:
             games.append(game(game_id, day, home_team_id=home, away_team_id=away, **result, **setting))
@@ -74,7 +76,8 @@ def _history(dice: Dice) -> dict[str, list[dict]]:
             small = {name: count(dice.choice([0, 0, 0, 1])) for name in ("doubles", "triples", "hr", "sb", "bb")}
             large = {name: count(3) for name in ("runs", "hits", "rbi", "k", "lob")}
             place = {"field_position": dice.choice(["C", "c", "C ", "", None]), "ab": dice.mostly(4, [0, 1, None])}
-            batting.append(appear(player, batting_order=dice.choice([99, 100, 301, 999, 1000, None]), **place, **small, **large))
+            batting_order = dice.choice([99, 100, 301, 999, 1000, None])
+            batting.append(appear(player, batting_order=batting_order, **place, **small, **large))
         for player in dice.sample(PLAYERS, dice.randint(0, 4)):
             stats = {name: count(4) for name in ("hits", "runs", "earned_runs", "bb", "k", "hr")}
             innings = dice.choice([0.0, 0.1, 0.2, -0.3, 1.0, 4.2, 5.2, 5.5, 2.25, 7.0, None])
@@ -126,7 +129,7 @@ def _feeds(dice: Dice) -> dict[str, list[dict]]:
             "current_team": dice.mostly("Otters", NAMES, 0.4),
             "field_position": dice.mostly("P", [None, "", "Catcher"]),
             **{name: dice.mostly("D'Ar’cy", [*NAMES, "'" * 9 + "y" * 49], 0.3) for name in ("first_name", "last_name")},
-            **{name: dice.mostly("Left", ["Right", "Switch", "Both", "right", None], 0.2) for name in ("bat_side", "pitch_hand")},
+            **{name: dice.mostly("Left", HANDS, 0.2) for name in ("bat_side", "pitch_hand")},
         }
         for player in [*PLAYERS, *range(50, 70)]
         for time in dice.times(8)
@@ -163,12 +166,13 @@ def _landed(dice: Dice) -> list[dict]:
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     dice = Dice(seed)
+    midseason = datetime(2023, 7, 1, tzinfo=UTC)
     requests = [
         {
             "request_id": request_id,
             "player_id": dice.choice([*PLAYERS[5:], 99, None]),
             "season": dice.choice([2022, 2023, 2025, 2025, 2026, 25, -1, 20244, HUGE, None]),
-            "requested_at": dice.mostly(at(30 * dice.randint(0, 9), dice.randint(0, 1)), [datetime(2023, 7, 1, tzinfo=UTC)]),
+            "requested_at": dice.mostly(at(30 * dice.randint(0, 9), dice.randint(0, 1)), [midseason]),
         }
         for request_id in range(400)
     ]

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from scorebook.audits.freshness import stale_seasons
 from scorebook.plans.facts import build_fact, refresh_fact
 from scorebook.reports import batting, pitching
 from scorebook.schemas import BATTING_TOTALS, DIM_GAMES, PITCHING_TOTALS, REFRESH_REQUESTS
@@ -119,6 +120,17 @@ def test_one_player_season_is_recomputed_alone(outdated):
     assert games_played(outdated) == [(10, 2024, 1), (10, 2025, 4), (11, 2025, 2)]
 
 
+def test_stale_seasons_are_found_and_a_refresh_of_them_leaves_none(outdated):
+    def stale():
+        return stale_seasons(*map(outdated.read, (BATTING.fact, BATTING.log, DIM_GAMES)), BATTING)
+
+    expected = [(10, 2024, DATES[1], 0, 1, 0), (10, 2025, DATES[4], 0, 0, 2), (11, 2025, DATES[4], 0, 1, 0)]
+    assert values(stale()) == expected
+    with outdated.change("test") as change:
+        refresh_fact(change, BATTING, stale())
+    assert stale().isEmpty()
+
+
 def test_a_request_without_lines_deletes_even_a_whole_season_and_repeats_change_nothing(outdated):
     asked = [(10, 2024), (10, 2024), (11, 2025), (10, None), (None, 2025), (10, 20244), (404, 2025)]
     requests = frame(REFRESH_REQUESTS, [{"player_id": player, "season": season} for player, season in asked])

@@ -15,7 +15,7 @@ from scorebook.operators import joins
 from scorebook.plans.facts import pitching_season_to_date
 from scorebook.schemas import BATTING_LOG, DIM_GAMES, PITCHING_LOG
 from scorebook.sources.tables import read_tables
-from tests.builders import frame, game, line, values
+from tests.builders import DAY, frame, game, line, values
 from tests.comparison import duckdb_over
 
 RESULTS = """
@@ -24,7 +24,9 @@ RESULTS = """
            unnest([home_score - away_score, away_score - home_score]) AS margin
     FROM dim_games WHERE home_team_id <> away_team_id
 """
-COUNTED = "SELECT *, year(game_date) AS season, ab::BIGINT + bb AS pa FROM batting_log SEMI JOIN dim_games USING (game_id)"
+COUNTED = """
+    SELECT *, year(game_date) AS season, ab::BIGINT + bb AS pa FROM batting_log SEMI JOIN dim_games USING (game_id)
+"""
 PLAUSIBLE = f"{COUNTED} WHERE pa > 0 AND hits BETWEEN 0 AND pa"
 PLAYER_SEASON = ["player_id", "season"]
 
@@ -49,7 +51,7 @@ def test_strength_ratings_solve_their_equations(spark, data_dir):
         system = np.diag(meetings.sum(axis=1) + 10) - meetings.to_numpy()
         solution = np.linalg.solve(system, 1000 + 10 * results.groupby("team").margin.sum())
         expected |= {(season, team): rating for team, rating in zip(meetings.index, solution)}
-    rated = {(season, team): rating for season, team, _, rating in values(ratings.team_strength_ratings(spark, data_dir))}
+    rated = {row[:2]: row[-1] for row in values(ratings.team_strength_ratings(spark, data_dir))}
     assert rated == pytest.approx(expected, rel=0.0005)
 
 
@@ -73,7 +75,8 @@ def test_elo_ratings_follow_the_months(request, spark, monkeypatch, folder, broa
         for team, own in surprises.groupby(results.team):
             rating[team] += 8 * min(1, 30 / len(own)) * own.sum()
             expected[team, month.date(), len(own)] = rating[team]
-    assert {row[:3]: row[3] for row in values(ratings.team_elo_ratings(spark, data_dir))} == pytest.approx(expected, rel=1e-12)
+    rated = {row[:3]: row[3] for row in values(ratings.team_elo_ratings(spark, data_dir))}
+    assert rated == pytest.approx(expected, rel=1e-12)
 
 
 def test_opponent_adjustment_after_ten_sweeps(spark, data_dir):
@@ -119,14 +122,16 @@ def test_similar_seasons_are_the_true_nearest(spark, data_dir):
     lines = query(data_dir, COUNTED).dropna(subset=["pa", *stats]).astype(dict.fromkeys(["pa", *stats], float))
     totals = lines.groupby(PLAYER_SEASON)[["pa", *stats]].sum().query("pa >= 50")
     profiles = totals[stats].div(totals.pa, axis=0)
-    found = skill.similar_batting_seasons(spark, data_dir).toPandas().sort_values("place").groupby(PLAYER_SEASON)
-    assert found.ngroups == len(profiles)
-    for (player, season), similar in found:
-        distances = np.sqrt(((profiles - profiles.loc[player, season]) ** 2).sum(axis=1)).drop(player)
-        assert list(similar.place) == [1, 2, 3, 4, 5]
-        assert list(similar.distance) == pytest.approx(list(distances.nsmallest(5)))
-        named = distances[list(zip(similar.similar_player_id, similar.similar_season))]
-        assert list(similar.distance) == pytest.approx(list(named))
+    points, players = profiles.to_numpy(), profiles.index.get_level_values("player_id").to_numpy()
+    row_of = {key: row for row, key in enumerate(profiles.index)}
+    found = values(skill.similar_batting_seasons(spark, data_dir))
+    assert [row[:3] for row in found] == [(*key, place) for key in row_of for place in range(1, 6)]
+    assert len({(row[:2], row[3:5]) for row in found}) == len(found)
+    for player, season, place, similar_player, similar_season, distance in found:
+        distances = np.linalg.norm(points - points[row_of[player, season]], axis=1)
+        assert similar_player != player
+        assert distance == pytest.approx(distances[row_of[similar_player, similar_season]])
+        assert distance == pytest.approx(np.sort(distances[players != player])[place - 1])
 
 
 def test_bootstrap_intervals_match_resampled_lines_in_any_row_order(spark, data_dir):
@@ -227,7 +232,8 @@ def test_strikeout_forecast_beats_the_running_mean_without_looking_ahead(spark,
     scored = forecast.toPandas().sort_values(["player_id", "game_id"])
     baseline = query(
         medium_dir,
-        """SELECT coalesce(avg(k) OVER (PARTITION BY player_id ORDER BY game_date RANGE UNBOUNDED PRECEDING EXCLUDE GROUP),
+        """SELECT coalesce(avg(k) OVER (PARTITION BY player_id ORDER BY game_date
+                                        RANGE UNBOUNDED PRECEDING EXCLUDE GROUP),
                            avg(k) FILTER (year(game_date) < 2024) OVER ()) AS k
            FROM pitching_log WHERE k >= 0 QUALIFY year(game_date) >= 2024 ORDER BY player_id, game_id""",
     )
@@ -241,6 +247,24 @@ def test_strikeout_forecast_beats_the_running_mean_without_looking_ahead(spark,
     assert_unchanged(forecast.where(so_far), tampered.where(so_far), "player_id", "game_id", "expected_k")
 
 
+def test_forecasts_ignore_a_resumed_games_own_lines_of_an_earlier_date(spark, small_dir):
+    games, batting, pitching = read_tables(spark, small_dir, DIM_GAMES, BATTING_LOG, PITCHING_LOG)
+    games = games.union(frame(DIM_GAMES, [game(-1)]))
+    pitching = pitching.union(frame(PITCHING_LOG, [line(-1, -1, k=9, team_id=2, opposing_team_id=1, is_home=0)]))
+    stats = {"ab": 9, "hits": 4, "doubles": 0, "triples": 0, "hr": 4, "bb": 0, "k": 5}
+
+    def forecast(game_id: int, day: date) -> list[float]:
+        log = batting.union(frame(BATTING_LOG, [line(-n, game_id, day, **stats) for n in range(1, 10)]))
+        chances = forecasts.home_win_chances(games, log).where("game_id = -1")
+        strikeouts = forecasts.strikeout_forecasts(pitching, log).where("game_id = -1")
+        return values(chances, "win_probability") + values(strikeouts, "expected_k")
+
+    eve = DAY - timedelta(1)
+    unaware = forecast(-1, DAY)
+    assert forecast(-1, eve) == pytest.approx(unaware)
+    assert not np.isclose(forecast(-2, eve), unaware).any()
+
+
 def test_slugging_projection_beats_both_baselines_without_looking_ahead(spark, medium_dir):
     forecast = forecasts.project_next_season_slugging(spark, medium_dir)
     lines = query(medium_dir, f"SELECT *, hits + doubles + 2 * triples + 3 * hr AS bases FROM ({PLAUSIBLE})")

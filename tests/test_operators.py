@@ -78,6 +78,11 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(monkeypatch, broadcast_rows
     assert roots == dict.fromkeys(range(-4, 3000), -5) | dict.fromkeys([*range(5001, 5100), 9999], 5000)
 
 
+def test_components_of_a_chain_that_takes_many_passes(spark):
+    roots = connected_components(spark.range(70_000).selectExpr("id", "id + 1 AS next"))
+    assert values(roots.groupBy("root").count()) == [(0, 70_000)]
+
+
 def test_hops_follow_chains_of_any_length_and_take_shortcuts():
     chain = [(member, group) for group in range(40) for member in (group, group + 1)]
     memberships = [*chain, (0, 100), (3, 100), (77, 200), (78, 200)]

@@ -23,7 +23,8 @@ from scorebook.schemas import (
 from scorebook.sources.files import Folder
 from scorebook.sources.landing import landed_lines
 from scorebook.sources.tables import stream_table
-from scorebook.streaming import bursts, incremental, landing, live_dimensions, live_totals, monitoring
+from scorebook.streaming import alerts, bursts, incremental, landing, live_dimensions, live_totals, monitoring
+from scorebook.streaming.sinks import start_changes
 from scorebook.transforms.roles import BATTING
 from tests.builders import at, boxscore, frame, line, profile, schedule, side, values, write_file
 from tests.comparison import assert_matches_definition
@@ -140,6 +141,32 @@ def test_a_late_request_joins_two_bursts(warehouse, deliver):
     assert queue_after((4, at(30))) == [(at(), at(60), 3, 4), (at(90, micros=1), at(90, micros=1), 1, 7)]
 
 
+def test_a_stalled_game_is_reported_once_its_silence_has_passed(warehouse, deliver):
+    def alerts_after(*fetches: tuple) -> list:
+        rows = [schedule(number, fetched_at=at(minute), current_inning=inning) for number, minute, inning in fetches]
+        deliver(alerts.start_stall_alerts, SCHEDULE_FEED, rows)
+        return values(warehouse.read(alerts.STALLED_GAMES))
+
+    assert alerts_after((1, 0, "2"), (1, 60, "5"), (2, 60, "5"), (3, 60, "")) == []
+    assert alerts_after((2, 400, "9")) == []
+    assert alerts_after((4, 2000, "1")) == alerts_after() == [(1, at(), at(60), 5)]
+
+
+def test_a_batch_is_redone_when_another_job_changes_its_table(warehouse, deliver):
+    attempts = []
+
+    def apply(change, batch):
+        change.append(SCHEDULE_FEED, batch)
+        attempts.append(change.version)
+        if len(attempts) == 1:
+            with warehouse.change("other") as other:
+                other.append(SCHEDULE_FEED, frame(SCHEDULE_FEED, [schedule(2)]))
+
+    deliver(lambda stream, target: start_changes(stream, target, "copy", apply), SCHEDULE_FEED, [schedule(1)])
+    assert attempts == [0, 1]
+    assert values(warehouse.read(SCHEDULE_FEED), "game_id") == [1, 2]
+
+
 def test_landed_files_are_routed_by_their_folder(spark, warehouse, tmp_path):
     root = tmp_path / "the landing"
     # The cut-off line is deliberately corrupt.
