@@ -12,9 +12,9 @@ from scorebook.operators.latest import latest_fetch
 from scorebook.schemas import BATTING_LOG, BATTING_TOTALS, BOXSCORE_FEED, DIM_GAMES, SCHEDULE_FEED
 from scorebook.sources.scratch import materialize
 from scorebook.sources.tables import read_tables
-from scorebook.transforms.conflicts import LINE_KEY, lines_of_games
+from scorebook.transforms.conflicts import LINE_KEY
 from scorebook.transforms.facts import PLAYER_SEASON, counted_lines, fact_rows
-from scorebook.transforms.games import fetched_games, latest_games, storable
+from scorebook.transforms.games import fetched_games, latest_games, rows_of_games, storable
 from scorebook.transforms.lines import (
     GAME_CONTEXT,
     first_line_per_player,
@@ -70,9 +70,9 @@ def restated_seasons(boxscores: DataFrame, schedule: DataFrame, log: DataFrame,
     """Per player-season, the appearances that loading the feeds would publish, and the fact rows they move."""
     arriving = materialize(storable(fetched_games(schedule, boxscores)).select("game_id", *GAME_CONTEXT))
     fetched = storable(log_lines(latest_boxscores(lists_of(boxscores, BATTING), arriving), BATTING))
-    logged = lines_of_games(log, arriving).select(*LINE_KEY, "game_date")
+    logged = rows_of_games(log, arriving).select(*LINE_KEY, "game_date")
     unlogged = fetched.select(*logged.columns).distinct().join(logged, LINE_KEY, "left_anti")
-    uncounted = lines_of_games(log, arriving.join(games, "game_id", "left_anti"))
+    uncounted = rows_of_games(log, arriving.join(games, "game_id", "left_anti"))
     new = unlogged.union(uncounted.select(*unlogged.columns))
 
     events = union_all(

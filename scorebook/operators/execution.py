@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,13 @@ _CACHING = Lock()
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. They keep their lineage, so lost parts are recomputed.
+    """Compute rows now and cache them for a block. They keep their lineage, so lost parts are recomputed.
 
-    Once they have been counted their size is known, and Spark broadcasts them in joins if they are few.
+    The cache is filled before anyone can read it, because one that is still filling can briefly report
+    no rows to another thread's optimizer. It then has a true size too, and is broadcast if that is small.
     """
+    # A condition that always holds, but is unique, keeps Spark from sharing the cache with an equal plan.
+    rows = rows.where(f"'{uuid4()}' <> ''")
     settings = rows.sparkSession.conf
     with _CACHING:
         previous = settings.get(_COALESCE_CACHES)
@@ -31,6 +35,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         finally:
             settings.set(_COALESCE_CACHES, previous)
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

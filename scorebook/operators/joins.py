@@ -37,6 +37,16 @@ def lookup(
     return rows.join(F.broadcast(table) if is_small else _own_shuffle(table), keys, how)
 
 
+def join_stored(batch: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Left- or anti-join a batch, which is read twice, to a stored table that may be far larger.
+
+    Spark cannot broadcast the side that such a join keeps, and would shuffle the whole table. Narrowing
+    the table to the batch's keys first lets a small batch be broadcast instead.
+    """
+    keys = list(on)
+    return batch.join(stored.join(batch.select(*keys).distinct(), keys, "left_semi"), keys, how)
+
+
 def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], at: str, since: str) -> DataFrame:
     """Give each row its key's last ``history`` row with ``since`` not after ``at``, or nulls if there is none.
 

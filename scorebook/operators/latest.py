@@ -16,5 +16,9 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
 
 def latest_fetch(feed: DataFrame, id_column: str) -> DataFrame:
-    """Keep the most recently fetched record of each game or player."""
-    return greatest_per_key(feed, [id_column], ["fetched_at"])
+    """Keep the most recently fetched record of each game or player.
+
+    Records of one fetch are copies, so each column can be picked alone, and unused ones are never read.
+    """
+    latest = (f"max_by(`{name}`, fetched_at) AS `{name}`" for name in feed.columns if name != id_column)
+    return feed.groupBy(id_column).agg(*map(F.expr, latest))

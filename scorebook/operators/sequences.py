@@ -4,7 +4,8 @@ A window over a key sorts all of its rows in one place. Here each key's rows are
 days, that follow one another in the order. Windows run within blocks; a second, small window over one
 summary row per block supplies what each block needs from its neighbours.
 
-Every function takes ``keys``, the name of the ``block`` column, and the ``order`` within a block.
+Every function takes ``keys``, the name of the ``block`` column, and the ``order`` within a block, none of
+them null. The rows feed both windows; Spark shuffles them once if the two use the same columns.
 """
 
 from __future__ import annotations
@@ -17,6 +18,11 @@ from pyspark.sql import functions as F
 from scorebook.operators.running import before, so_far
 
 
+def _in_blocks(rows: DataFrame, block: str) -> DataFrame:
+    """Spark would infer this filter for one of the two windows only, and then shuffle the rows for each."""
+    return rows.where(F.col(block).isNotNull())
+
+
 def with_total_before(
     rows: DataFrame, keys: Sequence[str], block: str, order: Column | str, amount: Column, name: str
 ) -> DataFrame:
@@ -38,17 +44,16 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: a struct of the order and values of the key's row before, null for its first."""
     blocks = [*keys, block]
+    in_block = Window.partitionBy(*blocks).orderBy(order)
+    across = Window.partitionBy(*keys).orderBy(block)
     current = F.struct(order, *values)
-    carried = (
-        rows.groupBy(*blocks)
-        .agg(F.max_by(current, order).alias("closing"))
-        .select(*blocks, F.lag("closing").over(Window.partitionBy(*keys).orderBy(block)).alias("carried"))
-    )
-    in_block = F.lag(current).over(Window.partitionBy(*blocks).orderBy(order))
-    return rows.join(carried, blocks).withColumn("previous", F.coalesce(in_block, "carried")).drop("carried")
+    scanned = _in_blocks(rows, block).withColumn("previous", F.lag(current).over(in_block))
+    closing = scanned.withColumn("closes", F.lead(order).over(in_block).isNull()).where("closes")
+    carried = closing.select(*blocks, F.lag(current).over(across).alias("carried"))
+    return scanned.join(carried, blocks).withColumn("previous", F.coalesce("previous", "carried")).drop("carried")
 
 
-def with_runs(rows: DataFrame, keys: Sequence[str], block: str, order: str, value: str) -> DataFrame:
+def with_runs(rows: DataFrame, keys: Sequence[str], block: str, order: str, value: Column) -> DataFrame:
     """Number each key's maximal runs of rows that are equal in ``value``, which must not be null.
 
     Adds ``run_no``, from 1 for each key; ``previous_value``, the value in the row before; and
@@ -58,9 +63,9 @@ def with_runs(rows: DataFrame, keys: Sequence[str], block: str, order: str, valu
     in_block = Window.partitionBy(*blocks).orderBy(order)
     across = Window.partitionBy(*keys).orderBy(block)
 
-    scanned = rows.withColumns(
+    scanned = _in_blocks(rows, block).withColumns(
         {"previous_value": F.lag(value).over(in_block), "next_order": F.lead(order).over(in_block)}
-    ).withColumn("changes", F.count_if(F.col(value) != F.col("previous_value")).over(so_far(in_block)))
+    ).withColumn("changes", F.count_if(value != F.col("previous_value")).over(so_far(in_block)))
 
     summaries = scanned.groupBy(*blocks).agg(
         F.min(order).alias("opening_order"),

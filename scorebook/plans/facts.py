@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.dates import season_of
 from scorebook.operators.execution import cached
+from scorebook.operators.joins import join_stored
 from scorebook.schemas import DIM_GAMES
 from scorebook.sources.tables import trial_warehouse
 from scorebook.sources.warehouse import Change
-from scorebook.transforms.conflicts import lines_of_games
 from scorebook.transforms.facts import counted_lines, fact_rows, lines_in_scope, lines_of, requested_seasons
-from scorebook.transforms.games import storable
+from scorebook.transforms.games import rows_of_games, storable
 from scorebook.transforms.roles import BATTING, PITCHING, Role
 
 
@@ -44,8 +44,9 @@ def refresh_fact(change: Change, role: Role, requests: DataFrame) -> None:
 
 def refresh_fact_after_load(change: Change, role: Role, games: DataFrame) -> None:
     """Refresh the player-seasons that gained a line in this change, or whose older lines' game has arrived."""
-    arrived = storable(games).where("has_boxscore").join(change.base.read(DIM_GAMES), "game_id", "left_anti")
-    gained = change.added_to(role.log).unionByName(lines_of_games(change.base.read(role.log), arrived))
+    accepted = storable(games).where("has_boxscore").select("game_id")
+    arrived = join_stored(accepted, change.base.read(DIM_GAMES), ["game_id"], "left_anti")
+    gained = change.added_to(role.log).unionByName(rows_of_games(change.base.read(role.log), arrived))
     refresh_fact(change, role, gained.select("player_id", season_of()))
 
 

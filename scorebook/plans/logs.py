@@ -27,10 +27,10 @@ def line_rejects(change: Change, role: Role, judged: DataFrame) -> DataFrame:
 
 def append_sides(change: Change, role: Role, boxscores: DataFrame) -> None:
     """Append every side that fits the log whole, and record the rest. No box scores, no writes."""
-    with cached(boxscores):
-        if not boxscores.count():
+    with cached(boxscores) as fetched:
+        if fetched.isEmpty():
             return
-        with cached(judge_sides(boxscores, role, change.read(role.log))) as judged:
+        with cached(judge_sides(fetched, role, change.read(role.log))) as judged:
             together(
                 change.spark,
                 lambda: change.append(role.log, storable(judged)),
@@ -40,14 +40,14 @@ def append_sides(change: Change, role: Role, boxscores: DataFrame) -> None:
 
 def append_missing_lines(change: Change, role: Role, boxscores: DataFrame) -> None:
     """Complete games that were loaded during play with the players who came in later."""
-    with cached(boxscores):
-        change.append(role.log, missing_lines(boxscores, role, change.read(role.log)))
+    with cached(boxscores) as fetched:
+        change.append(role.log, missing_lines(fetched, role, change.read(role.log)))
 
 
 def correct_lines(change: Change, role: Role, boxscores: DataFrame) -> DataFrame:
     """Make the log agree with the box scores, and return the lines changed, each with its ``action``."""
-    with cached(boxscores):
-        changes = materialize(line_changes(boxscores, role, change.read(role.log)))
+    with cached(boxscores) as fetched:
+        changes = materialize(line_changes(fetched, role, change.read(role.log)))
     if not changes.isEmpty():
         change.replace_scope(role.log, changes.select(*role.log.key), changes.where("action <> 'delete'"))
     return changes

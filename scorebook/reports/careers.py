@@ -36,7 +36,7 @@ def team_stints(batting: DataFrame, pitching: DataFrame) -> DataFrame:
         *(F.coalesce("batted", "pitched")[name].alias(name) for name in ("game_date", "team_id")),
         *(F.col(role).isNotNull().alias(role) for role in ("batted", "pitched")),
     )
-    runs = with_runs(played, ["player_id"], "game_date", "game_id", "team_id")
+    runs = with_runs(played, ["player_id"], "game_date", "game_id", F.col("team_id"))
     return runs.groupBy("player_id", runs.run_no.alias("stint_no"), "team_id").agg(
         F.max(F.nullif("previous_value", "team_id")).alias("previous_team_id"),
         F.min("game_date").alias("first_date"),
@@ -52,7 +52,7 @@ def profile_versions(profiles: DataFrame) -> DataFrame:
     tracked = ["current_team", "field_position", "active"]
     fetches = profiles.select("player_id", "fetched_at", *tracked).distinct()
     states = fetches.withColumns({"hour": time_slot("fetched_at", HOUR), "state": F.struct(*tracked)}).drop(*tracked)
-    runs = with_runs(states, ["player_id"], "hour", "fetched_at", "state")
+    runs = with_runs(states, ["player_id"], "hour", "fetched_at", F.col("state"))
     return (
         runs.groupBy("player_id", runs.run_no.alias("version_no"), "state")
         .agg(

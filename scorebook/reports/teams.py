@@ -21,6 +21,7 @@ from scorebook.operators.ranking import first_rows, with_place
 from scorebook.operators.running import accumulate, before, totals_before
 from scorebook.operators.sequences import with_runs
 from scorebook.schemas import BATTING_LOG, DIM_GAMES, DIM_TEAMS, DIM_VENUES, PITCHING_LOG
+from scorebook.sources.scratch import checkpoint
 from scorebook.sources.tables import read_tables
 from scorebook.transforms.facts import counted_lines, regular_season
 from scorebook.transforms.results import TEAM_SEASON, contests, team_results
@@ -49,32 +50,26 @@ def running_team_totals(batting: DataFrame, pitching: DataFrame, games: DataFram
 
 def standings(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Each team's regular-season record, recent form, longest winning streak and place."""
-    results = team_results(regular_season(games)).withColumn("won", F.col("margin") > 0)
-    records = results.groupBy(*TEAM_SEASON).agg(
-        F.count_if("won").alias("wins"),
-        F.count_if(results.margin < 0).alias("losses"),
-        F.count_if(results.margin == 0).alias("tied_games"),
-        *sums("runs_scored", "runs_allowed"),
-    )
-    records = records.withColumn("win_pct", F.try_divide("wins", records.wins + records.losses))
-    placed = with_place(records.withColumn("merit", F.nvl("win_pct", F.lit(-1.0))), ["season"], "merit", 0.001)
+    runs = ["runs_scored", "runs_allowed"]
+    results = team_results(regular_season(games)).select(*TEAM_SEASON, "game_date", "game_id", *runs)
+    scored, allowed = map(F.col, runs)
+    outcomes = {"wins": scored > allowed, "losses": scored < allowed, "tied_games": scored == allowed}
 
-    last_ten = first_rows(results, TEAM_SEASON, [F.desc("game_date"), F.desc("game_id")], 10)
-    form = last_ten.groupBy(*TEAM_SEASON).agg(F.count_if("won").alias("wins_last_10"))
-    outcomes = results.select(*TEAM_SEASON, "game_date", "game_id", "won")
-    streaks = (
-        with_runs(outcomes, TEAM_SEASON, "game_date", "game_id", "won")
+    spells = (
+        with_runs(results, TEAM_SEASON, "game_date", "game_id", outcomes["wins"])
         .groupBy(*TEAM_SEASON, "run_no")
-        .agg(F.count_if("won").alias("streak"))
-        .groupBy(*TEAM_SEASON)
-        .agg(F.max("streak").alias("longest_win_streak"))
+        .agg(*(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()), *sums(*runs))
     )
-    figures = [name for name in records.columns if name not in TEAM_SEASON]
+    records = spells.groupBy(*TEAM_SEASON).agg(*sums(*outcomes, *runs), F.max("wins").alias("longest_win_streak"))
+    last_ten = first_rows(results, TEAM_SEASON, [F.desc("game_date"), F.desc("game_id")], 10)
+    form = last_ten.groupBy(*TEAM_SEASON).agg(F.count_if(outcomes["wins"]).alias("wins_last_10"))
+
+    win_pct = F.try_divide("wins", F.col("wins") + F.col("losses"))
+    rated = records.join(form, TEAM_SEASON).withColumns({"win_pct": win_pct, "merit": F.nvl(win_pct, F.lit(-1.0))})
     return (
-        placed.join(form, TEAM_SEASON)
-        .join(streaks, TEAM_SEASON)
+        with_place(checkpoint(rated), ["season"], "merit", band_width=0.001)
         .join(teams, "team_id", "left")
-        .select(*TEAM_SEASON, "team_name", *figures, "wins_last_10", "longest_win_streak", "place")
+        .select(*TEAM_SEASON, "team_name", *outcomes, *runs, "win_pct", "wins_last_10", "longest_win_streak", "place")
     )
 
 

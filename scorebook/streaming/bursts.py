@@ -62,7 +62,7 @@ def queue_requests(change: Change, requests: DataFrame) -> None:
     timeline = Window.partitionBy(*PLAYER_SEASON).orderBy("first_at")
     pause = F.unix_micros("first_at") - F.unix_micros(F.max("last_at").over(before(timeline)))
     with cached(_combine(singles, time_slot("first_at", MAX_PAUSE))) as slots:
-        if slots.count():
+        if not slots.isEmpty():
             scope = slots.select(*PLAYER_SEASON).distinct()
             spans = change.read(REFRESH_QUEUE).join(scope, PLAYER_SEASON, "left_semi").unionByName(slots)
             opened = spans.withColumn("opens", pause > MAX_PAUSE * MICROS)

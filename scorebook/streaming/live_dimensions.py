@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.operators.execution import cached, together
+from scorebook.operators.joins import join_stored
 from scorebook.operators.latest import latest_fetch
 from scorebook.plans.quarantine import record_rejects
 from scorebook.schemas import DIM_GAMES, DIM_PLAYERS, DIM_TEAMS, PROFILE_FEED, SCHEDULE_FEED, Table
@@ -26,11 +27,11 @@ def merge_newer(change: Change, table: Table, candidates: DataFrame) -> None:
     (key,) = table.key
     change.declare(table.with_columns(fetched_at="timestamp"))
     stored = change.read(table).selectExpr(key, "fetched_at AS stored_at")
-    newest = latest_fetch(storable(candidates), key).join(stored, key, "left")
+    newest = join_stored(latest_fetch(storable(candidates), key), stored, [key])
 
     def merge() -> None:
         with cached(newest.where("stored_at IS NULL OR stored_at < fetched_at")) as newer:
-            if newer.count():
+            if not newer.isEmpty():
                 change.merge(table, newer)
 
     together(change.spark, merge, lambda: record_rejects(change, rejects_of(candidates, table).distinct()))

@@ -17,7 +17,7 @@ from scorebook.sources.tables import read_tables, trial_warehouse
 from scorebook.sources.warehouse import Change, Warehouse
 from scorebook.streaming.replay import BATCHES, replay
 from scorebook.streaming.sinks import fold_into, start_changes
-from scorebook.transforms.games import fetched_games, storable
+from scorebook.transforms.games import fetched_games, rows_of_games, storable
 from scorebook.transforms.lines import latest_boxscores, without_header
 
 # The totals kept, and the box score field behind each.
@@ -74,9 +74,9 @@ def apply_boxscores(change: Change, boxscores: DataFrame, schedule: DataFrame) -
     games = storable(fetched_games(schedule, boxscores))
     latest = latest_boxscores(_contributions(boxscores), games).select("game_id", season_of(), "fetched_at", "lines")
     stored = change.read(LIVE_GAMES).toDF("game_id", "old_season", "old_fetched_at", "old_lines")
-    newer = latest.join(stored, "game_id", "left").where("old_fetched_at IS NULL OR old_fetched_at < fetched_at")
-    with cached(newer):
-        if not newer.count():
+    paired = latest.join(rows_of_games(stored, boxscores), "game_id", "left")
+    with cached(paired.where("old_fetched_at IS NULL OR old_fetched_at < fetched_at")) as newer:
+        if newer.isEmpty():
             return
         deltas = _signed(newer, 1, "season", "lines").union(_signed(newer, -1, "old_season", "old_lines"))
         together(

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scorebook.functions.dates import HOUR, MICROS, MINUTE, time_slot
 from scorebook.functions.stats import row_count, sums
 from scorebook.operators.execution import cached, together
-from scorebook.operators.joins import union_all
+from scorebook.operators.joins import join_stored, union_all
 from scorebook.operators.running import so_far
 from scorebook.schemas import BOXSCORE, FEEDS, SCHEDULE, Feed, Table, typed
 from scorebook.sources.tables import read_table, trial_warehouse
@@ -56,7 +56,7 @@ def count_deliveries(change: Change, deliveries: DataFrame) -> None:
     """Add a batch to the hourly counts. Copies collapse before the shuffle, so a retry storm is one row."""
     with cached(deliveries.groupBy(*_FETCH).agg(row_count("deliveries"))) as batch:
         seen = stored_around(change, COUNTED_FETCHES, batch).withColumn("fetches", F.lit(0))
-        with cached(batch.join(seen, list(_FETCH), "left").fillna({"fetches": 1})) as judged:
+        with cached(join_stored(batch, seen, list(_FETCH)).fillna({"fetches": 1})) as judged:
             tallies = judged.withColumns(
                 {
                     "hour_start": F.timestamp_seconds(time_slot("fetched_at", HOUR) * HOUR),

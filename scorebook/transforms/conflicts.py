@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.rules import first_broken
 from scorebook.operators.joins import lookup, union_all
 from scorebook.sources.scratch import loop_checkpoints
-from scorebook.transforms.games import storable
+from scorebook.transforms.games import rows_of_games, storable
 from scorebook.transforms.lines import (
     FETCH_KEY,
     first_line_per_player,
@@ -27,16 +27,6 @@ from scorebook.transforms.roles import Role
 LINE_KEY = ["game_id", "player_id"]
 
 
-def lines_of_games(log: DataFrame, games: DataFrame) -> DataFrame:
-    """The stored lines of the given games.
-
-    Game ids mostly grow with time, so the id range lets the scan skip the files of other seasons.
-    """
-    ids = games.select("game_id")
-    in_range = F.col("game_id").between(ids.agg(F.min("game_id")).scalar(), ids.agg(F.max("game_id")).scalar())
-    return lookup(log.where(in_range), ids.distinct(), "game_id", "left_semi")
-
-
 def _roster(side: str, role: Role) -> Column:
     """The players on a side's storable lines."""
     return F.filter(without_header(F.col(side)), lambda line: line_fault(line, role).isNull())["person_id"]
@@ -86,7 +76,7 @@ def judge_sides(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame:
     Faulty lines are refused singly. The rest of a side is refused together if a player repeats in it or
     is already logged for the game. Home goes first, so an away side must not share a player with it.
     """
-    logged = lines_of_games(log, boxscores).select(*LINE_KEY)
+    logged = rows_of_games(log, boxscores).select(*LINE_KEY)
     return _verdicts(boxscores, role, _claims(boxscores, role).join(logged, LINE_KEY, "left_semi"))
 
 
@@ -106,7 +96,7 @@ def judge_sides_in_fetch_order(boxscores: DataFrame, role: Role, log: DataFrame)
         met = lookup(claims, taken.withColumn("taken", F.lit(True)), LINE_KEY)
         return save(met.select(*claims.columns, F.max(F.when(met.taken, earlier)).over(side).alias("lost")))
 
-    logged = lines_of_games(log, boxscores).select(*LINE_KEY, F.lit(None).cast("timestamp").alias("taken_at"))
+    logged = rows_of_games(log, boxscores).select(*LINE_KEY, F.lit(None).cast("timestamp").alias("taken_at"))
     passes = [settle(_claims(boxscores, role), logged)]
     while not (unsettled := passes[-1].where(F.col("lost").isNull()).drop("lost")).isEmpty():
         earliest = F.min(F.struct("fetched_at", -F.col("is_home"), "is_home", "roster_size"))
@@ -122,7 +112,7 @@ def _incoming(boxscores: DataFrame, role: Role) -> DataFrame:
 
 def missing_lines(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame:
     """Each player's first storable line in a game, where the log has none for that player and game."""
-    logged = lines_of_games(log, boxscores)
+    logged = rows_of_games(log, boxscores)
     return _incoming(boxscores, role).join(logged, LINE_KEY, "left_anti").select(*role.log.columns)
 
 
@@ -135,7 +125,7 @@ def line_changes(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame:
     incoming = _incoming(boxscores, role)
     reported = incoming.select("game_id", "is_home").distinct()
     pairs = incoming.select(*LINE_KEY, values.alias("new")).join(
-        lines_of_games(log, boxscores).select(*LINE_KEY, values.alias("old")), LINE_KEY, "full"
+        rows_of_games(log, boxscores).select(*LINE_KEY, values.alias("old")), LINE_KEY, "full"
     )
     action = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
     differing = (

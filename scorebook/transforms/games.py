@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.codes import game_type_id
 from scorebook.functions.parsing import read_count, read_date
 from scorebook.functions.rules import first_broken, longer_than
+from scorebook.operators.joins import lookup
 from scorebook.operators.latest import greatest_per_key, latest_fetch
 from scorebook.schemas import TEAM_NAME_WIDTH, VENUE_NAME_WIDTH
 
@@ -72,6 +73,16 @@ def fetched_games(schedule: DataFrame, boxscores: DataFrame) -> DataFrame:
     return latest_games(schedule).join(boxscores.select("game_id").distinct(), "game_id", "left_semi")
 
 
+def rows_of_games(table: DataFrame, games: DataFrame) -> DataFrame:
+    """A stored table's rows for the given games.
+
+    Game ids mostly grow with time, so the id range lets the scan skip the files of other seasons.
+    """
+    ids = games.select("game_id")
+    in_range = F.col("game_id").between(ids.agg(F.min("game_id")).scalar(), ids.agg(F.max("game_id")).scalar())
+    return lookup(table.where(in_range), ids.distinct(), "game_id", "left_semi")
+
+
 def team_offers(games: DataFrame) -> DataFrame:
     """The two teams that each game names."""
 

@@ -39,7 +39,7 @@ def test_scans_do_not_depend_on_where_blocks_end(sequence, block_rows):
         "key int, block int, turn int, value int",
         [{"key": k, "block": i // block_rows, "turn": i, "value": v} for k in (1, 2) for i, v in enumerate(sequence)],
     )
-    scanned = with_runs(rows, ["key"], "block", "turn", "value").where("key = 2")
+    scanned = with_runs(rows, ["key"], "block", "turn", F.col("value")).where("key = 2")
     numbers = [number for number, (_, run) in enumerate(groupby(sequence), 1) for _ in run]
     turns, before = range(len(sequence)), [None, *sequence]
     expected = list(zip(turns, numbers, before, [*turns[1:], None]))
@@ -116,9 +116,12 @@ def test_together_keeps_the_order_and_passes_errors_on(spark):
         together(spark, lambda: 1, lambda: 1 / 0)
 
 
-def test_cache_is_released_after_an_error(spark):
-    rows = spark.range(3)
-    with pytest.raises(KeyError), cached(rows):
+def test_a_cache_is_filled_at_once_kept_private_and_released_after_an_error(spark):
+    with pytest.raises(Exception, match="computed"), cached(spark.range(3).select(F.raise_error("computed"))):
+        pass
+    with pytest.raises(KeyError), cached(spark.range(3)) as rows:
+        with cached(spark.range(3)):
+            pass
         assert rows.storageLevel.useMemory
         raise KeyError
     assert not rows.storageLevel.useMemory
