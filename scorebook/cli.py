@@ -19,7 +19,7 @@ from scorebook.session import build_session
 from scorebook.sources.database import Database
 from scorebook.sources.files import Folder
 from scorebook.sources.landing import landed_lines
-from scorebook.sources.tables import read_table, stream_table
+from scorebook.sources.tables import read_table, stream_reader, stream_table
 from scorebook.sources.warehouse import Warehouse
 from scorebook.streaming import alerts, bursts, incremental, landing, live_dimensions, live_totals, monitoring
 from scorebook.transforms.roles import ROLES
@@ -67,9 +67,10 @@ def _correct(warehouse: Warehouse, args: Namespace) -> None:
     """Make the stored lines of a range of dates agree with the latest box scores, and refresh their facts."""
     feeds = _feeds(warehouse, args)
     boxscores = feeds.boxscores_of(feeds.games_between(args.first_day, args.last_day))
+    correct = logs.append_missing_lines if args.only_missing else logs.correct_lines
     with warehouse.change("correct") as change:
         for role in ROLES:
-            facts.refresh_fact_after_corrections(change, role, logs.correct_lines(change, role, boxscores))
+            facts.refresh_fact_after_corrections(change, role, correct(change, role, boxscores))
 
 
 def _facts(warehouse: Warehouse, args: Namespace) -> None:
@@ -102,7 +103,8 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
 
     match args.job:
         case "route":
-            start = partial(landing.start_routing, landed_lines(spark, args.source, stream=True))
+            lines = landed_lines(spark, args.source, reader=stream_reader(spark, args.batch_bytes))
+            start = partial(landing.start_routing, lines)
         case "load":
             start = partial(incremental.start_incremental_load, source(BOXSCORE_FEED), schedule)
         case "scores":
@@ -167,7 +169,8 @@ def build_parser() -> ArgumentParser:
     backfill.add_argument("--refresh-facts", action="store_true")
     backfill.add_argument("--days-per-step", type=int, default=loads.DAYS_PER_STEP)
     command(_rebuild, loading=True)
-    command(_correct, "first_day", "last_day", feeds=True)
+    correct = command(_correct, "first_day", "last_day", feeds=True)
+    correct.add_argument("--only-missing", action="store_true", help="add missing lines, but change no stored one")
 
     recompute = command(_facts)
     recompute.add_argument("--player", type=int)
@@ -177,7 +180,7 @@ def build_parser() -> ArgumentParser:
 
     stream = command(_stream)
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("source", help="the landing folder for 'route', else a folder of <table>.parquet folders")
+    stream.add_argument("source", help="the landing folder, or a folder of <table>.parquet folders")
     stream.add_argument("--every", help="such as '5 minutes'; without it the job stops once it has caught up")
     stream.add_argument("--batch-bytes", type=int)
 

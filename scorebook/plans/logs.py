@@ -38,10 +38,11 @@ def append_sides(change: Change, role: Role, boxscores: DataFrame) -> None:
             )
 
 
-def append_missing_lines(change: Change, role: Role, boxscores: DataFrame) -> None:
-    """Complete games that were loaded during play with the players who came in later."""
+def append_missing_lines(change: Change, role: Role, boxscores: DataFrame) -> DataFrame:
+    """Complete games that were loaded during play with the players who came in later, and return their lines."""
     with cached(boxscores) as fetched:
         change.append(role.log, missing_lines(fetched, role, change.read(role.log)))
+    return change.added_to(role.log)
 
 
 def correct_lines(change: Change, role: Role, boxscores: DataFrame) -> DataFrame:
@@ -94,8 +95,7 @@ def append_pitching_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def _complete(spark: SparkSession, data_dir: str, role: Role) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, role.log)
     with warehouse.change("complete") as change:
-        append_missing_lines(change, role, _latest_boxscores(spark, data_dir, role))
-    return change.added_to(role.log)
+        return append_missing_lines(change, role, _latest_boxscores(spark, data_dir, role))
 
 
 def append_missing_batters(spark: SparkSession, data_dir: str) -> DataFrame:

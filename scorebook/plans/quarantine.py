@@ -19,7 +19,11 @@ from scorebook.transforms.roles import ROLES
 
 def record_rejects(change: Change, *rejects: DataFrame) -> None:
     """Add rejects to the rejects table. Recording one again adds nothing."""
-    change.append(REJECTS, not_yet_recorded(union_all(rejects), change.read(REJECTS)))
+    if not change.stored(REJECTS).has_data:
+        change.append(REJECTS, union_all(rejects))
+        return
+    with cached(union_all(rejects)) as refused:
+        change.append(REJECTS, not_yet_recorded(refused, change.read(REJECTS)))
 
 
 def quarantine_schedule_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from scorebook.functions.parsing import is_blank, read_utc_time
 from scorebook.schemas import PROFILE, SCHEDULE, Feed
@@ -34,10 +35,12 @@ _STRICT_JSON = {
 }
 
 
-def landed_lines(spark: SparkSession, landing: str, feed: Feed | None = None, stream: bool = False) -> DataFrame:
-    """The ``feed``, relative ``file_name`` and ``payload`` of every line in a landing folder."""
+def landed_lines(
+    spark: SparkSession, landing: str, feed: Feed | None = None, reader: DataStreamReader | None = None
+) -> DataFrame:
+    """The ``feed``, relative ``file_name`` and ``payload`` of every landed line; a stream if given a reader."""
     folder = Folder(spark, landing)
-    reader = (spark.readStream if stream else spark.read).option("recursiveFileLookup", "true")
+    reader = (reader or spark.read).option("recursiveFileLookup", "true")
     lines = reader.text(folder / feed.name if feed else folder.location)
     # Depth is counted because file paths come URL-encoded, with a varying number of leading slashes.
     depth = len([part for part in folder.location.split("/") if part])
@@ -92,6 +95,11 @@ def with_record(lines: DataFrame, feed: Feed) -> DataFrame:
     return _with_record(lines, feed, feed.table.columns, "record", ~is_blank("payload"))
 
 
+def landed_records(spark: SparkSession, landing: str, feed: Feed, reader: DataStreamReader | None = None) -> DataFrame:
+    """A feed's good records straight from its landed files. Only ingesting them quarantines the corrupt."""
+    return with_record(landed_lines(spark, landing, feed, reader), feed).dropna(subset="record").select("record.*")
+
+
 def with_fetch_time(lines: DataFrame) -> DataFrame:
     """Add ``fetched_at`` to lines of any feed: null unless one is a JSON object with its id and that time."""
     is_profile = F.col("feed") == PROFILE.name

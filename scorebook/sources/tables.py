@@ -1,13 +1,18 @@
-"""Open a data folder: either one ``<table>.parquet`` file or folder per table, or a warehouse."""
+"""Open a data folder: a warehouse, or a ``<table>.parquet`` file or folder per table.
+
+A feed may also lie there as landed, in a ``<feed>`` folder of JSON Lines files.
+"""
 
 from __future__ import annotations
 
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from scorebook.schemas import Table
+from scorebook.schemas import FEEDS, Feed, Table
 from scorebook.sources.files import Folder
+from scorebook.sources.landing import landed_records
 from scorebook.sources.scratch import scratch_folder
 from scorebook.sources.warehouse import Warehouse
 
@@ -19,22 +24,47 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def _landed_feed(spark: SparkSession, data_dir: str, table: Table) -> Feed | None:
+    return next((feed for feed in FEEDS if feed.table is table and Folder(spark, data_dir).exists(feed.name)), None)
+
+
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    return bool(
+        table.name in Warehouse(spark, data_dir).snapshot().tables
+        or Folder(spark, table_path(data_dir, table)).exists()
+        or _landed_feed(spark, data_dir, table)
+    )
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Read tables with their declared schemas, which also spares Spark a job to infer them."""
     snapshot = Warehouse(spark, data_dir).snapshot()
-    if snapshot.version:
-        return [snapshot.read(table).select(*table.columns) for table in tables]
-    return [spark.read.schema(table.ddl).parquet(table_path(data_dir, table)) for table in tables]
+
+    def read(table: Table) -> DataFrame:
+        if snapshot.version:
+            return snapshot.read(table).select(*table.columns)
+        if feed := _landed_feed(spark, data_dir, table):
+            return landed_records(spark, data_dir, feed)
+        return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+
+    return [read(table) for table in tables]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_tables(spark, data_dir, table)[0]
 
 
+def stream_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader of new files that takes about ``batch_bytes`` of them at a time, or else all there are."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else spark.readStream
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: Table, batch_bytes: int | None = None) -> DataFrame:
-    """Stream the Parquet files that land in a table's folder, at most about ``batch_bytes`` at a time."""
-    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(table.ddl).options(**limit).parquet(table_path(data_dir, table))
+    """Stream the files that land in a table's folder."""
+    reader = stream_reader(spark, batch_bytes)
+    if feed := _landed_feed(spark, data_dir, table):
+        return landed_records(spark, data_dir, feed, reader)
+    return reader.schema(table.ddl).parquet(table_path(data_dir, table))
 
 
 def buckets_for(spark: SparkSession, data_dir: str) -> int:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import lookup, union_all
+from scorebook.operators.joins import join_stored, lookup, union_all
 from scorebook.schemas import DIM_GAMES, DIM_TEAMS, DIM_VENUES, REJECTS, Table
 from scorebook.transforms.games import team_offers, venue_offers
 
@@ -41,4 +41,4 @@ def unscheduled_rejects(boxscores: DataFrame, games: DataFrame) -> DataFrame:
 def not_yet_recorded(rejects: DataFrame, recorded: DataFrame) -> DataFrame:
     """The rejects whose record is not in the table yet. A record keeps the first reason given for it."""
     record = F.struct(*(name for name in REJECTS.columns if name != "reason")).alias("record")
-    return rejects.select("*", record).join(recorded.select(record), "record", "left_anti").drop("record")
+    return join_stored(rejects.select("*", record), recorded.select(record), ["record"], "left_anti").drop("record")

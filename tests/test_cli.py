@@ -3,35 +3,39 @@
 from __future__ import annotations
 
 import json
-from datetime import date
+from pathlib import Path
 
-from scorebook.cli import main
-from scorebook.schemas import BOXSCORE_FEED, DIM_GAMES, QUARANTINE, SCHEDULE_FEED
+import pytest
+
+from scorebook.cli import STREAMS, main
+from scorebook.plans.publish import rehearsal_database
+from scorebook.schemas import BOXSCORE_FEED, PROFILE_FEED, QUARANTINE, REFRESH_REQUESTS
 from scorebook.transforms.roles import BATTING
-from tests.builders import schedule, values, write_file
+from tests.builders import at, profile, schedule, values, write_file
 
 
-def test_from_landed_files_to_corrected_facts(spark, warehouse, tmp_path, capsys):
-    location, landing = warehouse.root.location, tmp_path / "landing"
+def land(landing: Path, hour: int, game_date: str, hits: int, player: int = 10) -> None:
+    fetch = {"game_id": 1, "fetched_at": f"2025-01-01T{hour}:00:00Z"}
+    batters = [{"personId": 0}, {"personId": player, "position": "SS", "battingOrder": 100, "h": hits, "avg": ".250"}]
+    records = {"schedule": schedule(1, game_date=game_date) | fetch, "boxscore": fetch | {"homeBatters": batters}}
+    for feed, record in records.items():
+        (landing / feed).mkdir(parents=True, exist_ok=True)
+        # The error page is made up, to stand for a corrupt line.
+        (landing / feed / f"{hour}.jsonl").write_text(f"{json.dumps(record)}\n\n<html>busy</html>\n")
 
-    def land(hour: int, game_date: str, hits: int) -> None:
-        fetch = {"game_id": 1, "fetched_at": f"2025-01-01T{hour}:00:00Z"}
-        batters = [{"personId": 0}, {"personId": 10, "position": "SS", "battingOrder": 100, "h": hits, "avg": ".250"}]
-        records = {"schedule": schedule(1, game_date=game_date) | fetch, "boxscore": fetch | {"homeBatters": batters}}
-        for feed, record in records.items():
-            (landing / feed).mkdir(parents=True, exist_ok=True)
-            # The error page is made up, to stand for a corrupt line.
-            (landing / feed / f"{hour}.jsonl").write_text(f"{json.dumps(record)}\n\n<html>busy</html>\n")
-        main(["ingest", location, str(landing)])
 
+def test_from_landed_files_to_corrected_facts(spark, warehouse, tmp_path, capsys):
+    location, landing = warehouse.root.location, tmp_path / "landing"
     main(["create", location, "--buckets", "2"])
-    land(10, "2024-12-31", hits=1)
+    land(landing, 10, "2024-12-31", hits=1)
+    main(["ingest", location, str(landing)])
     main(["load-day", location, "2024-12-31", "--refresh-facts"])
     assert "loaded" in capsys.readouterr().out
     assert values(warehouse.read(BATTING.log), "field_position", "batting_order", "bat_avg") == [("SS", 100, 0.25)]
     assert values(warehouse.read(BATTING.fact), "season", "hits") == [(2024, 1)]
 
-    land(20, "2025-01-01", hits=3)
+    land(landing, 20, "2025-01-01", hits=3)
+    main(["ingest", location, str(landing)])
     assert warehouse.read(BOXSCORE_FEED).count() == 2 and warehouse.read(QUARANTINE).count() == 4
     main(["backfill", location, "2025-01-01", "2025-01-02"])
     main(["correct", location, "2025-01-01", "2025-01-01"])
@@ -43,7 +47,41 @@ def test_from_landed_files_to_corrected_facts(spark, warehouse, tmp_path, capsys
     assert values(spark.read.parquet(str(tmp_path / "trial"))) == values(spark.read.parquet(str(tmp_path / "stored")))
 
 
-def test_a_stream_stops_once_it_has_caught_up(warehouse, tmp_path):
-    write_file(tmp_path / "schedule_feed.parquet" / "first.parquet", SCHEDULE_FEED, [schedule(1)])
-    main(["stream", warehouse.root.location, "scores", str(tmp_path), "--batch-bytes", "1000000"])
-    assert values(warehouse.read(DIM_GAMES), "game_id", "game_date") == [(1, date(2025, 7, 18))]
+def test_from_a_stream_of_landed_files_to_a_database(spark, warehouse, tmp_path):
+    location, landing = warehouse.root.location, tmp_path / "landing"
+    for hour, player in ((10, 10), (20, 11)):
+        land(landing, hour, "2025-01-01", hits=2, player=player)
+        main(["stream", location, "load", str(landing), "--batch-bytes", "1000000"])
+
+    database = rehearsal_database(spark)
+    (tmp_path / "connection.json").write_text(json.dumps({"url": database.url}))
+    main(["publish", location, str(tmp_path / "connection.json")])
+    assert values(warehouse.read(BATTING.fact), "player_id", "hits") == [(10, 2), (11, 2)]
+    assert values(database.read(BATTING.fact.name, "player_id")) == values(warehouse.read(BATTING.fact))
+
+
+def test_rebuilding_completing_and_refreshing(warehouse, tmp_path):
+    location, landing = warehouse.root.location, tmp_path / "landing"
+    land(landing, 10, "2025-01-01", hits=1)
+    main(["rebuild", location, "--feeds", str(landing)])
+    land(landing, 20, "2025-01-01", hits=2, player=11)
+    main(["correct", location, "2025-01-01", "2025-01-01", "--only-missing", "--feeds", str(landing)])
+    write_file(tmp_path / "requests.parquet", REFRESH_REQUESTS, [{"player_id": 11, "season": 2025}])
+    main(["refresh", location, str(tmp_path / "requests.parquet")])
+    main(["facts", location, "--player", "10"])
+    assert values(warehouse.read(BATTING.fact), "player_id", "hits") == [(10, 1), (11, 2)]
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_stream_catches_up_stops_and_then_has_nothing_to_write(warehouse, tmp_path, job):
+    landing = tmp_path / "landing"
+    land(landing, 10, "2025-01-01", hits=1)
+    if job != "route":
+        request = {"request_id": 1, "player_id": 10, "season": 2025, "requested_at": at()}
+        write_file(landing / "refresh_requests.parquet" / "first.parquet", REFRESH_REQUESTS, [request])
+        write_file(landing / "profile_feed.parquet" / "first.parquet", PROFILE_FEED, [profile(10)])
+    versions = []
+    for _ in range(2):
+        main(["stream", warehouse.root.location, job, str(landing)])
+        versions.append(warehouse.version)
+    assert 0 < versions[0] == versions[1]

@@ -174,7 +174,7 @@ def test_landed_files_are_routed_by_their_folder(spark, warehouse, tmp_path):
     for name, lines in {"profile/day 1/a+b%.jsonl": [good, "", cut_off], "schedule/b.jsonl": [good]}.items():
         (root / name).parent.mkdir(parents=True)
         (root / name).write_text("\n".join(lines))
-        landing.start_routing(landed_lines(spark, str(root), stream=True), warehouse).awaitTermination()
+        landing.start_routing(landed_lines(spark, str(root), reader=spark.readStream), warehouse).awaitTermination()
     assert values(warehouse.read(landing.FILE_LEDGER)) == [
         ("profile", "profile/day 1/a+b%.jsonl", 3, 1, 1, 1, at(), at()),
         ("schedule", "schedule/b.jsonl", 1, 0, 1, 0, None, None),
