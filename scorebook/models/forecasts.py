@@ -118,7 +118,7 @@ def home_win_chances(games: DataFrame, batting: DataFrame, cutoff: date = CUTOFF
     training = _training_set(examples, "home_won", cutoff)
     decided, won = training.agg(F.count("label"), F.count_if(training.label == 1)).first()
     if 0 < won < decided:
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
+        model = LogisticRegression(regParam=0.1, tol=1e-4).fit(training)
         chance = 1 / (1 + F.exp(-_linear_score(model.intercept, model.coefficients)))
     else:
         chance = F.lit((won + 1) / (decided + 2))
