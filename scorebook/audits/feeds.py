@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.dates import HOUR, time_slot
 from scorebook.functions.parsing import is_blank, read_as
 from scorebook.functions.stats import row_count
 from scorebook.operators.joins import union_all
@@ -85,8 +84,7 @@ def schedule_changes(schedule: DataFrame) -> DataFrame:
     """One row for each tracked field whose raw text differs between two successive fetches of a game."""
     fields = TRACKED_SCHEDULE_FIELDS
     fetches = schedule.select("game_id", "fetched_at", *(F.col(name).cast("string") for name in fields)).distinct()
-    hourly = fetches.withColumn("hour", time_slot("fetched_at", HOUR))
-    pairs = with_previous(hourly, ["game_id"], "hour", "fetched_at", fields).dropna(subset="previous")
+    pairs = with_previous(fetches, ["game_id"], ["fetched_at"], fields).dropna(subset="previous")
     comparisons = (
         F.struct(
             F.lit(name).alias("field_name"),

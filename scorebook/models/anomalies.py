@@ -70,7 +70,7 @@ def rank_surprises(batting: DataFrame, pitching: DataFrame, games: DataFrame, mi
     notable = surprises.where(surprises.surprise >= min_surprise)
     flagged = checkpoint(greatest_per_key(notable, ["log_name", "player_id", "game_id"], ["surprise", "stat"]))
     return (
-        with_place(flagged, ["log_name"], "surprise", band_width=0.001)
+        with_place(flagged, ["log_name"], "surprise")
         .join(games.select("game_id", F.lit(True).alias("in_facts")), "game_id", "left")
         .fillna({"in_facts": False})
         .select(*flagged.columns, "in_facts", "place")

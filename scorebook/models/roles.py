@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.dates import season_of
 from scorebook.functions.stats import row_count
+from scorebook.operators.sequences import with_total_before
 from scorebook.schemas import PITCHING_LOG
 from scorebook.sources.scratch import checkpoint
 from scorebook.sources.tables import read_tables
@@ -69,12 +70,14 @@ def cluster_roles(log: DataFrame, roles: int = 3, min_games: int = 5) -> DataFra
     seasons = checkpoint(
         lines.groupBy("player_id", season_of()).agg(row_count("games"), *means).where(F.col("games") >= min_games)
     )
-    shares = [step / roles for step in range(1, roles)]
-    cuts, *variances = seasons.agg(F.percentile_approx("mean_pitches", shares), *map(F.var_pop, TRAITS)).first()
-    if not cuts:
+    count, *variances = seasons.agg(F.count("*"), *map(F.var_pop, TRAITS)).first()
+    if not count:
         return seasons.withColumn("role", F.lit(1))
 
-    assignment = sum(((F.col("mean_pitches") > cut).cast("int") for cut in cuts), F.lit(1))
+    by_length = ["mean_pitches", "player_id", "season"]
+    pooled = seasons.withColumn("pool", F.lit(0))
+    seasons = checkpoint(with_total_before(pooled, ["pool"], by_length, F.lit(1), "shorter").drop("pool"))
+    assignment = F.floor(F.col("shorter") * roles / count).cast("int") + 1
     clusters, tolerated = _describe(seasons, assignment, assignment), 0
     while True:
         centres = _refill(seasons, [cluster.centre for cluster in clusters], variances, roles)
@@ -86,7 +89,7 @@ def cluster_roles(log: DataFrame, roles: int = 3, min_games: int = 5) -> DataFra
         tolerated = SETTLED_SHARE * sum(cluster.size for cluster in after)
 
     longest_first = [cluster.cluster for cluster in sorted(clusters, key=lambda cluster: cluster.centre, reverse=True)]
-    return seasons.withColumn("role", F.array_position(F.lit(longest_first), assignment).cast("int"))
+    return seasons.withColumn("role", F.array_position(F.lit(longest_first), assignment).cast("int")).drop("shorter")
 
 
 def pitcher_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

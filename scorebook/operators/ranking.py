@@ -36,13 +36,9 @@ def top_places(
     return lookup(rows, podium.select(*groups, value, F.col("place").cast("int")), [*groups, value], "inner")
 
 
-def with_place(rows: DataFrame, groups: Sequence[str], value: str, band_width: float) -> DataFrame:
-    """Add ``place``, 1 plus the number of the group's rows with a greater value, which must not be null.
-
-    Values are ranked in bands of ``band_width``, which sets the parallelism and not the result.
-    """
+def with_place(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Add ``place``, 1 plus the number of the group's rows with a greater value, which must not be null."""
     levels = rows.groupBy(*groups, value).agg(row_count("tied"))
-    banded = levels.withColumn("band", F.floor(-F.col(value) / band_width))
-    ranked = with_total_before(banded, groups, "band", F.desc(value), F.col("tied"), "ahead")
+    ranked = with_total_before(levels, groups, [F.desc(value)], F.col("tied"), "ahead")
     places = ranked.select(*groups, value, (F.col("ahead") + 1).alias("place"))
     return lookup(rows, places, [*groups, value], "inner")

@@ -1,88 +1,89 @@
-"""Ordered scans of a key's rows that never bring the whole key to one task.
+"""Ordered scans of a key's rows that never bring a large key to one task.
 
-A window over a key sorts all of its rows in one place. Here each key's rows are cut into blocks, such as
-days, that follow one another in the order. Windows run within blocks; a second, small window over one
-summary row per block supplies what each block needs from its neighbours.
+A window over a key sorts all of its rows in one place. Here the rows are first cut into blocks of equal
+size along (key, order), so that an ordinary key lies in one block and a hot key spans many. Windows run
+within blocks; a second, tiny window over one summary per block supplies what each needs from its neighbours.
 
-Every function takes ``keys``, the name of the ``block`` column, and the ``order`` within a block, none of
-them null. The rows feed both windows; Spark shuffles them once if the two use the same columns.
+Every function takes ``keys``, which must not be null, and the ``order`` columns, which must not tie.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scorebook.operators.running import before, so_far
+from scorebook.sources.scratch import checkpoint
 
 
-def _in_blocks(rows: DataFrame, block: str) -> DataFrame:
-    """Spark would infer this filter for one of the two windows only, and then shuffle the rows for each."""
-    return rows.where(F.col(block).isNotNull())
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence) -> tuple[DataFrame, WindowSpec, WindowSpec]:
+    """The rows with their ``block``, the window within a block, and the window across a key's blocks.
+
+    The cuts come from a sample, so the checkpoint is what makes every later read see the same ones.
+    """
+    blocks = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))
+    return blocks, Window.partitionBy(*keys, "block").orderBy(*order), Window.partitionBy(*keys).orderBy("block")
 
 
 def with_total_before(
-    rows: DataFrame, keys: Sequence[str], block: str, order: Column | str, amount: Column, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the key's earlier rows, 0 for its first."""
-    blocks = [*keys, block]
-    in_block = Window.partitionBy(*blocks).orderBy(order)
-    across = Window.partitionBy(*keys).orderBy(block)
+    blocks, within, across = _cut(rows, keys, order)
     offsets = (
-        rows.groupBy(*blocks)
+        blocks.groupBy(*keys, "block")
         .agg(F.sum(amount).alias("block_total"))
-        .select(*blocks, F.sum("block_total").over(before(across)).alias("offset"))
+        .select(*keys, "block", F.sum("block_total").over(before(across)).alias("offset"))
     )
-    total = F.zeroifnull("offset") + F.zeroifnull(F.sum(amount).over(before(in_block)))
-    return rows.join(offsets, blocks).withColumn(name, total).drop("offset")
+    total = F.zeroifnull("offset") + F.zeroifnull(F.sum(amount).over(before(within)))
+    return blocks.join(offsets, [*keys, "block"]).select(*rows.columns, total.alias(name))
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], block: str, order: str, values: Sequence[str]
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add ``previous``: a struct of the order and values of the key's row before, null for its first."""
-    blocks = [*keys, block]
-    in_block = Window.partitionBy(*blocks).orderBy(order)
-    across = Window.partitionBy(*keys).orderBy(block)
-    current = F.struct(order, *values)
-    scanned = _in_blocks(rows, block).withColumn("previous", F.lag(current).over(in_block))
-    closing = scanned.withColumn("closes", F.lead(order).over(in_block).isNull()).where("closes")
-    carried = closing.select(*blocks, F.lag(current).over(across).alias("carried"))
-    return scanned.join(carried, blocks).withColumn("previous", F.coalesce("previous", "carried")).drop("carried")
+    blocks, within, across = _cut(rows, keys, order)
+    current = F.struct(*order, *values)
+    carried = (
+        blocks.groupBy(*keys, "block")
+        .agg(F.max(current).alias("closing"))
+        .select(*keys, "block", F.lag("closing").over(across).alias("carried"))
+    )
+    previous = F.coalesce(F.lag(current).over(within), "carried")
+    return blocks.join(carried, [*keys, "block"]).select(*rows.columns, previous.alias("previous"))
 
 
-def with_runs(rows: DataFrame, keys: Sequence[str], block: str, order: str, value: Column) -> DataFrame:
+def with_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
     """Number each key's maximal runs of rows that are equal in ``value``, which must not be null.
 
     Adds ``run_no``, from 1 for each key; ``previous_value``, the value in the row before; and
-    ``next_order``, the order column of the row after. Both are null at the ends of a key's rows.
+    ``next_order``, the first order column of the row after. Both are null at the ends of a key's rows.
     """
-    blocks = [*keys, block]
-    in_block = Window.partitionBy(*blocks).orderBy(order)
-    across = Window.partitionBy(*keys).orderBy(block)
-
-    scanned = _in_blocks(rows, block).withColumns(
-        {"previous_value": F.lag(value).over(in_block), "next_order": F.lead(order).over(in_block)}
-    ).withColumn("changes", F.count_if(value != F.col("previous_value")).over(so_far(in_block)))
-
-    summaries = scanned.groupBy(*blocks).agg(
-        F.min(order).alias("opening_order"),
-        F.min_by(value, order).alias("opening_value"),
-        F.max_by(value, order).alias("closing_value"),
-        F.max("changes").alias("changes"),
+    blocks, within, across = _cut(rows, keys, order)
+    scanned = blocks.withColumns(
+        {"previous_value": F.lag(value).over(within), "next_order": F.lead(order[0]).over(within)}
+    )
+    changes = F.count_if(value != scanned.previous_value)
+
+    summaries = scanned.groupBy(*keys, "block").agg(
+        F.min(order[0]).alias("opening_order"),
+        F.max(F.when(scanned.previous_value.isNull(), value)).alias("opening_value"),
+        F.max(F.when(scanned.next_order.isNull(), value)).alias("closing_value"),
+        changes.alias("changes"),
     )
     opens_run = ~F.col("opening_value").eqNullSafe(F.col("carried_value"))
     runs_by_block_end = F.sum(opens_run.cast("int") + F.col("changes")).over(so_far(across))
     links = summaries.withColumn("carried_value", F.lag("closing_value").over(across)).select(
-        *blocks,
+        *keys,
+        "block",
         "carried_value",
         F.lead("opening_order").over(across).alias("following_order"),
         (runs_by_block_end - F.col("changes")).alias("opening_run"),
     )
 
-    return scanned.join(links, blocks).select(
+    numbered = scanned.withColumn("changes", changes.over(so_far(within)))
+    return numbered.join(links, [*keys, "block"]).select(
         *rows.columns,
         (F.col("opening_run") + F.col("changes")).alias("run_no"),
         F.coalesce("previous_value", "carried_value").alias("previous_value"),

@@ -13,7 +13,6 @@ from scorebook.operators.joins import as_of_join
 from scorebook.operators.running import season_to_date, so_far
 from scorebook.operators.sequences import with_runs, with_total_before
 from scorebook.schemas import BATTING_LOG, DIM_GAMES, REFRESH_REQUESTS
-from scorebook.sources.scratch import checkpoint
 from scorebook.sources.tables import read_tables
 from scorebook.transforms.facts import (
     PLAYER_SEASON,
@@ -53,8 +52,8 @@ def numbered_game_logs(log: DataFrame, games: DataFrame, requests: DataFrame) ->
     """The counted lines of every requested player-season, numbered by date and then game."""
     figures = ["game_id", "game_date", "game_type_id", "opposing_team_id", "is_home", "ab", "hits", "hr", "bb"]
     lines = with_game_type(lines_in_scope(log, requested_seasons(requests)), games)
-    requested = checkpoint(lines.select(*PLAYER_SEASON, *figures))
-    numbered = with_total_before(requested, PLAYER_SEASON, "game_date", "game_id", F.lit(1), "earlier")
+    requested = lines.select(*PLAYER_SEASON, *figures)
+    numbered = with_total_before(requested, PLAYER_SEASON, ["game_date", "game_id"], F.lit(1), "earlier")
     return numbered.select(*PLAYER_SEASON, (F.col("earlier") + 1).alias("game_no"), *figures)
 
 
@@ -93,7 +92,7 @@ def find_streaks(log: DataFrame, games: DataFrame, min_games: int = 5) -> DataFr
     lines = counted_lines(log.where("ab > 0 AND hits IS NOT NULL"), games)
     outcomes = lines.select(*PLAYER_SEASON, "game_date", "game_id", "hits")
     had_hit = F.col("hits") > 0
-    runs = with_runs(outcomes, PLAYER_SEASON, "game_date", "game_id", had_hit).where(had_hit)
+    runs = with_runs(outcomes, PLAYER_SEASON, ["game_date", "game_id"], had_hit).where(had_hit)
     return (
         runs.groupBy(*PLAYER_SEASON, "run_no")
         .agg(

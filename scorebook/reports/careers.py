@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.dates import HOUR, time_slot
 from scorebook.functions.stats import row_count
 from scorebook.operators.sequences import with_runs
 from scorebook.schemas import BATTING_LOG, PITCHING_LOG, PROFILE_FEED, Table, typed
@@ -36,7 +35,7 @@ def team_stints(batting: DataFrame, pitching: DataFrame) -> DataFrame:
         *(F.coalesce("batted", "pitched")[name].alias(name) for name in ("game_date", "team_id")),
         *(F.col(role).isNotNull().alias(role) for role in ("batted", "pitched")),
     )
-    runs = with_runs(played, ["player_id"], "game_date", "game_id", F.col("team_id"))
+    runs = with_runs(played, ["player_id"], ["game_date", "game_id"], F.col("team_id"))
     return runs.groupBy("player_id", runs.run_no.alias("stint_no"), "team_id").agg(
         F.max(F.nullif("previous_value", "team_id")).alias("previous_team_id"),
         F.min("game_date").alias("first_date"),
@@ -51,16 +50,11 @@ def profile_versions(profiles: DataFrame) -> DataFrame:
     """Each player's maximal runs of fetches with the same team, position and active flag, with their periods."""
     tracked = ["current_team", "field_position", "active"]
     fetches = profiles.select("player_id", "fetched_at", *tracked).distinct()
-    states = fetches.withColumns({"hour": time_slot("fetched_at", HOUR), "state": F.struct(*tracked)}).drop(*tracked)
-    runs = with_runs(states, ["player_id"], "hour", "fetched_at", F.col("state"))
-    return (
-        runs.groupBy("player_id", runs.run_no.alias("version_no"), "state")
-        .agg(
-            F.min("fetched_at").alias("valid_from"),
-            F.max_by("next_order", "fetched_at").alias("valid_to"),
-            row_count("fetches"),
-        )
-        .select("player_id", "version_no", "state.*", "valid_from", "valid_to", "fetches")
+    runs = with_runs(fetches, ["player_id"], ["fetched_at"], F.struct(*tracked))
+    return runs.groupBy("player_id", runs.run_no.alias("version_no"), *tracked).agg(
+        F.min("fetched_at").alias("valid_from"),
+        F.max_by("next_order", "fetched_at").alias("valid_to"),
+        row_count("fetches"),
     )
 
 

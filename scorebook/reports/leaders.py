@@ -73,7 +73,7 @@ def slugging_percentiles(log: DataFrame, games: DataFrame) -> DataFrame:
     )
     regulars = totals.where(is_regular).withColumn("slg", F.try_divide("bases", "pa"))
     # The league table has one row per calendar year.
-    placed = with_place(regulars, ["season"], "slg", band_width=0.0001).join(F.broadcast(league), "season")
+    placed = with_place(regulars, ["season"], "slg").join(F.broadcast(league), "season")
     return placed.select(
         *PLAYER_SEASON,
         "pa",

@@ -56,7 +56,7 @@ def standings(games: DataFrame, teams: DataFrame) -> DataFrame:
     outcomes = {"wins": scored > allowed, "losses": scored < allowed, "tied_games": scored == allowed}
 
     spells = (
-        with_runs(results, TEAM_SEASON, "game_date", "game_id", outcomes["wins"])
+        with_runs(results, TEAM_SEASON, ["game_date", "game_id"], outcomes["wins"])
         .groupBy(*TEAM_SEASON, "run_no")
         .agg(*(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()), *sums(*runs))
     )
@@ -67,7 +67,7 @@ def standings(games: DataFrame, teams: DataFrame) -> DataFrame:
     win_pct = F.try_divide("wins", F.col("wins") + F.col("losses"))
     rated = records.join(form, TEAM_SEASON).withColumns({"win_pct": win_pct, "merit": F.nvl(win_pct, F.lit(-1.0))})
     return (
-        with_place(checkpoint(rated), ["season"], "merit", band_width=0.001)
+        with_place(checkpoint(rated), ["season"], "merit")
         .join(teams, "team_id", "left")
         .select(*TEAM_SEASON, "team_name", *outcomes, *runs, "win_pct", "wins_last_10", "longest_win_streak", "place")
     )

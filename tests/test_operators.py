@@ -19,6 +19,7 @@ from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.operators.ranking import top_places, with_place
 from scorebook.operators.sequences import with_previous, with_runs, with_total_before
 from tests.builders import frame, values
+from tests.settings import overridden
 
 pytestmark = pytest.mark.usefixtures("spark")
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -30,34 +31,41 @@ def test_greatest_per_key_ranks_nulls_lowest_and_keeps_null_values():
     assert values(kept) == [(1, -9, None), (2, None, "c")]
 
 
+def in_blocks(spark, count: int):
+    settings = {"spark.sql.shuffle.partitions": str(count), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return overridden(spark, settings)
+
+
 @few_examples
-@example(sequence=[1] * 9, block_rows=2)
-@example(sequence=[0, 1, 1, 0, 0, 0, 1, 0], block_rows=1)
-@given(sequence=st.lists(st.integers(0, 2), min_size=1, max_size=30), block_rows=st.integers(1, 6))
-def test_scans_do_not_depend_on_where_blocks_end(sequence, block_rows):
+@example(sequence=[1] * 9, blocks=7)
+@example(sequence=[0, 1, 1, 0, 0, 0, 1, 0], blocks=16)
+@given(sequence=st.lists(st.integers(0, 2), min_size=1, max_size=30), blocks=st.integers(1, 12))
+def test_scans_do_not_depend_on_where_blocks_end(spark, sequence, blocks):
     rows = frame(
-        "key int, block int, turn int, value int",
-        [{"key": k, "block": i // block_rows, "turn": i, "value": v} for k in (1, 2) for i, v in enumerate(sequence)],
+        "key int, turn int, value int",
+        [{"key": key, "turn": turn, "value": value} for turn, value in enumerate(sequence) for key in (2, 1)],
     )
-    scanned = with_runs(rows, ["key"], "block", "turn", F.col("value")).where("key = 2")
+    with in_blocks(spark, blocks):
+        scanned = with_runs(rows, ["key"], ["turn"], F.col("value")).where("key = 2")
+        lagged = with_previous(rows, ["key"], ["turn"], ["value"]).where("key = 2")
+        totals = with_total_before(rows, ["key"], ["turn"], F.col("value"), "total").where("key = 2")
+
     numbers = [number for number, (_, run) in enumerate(groupby(sequence), 1) for _ in run]
     turns, before = range(len(sequence)), [None, *sequence]
     expected = list(zip(turns, numbers, before, [*turns[1:], None]))
     assert values(scanned, "turn", "run_no", "previous_value", "next_order") == expected
-
-    lagged = with_previous(rows, ["key"], "block", "turn", ["value"]).where("key = 2")
     assert values(lagged, "turn", "previous.value") == list(zip(turns, before))
-    totals = with_total_before(rows, ["key"], "block", "turn", F.col("value"), "total").where("key = 2")
     assert values(totals, "turn", "total") == [(turn, sum(sequence[:turn])) for turn in turns]
 
 
 @few_examples
-@example(scores=[0.0] * 20 + [1e300, -1e300], band_width=0.001)
-@given(scores=st.lists(st.integers(-6, 6).map(lambda n: n / 4), max_size=30), band_width=st.sampled_from([0.1, 1, 9]))
-def test_places_count_the_strictly_better(scores, band_width):
+@example(scores=[0.0] * 20 + [1e300, -1e300], blocks=8)
+@given(scores=st.lists(st.integers(-6, 6).map(lambda n: n / 4), max_size=30), blocks=st.integers(1, 12))
+def test_places_count_the_strictly_better(spark, scores, blocks):
     rows = frame("season int, score double", [{"season": 1, "score": score} for score in scores])
     expected = sorted((score, 1 + sum(other > score for other in scores)) for score in scores)
-    assert values(with_place(rows, ["season"], "score", band_width), "score", "place") == expected
+    with in_blocks(spark, blocks):
+        assert values(with_place(rows, ["season"], "score"), "score", "place") == expected
     assert values(top_places(rows, ["season"], "score", 3), "score", "place") == [e for e in expected if e[1] <= 3]
 
 

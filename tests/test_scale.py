@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.catalog import QUERIES
+from scorebook.catalog import JOBS, QUERIES
 from scorebook.definitions import has_sql_definition, sql_definition
 from scorebook.operators.joins import lookup
 from scorebook.reports.splits import batter_pitcher_history, head_to_head
@@ -19,7 +19,7 @@ from scorebook.sources.tables import read_tables
 from scorebook.transforms.facts import batting_fact, counted_lines, lines_of
 from scorebook.transforms.players import player_lists
 from tests.builders import frame, game, line, values
-from tests.comparison import assert_same_table, duckdb_over
+from tests.comparison import assert_matches_definition, assert_same_table, duckdb_over
 from tests.settings import NO_BROADCAST, TINY_PARTITIONS, overridden
 
 
@@ -61,6 +61,18 @@ def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark, plan
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("hitting_streaks", "player_team_stints", "player_profile_history", "schedule_change_history"),
+        *("requested_game_logs", "team_standings", "batting_percentile_ranks"),
+    ],
+)
+def test_ordered_scans_hold_when_every_key_spans_several_tasks(spark, awkward_dir, name):
+    with overridden(spark, TINY_PARTITIONS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_matches_definition(spark, JOBS[name], awkward_dir)
+
+
 @pytest.mark.parametrize("crowded_side", [0, 2])
 def test_holding_crowded_games_back_loses_no_meeting(spark, awkward_dir, crowded_side):
     tables = read_tables(spark, awkward_dir, BATTING_LOG, PITCHING_LOG, DIM_GAMES)
