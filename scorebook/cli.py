@@ -43,7 +43,7 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Read new JSON Lines files into the feed tables."""
     for feed in FEEDS:
         if Folder(warehouse.spark, args.landing).exists(feed.name):
-            ingest.ingest_lines(warehouse, feed, landed_lines(warehouse.spark, args.landing, feed))
+            ingest.ingest_files(warehouse, args.landing, feed)
 
 
 def _load_day(warehouse: Warehouse, args: Namespace) -> DataFrame:

@@ -42,18 +42,26 @@ def refresh_fact(change: Change, role: Role, requests: DataFrame) -> None:
             change.replace_scope(role.fact, scope, fact_rows(lines, role))
 
 
+def _keep_current(change: Change, role: Role, changed_lines: DataFrame) -> None:
+    """Refresh the player-seasons of some lines. A fact that was never built is built whole, not in part."""
+    if change.stored(role.fact).has_data:
+        refresh_fact(change, role, changed_lines.select("player_id", season_of()))
+    else:
+        build_fact(change, role)
+
+
 def refresh_fact_after_load(change: Change, role: Role, games: DataFrame) -> None:
     """Refresh the player-seasons that gained a line in this change, or whose older lines' game has arrived."""
     accepted = storable(games).where("has_boxscore").select("game_id")
     arrived = join_stored(accepted, change.base.read(DIM_GAMES), ["game_id"], "left_anti")
     gained = change.added_to(role.log).unionByName(rows_of_games(change.base.read(role.log), arrived))
-    refresh_fact(change, role, gained.select("player_id", season_of()))
+    _keep_current(change, role, gained)
 
 
 def refresh_fact_after_corrections(change: Change, role: Role, corrected: DataFrame) -> None:
     """Refresh the seasons that corrected lines are in now, and those that they were in before the change."""
     former = change.base.read(role.log).join(corrected, list(role.log.key), "left_semi")
-    refresh_fact(change, role, former.union(corrected.select(*former.columns)).select("player_id", season_of()))
+    _keep_current(change, role, former.union(corrected.select(*former.columns)))
 
 
 def _season_to_date(

@@ -2,39 +2,42 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.parsing import is_blank, read_count
 from scorebook.operators.execution import cached, together
 from scorebook.operators.joins import union_all
-from scorebook.schemas import BOXSCORE, LANDED_LINES, PROFILE, QUARANTINE, SCHEDULE, Feed, Table, typed
+from scorebook.schemas import BOXSCORE, LANDED_LINES, PROFILE, QUARANTINE, SCHEDULE, Feed
 from scorebook.sources.landing import landed_lines, restore_landing, with_record
 from scorebook.sources.scratch import scratch_folder
 from scorebook.sources.tables import read_table, trial_warehouse
-from scorebook.sources.warehouse import Warehouse
+from scorebook.sources.warehouse import Change, Warehouse
+from scorebook.streaming.sinks import start_changes
 from scorebook.transforms.lines import without_header
 from scorebook.transforms.roles import BATTING, PITCHING, ROLES, Role
 
-INGESTED_FILES = Table("ingested_files", typed("string", "feed", "file_name"), partition_by="feed")
+
+def store_lines(change: Change, lines: DataFrame, feed: Feed) -> None:
+    """Append a feed's good lines to its table and the corrupt ones to the quarantine; drop blank ones."""
+    records = with_record(lines.where(~is_blank("payload")), feed)
+    with cached(records.withColumn("payload", F.when(records.record.isNull(), records.payload))) as parsed:
+        together(
+            change.spark,
+            lambda: change.append(feed.table, parsed.dropna(subset="record").select("record.*")),
+            lambda: change.append(QUARANTINE, parsed.dropna(subset="payload")),
+        )
 
 
-def ingest_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> None:
-    """Append a feed's good lines to its table and the corrupt ones to the quarantine; drop blank ones.
+def ingest_files(warehouse: Warehouse, landing: str, feed: Feed) -> None:
+    """Store the feed's files that have landed since the last call. A landed file must not change afterwards.
 
-    Files that were ingested before are skipped, so a landed file must not change afterwards.
+    This runs as a stream that stops when it has caught up, so that Spark remembers which files it has read.
     """
-    with warehouse.change("ingest") as change:
-        seen = change.read(INGESTED_FILES, [feed.name])
-        unread = lines.where(F.col("feed") == feed.name).join(seen, "file_name", "left_anti")
-        corrupt_text = F.when(F.col("record").isNull() & ~is_blank("payload"), F.col("payload"))
-        with cached(with_record(unread, feed).withColumn("payload", corrupt_text)) as parsed:
-            together(
-                warehouse.spark,
-                lambda: change.append(feed.table, parsed.dropna(subset="record").select("record.*")),
-                lambda: change.append(QUARANTINE, parsed.dropna(subset="payload")),
-                lambda: change.append(INGESTED_FILES, parsed.select("feed", "file_name").distinct()),
-            )
+    lines = landed_lines(warehouse.spark, landing, feed, warehouse.spark.readStream)
+    start_changes(lines, warehouse, f"ingest_{feed.name}", partial(store_lines, feed=feed)).awaitTermination()
 
 
 def _ingest_archive(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -42,7 +45,7 @@ def _ingest_archive(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame
     landing = scratch_folder(spark, "landing")
     restore_landing(read_table(spark, data_dir, LANDED_LINES), landing, feed)
     warehouse = trial_warehouse(spark, data_dir)
-    ingest_lines(warehouse, feed, landed_lines(spark, landing, feed))
+    ingest_files(warehouse, landing, feed)
     corrupt = warehouse.read(QUARANTINE).select(F.col("payload").alias("corrupt_text"))
     return union_all([warehouse.read(feed.table), corrupt])
 

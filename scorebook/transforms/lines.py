@@ -18,12 +18,13 @@ from scorebook.transforms.roles import Role
 
 FETCH_KEY = ("game_id", "fetched_at")
 GAME_CONTEXT = ("game_date", "home_team_id", "away_team_id")
+_TO_THE_END = 2**31 - 2
 _LISTS = tuple(name for name in BOXSCORE_FEED.columns if name not in FETCH_KEY)
 
 
 def without_header(side: Column) -> Column:
     """A side's lines. A null side has none."""
-    return F.when(F.size(side) > 1, F.slice(side, 2, F.size(side))).otherwise(F.array())
+    return F.coalesce(F.slice(side, 2, _TO_THE_END), F.array())
 
 
 def lists_of(boxscores: DataFrame, role: Role) -> DataFrame:

@@ -21,7 +21,7 @@ from scorebook.schemas import (
 from scorebook.sources.warehouse import Warehouse
 from scorebook.transforms.games import latest_games
 from scorebook.transforms.roles import BATTING, PITCHING
-from tests.builders import DAY, HEADER, at, boxscore, frame, profile, schedule, side, values
+from tests.builders import DAY, HEADER, at, boxscore, frame, game, line, profile, schedule, side, values
 
 LOAD_DATE = date(2025, 7, 31)
 
@@ -91,6 +91,14 @@ def test_a_refused_game_still_brings_its_teams_and_lines_and_counts_once_accepte
     assert values(warehouse.read(BATTING.fact), "player_id") == [10, 11, 20, 21]
 
 
+def test_the_first_load_that_refreshes_the_facts_builds_them_whole(warehouse):
+    with warehouse.change("adopt") as change:
+        change.append(DIM_GAMES, frame(DIM_GAMES, [game(9)]))
+        change.append(PITCHING.log, frame(PITCHING.log, [line(99, 9)]))
+    load_day(warehouse, feeds([schedule(1)], [boxscore(1)]), DAY, LOAD_DATE, refresh_facts=True)
+    assert values(warehouse.read(PITCHING.fact), "player_id") == [12, 22, 99]
+
+
 def test_a_bad_line_goes_alone_and_a_conflicting_side_goes_whole(warehouse):
     boxscores = [
         boxscore(1, home_batters=side(10, None, {"person_id": 10, "field_position": "Catcher"}), away_batters=[]),
