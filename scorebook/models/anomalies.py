@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.audits.consistency import impossibility_rules
@@ -30,34 +32,51 @@ LUCK_VARIANCE = 0.25
 OFFSET = 0.375
 
 
+def _habits(lines: DataFrame, stats: Sequence[str]) -> DataFrame:
+    """Per player, the ``count``, ``total`` and ``squares`` of the transformed values, as arrays by stat."""
+    roots = [F.sqrt(F.col(stat) + OFFSET) for stat in stats]
+    return lines.groupBy("player_id").agg(
+        F.array(*map(F.count, roots)).alias("count"),
+        F.array(*map(F.sum, roots)).alias("total"),
+        F.array(*(F.sum(root * root) for root in roots)).alias("squares"),
+    )
+
+
+def _league_means(habits: DataFrame, stat_count: int) -> Row:
+    """The ``total`` and ``squares`` of an average line, as lists by stat."""
+
+    def means(name: str) -> Column:
+        ratios = (F.try_divide(F.sum(habits[name][i]), F.sum(habits["count"][i])) for i in range(stat_count))
+        return F.array(*map(F.zeroifnull, ratios)).alias(name)
+
+    return habits.agg(means("total"), means("squares")).first()
+
+
 def line_surprises(log: DataFrame, role: Role) -> DataFrame:
-    """One row per possible line and watched stat: how many standard deviations it is from the player's others."""
+    """One row per possible line and watched stat: how many standard deviations it is from the player's others.
+
+    Lines meet their player's habits whole, and are split by stat only after that shuffle.
+    """
     stats = list(WATCHED_STATS[role.name])
     lines = log.where(first_broken(impossibility_rules(role)).isNull())
-    roots = [F.sqrt(F.col(stat) + OFFSET) for stat in stats]
-    moments = {"lines": F.count, "total": F.sum, "squares": lambda root: F.sum(root * root)}
-
-    # Each moment is an array with an element per stat, so that lines are shuffled whole and split afterwards.
-    own = (F.array(*map(moment, roots)).alias(name) for name, moment in moments.items())
-    habits = materialize(lines.groupBy("player_id").agg(*own))
-    places = range(len(stats))
-    league = habits.agg(
-        *(F.array(*(F.try_divide(F.sum(habits[name][i]), F.sum(habits.lines[i])) for i in places)) for name in moments)
-    ).first()
-    league_means = {name: F.lit([mean or 0.0 for mean in means]) for name, means in zip(moments, league)}
+    habits = materialize(_habits(lines, stats))
+    league = _league_means(habits, len(stats))
 
     def mean_of_others(name: str, this_line: Column) -> Column:
-        others = F.get(name, "place") - this_line + PRIOR_LINES * F.get(league_means[name], "place")
-        return F.try_divide(others, F.get("lines", "place") - 1 + PRIOR_LINES)
+        others = F.get(name, "stat_no") - this_line + PRIOR_LINES * F.get(F.lit(league[name]), "stat_no")
+        return F.try_divide(others, F.get("count", "stat_no") - 1 + PRIOR_LINES)
 
-    figures = lookup(lines, habits, "player_id").select("*", F.posexplode(F.array(*stats)).alias("place", "stat_value"))
+    by_stat = F.posexplode(F.array(*stats)).alias("stat_no", "stat_value")
+    figures = lookup(lines, habits, "player_id").select("*", by_stat)
     root = F.sqrt(figures.stat_value + OFFSET)
     usual = mean_of_others("total", root)
     scatter = F.sqrt(F.greatest(mean_of_others("squares", root * root) - usual * usual, F.lit(LUCK_VARIANCE)))
     return figures.select(
         F.lit(role.name).alias("log_name"),
-        *("player_id", "game_id", "game_date"),
-        F.get(F.lit(stats), "place").alias("stat"),
+        "player_id",
+        "game_id",
+        "game_date",
+        F.get(F.lit(stats), "stat_no").alias("stat"),
         figures.stat_value.cast("double"),
         F.greatest(usual * usual - OFFSET, F.lit(0.0)).alias("usual_value"),
         (F.abs(root - usual) / scatter).alias("surprise"),

@@ -46,7 +46,7 @@ DEFAULT_PRIOR_PA = 150
 YEARLY_DECAY = 0.8
 
 
-def _shrunk(total: str, exposure: str, typical: float, prior_exposure: float) -> Column:
+def _shrunk(total: str, exposure: str, typical: Column | float, prior_exposure: float) -> Column:
     """A rate, as if ``prior_exposure`` more had been seen at the typical rate."""
     return (F.zeroifnull(total) + typical * prior_exposure) / (F.zeroifnull(exposure) + prior_exposure)
 
@@ -171,50 +171,53 @@ def strikeout_forecasts(pitching: DataFrame, batting: DataFrame, cutoff: date =
     else:
         forecast = F.col("features")[0]
     return examples.where(F.col("game_date") >= cutoff).select(
-        *("player_id", "game_id", "game_date", "k"),
+        "player_id",
+        "game_id",
+        "game_date",
+        "k",
         F.coalesce("mean_k", F.lit(overall_mean)).alias("baseline_k"),
         F.greatest(forecast, F.lit(0.0)).alias("expected_k"),
     )
 
 
+def _record_before(totals: DataFrame, season: int) -> DataFrame:
+    """Each player's appearances and bases before a season, older years counting less, and the league's rate."""
+    weight = F.pow(YEARLY_DECAY, season - 1 - totals.season)
+    records = (
+        totals.where(totals.season < season)
+        .groupBy("player_id")
+        .agg(F.sum(weight * totals.pa).alias("past_pa"), F.sum(weight * totals.bases).alias("past_bases"))
+    )
+    league_slg = records.agg(F.try_divide(F.sum("past_bases"), F.sum("past_pa"))).scalar()
+    return records.withColumn("league_slg", league_slg)
+
+
+def _projection(prior_pa: float) -> Column:
+    return F.greatest(_shrunk("past_bases", "past_pa", F.col("league_slg"), prior_pa), F.lit(0.0))
+
+
 def slugging_projections(log: DataFrame, games: DataFrame, season: int = CUTOFF.year, min_pa: int = 50) -> DataFrame:
     """Project ``season`` for the regulars of the year before, beside their actual slugging in both years.
 
-    Earlier seasons count with decaying weight and are pulled toward the league. How hard to pull is
-    learned by projecting the year before in the same way.
+    Each player's earlier seasons are pulled toward the league. How hard to pull is learned by projecting
+    the year before in the same way.
     """
-    totals = plausible_lines(log, games).withColumn("bases", total_bases()).dropna(subset="bases")
-    totals = totals.groupBy(*PLAYER_SEASON).agg(*sums("pa", "bases"))
-
-    def record(name: str, year: int) -> list[Column]:
-        """A year's own totals, and the weighted totals of the years before it."""
-        own = (totals.season == year).cast("int")
-        earlier = F.when(totals.season < year, F.pow(YEARLY_DECAY, year - 1 - totals.season)).otherwise(0)
-        weights = {name: own, f"before_{name}": earlier}
-        return [
-            F.sum(weight * totals[stat]).alias(f"{stat}_{span}")
-            for span, weight in weights.items()
-            for stat in ("pa", "bases")
-        ]
-
-    def slugging(name: str) -> Column:
-        return F.when(F.col(f"pa_{name}") >= min_pa, F.try_divide(f"bases_{name}", f"pa_{name}"))
-
-    def projection(name: str, league: float | None, prior_pa: float) -> Column:
-        return F.greatest(_shrunk(f"bases_before_{name}", f"pa_before_{name}", league or 0.0, prior_pa), F.lit(0.0))
-
-    players = checkpoint(totals.groupBy("player_id").agg(*record("last", season - 1), *record("next", season)))
-    league_then, league_now = players.agg(
-        *(F.try_divide(F.sum(f"bases_before_{name}"), F.sum(f"pa_before_{name}")) for name in ("last", "next"))
-    ).first()
-    misses = (F.avg((projection("last", league_then, choice) - slugging("last")) ** 2) for choice in PRIOR_PA_CHOICES)
-    errors = players.where("pa_before_last > 0").agg(*misses).first()
-    prior_pa = DEFAULT_PRIOR_PA if None in tuple(errors) else min(zip(errors, PRIOR_PA_CHOICES))[1]
-    return players.where(F.col("pa_last") >= min_pa).select(
-        "player_id",
-        slugging("last").alias(f"slg_{season - 1}"),
-        slugging("next").alias(f"slg_{season}"),
-        projection("next", league_now, prior_pa).alias("projected_slg"),
+    lines = plausible_lines(log, games).withColumn("bases", total_bases()).dropna(subset="bases")
+    totals = checkpoint(lines.groupBy(*PLAYER_SEASON).agg(*sums("pa", "bases")))
+
+    def actual(year: int) -> DataFrame:
+        regulars = totals.where((totals.season == year) & (totals.pa >= min_pa))
+        return regulars.select("player_id", F.try_divide("bases", "pa").alias(f"slg_{year}"))
+
+    last = season - 1
+    rehearsal = actual(last).join(_record_before(totals, last), "player_id")
+    errors = rehearsal.agg(*(F.avg((_projection(pa) - F.col(f"slg_{last}")) ** 2) for pa in PRIOR_PA_CHOICES)).first()
+    prior_pa = DEFAULT_PRIOR_PA if errors[0] is None else min(zip(errors, PRIOR_PA_CHOICES))[1]
+    return (
+        actual(last)
+        .join(_record_before(totals, season), "player_id")
+        .join(actual(season), "player_id", "left")
+        .select("player_id", f"slg_{last}", f"slg_{season}", _projection(prior_pa).alias("projected_slg"))
     )
 
 

@@ -23,6 +23,15 @@ ELO_STEP = 8
 ELO_GAMES_PER_MONTH = 30
 
 
+def _with_effect(state: DataFrame, meetings: DataFrame, team_count: int) -> DataFrame:
+    """Set ``effect``: how much each team's residual falls when every rating moves by its ``direction``."""
+    own = state.withColumn("effect", state.weight * state.direction)
+    opponents = state.selectExpr("season", "team_id AS opponent_id", "direction")
+    met = lookup(meetings, opponents, ["season", "opponent_id"], "inner", at_most=team_count)
+    terms = union_all([own, met.selectExpr(*TEAM_SEASON, "-games * direction AS effect")])
+    return terms.groupBy(*TEAM_SEASON).agg(*sums(*own.drop(*TEAM_SEASON).columns))
+
+
 def strength_ratings(games: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     """Rate each team's season at its opponents' mean rating plus ten points per run of its mean margin.
 
@@ -36,36 +45,40 @@ def strength_ratings(games: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     teams = meetings.groupBy(*TEAM_SEASON).agg(*sums("games"), (POINTS_PER_RUN * F.sum("margin")).alias("residual"))
     team_count = teams.count()
 
-    rating, residual, direction, pull = map(F.col, ("rating", "residual", "direction", "pull"))
-    weight = F.col("games") + PRIOR_GAMES
-    state = checkpoint(teams.withColumns({"rating": F.lit(AVERAGE_STRENGTH), "direction": residual / weight}))
+    rating, weight, residual, direction, effect = map(F.col, ("rating", "weight", "residual", "direction", "effect"))
+    start = teams.withColumns({"rating": F.lit(AVERAGE_STRENGTH), "weight": teams.games + PRIOR_GAMES})
+    state = checkpoint(start.withColumn("direction", residual / weight))
     while team_count:
-        opponents = state.selectExpr("season", "team_id AS opponent_id", "direction")
-        pulls = lookup(meetings, opponents, ["season", "opponent_id"], "inner", team_count)
-        terms = [
-            state.withColumn("pull", weight * direction),
-            pulls.select(*TEAM_SEASON, (-F.col("games") * direction).alias("pull")),
-        ]
-        state = checkpoint(
-            union_all(terms).groupBy(*TEAM_SEASON).agg(*sums("games", "rating", "residual", "direction", "pull"))
-        )
-        error, smallest, size, curvature, overlap, pull_size = state.agg(
-            F.max(F.abs(residual)) / PRIOR_GAMES,
-            F.min(F.abs(rating)),
-            F.sum(residual * residual / weight),
-            F.sum(direction * pull),
-            F.sum(residual * pull / weight),
-            F.sum(pull * pull / weight),
+        state = checkpoint(_with_effect(state, meetings, team_count))
+        totals = state.agg(
+            (F.max(F.abs(residual)) / PRIOR_GAMES).alias("error_bound"),
+            F.min(F.abs(rating)).alias("smallest_rating"),
+            F.sum(direction * effect).alias("curvature"),
+            F.sum(residual * residual / weight).alias("norm"),
+            # These two give the norm after the step without another pass.
+            F.sum(residual * effect / weight).alias("overlap"),
+            F.sum(effect * effect / weight).alias("effect_norm"),
         ).first()
-        if error <= max(tolerance * smallest, 1e-9):
+        if totals.error_bound <= max(tolerance * totals.smallest_rating, 1e-9):
             break
-        step = size / curvature
-        keep = max(size - 2 * step * overlap + step**2 * pull_size, 0) / size
-        state = state.withColumns({"rating": rating + step * direction, "residual": residual - step * pull})
-        state = state.withColumn("direction", residual / weight + keep * direction)
+        step = totals.norm / totals.curvature
+        next_norm = max(totals.norm - 2 * step * totals.overlap + step**2 * totals.effect_norm, 0)
+        state = state.withColumns({"rating": rating + step * direction, "residual": residual - step * effect})
+        state = state.withColumn("direction", residual / weight + next_norm / totals.norm * direction)
     return state.select(*TEAM_SEASON, "games", "rating")
 
 
+def _after_month(ratings: DataFrame, meetings: DataFrame, team_count: int) -> DataFrame:
+    """Every team's ``rating`` after one month's meetings, and its ``games`` in them, null if it was idle."""
+    rated = lookup(meetings, ratings, "team_id", at_most=team_count)
+    rated = lookup(rated, ratings.toDF("opponent_id", "opponent_rating"), "opponent_id", at_most=team_count)
+    expected = F.col("games") / (1 + F.pow(10, (F.col("opponent_rating") - F.col("rating")) / ELO_SCALE))
+    surprises = rated.select("team_id", "games", (F.col("points") - expected).alias("surprise"))
+    gain = ELO_STEP * F.least(F.lit(1), ELO_GAMES_PER_MONTH / F.sum("games")) * F.sum("surprise")
+    by_team = union_all([ratings, surprises]).groupBy("team_id")
+    return by_team.agg(*sums("games"), (F.max("rating") + F.zeroifnull(gain)).alias("rating"))
+
+
 def elo_ratings(games: DataFrame) -> DataFrame:
     """Each team's Elo rating after every month it played. All games of a month use its opening ratings.
 
@@ -78,19 +91,11 @@ def elo_ratings(games: DataFrame) -> DataFrame:
     ratings = checkpoint(meetings.select("team_id").distinct().withColumn("rating", F.lit(ELO_START)))
     team_count = ratings.count()
 
-    expected = F.col("games") / (1 + F.pow(10, (F.col("opposing") - F.col("rating")) / ELO_SCALE))
-    surprise = (F.col("points") - expected).alias("surprise")
-    gain = ELO_STEP * F.least(F.lit(1), ELO_GAMES_PER_MONTH / F.sum("games")) * F.sum("surprise")
-    update = [*sums("games"), (F.max("rating") + F.zeroifnull(gain)).alias("rating")]
-
     history = [meetings.select("team_id", "month_start", "games", F.lit(ELO_START).alias("rating")).limit(0)]
     save = loop_checkpoints()
     for month in months:
-        opening = ratings.select("team_id", "rating")
-        played = lookup(meetings.where(meetings.month_start == month), opening, "team_id", at_most=team_count)
-        played = lookup(played, opening.toDF("opponent_id", "opposing"), "opponent_id", at_most=team_count)
-        terms = union_all([opening, played.select("team_id", "games", surprise)])
-        ratings = save(terms.groupBy("team_id").agg(*update))
+        played = meetings.where(meetings.month_start == month)
+        ratings = save(_after_month(ratings.select("team_id", "rating"), played, team_count))
         history.append(ratings.where("games > 0").withColumn("month_start", F.lit(month)))
     return union_all(history)
 

@@ -42,7 +42,14 @@ def running_team_totals(batting: DataFrame, pitching: DataFrame, games: DataFram
     days = counted_lines(dated, games).groupBy(*TEAM_SEASON, "game_date").agg(*sums("games_played", *measures))
     totals = accumulate(days, TEAM_SEASON, "game_date", ["games_played", *measures])
     return totals.withColumn("ip", ip_from_tenths()).select(
-        *("team_id", "season", "game_date", "games_played", *batted, "ip", "runs_allowed", "earned_runs"),
+        "team_id",
+        "season",
+        "game_date",
+        "games_played",
+        *batted,
+        "ip",
+        "runs_allowed",
+        "earned_runs",
         batting_average().alias("bat_avg"),
         earned_run_average().alias("era"),
     )

@@ -50,7 +50,11 @@ def read_schedule(schedule: DataFrame) -> DataFrame:
         game_type_id("game_type").alias("game_type_id"),
         read_date("game_date").alias("game_date"),
         read_count("current_inning").alias("innings"),
-        *("venue_id", "home_name", "away_name", "venue_name", "fetched_at"),
+        "venue_id",
+        "home_name",
+        "away_name",
+        "venue_name",
+        "fetched_at",
     )
     missing = {field: F.col(column).isNull() for field, column in REQUIRED_FIELDS.items()}
     precedence = F.struct("game_date", "fetched_at", "game_id")

@@ -64,8 +64,13 @@ def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark, plan
 @pytest.mark.parametrize(
     "name",
     [
-        *("hitting_streaks", "player_team_stints", "player_profile_history", "schedule_change_history"),
-        *("requested_game_logs", "team_standings", "batting_percentile_ranks"),
+        "hitting_streaks",
+        "player_team_stints",
+        "player_profile_history",
+        "schedule_change_history",
+        "requested_game_logs",
+        "team_standings",
+        "batting_percentile_ranks",
     ],
 )
 def test_ordered_scans_hold_when_every_key_spans_several_tasks(spark, awkward_dir, name):
