@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.functions.dates import season_of
-from scorebook.functions.parsing import read_count
 from scorebook.functions.stats import sums
 from scorebook.operators.execution import cached, together
+from scorebook.operators.joins import union_all
 from scorebook.schemas import BOXSCORE_FEED, SCHEDULE_FEED, Table, typed
 from scorebook.sources.tables import read_tables, trial_warehouse
 from scorebook.sources.warehouse import Change, Warehouse
 from scorebook.streaming.replay import BATCHES, replay
 from scorebook.streaming.sinks import fold_into, start_changes
 from scorebook.transforms.games import fetched_games, rows_of_games, storable
-from scorebook.transforms.lines import latest_boxscores, without_header
+from scorebook.transforms.lines import FETCH_KEY, first_line_per_player, latest_boxscores, lists_of, typed_lines
+from scorebook.transforms.roles import BATTING
 
-# The totals kept, and the box score field behind each.
-STATS = {"ab": "ab", "hits": "h", "hr": "hr", "bb": "bb", "k": "k"}
+STATS = ("ab", "hits", "hr", "bb", "k")
 
 LIVE_TOTALS = Table(
     "live_batting_totals",
@@ -31,57 +31,38 @@ LIVE_TOTALS = Table(
     bucket_by="player_id",
 )
 
-# What each game contributes to the totals now, so that it can be withdrawn again.
-LIVE_GAMES = Table(
-    "live_batting_games",
-    {
-        "game_id": "bigint",
-        "season": "int",
-        "fetched_at": "timestamp",
-        "lines": "array<struct<player_id: bigint, " + ", ".join(f"{name}: int" for name in STATS) + ">>",
-    },
-    key=("game_id",),
+# The lines that are in the totals now, kept so that they can be withdrawn. Each game also has one row
+# without a player, which dates its box score even if that has no lines.
+LIVE_LINES = Table(
+    "live_batting_lines",
+    {"game_id": "bigint", "fetched_at": "timestamp", "player_id": "bigint", **typed("int", "season", *STATS)},
     partition_by="fetched_at",
     sort_by=("game_id",),
 )
 
 
-def _contributions(boxscores: DataFrame) -> DataFrame:
-    """Reduce each box score to the first line of each batter, home before away, with 0 for unreadable counts."""
-    batters = boxscores.withColumn(
-        "batters", F.concat(without_header(boxscores.home_batters), without_header(boxscores.away_batters))
-    ).withColumn("ids", F.col("batters.person_id"))
-    firsts = F.filter("batters", lambda line, index: F.array_position("ids", line.person_id) == index + 1)
-    lines = F.transform(
-        firsts,
-        lambda line: F.struct(
-            line.person_id.alias("player_id"),
-            *(F.zeroifnull(read_count(line[field])).alias(name) for name, field in STATS.items()),
-        ),
-    )
-    return batters.select("game_id", "fetched_at", lines.alias("lines"))
-
-
-def _signed(games: DataFrame, sign: int, season: str, lines: str) -> DataFrame:
-    """What adding (1) or withdrawing (-1) the games' lines does to the totals."""
-    counts = ((sign * F.col(name)).alias(name) for name in STATS)
-    each = games.select(F.col(season).alias("season"), F.inline(lines))
-    return each.select("player_id", "season", F.lit(sign).alias("games_played"), *counts)
+def _signed(lines: DataFrame, sign: int) -> DataFrame:
+    """What adding (1) or withdrawing (-1) lines does to the totals. Unreadable counts are 0."""
+    counts = ((sign * F.zeroifnull(name)).alias(name) for name in STATS)
+    return lines.dropna(subset="player_id").select(*LIVE_TOTALS.key, F.lit(sign).alias("games_played"), *counts)
 
 
 def apply_boxscores(change: Change, boxscores: DataFrame, schedule: DataFrame) -> None:
     """For each game with a newer box score, take its old lines out of the totals and add the new ones."""
-    games = storable(fetched_games(schedule, boxscores))
-    latest = latest_boxscores(_contributions(boxscores), games).select("game_id", season_of(), "fetched_at", "lines")
-    stored = change.read(LIVE_GAMES).toDF("game_id", "old_season", "old_fetched_at", "old_lines")
-    paired = latest.join(rows_of_games(stored, boxscores), "game_id", "left")
-    with cached(paired.where("old_fetched_at IS NULL OR old_fetched_at < fetched_at")) as newer:
+    latest = latest_boxscores(lists_of(boxscores, BATTING), storable(fetched_games(schedule, boxscores)))
+    stored = rows_of_games(change.read(LIVE_LINES), boxscores)
+    stored_times = stored.where("player_id IS NULL").selectExpr("game_id", "fetched_at AS stored_at")
+    is_newer = "stored_at IS NULL OR stored_at < fetched_at"
+    with cached(latest.join(stored_times, "game_id", "left").where(is_newer)) as newer:
         if newer.isEmpty():
             return
-        deltas = _signed(newer, 1, "season", "lines").union(_signed(newer, -1, "old_season", "old_lines"))
+        games = newer.select("game_id")
+        lines = first_line_per_player(typed_lines(newer.select("*", season_of()), BATTING))
+        dated_lines = union_all([lines, newer.select(*FETCH_KEY)])
+        deltas = _signed(lines, 1).union(_signed(rows_of_games(change.read(LIVE_LINES), games), -1))
         together(
             change.spark,
-            lambda: change.merge(LIVE_GAMES, newer),
+            lambda: change.replace_scope(LIVE_LINES, games, dated_lines),
             lambda: fold_into(change, LIVE_TOTALS, deltas, sums("games_played", *STATS), keep="games_played > 0"),
         )
 

@@ -18,7 +18,7 @@ from scorebook.sources.scratch import scratch_folder
 from scorebook.sources.tables import read_tables
 from scorebook.transforms.facts import batting_fact, counted_lines, lines_of
 from scorebook.transforms.players import player_lists
-from tests.builders import frame, game, line, values
+from tests.builders import boxscore, frame, game, line, schedule, side, values, write_tables
 from tests.comparison import assert_matches_definition, assert_same_table, duckdb_over
 from tests.settings import NO_BROADCAST, TINY_PARTITIONS, overridden
 
@@ -97,6 +97,13 @@ def test_a_catch_all_game_does_not_pair_everyone_with_everyone(spark):
     assert values(pairs, "batter_id", "pitcher_id", "games", "hits") == [(0, 500_000, 3, 3)]
 
 
+@pytest.mark.parametrize("name", ["append_batting_log", "stream_live_batting_totals"])
+def test_a_box_score_with_very_long_lists_is_processed_whole(spark, tmp_path, name):
+    lists = {"home_batters": side(*range(40_000)), "away_batters": side(*[-1] * 40_000)}
+    data_dir = write_tables(tmp_path, schedule_feed=[schedule(1)], boxscore_feed=[boxscore(1, **lists)])
+    assert_matches_definition(spark, JOBS[name], data_dir)
+
+
 def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
