@@ -102,6 +102,31 @@ def impossible_lines(log: DataFrame, role: Role) -> DataFrame:
     return flawed.select(F.lit(role.name).alias("log_name"), "player_id", "game_id", rule_name, "game_date")
 
 
+def broken_lineups(log: DataFrame) -> DataFrame:
+    """The sides whose nine lineup slots, batting orders 100 to 900, do not hold exactly one starter each."""
+    starters = F.array(*(F.count_if(log.batting_order == order) for order in range(100, 1000, 100)))
+    sides = log.groupBy("game_id", "is_home").agg(row_count("line_count"), starters.alias("starters"))
+    slots = {
+        "empty_slots": F.size(F.filter("starters", lambda count: count == 0)),
+        "crowded_slots": F.size(F.filter("starters", lambda count: count > 1)),
+    }
+    return sides.withColumns(slots).drop("starters").where("empty_slots + crowded_slots > 0")
+
+
+def double_bookings(batting: DataFrame, pitching: DataFrame) -> DataFrame:
+    """The players with lines for more than one team on a date, and on how many of their dates that happens."""
+    lines = union_all(log.select("player_id", "game_date", "team_id") for log in (batting, pitching))
+    days = lines.groupBy("player_id", "game_date").agg((F.min("team_id") < F.max("team_id")).alias("doubled"))
+    doubled_on = F.when(days.doubled, days.game_date)
+    players = days.groupBy("player_id").agg(
+        row_count("days_played"),
+        F.count(doubled_on).alias("days_doubled"),
+        F.min(doubled_on).alias("first_date"),
+        F.max(doubled_on).alias("last_date"),
+    )
+    return players.where("days_doubled > 0")
+
+
 def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ids without a dimension row, among them the games whose lines the facts leave out."""
     frames = read_tables(spark, data_dir, *LOADED_TABLES)
@@ -117,3 +142,13 @@ def impossible_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag stored lines that cannot have happened, since the facts total them as they are."""
     batting, pitching = read_tables(spark, data_dir, BATTING_LOG, PITCHING_LOG)
     return impossible_lines(batting, BATTING).union(impossible_lines(pitching, PITCHING))
+
+
+def lineup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sides that lost a starter on the way in, as happens when a list arrives without its header."""
+    return broken_lineups(*read_tables(spark, data_dir, BATTING_LOG))
+
+
+def double_booked_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find player ids that stand for several people, whose fact rows therefore describe nobody."""
+    return double_bookings(*read_tables(spark, data_dir, BATTING_LOG, PITCHING_LOG))

@@ -10,7 +10,9 @@ from scorebook.streaming import alerts, bursts, incremental, landing, live_dimen
 
 # Audits, reports and models.
 QUERIES = (
+    consistency.double_booked_players,
     consistency.impossible_lines_audit,
+    consistency.lineup_audit,
     consistency.referential_integrity_audit,
     consistency.score_reconciliation,
     feeds.profile_fetch_worklist,
@@ -35,6 +37,7 @@ QUERIES = (
     leaders.batting_percentile_ranks,
     leaders.home_run_race,
     leaders.pitching_leaders_by_team,
+    pitching.fielding_independent_pitching,
     pitching.pitcher_rest_and_workload,
     pitching.pitching_standard_rates,
     pitching.weekly_pitching_snapshots,

@@ -18,7 +18,10 @@ from scorebook.sources.warehouse import Warehouse
 
 
 def create_tables(warehouse: Warehouse, reset: bool = False) -> None:
-    """Create whichever of the nine tables are missing, with the game types. ``reset`` empties them all."""
+    """Create the namespace, which is the warehouse's folder, and whichever of its nine tables are missing.
+
+    The game types are filled in. Stored rows are dropped only if ``reset`` asks for it.
+    """
     with warehouse.change("create") as change:
         for table in WAREHOUSE_TABLES:
             if reset or table.name not in change.tables:

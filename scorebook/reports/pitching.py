@@ -1,4 +1,4 @@
-"""Pitchers over time: season to date in outs, week by week, and by rest and workload."""
+"""Pitchers: season to date in outs, week by week, by rest and workload, and apart from their fielders."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.dates import each_day, week_end
 from scorebook.functions.stats import (
+    all_present,
     earned_run_average,
     ip_from_tenths,
     ip_tenths,
@@ -17,9 +18,13 @@ from scorebook.functions.stats import (
 )
 from scorebook.operators.running import accumulate, season_to_date, so_far
 from scorebook.schemas import DIM_GAMES, PITCHING_LOG
+from scorebook.sources.scratch import checkpoint
 from scorebook.sources.tables import read_tables
 from scorebook.transforms.facts import PLAYER_SEASON, counted_lines
 
+# The customary weights of fielding-independent pitching, per inning.
+FIP_WEIGHTS = {"hr": 13, "bb": 3, "k": -2}
+
 
 def standard_rates(log: DataFrame, games: DataFrame) -> DataFrame:
     """Season-to-date pitching with innings added as outs, so that 5.2 and 4.2 make ten and a third."""
@@ -70,6 +75,23 @@ def rest_and_workload(log: DataFrame) -> DataFrame:
     return rested.withColumns({"days_in_a_row": rested.day - run_start + 1, **workload}).drop("day")
 
 
+def fielding_independent_rates(log: DataFrame, games: DataFrame) -> DataFrame:
+    """Per pitcher and season, the ERA beside FIP: the ERA that home runs, walks and strikeouts alone suggest.
+
+    FIP is shifted so that it equals ERA over each season as a whole. Only complete lines are used.
+    """
+    counts = ["outs", "earned_runs", "hr", "bb", "k"]
+    lines = counted_lines(log.withColumn("outs", outs()).where(all_present(*counts) & (F.least(*counts) >= 0)), games)
+    seasons = checkpoint(lines.groupBy(*PLAYER_SEASON).agg(*sums(*counts)))
+    era = F.try_divide(27 * F.col("earned_runs"), "outs")
+    unshifted = F.try_divide(3 * sum(weight * F.col(name) for name, weight in FIP_WEIGHTS.items()), "outs")
+    # There is one shift per calendar year.
+    shifts = seasons.groupBy("season").agg(*sums(*counts)).select("season", (era - unshifted).alias("shift"))
+    return seasons.join(F.broadcast(shifts), "season").select(
+        *PLAYER_SEASON, *counts, era.alias("era"), (unshifted + F.col("shift")).alias("fip")
+    )
+
+
 def pitching_standard_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pitching rates that can be compared with published ones, unlike the fact's house rates."""
     return standard_rates(*read_tables(spark, data_dir, PITCHING_LOG, DIM_GAMES))
@@ -83,3 +105,8 @@ def weekly_pitching_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def pitcher_rest_and_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot overworked pitchers. Lines count whether or not their game is stored: the pitches were thrown."""
     return rest_and_workload(*read_tables(spark, data_dir, PITCHING_LOG))
+
+
+def fielding_independent_pitching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whose earned run average owes much to luck or to the fielders behind them."""
+    return fielding_independent_rates(*read_tables(spark, data_dir, PITCHING_LOG, DIM_GAMES))
