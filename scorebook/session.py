@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load runs a few hundred small stages, and every micro-batch runs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every start of a stream clones the session; with isolation it would compile all that code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM only interprets longer methods, which is several times slower than not fusing the operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
