@@ -86,8 +86,8 @@ def line_surprises(log: DataFrame, role: Role) -> DataFrame:
 def rank_surprises(batting: DataFrame, pitching: DataFrame, games: DataFrame, min_surprise: float = 3.5) -> DataFrame:
     """Rank each log's lines by their most surprising stat. ``in_facts`` says whether the facts count a line."""
     surprises = union_all([line_surprises(batting, BATTING), line_surprises(pitching, PITCHING)])
-    notable = surprises.where(surprises.surprise >= min_surprise)
-    flagged = checkpoint(greatest_per_key(notable, ["log_name", "player_id", "game_id"], ["surprise", "stat"]))
+    notable = checkpoint(surprises.where(surprises.surprise >= min_surprise))
+    flagged = greatest_per_key(notable, ["log_name", "player_id", "game_id"], ["surprise", "stat"])
     return (
         with_place(flagged, ["log_name"], "surprise")
         .join(games.select("game_id", F.lit(True).alias("in_facts")), "game_id", "left")

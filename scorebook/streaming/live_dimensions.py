@@ -5,6 +5,9 @@ Each dimension gains a ``fetched_at`` column, so that a late, older fetch cannot
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,8 +25,13 @@ from scorebook.transforms.players import read_profiles, with_team_ids
 from scorebook.transforms.rejects import rejects_of
 
 
-def merge_newer(change: Change, table: Table, candidates: DataFrame) -> None:
-    """Merge each key's newest storable candidate unless the stored row is newer, and record the refused."""
+def merge_newer(
+    change: Change, table: Table, candidates: DataFrame, complete: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Merge each key's newest storable candidate unless the stored row is newer, and record the refused.
+
+    ``complete`` adds whatever columns need looking up, for the winners only.
+    """
     (key,) = table.key
     change.declare(table.with_columns(fetched_at="timestamp"))
     stored = change.read(table).selectExpr(key, "fetched_at AS stored_at")
@@ -32,7 +40,7 @@ def merge_newer(change: Change, table: Table, candidates: DataFrame) -> None:
     def merge() -> None:
         with cached(newest.where("stored_at IS NULL OR stored_at < fetched_at")) as newer:
             if not newer.isEmpty():
-                change.merge(table, newer)
+                change.merge(table, complete(newer) if complete else newer)
 
     together(change.spark, merge, lambda: record_rejects(change, rejects_of(candidates, table).distinct()))
 
@@ -50,7 +58,7 @@ def start_player_upserts(profiles: DataFrame, warehouse: Warehouse, every: str |
     """Start merging a stream of profiles into the players, whether or not they have appeared in a game."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        merge_newer(change, DIM_PLAYERS, with_team_ids(read_profiles(batch), change.read(DIM_TEAMS)))
+        merge_newer(change, DIM_PLAYERS, read_profiles(batch), partial(with_team_ids, teams=change.read(DIM_TEAMS)))
 
     return start_changes(profiles, warehouse, "player_upserts", apply, every)
 

@@ -16,6 +16,7 @@ from scorebook.reports.splits import batter_pitcher_history, head_to_head
 from scorebook.schemas import BATTING_LOG, BOXSCORE_FEED, DIM_GAMES, PITCHING_LOG
 from scorebook.sources.scratch import scratch_folder
 from scorebook.sources.tables import read_tables
+from scorebook.sources.warehouse import Change
 from scorebook.transforms.facts import batting_fact, counted_lines, lines_of
 from scorebook.transforms.players import player_lists
 from tests.builders import boxscore, frame, game, line, schedule, side, values, write_tables
@@ -104,6 +105,20 @@ def test_a_box_score_with_very_long_lists_is_processed_whole(spark, tmp_path, na
     assert_matches_definition(spark, JOBS[name], data_dir)
 
 
+@pytest.mark.parametrize("name", ["rebuild_from_feeds", "player_profile_history", "stream_live_batting_totals"])
+def test_jobs_survive_losing_all_caches_and_shuffle_files_before_every_write(spark, awkward_dir, monkeypatch, name):
+    environment, write = spark._jvm.org.apache.spark.SparkEnv.get(), Change._write
+
+    def lose_executor_then_write(*arguments):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cache in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cache, True)
+        return write(*arguments)
+
+    monkeypatch.setattr(Change, "_write", lose_executor_then_write)
+    assert_matches_definition(spark, JOBS[name], awkward_dir)
+
+
 def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
