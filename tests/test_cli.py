@@ -53,11 +53,11 @@ def test_from_a_stream_of_landed_files_to_a_database(spark, warehouse, tmp_path)
         land(landing, hour, "2025-01-01", hits=2, player=player)
         main(["stream", location, "load", str(landing), "--batch-bytes", "1000000"])
 
-    database = rehearsal_database(spark)
-    (tmp_path / "connection.json").write_text(json.dumps({"url": database.url}))
-    main(["publish", location, str(tmp_path / "connection.json")])
     assert values(warehouse.read(BATTING.fact), "player_id", "hits") == [(10, 2), (11, 2)]
-    assert values(database.read(BATTING.fact.name, "player_id")) == values(warehouse.read(BATTING.fact))
+    with rehearsal_database(spark) as database:
+        (tmp_path / "connection.json").write_text(json.dumps({"url": database.url}))
+        main(["publish", location, str(tmp_path / "connection.json")])
+        assert values(database.read(BATTING.fact.name, "player_id")) == values(warehouse.read(BATTING.fact))
 
 
 def test_rebuilding_completing_and_refreshing(warehouse, tmp_path):
