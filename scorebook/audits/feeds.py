@@ -62,12 +62,12 @@ def profiles_to_fetch(boxscores: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy("player_id")
         .agg(F.count_distinct("game_id").alias("games"), F.max("fetched_at").alias("last_seen"))
     )
-    judged = read_profiles(latest_fetch(profiles, "player_id")).withColumnRenamed("fetched_at", "profile_at")
-    reason = F.when(judged.profile_at.isNull(), "missing").otherwise(
-        F.coalesce("reason", F.when(judged.profile_at < seen.last_seen, "stale"))
+    latest = read_profiles(latest_fetch(profiles, "player_id")).withColumnRenamed("fetched_at", "profile_at")
+    reason = F.when(latest.profile_at.isNull(), "missing").otherwise(
+        F.coalesce("reason", F.when(latest.profile_at < seen.last_seen, "stale"))
     )
     return (
-        seen.join(judged, "player_id", "left")
+        seen.join(latest, "player_id", "left")
         .select("player_id", "games", "last_seen", "profile_at", reason.alias("reason"))
         .dropna(subset="reason")
     )

@@ -22,7 +22,7 @@ WATCHED_STATS = {
     PITCHING.name: ("ip", "hits", "runs", "bb", "k", "pitches"),
 }
 
-# Lines of league-wide behaviour that are added to each player's own, so that newcomers can be judged too.
+# Lines of league-wide behaviour that are added to each player's own, so that newcomers can be scored too.
 PRIOR_LINES = 1
 
 # The least variance assumed on the square-root scale, which is that of pure Poisson luck.

@@ -11,18 +11,18 @@ from scorebook.schemas import BOXSCORE_FEED, SCHEDULE_FEED
 from scorebook.sources.scratch import materialize
 from scorebook.sources.tables import read_tables, trial_warehouse
 from scorebook.sources.warehouse import Change
-from scorebook.transforms.conflicts import judge_sides, line_changes, missing_lines
+from scorebook.transforms.conflicts import line_changes, missing_lines, screen_sides
 from scorebook.transforms.games import latest_games, storable
 from scorebook.transforms.lines import distinct_fetches, latest_boxscores, lists_of, log_lines, with_game_context
 from scorebook.transforms.rejects import rejects_of
 from scorebook.transforms.roles import BATTING, PITCHING, Role
 
 
-def line_rejects(change: Change, role: Role, judged: DataFrame) -> DataFrame:
+def line_rejects(change: Change, role: Role, screened: DataFrame) -> DataFrame:
     """The refused lines, except those that an earlier run of the same load stored exactly as they are."""
     line = F.struct(*role.log.columns).alias("line")
     own = change.base.written_by(role.log, change.label).select(line)
-    return rejects_of(judged.select("*", line).join(own, "line", "left_anti"), role.log)
+    return rejects_of(screened.select("*", line).join(own, "line", "left_anti"), role.log)
 
 
 def append_sides(change: Change, role: Role, boxscores: DataFrame) -> None:
@@ -30,11 +30,11 @@ def append_sides(change: Change, role: Role, boxscores: DataFrame) -> None:
     with cached(boxscores) as fetched:
         if fetched.isEmpty():
             return
-        with cached(judge_sides(fetched, role, change.read(role.log))) as judged:
+        with cached(screen_sides(fetched, role, change.read(role.log))) as screened:
             together(
                 change.spark,
-                lambda: change.append(role.log, storable(judged)),
-                lambda: record_rejects(change, line_rejects(change, role, judged)),
+                lambda: change.append(role.log, storable(screened)),
+                lambda: record_rejects(change, line_rejects(change, role, screened)),
             )
 
 

@@ -10,7 +10,7 @@ from scorebook.operators.joins import union_all
 from scorebook.schemas import BOXSCORE_FEED, DIM_GAMES, DIM_VENUES, REJECTS, SCHEDULE_FEED
 from scorebook.sources.tables import read_tables, trial_warehouse
 from scorebook.sources.warehouse import Change
-from scorebook.transforms.conflicts import judge_sides
+from scorebook.transforms.conflicts import screen_sides
 from scorebook.transforms.games import latest_games, with_boxscore_flag
 from scorebook.transforms.lines import latest_boxscores
 from scorebook.transforms.rejects import not_yet_recorded, rejects_of, schedule_rejects, unscheduled_rejects
@@ -48,7 +48,7 @@ def quarantine_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, *(role.log for role in ROLES))
     latest = latest_boxscores(feed, latest_games(schedule))
     with warehouse.change("quarantine") as change, cached(latest) as boxscores:
-        refused = [rejects_of(judge_sides(boxscores, role, change.read(role.log)), role.log) for role in ROLES]
+        refused = [rejects_of(screen_sides(boxscores, role, change.read(role.log)), role.log) for role in ROLES]
         record_rejects(change, *refused)
     log_name = F.substring_index("table_name", "_", 1).alias("log_name")
     return warehouse.read(REJECTS).select(log_name, "game_id", "is_home", "line_no", "player_id", "reason")

@@ -3,7 +3,7 @@ WITH
 -- include: fetched_lines
 -- include: incoming_lines
 -- include: stored_lines
--- include: judged_lines
+-- include: screened_lines
 today AS (SELECT * FROM latest_games WHERE game_date = DATE '2025-07-18'),
 new_teams AS (
     SELECT team_id, first(team_name ORDER BY fetched_at DESC, game_id DESC, is_home) AS team_name
@@ -18,7 +18,7 @@ logged AS (
     SELECT game_id, count(*) FILTER (log_name = 'batting') AS batting_lines,
            count(*) FILTER (log_name = 'pitching') AS pitching_lines,
            (sum(hits) FILTER (log_name = 'batting'))::BIGINT AS hits, sum(pitches)::BIGINT AS pitches
-    FROM (FROM stored_lines UNION ALL BY NAME FROM judged_lines WHERE reason IS NULL)
+    FROM (FROM stored_lines UNION ALL BY NAME FROM screened_lines WHERE reason IS NULL)
     GROUP BY game_id
 )
 SELECT t.game_id,

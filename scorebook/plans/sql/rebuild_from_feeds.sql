@@ -3,10 +3,10 @@ WITH
 -- include: fetched_lines
 -- include: incoming_lines
 stored_lines AS (SELECT log_name, game_id, player_id, is_home FROM incoming WHERE false),
--- include: judged_lines
+-- include: screened_lines
 counted AS (
     SELECT *, log_name = 'batting' AS batted
-    FROM judged_lines SEMI JOIN (FROM latest_games WHERE fault IS NULL) USING (game_id)
+    FROM screened_lines SEMI JOIN (FROM latest_games WHERE fault IS NULL) USING (game_id)
     WHERE reason IS NULL
 )
 SELECT player_id, year(game_date)::INT AS season,

@@ -56,6 +56,7 @@ class LineField(NamedTuple):
         return "string" if self.is_stat else self.kind
 
 
+# The fields of a batter's and of a pitcher's line, in the order of the logs.
 BATTER_FIELDS = (
     LineField("personId", "person_id", "player_id", "bigint"),
     LineField("position", "field_position", "field_position", "string"),

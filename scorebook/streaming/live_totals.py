@@ -47,24 +47,29 @@ def _signed(lines: DataFrame, sign: int) -> DataFrame:
     return lines.dropna(subset="player_id").select(*LIVE_TOTALS.key, F.lit(sign).alias("games_played"), *counts)
 
 
+def _replace_games(change: Change, boxscores: DataFrame) -> None:
+    """Take the games' stored lines out of the totals, and put those of their new box scores in."""
+    games = boxscores.select("game_id")
+    withdrawn = _signed(rows_of_games(change.read(LIVE_LINES), games), -1)
+    batters = first_line_per_player(typed_lines(boxscores.select("*", season_of()), BATTING))
+    with cached(union_all([batters.select(*LIVE_LINES.columns), boxscores.select(*FETCH_KEY)])) as lines:
+        deltas = _signed(lines, 1).union(withdrawn)
+        together(
+            change.spark,
+            lambda: change.replace_scope(LIVE_LINES, games, lines),
+            lambda: fold_into(change, LIVE_TOTALS, deltas, sums("games_played", *STATS), keep="games_played > 0"),
+        )
+
+
 def apply_boxscores(change: Change, boxscores: DataFrame, schedule: DataFrame) -> None:
-    """For each game with a newer box score, take its old lines out of the totals and add the new ones."""
+    """Apply the latest box score of each storable game in a batch, unless a newer one has been applied."""
     latest = latest_boxscores(lists_of(boxscores, BATTING), storable(fetched_games(schedule, boxscores)))
     stored = rows_of_games(change.read(LIVE_LINES), boxscores)
     stored_times = stored.where("player_id IS NULL").selectExpr("game_id", "fetched_at AS stored_at")
     is_newer = "stored_at IS NULL OR stored_at < fetched_at"
     with cached(latest.join(stored_times, "game_id", "left").where(is_newer)) as newer:
-        if newer.isEmpty():
-            return
-        games = newer.select("game_id")
-        lines = first_line_per_player(typed_lines(newer.select("*", season_of()), BATTING))
-        dated_lines = union_all([lines, newer.select(*FETCH_KEY)])
-        deltas = _signed(lines, 1).union(_signed(rows_of_games(change.read(LIVE_LINES), games), -1))
-        together(
-            change.spark,
-            lambda: change.replace_scope(LIVE_LINES, games, dated_lines),
-            lambda: fold_into(change, LIVE_TOTALS, deltas, sums("games_played", *STATS), keep="games_played > 0"),
-        )
+        if not newer.isEmpty():
+            _replace_games(change, newer)
 
 
 def start_live_totals(

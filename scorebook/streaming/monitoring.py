@@ -56,18 +56,18 @@ def count_deliveries(change: Change, deliveries: DataFrame) -> None:
     """Add a batch to the hourly counts. Copies collapse before the shuffle, so a retry storm is one row."""
     with cached(deliveries.groupBy(*_FETCH).agg(row_count("deliveries"))) as batch:
         seen = stored_around(change, COUNTED_FETCHES, batch).withColumn("fetches", F.lit(0))
-        with cached(join_stored(batch, seen, list(_FETCH)).fillna({"fetches": 1})) as judged:
-            tallies = judged.withColumns(
+        with cached(join_stored(batch, seen, list(_FETCH)).fillna({"fetches": 1})) as marked:
+            tallies = marked.withColumns(
                 {
                     "hour_start": F.timestamp_seconds(time_slot("fetched_at", HOUR) * HOUR),
-                    "repeats": judged.deliveries - judged.fetches,
-                    "last_fetch": judged.fetched_at,
+                    "repeats": marked.deliveries - marked.fetches,
+                    "last_fetch": marked.fetched_at,
                 }
             )
             totals = [*sums("deliveries", "fetches", "repeats"), F.max("last_fetch").alias("last_fetch")]
             together(
                 change.spark,
-                lambda: change.append(COUNTED_FETCHES, judged.where("fetches = 1")),
+                lambda: change.append(COUNTED_FETCHES, marked.where("fetches = 1")),
                 lambda: fold_into(change, FEED_HEALTH, tallies, totals),
             )
 

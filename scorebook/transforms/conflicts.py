@@ -1,6 +1,6 @@
 """Decide what happens to incoming lines, given that a log holds each player once per game.
 
-There are three policies. ``judge_sides`` is the loads' rule: a side goes in whole or not at all, and
+There are three policies. ``screen_sides`` is the loads' rule: a side goes in whole or not at all, and
 stored lines never change. ``missing_lines`` adds whichever single lines the log lacks. ``line_changes``
 lets the box score overrule the log. All take box scores with game context.
 """
@@ -47,8 +47,8 @@ def _claims(boxscores: DataFrame, role: Role) -> DataFrame:
     )
 
 
-def _verdicts(boxscores: DataFrame, role: Role, lost_claims: DataFrame) -> DataFrame:
-    """Give each line its reason. Sides are judged while still nested, so no line is ever shuffled."""
+def _with_reasons(boxscores: DataFrame, role: Role, lost_claims: DataFrame) -> DataFrame:
+    """Give each line its reason. Sides are screened while still nested, so no line is ever shuffled."""
     blocked = lost_claims.groupBy(*FETCH_KEY).agg(
         (F.max("is_home") == 1).alias("home_blocked"), (F.min("is_home") == 0).alias("away_blocked")
     )
@@ -58,30 +58,30 @@ def _verdicts(boxscores: DataFrame, role: Role, lost_claims: DataFrame) -> DataF
         "already_stored": F.col("away_blocked"),
         "on_both_sides": F.col("home_reason").isNull() & F.arrays_overlap("home_roster", "away_roster"),
     }
-    judged = (
+    screened = (
         boxscores.join(blocked, list(FETCH_KEY), "left")
         .withColumns({"home_roster": _roster(role.home_list, role), "away_roster": _roster(role.away_list, role)})
         .withColumn("home_reason", first_broken(home_rules))
         .withColumn("away_reason", first_broken(away_rules))
     )
     side_reason = F.when(F.col("is_home") == 1, F.col("home_reason")).otherwise(F.col("away_reason"))
-    return log_lines(judged, role).select(
+    return log_lines(screened, role).select(
         *role.log.columns, "fetched_at", "line_no", F.coalesce("reason", side_reason).alias("reason")
     )
 
 
-def judge_sides(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame:
+def screen_sides(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame:
     """Every line of one box score per game, with the ``reason`` it is refused, or null to append it.
 
     Faulty lines are refused singly. The rest of a side is refused together if a player repeats in it or
     is already logged for the game. Home goes first, so an away side must not share a player with it.
     """
     logged = rows_of_games(log, boxscores).select(*LINE_KEY)
-    return _verdicts(boxscores, role, _claims(boxscores, role).join(logged, LINE_KEY, "left_semi"))
+    return _with_reasons(boxscores, role, _claims(boxscores, role).join(logged, LINE_KEY, "left_semi"))
 
 
-def judge_sides_in_fetch_order(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame:
-    """Like ``judge_sides`` for any number of distinct fetches per game, as if loaded one after another.
+def screen_sides_in_fetch_order(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame:
+    """Like ``screen_sides`` for any number of distinct fetches per game, as if loaded one after another.
 
     A side that is the earliest claimant of all its players must win, and every side that shares a player
     with it must lose. Settling those and repeating gives the sequential result, usually in two passes,
@@ -103,7 +103,7 @@ def judge_sides_in_fetch_order(boxscores: DataFrame, role: Role, log: DataFrame)
         firsts = unsettled.groupBy(*LINE_KEY).agg(earliest.alias("first")).select(*LINE_KEY, "first.*")
         won = firsts.withColumn("firsts", F.count("*").over(side)).where("firsts = roster_size")
         passes.append(settle(unsettled, won.select(*LINE_KEY, F.col("fetched_at").alias("taken_at"))))
-    return _verdicts(boxscores, role, union_all(passes).where("lost"))
+    return _with_reasons(boxscores, role, union_all(passes).where("lost"))
 
 
 def _incoming(boxscores: DataFrame, role: Role) -> DataFrame:

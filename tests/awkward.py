@@ -17,7 +17,8 @@ PLAYERS = [*range(10), -(2**63), 2**63 - 1]
 HUGE = 2**31 - 1
 ODD_NUMBERS = [
     *(None, "", "  ", " 3 ", "+2", "-1", "007", "2.0", ".5", "5.", ".", "-.--", "NaN", "inf", "1e3", "0x1F", "1d"),
-    *("3\t", "3\n", " 3", "٣", "999999999", "1234567890", "1.23456789012345678", "1.234567890123456789"),
+    *("3\t", "3\n", "\N{NO-BREAK SPACE}3", "٣", "999999999", "1234567890"),
+    *("1.23456789012345678", "1.234567890123456789"),
 ]
 ODD_DATES = [None, "", "2025-7-18", "07/18/2025", "2025-02-30", "2025-07-18T00", " 2025-07-18 ", "0000-01-01"]
 HANDS = ["Right", "Switch", "Both", "right", None]
