@@ -26,6 +26,9 @@ def create_tables(warehouse: Warehouse, reset: bool = False) -> None:
         for table in WAREHOUSE_TABLES:
             if reset or table.name not in change.tables:
                 change.truncate(table)
+        if reset:
+            # An unfinished backfill must not resume past days whose rows are now gone.
+            change.marks = {name: mark for name, mark in change.marks.items() if not name.startswith("backfill-")}
         if not change.stored(DIM_GAME_TYPES).has_data:
             ids = warehouse.spark.sql("SELECT explode(:ids) AS game_type_id", {"ids": list(GAME_TYPE_NAMES)})
             change.append(DIM_GAME_TYPES, ids.withColumn("game_type", game_type_name("game_type_id")))

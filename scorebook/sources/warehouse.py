@@ -263,19 +263,24 @@ class Warehouse:
         version = self.version
         change = Change(self.spark, self.root, version, self._contents(version), label)
         yield change
-        tables = {name: now for name, now in change.tables.items() if now != change.base.tables.get(name)}
-        marks = dict(change.marks.items() - change.base.marks.items())
-        if not tables and not marks:
-            return
-        with _PUBLISHING:
-            latest = self.snapshot()
-            for name in change.consulted | tables.keys():
-                if latest.tables.get(name) != change.base.tables.get(name):
-                    raise ConcurrentChange(f"{name} changed while {label} was running")
-            entries = {name: asdict(stored) for name, stored in (latest.tables | tables).items()}
-            contents = {"buckets": change.buckets, "marks": latest.marks | marks, "tables": entries}
-            if not self._versions.publish_text(_version_file(latest.version + 1), json.dumps(contents)):
-                raise ConcurrentChange(f"another job published just before {label}")
+        if (change.tables, change.marks) != (change.base.tables, change.base.marks):
+            with _PUBLISHING:
+                self._publish(change)
+
+    def _publish(self, change: Change) -> None:
+        """Lay a change over the latest version, which other jobs may have advanced in other tables."""
+        base, latest = change.base, self.snapshot()
+        written = {name: stored for name, stored in change.tables.items() if stored != base.tables.get(name)}
+        for name in change.consulted | written.keys():
+            if latest.tables.get(name) != base.tables.get(name):
+                raise ConcurrentChange(f"{name} changed while {change.label} was running")
+        contents = {
+            "buckets": change.buckets,
+            "marks": change.marks | dict(latest.marks.items() - base.marks.items()),
+            "tables": {name: asdict(stored) for name, stored in (latest.tables | written).items()},
+        }
+        if not self._versions.publish_text(_version_file(latest.version + 1), json.dumps(contents)):
+            raise ConcurrentChange(f"another job published just before {change.label}")
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the latest versions reads. Those of a running job are among them."""

@@ -7,6 +7,7 @@ import pytest
 from scorebook.plans import loads
 from scorebook.plans.loads import Feeds, backfill, load_day
 from scorebook.plans.logs import append_missing_lines, append_sides, correct_lines
+from scorebook.plans.setup import create_tables
 from scorebook.schemas import (
     BOXSCORE_FEED,
     DIM_GAMES,
@@ -159,6 +160,18 @@ def test_a_backfill_equals_daily_loads_and_resumes_where_it_stopped(spark, wareh
     assert steps == [[1, 2], [3, 4], [3, 4], [1, 2, 3, 4]]
 
 
+def test_a_reset_makes_an_unfinished_backfill_start_over(warehouse, monkeypatch):
+    next_day = DAY + timedelta(1)
+    fetched = feeds([schedule(1), schedule(2, game_date=str(next_day))], [boxscore(1), boxscore(2)])
+    steps = iter([loads.store_games, stop])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(loads, "store_games", lambda *arguments: next(steps)(*arguments))
+        backfill(warehouse, fetched, DAY, next_day, LOAD_DATE, days_per_step=1)
+    create_tables(warehouse, reset=True)
+    backfill(warehouse, fetched, DAY, next_day, LOAD_DATE)
+    assert values(warehouse.read(DIM_GAMES), "game_id") == [1, 2]
+
+
 def apply(warehouse, step, role, *boxscores: dict):
     fetched = feeds([schedule(1)], list(boxscores))
     with warehouse.change("test") as change:

@@ -88,7 +88,11 @@ def test_a_merge_rewrites_only_the_bucket_of_its_key(spark, tmp_path):
 def test_overlapping_changes_conflict_only_over_a_shared_table(warehouse):
     with warehouse.change("slow") as change:
         change.merge(DIM_VENUES, venues(first=1))
-        merge(warehouse, DIM_GAMES, frame(DIM_GAMES, [game(1)]))
+        change.marks["slow"] = 1
+        with warehouse.change("quick") as other:
+            other.merge(DIM_GAMES, frame(DIM_GAMES, [game(1)]))
+            other.marks["quick"] = 2
+    assert warehouse.snapshot().marks == {"slow": 1, "quick": 2}
     with pytest.raises(ConcurrentChange), warehouse.change("slow") as change:
         change.merge(DIM_VENUES, venues(lost=2))
         merge(warehouse, DIM_VENUES, venues(second=2))
