@@ -33,10 +33,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = links.selectExpr("stack(2, high, 1, low, 0) AS (node, parents)")
         nodes = ends.groupBy("node").agg(F.sum("parents").alias("parents"), F.count("*").alias("degree"))
         size, unsettled = nodes.agg(F.count("*"), F.count_if((nodes.parents > 0) & (nodes.degree > 1))).first()
+        # Only stars are left once no node has both a lower neighbour and any other link.
         if not unsettled:
             return links.toDF("node", "root")
+        # Large star: a node's higher neighbours move to its lowest one.
         large = lookup(links, _lowest_neighbours(links, "low"), "low", at_most=size)
         links = save(large.select("high", F.coalesce("lowest", "low").alias("low")))
+        # Small star: a node and its lower neighbours all link to the lowest of them.
         small = lookup(links, _lowest_neighbours(links, "high"), "high", at_most=size)
         links = save(_links(small.select(F.explode(F.array("high", "low")), "lowest")))
 

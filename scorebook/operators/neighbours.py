@@ -54,6 +54,7 @@ class Tree(NamedTuple):
     def reach(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's index and a leaf: its own leaf, and all others closer than its radius."""
         index, node = np.arange(len(points)), np.ones(len(points), dtype=int)
+        # How far each point lies outside its current node, along every axis.
         gaps = np.zeros_like(points)
         for _ in range(len(self.axes).bit_length() - 1):
             axis = self.axes[node]
@@ -80,7 +81,10 @@ def _beyond_jitter(radius: np.ndarray) -> np.ndarray:
 
 
 def _search(queries: pd.DataFrame, targets: pd.DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Within one cell, the ids and distances of each query's k nearest targets, padded with infinity."""
+    """Within one cell, the ids and distances of each query's k nearest targets, padded with infinity.
+
+    The cell is cut into small blocks by a tree of its own, and searched in the same two steps as the whole.
+    """
     asking, offered = np.stack(queries.position), np.stack(targets.position)
     askers, owners, ids = queries.owner.to_numpy(), targets.owner.to_numpy(), targets.id.to_numpy()
     blocks = Tree.grow(offered, _depth(len(offered), BLOCK_ROWS))
@@ -88,6 +92,7 @@ def _search(queries: pd.DataFrame, targets: pd.DataFrame, k: int) -> tuple[np.nd
     found, distances = np.zeros((len(asking), k), dtype=ids.dtype), np.full((len(asking), k), np.inf)
 
     def visit(index: np.ndarray, block: np.ndarray) -> None:
+        """Compare queries with the targets of a block each, and keep every query's k best so far."""
         for leaf, visits in pd.Series(index).groupby(block).indices.items():
             near = members.get(leaf, [])
             for rows in np.array_split(index[visits], ceil(len(visits) / QUERIES_PER_STEP)):

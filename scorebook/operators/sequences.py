@@ -4,12 +4,12 @@ A window over a key sorts all of its rows in one place. Here the rows are first
 size along (key, order), so that an ordinary key lies in one block and a hot key spans many. Windows run
 within blocks; a second, tiny window over one summary per block supplies what each needs from its neighbours.
 
-Every function takes ``keys``, which must not be null, and the ``order`` columns, which must not tie.
+Every function takes ``keys``, which must not be null, and the ``order`` columns, in which only copies may tie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,18 +27,30 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence) -> tuple[DataFra
     return blocks, Window.partitionBy(*keys, "block").orderBy(*order), Window.partitionBy(*keys).orderBy("block")
 
 
+def _over_earlier_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence, aggregate: Callable[[Column], Column], value: Column
+) -> DataFrame:
+    """Add an aggregate of the key's earlier rows in two parts: ``in_earlier_blocks`` and ``in_block``."""
+    blocks, within, across = _cut(rows, keys, order)
+    summaries = blocks.groupBy(*keys, "block").agg(aggregate(value).alias("whole_block"))
+    carried = summaries.withColumn("in_earlier_blocks", aggregate(summaries.whole_block).over(before(across)))
+    return blocks.join(carried, [*keys, "block"]).withColumn("in_block", aggregate(value).over(before(within)))
+
+
 def with_total_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the key's earlier rows, 0 for its first."""
-    blocks, within, across = _cut(rows, keys, order)
-    offsets = (
-        blocks.groupBy(*keys, "block")
-        .agg(F.sum(amount).alias("block_total"))
-        .select(*keys, "block", F.sum("block_total").over(before(across)).alias("offset"))
-    )
-    total = F.zeroifnull("offset") + F.zeroifnull(F.sum(amount).over(before(within)))
-    return blocks.join(offsets, [*keys, "block"]).select(*rows.columns, total.alias(name))
+    total = F.zeroifnull("in_earlier_blocks") + F.zeroifnull("in_block")
+    return _over_earlier_rows(rows, keys, order, F.sum, amount).select(*rows.columns, total.alias(name))
+
+
+def with_least_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the least ``value`` among the key's earlier rows, null if they have none."""
+    least = F.least("in_earlier_blocks", "in_block")
+    return _over_earlier_rows(rows, keys, order, F.min, value).select(*rows.columns, least.alias(name))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.functions.dates import HOUR, MICROS, MINUTE, time_slot
 from scorebook.functions.stats import row_count, sums
 from scorebook.operators.execution import cached, together
-from scorebook.operators.joins import join_stored, union_all
-from scorebook.operators.running import so_far
+from scorebook.operators.joins import join_stored, lookup, union_all
+from scorebook.operators.sequences import with_least_before
 from scorebook.schemas import BOXSCORE, FEEDS, SCHEDULE, Feed, Table, typed
 from scorebook.sources.tables import read_table, trial_warehouse
 from scorebook.sources.warehouse import Change, Warehouse
@@ -73,16 +73,14 @@ def count_deliveries(change: Change, deliveries: DataFrame) -> None:
 
 
 def boxscore_waits(fetches: DataFrame) -> DataFrame:
-    """For each distinct schedule fetch, the game's first box score from 0 to ``MAX_WAIT`` seconds later.
+    """For each schedule fetch, the game's first box score from 0 to ``MAX_WAIT`` seconds later.
 
-    Time is cut into slots of that length, and a box score is offered to its own slot and the one before.
-    One backward scan of each slot then finds the matches, without forming pairs of fetches.
+    One backward scan of each game's fetches finds the matches, without forming pairs.
     """
     is_boxscore = F.col("feed") == BOXSCORE.name
-    slot = time_slot("fetched_at", MAX_WAIT)
-    offered = fetches.withColumn("slot", F.explode(F.sequence(slot - is_boxscore.cast("int"), slot)))
-    backward = Window.partitionBy("id", "slot").orderBy(F.desc("fetched_at"), is_boxscore.desc())
-    scanned = offered.withColumn("next_at", F.min(F.when(is_boxscore, offered.fetched_at)).over(so_far(backward)))
+    backward = [F.desc("fetched_at"), is_boxscore.desc()]
+    boxscore_at = F.when(is_boxscore, F.col("fetched_at"))
+    scanned = with_least_before(fetches, ["id"], backward, boxscore_at, "next_at")
     wait = F.unix_micros("next_at") - F.unix_micros("fetched_at")
     in_time = wait <= MAX_WAIT * MICROS
     return scanned.where(~is_boxscore).select(
@@ -99,7 +97,7 @@ def pair_fetches(change: Change, deliveries: DataFrame) -> None:
     with cached(deliveries.where(F.col("feed").isin(SCHEDULE.name, BOXSCORE.name)).distinct()) as batch:
         near = batch.select("id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
         stored = stored_around(change, PAIRED_FETCHES, batch, MAX_WAIT).withColumn("slot", slot)
-        waits = boxscore_waits(batch.unionByName(stored.join(near, near.columns, "left_semi").drop("slot")))
+        waits = boxscore_waits(batch.unionByName(lookup(stored, near, near.columns, "left_semi").drop("slot")))
         earliest = [F.min(name).alias(name) for name in ("boxscore_at", "wait_micros")]
         together(
             change.spark,

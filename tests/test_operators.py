@@ -17,7 +17,7 @@ from scorebook.operators.graphs import connected_components, hops_from
 from scorebook.operators.latest import greatest_per_key
 from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.operators.ranking import top_places, with_place
-from scorebook.operators.sequences import with_previous, with_runs, with_total_before
+from scorebook.operators.sequences import with_least_before, with_previous, with_runs, with_total_before
 from tests.builders import frame, values
 from tests.settings import overridden
 
@@ -49,6 +49,7 @@ def test_scans_do_not_depend_on_where_blocks_end(spark, sequence, blocks):
         scanned = with_runs(rows, ["key"], ["turn"], F.col("value")).where("key = 2")
         lagged = with_previous(rows, ["key"], ["turn"], ["value"]).where("key = 2")
         totals = with_total_before(rows, ["key"], ["turn"], F.col("value"), "total").where("key = 2")
+        lows = with_least_before(rows, ["key"], ["turn"], F.col("value"), "low").where("key = 2")
 
     numbers = [number for number, (_, run) in enumerate(groupby(sequence), 1) for _ in run]
     turns, before = range(len(sequence)), [None, *sequence]
@@ -56,6 +57,7 @@ def test_scans_do_not_depend_on_where_blocks_end(spark, sequence, blocks):
     assert values(scanned, "turn", "run_no", "previous_value", "next_order") == expected
     assert values(lagged, "turn", "previous.value") == list(zip(turns, before))
     assert values(totals, "turn", "total") == [(turn, sum(sequence[:turn])) for turn in turns]
+    assert values(lows, "turn", "low") == [(turn, min(sequence[:turn], default=None)) for turn in turns]
 
 
 @few_examples

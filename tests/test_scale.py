@@ -72,6 +72,7 @@ def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark, plan
         "requested_game_logs",
         "team_standings",
         "batting_percentile_ranks",
+        "stream_match_boxscores",
     ],
 )
 def test_ordered_scans_hold_when_every_key_spans_several_tasks(spark, awkward_dir, name):
