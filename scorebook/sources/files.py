@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -60,3 +62,12 @@ class Folder:
         self._files.mkdirs(self._path(name))
         self._files.deleteOnExit(self._path(name))
         return self / name
+
+    @contextmanager
+    def short_lived_child(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named folder in this one, and remove it at the end of the block."""
+        child = self.make_temporary_child(prefix)
+        try:
+            yield child
+        finally:
+            self._files.delete(self._path_class(child), True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from scorebook.sources.files import Folder
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -30,6 +31,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, _shared_folder(spark)).make_temporary_child(purpose)
 
 
+def short_lived_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Make a new shared folder that lasts for one ``with`` block."""
+    return Folder(spark, _shared_folder(spark)).short_lived_child(purpose)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows now and cut their lineage with a reliable checkpoint."""
     _shared_folder(rows.sparkSession)
