@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -63,6 +64,15 @@ def as_sets(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return values[firsts], np.searchsorted(firsts, bounds)
 
 
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values, by doubling the span at each pass."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values, span = np.minimum(values[:-step], values[step:]), span + step
+    return values
+
+
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
     """The value that stands beside each wanted key in the sorted ``keys``, or else the default."""
     if not len(keys):
@@ -99,3 +109,24 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike) -> tu
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """An array column, for lists that Spark itself has to look into."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def digests(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A 128-bit hash of each list, wide enough to stand for it among all lists of a corpus."""
+    found = [xxhash.xxh3_128_digest(values[start:end]) for start, end in pairwise(bounds.tolist())]
+    return pa.array(found, pa.binary())
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut a stream, in which the rows of a group follow each other, between groups only.
+
+    Many small groups then share one call, where ``applyInArrow`` would make one for each.
+    """
+    waiting = []
+    for batch in batches:
+        if last_group := run_bounds(batch[key].to_numpy())[:-1].max(initial=0):
+            yield pa.concat_batches([*waiting, batch[:last_group]])
+            waiting = []
+        waiting.append(batch[last_group:])
+    if waiting:
+        yield pa.concat_batches(waiting)
