@@ -250,6 +250,17 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     return docs.select(long_id(), readable()).mapInArrow(judge, schema)
 
 
+def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    """The rows, with all their columns, that ``identify_languages`` does not reject."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, limit=_CHUNK_BYTES):
+            yield chunk.filter(pc.invert(identifier.judge(chunk["text"])["rejected"]))
+
+    docs = docs.withColumn("text", readable())
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def train_outside_test_fold(docs: DataFrame) -> LanguageIdentifier:
     """Learn from three quarters of the documents, and leave the fourth for measuring accuracy."""
     return train_identifier(docs.where(~in_fold(4, 2)))
