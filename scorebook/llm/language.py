@@ -257,8 +257,9 @@ def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
         for chunk in chunks(batches, limit=_CHUNK_BYTES):
             yield chunk.filter(pc.invert(identifier.judge(chunk["text"])["rejected"]))
 
-    docs = docs.withColumn("text", readable())
-    return docs.mapInArrow(keep, docs.schema)
+    rows = docs.select(readable(), F.struct("*").withField("text", F.lit("")).alias("rest"))
+    kept = rows.mapInArrow(keep, rows.schema)
+    return kept.select(kept.rest.withField("text", kept.text).alias("row")).select("row.*")
 
 
 def train_outside_test_fold(docs: DataFrame) -> LanguageIdentifier:
