@@ -82,13 +82,14 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pool_vectors(vectors: np.ndarray, column: pa.Array) -> np.ndarray:
-    """Per text, the mean of its word vectors, and the part of that mean which repeated words add."""
+    """Per text, the mean of its word vectors, and the magnitude that its repeated words add to each dimension."""
     _, slots, bounds = _words(column)
     pooled = np.zeros((len(column), 2, DIMENSIONS), np.float32)
     for row, (start, end) in enumerate(pairwise(bounds.tolist())):
         if end > start:
             distinct, counts = np.unique(slots[start:end], return_counts=True)
-            pooled[row] = np.array([counts, counts - 1], np.float32) @ vectors[distinct] / (end - start)
+            own, counts = vectors[distinct] / (end - start), counts.astype(np.float32)
+            pooled[row] = counts @ own, (counts - 1) @ np.abs(own)
     return pooled.reshape(len(column), -1)
 
 
