@@ -23,13 +23,16 @@ from scorebook.transforms.roles import ROLES
 def compact(change: Change, table: Table | str) -> None:
     """Rewrite a table so that each file covers its own range of the sort order within its partition.
 
-    Appends leave every player in every day's files. Afterwards one player-season lies in one file, and
+    Appends leave every player in every day's files. Afterwards one player's month lies in one file, and
     Parquet's statistics rule out the others. Ranges are cut by row count, so a hot player is spread out.
     """
     definition = change.stored(table).table
     order = [*change.layout(definition).values(), *definition.sort_by]
     rows = change.read(table)
-    change.replace(definition, rows.repartitionByRange(*order) if definition.sort_by else rows.hint("rebalance"))
+    if definition.sort_by:
+        change.replace(definition, rows.repartitionByRange(*order), arranged=True)
+    else:
+        change.replace(definition, rows.hint("rebalance"))
 
 
 def compact_tables(warehouse: Warehouse, tables: Sequence[Table | str]) -> None:
@@ -51,8 +54,10 @@ def replace_table(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
             columns=columns,
             key=old.key if kept.issuperset(old.key) else (),
             partition_by=old.partition_by if old.partition_by in kept else None,
+            months_of=old.months_of if {old.partition_by, old.months_of} <= kept else None,
             bucket_by=old.bucket_by if old.bucket_by in kept else None,
             sort_by=[column for column in old.sort_by if column in kept],
+            combine=None,
         )
         change.replace(table, rows)
 

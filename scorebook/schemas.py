@@ -19,16 +19,22 @@ class Table:
     """A table's columns, as name to Spark SQL type, and how its files are laid out.
 
     ``partition_by`` names the column that divides the files: a date by season, a timestamp by month
-    and anything else by value. ``bucket_by`` names a key whose hash divides them further, so that
-    replacing a few keys rewrites little. ``sort_by`` orders the rows within each file.
+    and anything else by value. ``months_of`` names a date that divides a season by month, and ``bucket_by``
+    a key whose hash divides the files further. ``sort_by`` orders the rows within each file.
+
+    A table with ``combine``, an SQL aggregate for every column outside the key, is updated by appending.
+    Reading it combines the rows of each key, and leaves those for which ``keep`` holds.
     """
 
     name: str
     columns: Mapping[str, str]
     key: Sequence[str] = ()
     partition_by: str | None = None
+    months_of: str | None = None
     bucket_by: str | None = None
     sort_by: Sequence[str] = ()
+    combine: Mapping[str, str] | None = None
+    keep: str = "true"
 
     @property
     def ddl(self) -> str:
@@ -158,6 +164,8 @@ FEEDS = (SCHEDULE, BOXSCORE, PROFILE)
 
 LANDED_LINES = Table("landed_lines", {"line_id": "bigint", **typed("string", "feed", "file_name", "payload")})
 
+SCHEDULE_STATUS = Table("schedule_status", {"game_id": "bigint", "fetched_at": "timestamp", "status": "string"})
+
 REFRESH_REQUESTS = Table(
     "refresh_requests",
     {"request_id": "bigint", "player_id": "bigint", "season": "int", "requested_at": "timestamp"},
@@ -176,6 +184,7 @@ DIM_GAMES = Table(
     },
     key=("game_id",),
     partition_by="game_date",
+    months_of="game_date",
     sort_by=("game_id",),
 )
 
@@ -216,6 +225,7 @@ def _log(name: str, fields: Sequence[LineField]) -> Table:
         context | {field.log: field.kind for field in fields},
         key=("player_id", "game_id"),
         partition_by="game_date",
+        months_of="game_date",
         sort_by=("player_id", "game_date", "game_id"),
     )
 
@@ -234,6 +244,7 @@ def _fact(name: str, measures: Mapping[str, str]) -> Table:
         {"player_id": "bigint", "season": "int", "game_date": "date", "games_played": "bigint", **measures},
         key=("player_id", "game_date"),
         partition_by="season",
+        months_of="game_date",
         bucket_by="player_id",
         sort_by=("player_id", "game_date"),
     )

@@ -12,8 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next operator must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Combine a hot game's sessions in every map task, before the shuffle.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A table has a folder for every month; listing a few hundred takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Let Spark drop the checkpoints that a long-running stream no longer uses.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, this type carries the statistics that let time filters skip row groups.

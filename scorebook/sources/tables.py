@@ -10,7 +10,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from scorebook.schemas import FEEDS, Feed, Table
+from scorebook.schemas import BATTING_FACT, FEEDS, PITCHING_FACT, Feed, Table
 from scorebook.sources.files import Folder
 from scorebook.sources.landing import landed_records
 from scorebook.sources.scratch import scratch_folder
@@ -20,8 +20,13 @@ BYTES_PER_BUCKET = 16 * 2**30
 MAX_BUCKETS = 4096
 
 
+def file_name(table: Table) -> str:
+    """Outside a warehouse, the facts that earlier refreshes left are called ``stored_<fact>``."""
+    return f"stored_{table.name}" if table in (BATTING_FACT, PITCHING_FACT) else table.name
+
+
 def table_path(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/{table.name}.parquet"
+    return f"{data_dir}/{file_name(table)}.parquet"
 
 
 def _landed_feed(spark: SparkSession, data_dir: str, table: Table) -> Feed | None:

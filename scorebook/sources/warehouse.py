@@ -5,7 +5,7 @@ every write goes to a new folder, and a small numbered JSON file lists the folde
 table::
 
     _versions/000000007.json
-    batting_log/written_by=day-2025-07-18.3f9c2a1b/season=2025/part-...parquet
+    batting_log/written_by=day-2025-07-18.3f9c2a1b/season=2025/month=7/part-...parquet
 
 Publishing the next version file is the only step that readers notice. A job that stops earlier has
 changed nothing, and a DataFrame stays valid whatever is written later. Nothing is ever deleted here:
@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from threading import Lock
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,18 @@ class StoredTable:
     def has_data(self) -> bool:
         return bool(self.folders or self.attached)
 
+    @property
+    def writes(self) -> int:
+        """The number of writes whose folders are still in use."""
+        return len({folder.split("/")[1] for folder in self.folders})
+
+    def within(self, partitions: Collection | None) -> StoredTable:
+        """Without the folders of other seasons, months or values of the partition column than these."""
+        if partitions is None:
+            return self
+        wanted = {str(value) for value in partitions}
+        return replace(self, folders=tuple(folder for folder in self.folders if _partition_of(folder)[0] in wanted))
+
     @classmethod
     def parse(cls, entry: dict) -> StoredTable:
         return cls(Table(**entry["table"]), tuple(entry["folders"]), tuple(entry["attached"]))
@@ -58,7 +71,7 @@ def _version_file(version: int) -> str:
 
 
 def _partition_of(folder: str) -> tuple[str, ...]:
-    """The layout values in a path such as ``batting_fact/written_by=x/season=2025/bucket=3``."""
+    """The layout values in a path such as ``batting_fact/written_by=x/season=2025/month=7``."""
     return tuple(level.partition("=")[2] for level in folder.split("/")[2:])
 
 
@@ -86,6 +99,8 @@ class Snapshot:
             by_type = {"date": (unused("season"), F.year), "timestamp": (unused("month"), utc_month)}
             name, value_of = by_type.get(table.columns[source], (source, F.col))
             levels[name] = value_of(source)
+        if table.months_of:
+            levels[unused("month")] = F.month(table.months_of)
         if self.is_bucketed(table):
             key = F.col(table.bucket_by).cast(table.columns[table.bucket_by])
             levels[unused("bucket")] = F.pmod(F.xxhash64(key), F.lit(self.buckets))
@@ -97,13 +112,14 @@ class Snapshot:
     def read(self, table: Table | str, partitions: Collection | None = None) -> DataFrame:
         """Read a table, or only the given seasons, months or values of its partition column."""
         stored = self.stored(table)
-        if partitions is None:
-            return self._rows(stored)
-        wanted = {str(value) for value in partitions}
-        folders = tuple(folder for folder in stored.folders if _partition_of(folder)[0] in wanted)
-        rows = self._rows(replace(stored, folders=folders))
-        partition, *_ = self.layout(stored.table).values()
-        return rows.where(partition.isin(list(partitions))) if stored.attached else rows
+        table, rows = stored.table, self._rows(stored.within(partitions))
+        if partitions is not None and stored.attached:
+            partition, *_ = self.layout(table).values()
+            rows = rows.where(partition.isin(list(partitions)))
+        if table.combine:
+            aggregates = (F.expr(aggregate).alias(name) for name, aggregate in table.combine.items())
+            rows = rows.groupBy(*table.key).agg(*aggregates).where(table.keep).select(*table.columns)
+        return rows
 
     def paths(self, table: Table | str) -> list[str]:
         """Where a table's Parquet files are, for tools that read them directly."""
@@ -116,7 +132,7 @@ class Snapshot:
         own = tuple(folder for folder in stored.folders if folder.startswith(f"{table.name}/written_by={label}."))
         return self._rows(StoredTable(stored.table, own))
 
-    def _rows(self, stored: StoredTable) -> DataFrame:
+    def _rows(self, stored: StoredTable, *extra: Column) -> DataFrame:
         table = stored.table
         reader = self.spark.read.schema(table.ddl)
         parts = [reader.parquet(*stored.attached)] if stored.attached else []
@@ -126,7 +142,7 @@ class Snapshot:
         if not parts:
             nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
             return self.spark.range(0).selectExpr(*nulls).where("false")
-        first, *others = (part.select(*table.columns) for part in parts)
+        first, *others = (part.select(*table.columns, *extra) for part in parts)
         return first.union(*others) if others else first
 
 
@@ -155,7 +171,8 @@ class Change(Snapshot):
     def declare(self, table: Table) -> None:
         """Create a table if it is missing, and add the columns it lacks, null in the existing rows."""
         stored = self.stored(table)
-        self.tables[table.name] = replace(stored, table=stored.table.with_columns(**table.columns))
+        declared = replace(stored.table.with_columns(**table.columns), combine=table.combine, keep=table.keep)
+        self.tables[table.name] = replace(stored, table=declared)
 
     def truncate(self, table: Table) -> None:
         self.tables[table.name] = StoredTable(table)
@@ -169,45 +186,67 @@ class Change(Snapshot):
         stored = self.stored(table)
         self.tables[table.name] = replace(stored, folders=stored.folders + self._write(stored.table, rows))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace a table's rows and definition. ``rows`` may read the table they replace."""
-        self.tables[table.name] = StoredTable(table, self._write(table, rows))
+    def replace(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
+        """Replace a table's rows and definition. ``rows`` may read the table they replace.
 
-    def replace_scope(self, table: Table, scope: DataFrame, rows: DataFrame) -> None:
+        Rows that are already ``arranged`` by the table's layout are written from the tasks that hold them.
+        """
+        self.tables[table.name] = StoredTable(table, self._write(table, rows, arranged))
+
+    def replace_scope(
+        self,
+        table: Table,
+        scope: DataFrame,
+        rows: DataFrame,
+        onward: str | None = None,
+        partitions: Collection | None = None,
+    ) -> None:
         """Delete the rows that match a row of ``scope`` in all its columns, and insert ``rows``.
 
-        Only the partitions that can lose a row are rewritten. ``scope`` is read twice.
+        In the column ``onward``, any value from the scope's on matches. Only the folders that lose a row are
+        rewritten, so with nothing to delete this is an append. Only ``partitions`` are searched, if given.
+        ``scope`` is read twice.
         """
+
+        def join(stored_rows: DataFrame, how: str) -> DataFrame:
+            tests = (f"stored.`{name}` {'>=' if name == onward else '='} scope.`{name}`" for name in scope.columns)
+            return stored_rows.alias("stored").join(scope.alias("scope"), F.expr(" AND ".join(tests)), how)
+
         stored = self.stored(table)
-        touched = self._touched(stored, scope)
-        kept = self._rows(replace(stored, folders=touched)).join(scope, scope.columns, "left_anti")
+        touched, still_attached = self._touched(stored.within(partitions), lambda found: join(found, "left_semi"))
+        kept = join(self._rows(touched), "left_anti")
         written = self._write(stored.table, kept.unionByName(rows.select(*stored.table.columns)))
-        untouched = tuple(sorted(set(stored.folders) - set(touched)))
-        self.tables[table.name] = StoredTable(stored.table, untouched + written)
+        untouched = tuple(sorted(set(stored.folders) - set(touched.folders)))
+        self.tables[table.name] = StoredTable(stored.table, untouched + written, still_attached)
 
     def merge(self, table: Table, rows: DataFrame) -> None:
         """Upsert: each row replaces the stored row with its key, or is added. Keys must be distinct."""
         self.replace_scope(table, rows.select(*table.key), rows)
 
-    def _touched(self, stored: StoredTable, scope: DataFrame) -> tuple[str, ...]:
-        table, levels = stored.table, self.layout(stored.table)
-        partitions = {"/".join(_partition_of(folder)) for folder in stored.folders}
-        if len(partitions) <= 1:
-            return stored.folders
-        if not {table.partition_by, table.bucket_by} <= {None, *scope.columns}:
-            scope = self._rows(stored).join(scope, scope.columns, "left_semi")
-        # At most one row for each stored partition is collected.
-        found = scope.select(F.concat_ws("/", *levels.values()).alias("partition"))
-        hit = {row.partition for row in found.where(found.partition.isin(partitions)).distinct().collect()}
-        return tuple(folder for folder in stored.folders if "/".join(_partition_of(folder)) in hit)
-
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, ...]:
+    def _touched(
+        self, stored: StoredTable, matching: Callable[[DataFrame], DataFrame]
+    ) -> tuple[StoredTable, tuple[str, ...]]:
+        """The folders and attached files that hold a matching row, and the attached data that holds none."""
+        if not stored.has_data or not self.layout(stored.table):
+            return stored, ()
+        found = matching(self._rows(stored, F.col("_metadata.file_path").alias("_file"))).select("_file").distinct()
+        # At most one row for each stored file is collected.
+        files = {urlsplit(file).path for (file,) in found.collect()}
+        depth = 2 + len(self.layout(stored.table))
+        parents = {"/".join(unquote(file).split("/")[-depth - 1 : -1]) for file in files}
+        folders = tuple(folder for folder in stored.folders if folder in parents)
+        attached = sorted(self._rows(replace(stored, folders=())).inputFiles()) if stored.attached else []
+        hit = tuple(unquote(file) for file in attached if urlsplit(file).path in files)
+        spared = tuple(unquote(file) for file in attached if urlsplit(file).path not in files)
+        return StoredTable(stored.table, folders, hit), spared if hit else stored.attached
+
+    def _write(self, table: Table, rows: DataFrame, arranged: bool = False) -> tuple[str, ...]:
         levels = self.layout(table)
         folder = f"{table.name}/written_by={self.label}.{uuid4().hex[:12]}"
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in table.columns.items()))
         rows = rows.withColumns(levels)
-        if self.is_bucketed(table):
-            # Otherwise every task would write a small file into every bucket.
+        if (table.months_of or self.is_bucketed(table)) and not arranged:
+            # Otherwise every task would write a small file into every month and bucket.
             rows = rows.hint("rebalance", *levels)
         if levels or table.sort_by:
             rows = rows.sortWithinPartitions(*levels, *table.sort_by)

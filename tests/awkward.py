@@ -165,6 +165,11 @@ def _landed(dice: Dice) -> list[dict]:
     ]
 
 
+def _stale_fact(dice: Dice, lines: list[dict]) -> list[dict]:
+    """Single lines that pose as season totals, some of them twice."""
+    return dice.with_copies([row | {"season": row["game_date"].year, "games_played": 1} for row in lines[::3]])
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     dice = Dice(seed)
     midseason = datetime(2023, 7, 1, tzinfo=UTC)
@@ -186,12 +191,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         }
         for player in PLAYERS[2:]
     ]
+    history, feeds = _history(dice), _feeds(dice)
     return {
-        **_history(dice),
-        **_feeds(dice),
+        **history,
+        **feeds,
         "landed_lines": _landed(dice),
         "refresh_requests": requests,
         "dim_players": players,
         "dim_teams": [{"team_id": team, "team_name": name} for team, name in zip(TEAMS[1:], ["Otters", *NAMES])],
         "dim_venues": [{"venue_id": 7, "venue_name": ""}, {"venue_id": 8}, {"venue_id": 99, "venue_name": "Unused"}],
+        "schedule_status": [row | {"status": dice.choice(["final", "Final", None])} for row in feeds["schedule_feed"]],
+        "batting_fact": _stale_fact(dice, history["batting_log"]),
+        "pitching_fact": _stale_fact(dice, history["pitching_log"]),
     }

@@ -11,11 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scorebook.schemas import FEEDS, LANDED_LINES, LOADED_TABLES, REFRESH_REQUESTS, Table
-
-INPUT_TABLES = (*(feed.table for feed in FEEDS), LANDED_LINES, REFRESH_REQUESTS, *LOADED_TABLES)
+from scorebook.schemas import FEEDS, LANDED_LINES, LOADED_TABLES, REFRESH_REQUESTS, SCHEDULE_STATUS, Table
+from scorebook.sources.tables import file_name
+from scorebook.transforms.roles import ROLES
+
+INPUT_TABLES = (
+    *(feed.table for feed in FEEDS),
+    *(role.fact for role in ROLES),
+    *LOADED_TABLES,
+    LANDED_LINES,
+    REFRESH_REQUESTS,
+    SCHEDULE_STATUS,
+)
 
 DAY = date(2025, 7, 18)
+NEW_YEARS_EVE, NEW_YEAR = date(2024, 12, 31), date(2025, 1, 1)
 NOON = datetime(2025, 7, 18, 12, tzinfo=UTC)
 HEADER = {"person_id": 0, "ab": "AB", "ip": "IP"}
 
@@ -24,6 +34,10 @@ def at(minutes: float = 0, micros: int = 0) -> datetime:
     return NOON + timedelta(minutes=minutes, microseconds=micros)
 
 
+def july(day: int) -> date:
+    return date(2025, 7, day)
+
+
 def schedule(game_id: int, **changes) -> dict:
     return {
         "game_id": game_id,
@@ -87,6 +101,11 @@ def game(game_id: int, game_date: date = DAY, **changes) -> dict:
     } | changes
 
 
+def games(count: int) -> list[dict]:
+    """Stored regular-season games with the ids 1 to ``count``."""
+    return [game(game_id) for game_id in range(1, count + 1)]
+
+
 def line(player_id: int, game_id: int, game_date: date = DAY, **changes) -> dict:
     """A line of either log. Stats that are not given are null."""
     context = {"team_id": 1, "opposing_team_id": 2, "is_home": 1}
@@ -110,7 +129,7 @@ def write_file(path: Path, table: Table, rows: list[dict]) -> None:
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Write a data folder. Tables that are not named are empty."""
     for table in INPUT_TABLES:
-        write_file(folder / f"{table.name}.parquet", table, rows.get(table.name, []))
+        write_file(folder / f"{file_name(table)}.parquet", table, rows.get(table.name, []))
     return str(folder)
 
 

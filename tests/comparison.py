@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import SparkSession
 
 from scorebook.definitions import sql_definition
@@ -42,6 +43,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
 
 
+def about(*rows: tuple) -> list:
+    """Expected rows whose numbers may differ in their last digits."""
+    return [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in rows]
+
+
 def assert_matches_definition(spark: SparkSession, job: Callable, data_dir: str, **options) -> None:
     expected = duckdb_over(data_dir).sql(sql_definition(job)).to_arrow_table()
     assert_same_table(job(spark, data_dir, **options).toArrow(), expected)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from scorebook.catalog import JOBS
 from scorebook.session import build_session
 from scorebook.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -25,14 +26,20 @@ def spark():
     return session
 
 
+def _generated(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +52,12 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def run_on(spark, tmp_path):
+    """Run a job by name on a few rows, given by table."""
+    return lambda name, **rows: JOBS[name](spark, write_tables(tmp_path, **rows))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
