@@ -9,7 +9,8 @@ from threading import Lock
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Without this setting a cache keeps one partition per shuffle partition, however few rows it holds,
 # and every write from it makes as many files. Spark reads it at the moment of caching.
@@ -19,7 +20,14 @@ _CACHING = Lock()
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows now and cache them for a block. They keep their lineage, so lost parts are recomputed.
+    """Compute rows now and cache them for a block. They keep their lineage, so lost parts are recomputed."""
+    with measured(rows, F.count("*")) as (cache, _):
+        yield cache
+
+
+@contextmanager
+def measured(rows: DataFrame, *aggregates: Column) -> Iterator[tuple]:
+    """Like ``cached``, but followed by the values of some aggregates, from the pass that fills the cache.
 
     The cache is filled before anyone can read it, because one that is still filling can briefly report
     no rows to another thread's optimizer. It then has a true size too, and is broadcast if that is small.
@@ -35,8 +43,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         finally:
             settings.set(_COALESCE_CACHES, previous)
     try:
-        rows.count()
-        yield rows
+        yield rows, *rows.agg(*aggregates).first()
     finally:
         rows.unpersist()
 

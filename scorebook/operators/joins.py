@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A table of a few numeric columns with this many rows makes a broadcast of a few tens of megabytes.
@@ -37,6 +38,32 @@ def lookup(
     return rows.join(F.broadcast(table) if is_small else _own_shuffle(table), keys, how)
 
 
+class KeySet(NamedTuple):
+    """The ids in one column of a batch, measured once so that any number of large tables can be narrowed to them."""
+
+    keys: DataFrame
+    size: int
+    lowest: int | None
+    highest: int | None
+
+    @staticmethod
+    def measures(column: str) -> tuple[Column, Column, Column]:
+        return F.count(column), F.min(column), F.max(column)
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> KeySet:
+        return cls(rows.select(column), *rows.agg(*cls.measures(column)).first())
+
+    def in_range(self, table: DataFrame) -> DataFrame:
+        """Drop the rows outside the range of the ids, by a filter that lets the scan skip whole files."""
+        return table.where(F.col(*self.keys.columns).between(self.lowest, self.highest))
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """The table's rows with these ids. If the ids are few, all other rows are dropped as they are read."""
+        keys = self.keys if self.size <= BROADCAST_ROWS else self.keys.distinct()
+        return lookup(self.in_range(table), keys, keys.columns, "left_semi", self.size).select(*table.columns)
+
+
 def join_stored(batch: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Left- or anti-join a batch, which is read twice, to a stored table that may be far larger.
 

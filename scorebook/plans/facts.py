@@ -8,54 +8,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.dates import season_of
-from scorebook.operators.execution import cached
-from scorebook.operators.joins import join_stored
+from scorebook.operators.execution import measured
+from scorebook.operators.joins import KeySet, lookup
 from scorebook.schemas import DIM_GAMES
 from scorebook.sources.tables import trial_warehouse
 from scorebook.sources.warehouse import Change
-from scorebook.transforms.facts import counted_lines, fact_rows, lines_in_scope, lines_of, requested_seasons
-from scorebook.transforms.games import rows_of_games, storable
+from scorebook.transforms.facts import (
+    PLAYER_SEASON,
+    counted_lines,
+    fact_rows,
+    lines_in_scope,
+    lines_of,
+    requested_seasons,
+)
 from scorebook.transforms.roles import BATTING, PITCHING, Role
 
 
 def build_fact(change: Change, role: Role, player_id: int | None = None, season: int | None = None) -> None:
     """Recompute a whole fact, or replace just the rows of one player, one season or both."""
-    log = lines_of(change.read(role.log, None if season is None else [season]), player_id, season)
+    seasons = None if season is None else [season]
+    log = lines_of(change.read(role.log, seasons), player_id, season)
     rows = fact_rows(counted_lines(log, change.read(DIM_GAMES)), role)
     chosen = {"player_id": player_id, "season": season}
     scope = [F.lit(value).alias(name) for name, value in chosen.items() if value is not None]
     if scope:
-        change.replace_scope(role.fact, change.spark.range(1).select(*scope), rows)
+        change.replace_scope(role.fact, change.spark.range(1).select(*scope), rows, partitions=seasons)
     else:
         change.replace(role.fact, rows)
 
 
+def _restate(change: Change, role: Role, scope: DataFrame) -> None:
+    """Recompute distinct player-seasons: from the scope's ``game_date`` on if it has one, and otherwise whole."""
+    onward = "game_date" if "game_date" in scope.columns else None
+    with measured(scope, F.count("*"), F.collect_set("season")) as (scope, size, seasons):
+        if not size:
+            return
+        lines = lines_in_scope(change.read(role.log, seasons), scope.select(*PLAYER_SEASON), size)
+        rows = fact_rows(counted_lines(lines, change.read(DIM_GAMES)), role)
+        if onward:
+            firsts = scope.withColumnRenamed(onward, "first_changed")
+            rows = lookup(rows, firsts, PLAYER_SEASON, "inner", size).where("game_date >= first_changed")
+        change.replace_scope(role.fact, scope, rows, onward, seasons)
+
+
 def refresh_fact(change: Change, role: Role, requests: DataFrame) -> None:
     """Recompute the requested player-seasons and leave all others as they are.
 
     A request that finds no lines still deletes. Only the requested seasons of the log are read.
     """
-    with cached(requested_seasons(requests).where(F.col("season").between(MINYEAR, MAXYEAR))) as scope:
-        seasons = [row.season for row in scope.select("season").distinct().collect()]
-        if seasons:
-            lines = counted_lines(lines_in_scope(change.read(role.log, seasons), scope), change.read(DIM_GAMES))
-            change.replace_scope(role.fact, scope, fact_rows(lines, role))
+    _restate(change, role, requested_seasons(requests).where(F.col("season").between(MINYEAR, MAXYEAR)))
 
 
 def _keep_current(change: Change, role: Role, changed_lines: DataFrame) -> None:
-    """Refresh the player-seasons of some lines. A fact that was never built is built whole, not in part."""
+    """Restate each player-season from its first changed line on. A fact that was never built is built whole.
+
+    Lines of the newest day follow all stored rows, so theirs are simply appended.
+    """
     if change.stored(role.fact).has_data:
-        refresh_fact(change, role, changed_lines.select("player_id", season_of()))
+        firsts = changed_lines.groupBy("player_id", season_of()).agg(F.min("game_date").alias("game_date"))
+        _restate(change, role, firsts)
     else:
         build_fact(change, role)
 
 
-def refresh_fact_after_load(change: Change, role: Role, games: DataFrame) -> None:
-    """Refresh the player-seasons that gained a line in this change, or whose older lines' game has arrived."""
-    accepted = storable(games).where("has_boxscore").select("game_id")
-    arrived = join_stored(accepted, change.base.read(DIM_GAMES), ["game_id"], "left_anti")
-    gained = change.added_to(role.log).unionByName(rows_of_games(change.base.read(role.log), arrived))
-    _keep_current(change, role, gained)
+def refresh_fact_after_load(change: Change, role: Role, games: KeySet) -> None:
+    """Bring in the lines that this change added, and the older lines of those games that it stored first."""
+    former = games.narrow(change.base.read(role.log))
+    uncounted = lookup(former, games.narrow(change.base.read(DIM_GAMES)), "game_id", "left_anti", games.size)
+    waiting = change.added_to(role.log).unionByName(uncounted)
+    accepted = games.narrow(change.read(DIM_GAMES))
+    _keep_current(change, role, lookup(waiting, accepted, "game_id", "left_semi", games.size))
 
 
 def refresh_fact_after_corrections(change: Change, role: Role, corrected: DataFrame) -> None:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.operators.execution import cached, together
+from scorebook.operators.execution import cached, measured, together
+from scorebook.operators.joins import KeySet
 from scorebook.plans.quarantine import record_rejects
 from scorebook.schemas import BOXSCORE_FEED, SCHEDULE_FEED
 from scorebook.sources.scratch import materialize
@@ -27,10 +28,11 @@ def line_rejects(change: Change, role: Role, screened: DataFrame) -> DataFrame:
 
 def append_sides(change: Change, role: Role, boxscores: DataFrame) -> None:
     """Append every side that fits the log whole, and record the rest. No box scores, no writes."""
-    with cached(boxscores) as fetched:
-        if fetched.isEmpty():
+    with measured(boxscores, *KeySet.measures("game_id")) as (fetched, *measures):
+        games = KeySet(fetched.select("game_id"), *measures)
+        if not games.size:
             return
-        with cached(screen_sides(fetched, role, change.read(role.log))) as screened:
+        with cached(screen_sides(fetched, role, games.narrow(change.read(role.log)))) as screened:
             together(
                 change.spark,
                 lambda: change.append(role.log, storable(screened)),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.operators.execution import cached
+from scorebook.operators.execution import cached, measured
 from scorebook.operators.joins import union_all
 from scorebook.schemas import BOXSCORE_FEED, DIM_GAMES, DIM_VENUES, REJECTS, SCHEDULE_FEED
 from scorebook.sources.tables import read_tables, trial_warehouse
@@ -22,8 +22,9 @@ def record_rejects(change: Change, *rejects: DataFrame) -> None:
     if not change.stored(REJECTS).has_data:
         change.append(REJECTS, union_all(rejects))
         return
-    with cached(union_all(rejects)) as refused:
-        change.append(REJECTS, not_yet_recorded(refused, change.read(REJECTS)))
+    with measured(union_all(rejects), F.collect_set("table_name")) as (refused, tables):
+        if tables:
+            change.append(REJECTS, not_yet_recorded(refused, change.read(REJECTS, tables)))
 
 
 def quarantine_schedule_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.rules import first_broken
 from scorebook.operators.joins import lookup, union_all
+from scorebook.operators.running import before
 from scorebook.sources.scratch import loop_checkpoints
 from scorebook.transforms.games import rows_of_games, storable
 from scorebook.transforms.lines import (
@@ -26,6 +27,9 @@ from scorebook.transforms.roles import Role
 
 LINE_KEY = ["game_id", "player_id"]
 
+# Up to this many fetches of a game in one batch are replayed within one task.
+FEW_FETCHES = 32
+
 
 def _roster(side: str, role: Role) -> Column:
     """The players on a side's storable lines."""
@@ -47,41 +51,72 @@ def _claims(boxscores: DataFrame, role: Role) -> DataFrame:
     )
 
 
-def _with_reasons(boxscores: DataFrame, role: Role, lost_claims: DataFrame) -> DataFrame:
-    """Give each line its reason. Sides are screened while still nested, so no line is ever shuffled."""
+def _with_blocks(boxscores: DataFrame, role: Role, lost_claims: DataFrame) -> DataFrame:
+    """Add each side's roster, and whether it is blocked because it lost a claim."""
     blocked = lost_claims.groupBy(*FETCH_KEY).agg(
         (F.max("is_home") == 1).alias("home_blocked"), (F.min("is_home") == 0).alias("away_blocked")
     )
+    return (
+        boxscores.join(blocked, list(FETCH_KEY), "left")
+        .fillna(False, ["home_blocked", "away_blocked"])
+        .withColumns({"home_roster": _roster(role.home_list, role), "away_roster": _roster(role.away_list, role)})
+    )
+
+
+def _with_reasons(boxscores: DataFrame, role: Role) -> DataFrame:
+    """Give each line its reason. Sides are screened while still nested, so no line is ever shuffled."""
     home_rules = {"repeated_player": _repeats_player("home_roster"), "already_stored": F.col("home_blocked")}
     away_rules = {
         "repeated_player": _repeats_player("away_roster"),
         "already_stored": F.col("away_blocked"),
         "on_both_sides": F.col("home_reason").isNull() & F.arrays_overlap("home_roster", "away_roster"),
     }
-    screened = (
-        boxscores.join(blocked, list(FETCH_KEY), "left")
-        .withColumns({"home_roster": _roster(role.home_list, role), "away_roster": _roster(role.away_list, role)})
-        .withColumn("home_reason", first_broken(home_rules))
-        .withColumn("away_reason", first_broken(away_rules))
-    )
+    screened = boxscores.withColumn("home_reason", first_broken(home_rules))
+    screened = screened.withColumn("away_reason", first_broken(away_rules))
     side_reason = F.when(F.col("is_home") == 1, F.col("home_reason")).otherwise(F.col("away_reason"))
     return log_lines(screened, role).select(
         *role.log.columns, "fetched_at", "line_no", F.coalesce("reason", side_reason).alias("reason")
     )
 
 
+def _blocked_by_log(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame:
+    return _with_blocks(boxscores, role, _claims(boxscores, role).join(log.select(*LINE_KEY), LINE_KEY))
+
+
 def screen_sides(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame:
     """Every line of one box score per game, with the ``reason`` it is refused, or null to append it.
 
     Faulty lines are refused singly. The rest of a side is refused together if a player repeats in it or
     is already logged for the game. Home goes first, so an away side must not share a player with it.
+    ``log`` needs to hold only the lines of these games.
     """
-    logged = rows_of_games(log, boxscores).select(*LINE_KEY)
-    return _with_reasons(boxscores, role, _claims(boxscores, role).join(logged, LINE_KEY, "left_semi"))
+    return _with_reasons(_blocked_by_log(boxscores, role, log), role)
+
+
+def screen_few_fetches(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame:
+    """Like ``screen_sides`` for up to ``FEW_FETCHES`` distinct fetches per game, as if loaded one after another."""
+    nobody = F.array().cast("array<bigint>")
+
+    def claimed(side: str) -> Column:
+        roster = f"{side}_roster"
+        return F.when(F.col(f"{side}_blocked") | _repeats_player(roster), nobody).otherwise(F.col(roster))
+
+    def load(taken: Column, roster: Column) -> Column:
+        return F.when(F.arrays_overlap(taken, roster), taken).otherwise(F.concat(taken, roster))
+
+    earlier = before(Window.partitionBy("game_id").orderBy("fetched_at"))
+    fetches = _blocked_by_log(boxscores, role, log)
+    fetches = fetches.withColumn("earlier", F.collect_list(F.array(claimed("home"), claimed("away"))).over(earlier))
+    fetches = fetches.withColumn("taken", F.aggregate(F.flatten("earlier"), nobody, load))
+    blocks = {
+        f"{side}_blocked": F.col(f"{side}_blocked") | F.arrays_overlap("taken", f"{side}_roster")
+        for side in ("home", "away")
+    }
+    return _with_reasons(fetches.withColumns(blocks), role)
 
 
-def screen_sides_in_fetch_order(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame:
-    """Like ``screen_sides`` for any number of distinct fetches per game, as if loaded one after another.
+def screen_many_fetches(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame:
+    """Like ``screen_few_fetches`` for any number of fetches, as in a retry storm.
 
     A side that is the earliest claimant of all its players must win, and every side that shares a player
     with it must lose. Settling those and repeating gives the sequential result, usually in two passes,
@@ -96,14 +131,14 @@ def screen_sides_in_fetch_order(boxscores: DataFrame, role: Role, log: DataFrame
         met = lookup(claims, taken.withColumn("taken", F.lit(True)), LINE_KEY)
         return save(met.select(*claims.columns, F.max(F.when(met.taken, earlier)).over(side).alias("lost")))
 
-    logged = rows_of_games(log, boxscores).select(*LINE_KEY, F.lit(None).cast("timestamp").alias("taken_at"))
+    logged = log.select(*LINE_KEY, F.lit(None).cast("timestamp").alias("taken_at"))
     passes = [settle(_claims(boxscores, role), logged)]
     while not (unsettled := passes[-1].where(F.col("lost").isNull()).drop("lost")).isEmpty():
         earliest = F.min(F.struct("fetched_at", -F.col("is_home"), "is_home", "roster_size"))
         firsts = unsettled.groupBy(*LINE_KEY).agg(earliest.alias("first")).select(*LINE_KEY, "first.*")
         won = firsts.withColumn("firsts", F.count("*").over(side)).where("firsts = roster_size")
         passes.append(settle(unsettled, won.select(*LINE_KEY, F.col("fetched_at").alias("taken_at"))))
-    return _with_reasons(boxscores, role, union_all(passes).where("lost"))
+    return _with_reasons(_with_blocks(boxscores, role, union_all(passes).where("lost")), role)
 
 
 def _incoming(boxscores: DataFrame, role: Role) -> DataFrame:

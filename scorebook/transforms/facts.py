@@ -45,8 +45,8 @@ def requested_seasons(requests: DataFrame) -> DataFrame:
     return requests.select(*PLAYER_SEASON).dropna().distinct()
 
 
-def lines_in_scope(log: DataFrame, player_seasons: DataFrame) -> DataFrame:
-    return lookup(log.select("*", season_of()), player_seasons, PLAYER_SEASON, "left_semi").drop("season")
+def lines_in_scope(log: DataFrame, player_seasons: DataFrame, at_most: int | None = None) -> DataFrame:
+    return lookup(log.select("*", season_of()), player_seasons, PLAYER_SEASON, "left_semi", at_most).drop("season")
 
 
 def batting_fact(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ Every candidate row carries a ``reason``: why it cannot be stored, or null if it
 from __future__ import annotations
 
 from datetime import date
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,15 @@ def latest_games(schedule: DataFrame) -> DataFrame:
     return read_schedule(latest_fetch(schedule, "game_id"))
 
 
+def games_ever_dated(schedule: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The ids of the games that any record, not only the latest, places in a range.
+
+    Dates are text, so the scan is given the start that all dates of the range have in common.
+    """
+    may_fit = F.col("game_date").contains(commonprefix([first_day.isoformat(), last_day.isoformat()]))
+    return schedule.where(may_fit & read_date("game_date").between(first_day, last_day)).select("game_id").distinct()
+
+
 def with_boxscore_flag(games: DataFrame, boxscores: DataFrame) -> DataFrame:
     """Add ``has_boxscore``. A game without a box score loads nothing, not even its teams."""
     fetched = boxscores.select("game_id").distinct().withColumn("has_boxscore", F.lit(True))
