@@ -1,7 +1,7 @@
 """Raise an alert when fetching stops in the middle of a game, because loading it would freeze its lines.
 
-An alert must be prompt rather than complete, so this stream does use a watermark, and its state holds
-only the games that are being fetched now.
+Each game's runs of fetches are kept in a table, and the alerts are read from it. They are therefore the same in
+any order of arrival: a fetch that comes days late can still raise an alert, or withdraw one.
 """
 
 from __future__ import annotations
@@ -10,59 +10,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorebook.functions.dates import MINUTE, time_slot
+from scorebook.functions.dates import HOUR, MICROS
 from scorebook.functions.parsing import read_count
 from scorebook.functions.stats import FULL_GAME_INNINGS
-from scorebook.schemas import SCHEDULE_FEED, Table, typed
-from scorebook.sources.tables import read_table, trial_warehouse
+from scorebook.operators.joins import join_stored
+from scorebook.schemas import SCHEDULE_FEED, SCHEDULE_STATUS, Table, typed
+from scorebook.sources.tables import has_table, read_table, trial_warehouse
 from scorebook.sources.warehouse import Change, Warehouse
-from scorebook.streaming.replay import BATCHES, replay_in_order
+from scorebook.streaming.replay import BATCHES, replay
+from scorebook.streaming.sessions import extend_sessions
 from scorebook.streaming.sinks import start_changes
 
-SILENCE = "6 hours"
-LATENESS = "1 hour"
+SILENCE = 6 * HOUR
 
-STALLED_GAMES = Table(
-    "stalled_games",
-    {"game_id": "bigint", **typed("timestamp", "first_fetch", "last_fetch"), "inning": "int"},
-    key=("game_id", "last_fetch"),
-    partition_by="last_fetch",
+FETCH_RUNS = Table(
+    "fetch_runs",
+    {"game_id": "bigint", **typed("timestamp", "first_at", "last_at"), "inning": "int"},
+    key=("game_id", "first_at"),
+    partition_by="last_at",
 )
 
 
-def stalled_games(schedule: DataFrame) -> DataFrame:
-    """Runs of fetches of one game that end, before ``SILENCE``, with play under way but short of the ninth.
+def record_fetches(change: Change, schedule: DataFrame) -> None:
+    """Merge schedule records into their games' runs, each with the inning that its last fetch saw."""
+    instant = (F.col("fetched_at").alias(name) for name in ("first_at", "last_at"))
+    fetches = schedule.select("game_id", *instant, read_count("current_inning").alias("inning"))
+    extend_sessions(change, FETCH_RUNS, fetches, SILENCE, [F.max_by("inning", "last_at").alias("inning")])
 
-    Sessions are timed by the minute, so that the fetches of a retry storm combine before the shuffle.
+
+def stalled_games(runs: DataFrame, statuses: DataFrame | None = None) -> DataFrame:
+    """The runs that end short of the ninth inning, more than ``SILENCE`` before the newest fetch of any game.
+
+    With ``statuses``, a run whose last fetch was called final is a shortened game, and raises no alert.
     """
-    minute = F.timestamp_seconds(time_slot("fetched_at", MINUTE) * MINUTE)
-    return (
-        schedule.withColumn("minute", minute)
-        .withWatermark("minute", LATENESS)
-        .groupBy("game_id", F.session_window("minute", SILENCE))
-        .agg(
-            F.min("fetched_at").alias("first_fetch"),
-            F.max("fetched_at").alias("last_fetch"),
-            F.max_by(read_count("current_inning"), "fetched_at").alias("inning"),
-        )
-        .where(F.col("inning").between(1, FULL_GAME_INNINGS - 1))
-        .select(*STALLED_GAMES.columns)
-    )
+    last = F.unix_micros("last_at")
+    is_silent = runs.agg(F.max(last)).scalar() - last > SILENCE * MICROS
+    stalled = runs.where(is_silent & runs.inning.between(1, FULL_GAME_INNINGS - 1))
+    if statuses is not None:
+        finals = statuses.where("status = 'final'").selectExpr("game_id", "fetched_at AS last_at").distinct()
+        stalled = join_stored(stalled, finals, finals.columns, "left_anti")
+    return stalled.selectExpr("game_id", "first_at AS first_fetch", "last_at AS last_fetch", "inning")
 
 
 def start_stall_alerts(schedule: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Start appending alerts from a stream of schedule records."""
+    """Start keeping the runs that ``stalled_games`` reads, from a stream of schedule records."""
+    return start_changes(schedule, warehouse, "fetch_runs", record_fetches, every)
 
-    def apply(change: Change, alerts: DataFrame) -> None:
-        change.append(STALLED_GAMES, alerts)
 
-    return start_changes(stalled_games(schedule), warehouse, "stall_alerts", apply, every)
+def current_alerts(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The alerts that are due now, by the statuses in a data folder if it has any."""
+    spark = warehouse.spark
+    statuses = read_table(spark, data_dir, SCHEDULE_STATUS) if has_table(spark, data_dir, SCHEDULE_STATUS) else None
+    return stalled_games(warehouse.read(FETCH_RUNS), statuses)
 
 
 def stream_stalled_games(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Replay the schedule feed in fetch order, and return the alerts that are due by its end."""
+    """Replay the schedule feed as it lies, late rows included, and return the alerts that are due at its end."""
     fetches = read_table(spark, data_dir, SCHEDULE_FEED).select("game_id", "fetched_at", "current_inning")
     warehouse = trial_warehouse(spark, data_dir)
-    for stream in replay_in_order(fetches, "fetched_at", batches):
-        start_stall_alerts(stream, warehouse).awaitTermination()
-    return warehouse.read(STALLED_GAMES)
+    start_stall_alerts(replay(fetches, batches), warehouse).awaitTermination()
+    return current_alerts(warehouse, data_dir)

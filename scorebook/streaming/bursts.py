@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorebook.functions.dates import MICROS, MINUTE, time_slot
+from scorebook.functions.dates import MINUTE
 from scorebook.functions.stats import sums
-from scorebook.operators.execution import cached
-from scorebook.operators.running import before
 from scorebook.schemas import REFRESH_REQUESTS, Table, typed
 from scorebook.sources.tables import read_table, trial_warehouse
 from scorebook.sources.warehouse import Change, Warehouse
 from scorebook.streaming.replay import BATCHES, replay
+from scorebook.streaming.sessions import extend_sessions
 from scorebook.streaming.sinks import start_changes
 from scorebook.transforms.facts import PLAYER_SEASON
 
@@ -28,30 +27,12 @@ REFRESH_QUEUE = Table(
         **typed("bigint", "requests", "first_request_id"),
     },
     key=("player_id", "season", "first_at"),
-    bucket_by="player_id",
+    partition_by="last_at",
 )
 
 
-def _combine(spans: DataFrame, group: Column) -> DataFrame:
-    return (
-        spans.withColumn("group", group)
-        .groupBy(*PLAYER_SEASON, "group")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            *sums("requests"),
-            F.min("first_request_id").alias("first_request_id"),
-        )
-        .drop("group")
-    )
-
-
 def queue_requests(change: Change, requests: DataFrame) -> None:
-    """Merge a batch into the stored bursts of its player-seasons. A late request may join two bursts.
-
-    Requests in one slot of ``MAX_PAUSE`` always share a burst and are combined first, so the window over a
-    player-season holds a row per slot at most, however often it is called for.
-    """
+    """Merge a batch into the stored bursts of its player-seasons. A late request may join two bursts."""
     singles = requests.dropna(subset=PLAYER_SEASON).selectExpr(
         *PLAYER_SEASON,
         "requested_at AS first_at",
@@ -59,15 +40,8 @@ def queue_requests(change: Change, requests: DataFrame) -> None:
         "1L AS requests",
         "request_id AS first_request_id",
     )
-    timeline = Window.partitionBy(*PLAYER_SEASON).orderBy("first_at")
-    pause = F.unix_micros("first_at") - F.unix_micros(F.max("last_at").over(before(timeline)))
-    with cached(_combine(singles, time_slot("first_at", MAX_PAUSE))) as slots:
-        if not slots.isEmpty():
-            scope = slots.select(*PLAYER_SEASON).distinct()
-            spans = change.read(REFRESH_QUEUE).join(scope, PLAYER_SEASON, "left_semi").unionByName(slots)
-            opened = spans.withColumn("opens", pause > MAX_PAUSE * MICROS)
-            bursts = _combine(opened, F.count_if("opens").over(timeline))
-            change.replace_scope(REFRESH_QUEUE, scope, bursts)
+    aggregates = [*sums("requests"), F.min("first_request_id").alias("first_request_id")]
+    extend_sessions(change, REFRESH_QUEUE, singles, MAX_PAUSE, aggregates)
 
 
 def start_refresh_queue(requests: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

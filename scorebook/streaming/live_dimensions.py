@@ -1,17 +1,20 @@
 """Keep the game and player dimensions current from single fetches, which may arrive in any order.
 
 Each dimension gains a ``fetched_at`` column, so that a late, older fetch cannot overwrite a newer one.
+A batch's games lie in a few recent folders, which are rewritten. Its players lie everywhere, so they are appended.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorebook.operators.execution import cached, together
+from scorebook.operators.execution import measured, together
 from scorebook.operators.joins import join_stored
 from scorebook.operators.latest import latest_fetch
 from scorebook.plans.quarantine import record_rejects
@@ -19,11 +22,20 @@ from scorebook.schemas import DIM_GAMES, DIM_PLAYERS, DIM_TEAMS, PROFILE_FEED, S
 from scorebook.sources.tables import read_table, trial_warehouse
 from scorebook.sources.warehouse import Change, Warehouse
 from scorebook.streaming.replay import BATCHES, replay
-from scorebook.streaming.sinks import start_changes
+from scorebook.streaming.sinks import append_updates, start_changes
 from scorebook.transforms.games import read_schedule, storable
 from scorebook.transforms.players import read_profiles, with_team_ids
 from scorebook.transforms.rejects import rejects_of
 
+LIVE_GAMES = DIM_GAMES.with_columns(fetched_at="timestamp")
+
+
+def _live_players(change: Change) -> Table:
+    """The stored player dimension, declared so that each player's newest row counts."""
+    table = change.stored(DIM_PLAYERS).table.with_columns(fetched_at="timestamp")
+    newest = {name: f"max_by(`{name}`, struct(fetched_at))" for name in table.columns if name not in table.key}
+    return replace(table, combine=newest)
+
 
 def merge_newer(
     change: Change, table: Table, candidates: DataFrame, complete: Callable[[DataFrame], DataFrame] | None = None
@@ -33,14 +45,15 @@ def merge_newer(
     ``complete`` adds whatever columns need looking up, for the winners only.
     """
     (key,) = table.key
-    change.declare(table.with_columns(fetched_at="timestamp"))
+    change.declare(table)
     stored = change.read(table).selectExpr(key, "fetched_at AS stored_at")
     newest = join_stored(latest_fetch(storable(candidates), key), stored, [key])
 
     def merge() -> None:
-        with cached(newest.where("stored_at IS NULL OR stored_at < fetched_at")) as newer:
-            if not newer.isEmpty():
-                change.merge(table, complete(newer) if complete else newer)
+        write = partial(append_updates, change) if table.combine else change.merge
+        with measured(newest.where("stored_at IS NULL OR stored_at < fetched_at"), F.count("*")) as (newer, count):
+            if count:
+                write(table, complete(newer) if complete else newer)
 
     together(change.spark, merge, lambda: record_rejects(change, rejects_of(candidates, table).distinct()))
 
@@ -49,7 +62,7 @@ def start_live_scores(schedule: DataFrame, warehouse: Warehouse, every: str | No
     """Start merging a stream of schedule records into the games, without waiting for box scores."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        merge_newer(change, DIM_GAMES, read_schedule(batch))
+        merge_newer(change, LIVE_GAMES, read_schedule(batch))
 
     return start_changes(schedule, warehouse, "live_scores", apply, every)
 
@@ -58,7 +71,8 @@ def start_player_upserts(profiles: DataFrame, warehouse: Warehouse, every: str |
     """Start merging a stream of profiles into the players, whether or not they have appeared in a game."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        merge_newer(change, DIM_PLAYERS, read_profiles(batch), partial(with_team_ids, teams=change.read(DIM_TEAMS)))
+        find_teams = partial(with_team_ids, teams=change.read(DIM_TEAMS))
+        merge_newer(change, _live_players(change), read_profiles(batch), find_teams)
 
     return start_changes(profiles, warehouse, "player_upserts", apply, every)
 

@@ -10,25 +10,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.functions.dates import season_of
 from scorebook.functions.stats import sums
-from scorebook.operators.execution import cached, together
-from scorebook.operators.joins import union_all
+from scorebook.operators.execution import cached, measured, together
+from scorebook.operators.joins import KeySet, lookup, union_all
 from scorebook.schemas import BOXSCORE_FEED, SCHEDULE_FEED, Table, typed
 from scorebook.sources.tables import read_tables, trial_warehouse
 from scorebook.sources.warehouse import Change, Warehouse
 from scorebook.streaming.replay import BATCHES, replay
-from scorebook.streaming.sinks import fold_into, start_changes
-from scorebook.transforms.games import fetched_games, rows_of_games, storable
+from scorebook.streaming.sinks import append_updates, start_changes
+from scorebook.transforms.games import latest_games, storable
 from scorebook.transforms.lines import FETCH_KEY, first_line_per_player, latest_boxscores, lists_of, typed_lines
 from scorebook.transforms.roles import BATTING
 
 STATS = ("ab", "hits", "hr", "bb", "k")
 
+# Each batch appends what it adds to and takes from the totals.
 LIVE_TOTALS = Table(
     "live_batting_totals",
     {"player_id": "bigint", "season": "int", **typed("bigint", "games_played", *STATS)},
     key=("player_id", "season"),
     partition_by="season",
     bucket_by="player_id",
+    combine={name: f"sum({name})" for name in ("games_played", *STATS)},
+    keep="games_played > 0",
 )
 
 # The lines that are in the totals now, kept so that they can be withdrawn. Each game also has one row
@@ -47,29 +50,30 @@ def _signed(lines: DataFrame, sign: int) -> DataFrame:
     return lines.dropna(subset="player_id").select(*LIVE_TOTALS.key, F.lit(sign).alias("games_played"), *counts)
 
 
-def _replace_games(change: Change, boxscores: DataFrame) -> None:
+def _replace_games(change: Change, boxscores: DataFrame, stored: DataFrame) -> None:
     """Take the games' stored lines out of the totals, and put those of their new box scores in."""
     games = boxscores.select("game_id")
-    withdrawn = _signed(rows_of_games(change.read(LIVE_LINES), games), -1)
+    withdrawn = _signed(lookup(stored, games, "game_id", "left_semi"), -1)
     batters = first_line_per_player(typed_lines(boxscores.select("*", season_of()), BATTING))
     with cached(union_all([batters.select(*LIVE_LINES.columns), boxscores.select(*FETCH_KEY)])) as lines:
-        deltas = _signed(lines, 1).union(withdrawn)
+        deltas = _signed(lines, 1).union(withdrawn).groupBy(*LIVE_TOTALS.key).agg(*sums("games_played", *STATS))
         together(
             change.spark,
             lambda: change.replace_scope(LIVE_LINES, games, lines),
-            lambda: fold_into(change, LIVE_TOTALS, deltas, sums("games_played", *STATS), keep="games_played > 0"),
+            lambda: append_updates(change, LIVE_TOTALS, deltas),
         )
 
 
 def apply_boxscores(change: Change, boxscores: DataFrame, schedule: DataFrame) -> None:
     """Apply the latest box score of each storable game in a batch, unless a newer one has been applied."""
-    latest = latest_boxscores(lists_of(boxscores, BATTING), storable(fetched_games(schedule, boxscores)))
-    stored = rows_of_games(change.read(LIVE_LINES), boxscores)
+    games = KeySet.of(boxscores, "game_id")
+    latest = latest_boxscores(lists_of(boxscores, BATTING), storable(latest_games(games.narrow(schedule))))
+    stored = games.narrow(change.read(LIVE_LINES))
     stored_times = stored.where("player_id IS NULL").selectExpr("game_id", "fetched_at AS stored_at")
     is_newer = "stored_at IS NULL OR stored_at < fetched_at"
-    with cached(latest.join(stored_times, "game_id", "left").where(is_newer)) as newer:
-        if not newer.isEmpty():
-            _replace_games(change, newer)
+    with measured(latest.join(stored_times, "game_id", "left").where(is_newer), F.count("*")) as (newer, count):
+        if count:
+            _replace_games(change, newer, stored)
 
 
 def start_live_totals(

@@ -1,12 +1,15 @@
 WITH fetches AS (
-    SELECT game_id, fetched_at, floor(epoch_us(fetched_at) / 60000000) AS minute_no,
+    SELECT game_id, fetched_at,
            try_cast(regexp_extract(current_inning, '^ *([+-]?[0-9]{1,9}) *$', 1) AS INT) AS inning,
-           minute_no - lag(minute_no) OVER (PARTITION BY game_id ORDER BY fetched_at) AS pause
+           fetched_at > lag(fetched_at) OVER (PARTITION BY game_id ORDER BY fetched_at) + INTERVAL 6 HOUR AS opens
     FROM schedule_feed
+),
+runs AS (
+    SELECT game_id, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch,
+           last(inning ORDER BY fetched_at) AS inning
+    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY game_id ORDER BY fetched_at) AS run FROM fetches)
+    GROUP BY game_id, run
 )
-SELECT game_id, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch,
-       last(inning ORDER BY fetched_at) AS inning
-FROM (SELECT *, count(*) FILTER (pause > 360) OVER (PARTITION BY game_id ORDER BY fetched_at) AS run FROM fetches)
-GROUP BY game_id, run
-HAVING last(inning ORDER BY fetched_at) BETWEEN 1 AND 8
-   AND max(minute_no) + 360 + 60 <= (SELECT max(minute_no) FROM fetches)
+SELECT runs.*
+FROM runs ANTI JOIN schedule_status s ON s.game_id = runs.game_id AND s.fetched_at = last_fetch AND status = 'final'
+WHERE inning BETWEEN 1 AND 8 AND last_fetch + INTERVAL 6 HOUR < (SELECT max(fetched_at) FROM fetches)

@@ -18,16 +18,18 @@ from scorebook.schemas import (
     REFRESH_REQUESTS,
     REJECTS,
     SCHEDULE_FEED,
+    SCHEDULE_STATUS,
     Table,
 )
 from scorebook.sources.files import Folder
 from scorebook.sources.landing import landed_lines
 from scorebook.sources.tables import stream_table
-from scorebook.streaming import alerts, bursts, incremental, landing, live_dimensions, live_totals, monitoring
+from scorebook.streaming import alerts, bursts, incremental, landing, live_dimensions, live_totals, monitoring, sinks
 from scorebook.streaming.sinks import start_changes
 from scorebook.transforms.roles import BATTING
 from tests.builders import at, boxscore, frame, line, profile, schedule, side, values, write_file
 from tests.comparison import assert_matches_definition
+from tests.costs import rows_written
 
 
 @pytest.fixture
@@ -141,15 +143,78 @@ def test_a_late_request_joins_two_bursts(warehouse, deliver):
     assert queue_after((4, at(30))) == [(at(), at(60), 3, 4), (at(90, micros=1), at(90, micros=1), 1, 7)]
 
 
-def test_a_stalled_game_is_reported_once_its_silence_has_passed(warehouse, deliver):
-    def alerts_after(*fetches: tuple) -> list:
+@pytest.fixture
+def alerts_after(warehouse, deliver):
+    """Deliver fetches, each as (game, minute, inning), and list the alerts."""
+
+    def run(*fetches: tuple, statuses=None) -> list:
         rows = [schedule(number, fetched_at=at(minute), current_inning=inning) for number, minute, inning in fetches]
         deliver(alerts.start_stall_alerts, SCHEDULE_FEED, rows)
-        return values(warehouse.read(alerts.STALLED_GAMES))
+        return values(alerts.stalled_games(warehouse.read(alerts.FETCH_RUNS), statuses))
+
+    return run
 
+
+def test_a_stalled_game_is_reported_once_its_silence_has_passed(alerts_after):
     assert alerts_after((1, 0, "2"), (1, 60, "5"), (2, 60, "5"), (3, 60, "")) == []
-    assert alerts_after((2, 400, "9")) == []
-    assert alerts_after((4, 2000, "1")) == alerts_after() == [(1, at(), at(60), 5)]
+    assert alerts_after((2, 420, "9")) == []
+    assert alerts_after((4, 450, "1")) == alerts_after() == [(1, at(), at(60), 5)]
+
+
+def test_fetches_that_come_days_late_raise_and_withdraw_alerts(alerts_after):
+    assert alerts_after((1, 0, "2"), (1, 700, "9"), (9, 3000, "9")) == [(1, at(), at(), 2)]
+    assert alerts_after((1, 350, "5"), (2, 100, "4"), (3, 100, "7")) == [
+        (2, at(100), at(100), 4),
+        (3, at(100), at(100), 7),
+    ]
+    called = [{"game_id": 2, "status": "in_progress"}, {"game_id": 3, "status": "final"}]
+    statuses = frame(SCHEDULE_STATUS, [row | {"fetched_at": at(100)} for row in called])
+    assert alerts_after(statuses=statuses) == [(2, at(100), at(100), 4)]
+
+
+@pytest.mark.parametrize("few_fetches", [1, 3])
+def test_games_in_a_retry_storm_are_screened_like_any_other(spark, awkward_dir, monkeypatch, few_fetches):
+    monkeypatch.setattr(incremental, "FEW_FETCHES", few_fetches)
+    assert_matches_definition(spark, incremental.stream_incremental_load, awkward_dir, batches=1)
+
+
+def test_a_new_score_rewrites_only_the_games_of_its_month(warehouse, deliver):
+    season = [schedule(number, game_date=f"2025-0{4 + number % 4}-01") for number in range(40)]
+    deliver(live_dimensions.start_live_scores, SCHEDULE_FEED, season)
+    with rows_written(warehouse) as written:
+        deliver(live_dimensions.start_live_scores, SCHEDULE_FEED, [season[3] | {"fetched_at": at(5)}])
+    assert written == {"dim_games": 10}
+
+
+def test_a_new_profile_is_appended_until_a_compaction_is_due(warehouse, deliver, monkeypatch):
+    deliver(live_dimensions.start_player_upserts, PROFILE_FEED, [profile(number) for number in range(40)])
+    monkeypatch.setattr(sinks, "WRITES_BETWEEN_COMPACTIONS", 2)
+    for minute, expected in [(1, 1), (2, 40)]:
+        with rows_written(warehouse) as written:
+            renamed = profile(7, fetched_at=at(minute), last_name=f"No. {minute}", field_position=None)
+            deliver(live_dimensions.start_player_upserts, PROFILE_FEED, [renamed])
+        stored = values(warehouse.read(DIM_PLAYERS), "player_id", "player_name_last", "field_position")
+        assert written == {"dim_players": expected} and len(stored) == 40 and stored[7] == (7, f"No. {minute}", None)
+
+
+def test_a_new_box_score_writes_only_its_own_share_of_the_live_totals(warehouse, deliver):
+    known = schedules(schedule(1), schedule(2))
+    deliver(live_totals.start_live_totals, BOXSCORE_FEED, [boxscore(1, home_batters=side(*range(40)))], known)
+    with rows_written(warehouse) as written:
+        deliver(live_totals.start_live_totals, BOXSCORE_FEED, [boxscore(2)], known)
+    assert written == {"live_batting_totals": 4, "live_batting_lines": 5}
+
+
+def test_a_new_request_rewrites_only_the_folder_of_the_burst_that_it_extends(warehouse, deliver):
+    def request(player: int, minute: int) -> dict:
+        return {"request_id": player + minute, "player_id": player, "season": 2025, "requested_at": at(minute)}
+
+    deliver(bursts.start_refresh_queue, REFRESH_REQUESTS, [request(player, 0) for player in range(40)])
+    for minute in (100, 110):
+        with rows_written(warehouse) as written:
+            deliver(bursts.start_refresh_queue, REFRESH_REQUESTS, [request(7, minute)])
+        assert written == {"refresh_queue": 1}
+    assert warehouse.read(bursts.REFRESH_QUEUE).count() == 41
 
 
 def test_a_batch_is_redone_when_another_job_changes_its_table(warehouse, deliver):
