@@ -17,11 +17,6 @@ from scorebook.sources.scratch import checkpoint, materialize
 from scorebook.sources.tables import read_tables
 from scorebook.transforms.roles import BATTING, PITCHING, Role
 
-WATCHED_STATS = {
-    BATTING.name: ("ab", "runs", "hits", "hr", "rbi", "sb", "bb", "k"),
-    PITCHING.name: ("ip", "hits", "runs", "bb", "k", "pitches"),
-}
-
 # Lines of league-wide behaviour that are added to each player's own, so that newcomers can be scored too.
 PRIOR_LINES = 1
 
@@ -32,6 +27,12 @@ LUCK_VARIANCE = 0.25
 OFFSET = 0.375
 
 
+def watched_stats(role: Role) -> list[str]:
+    """Every count of a line, and the innings. The lineup slot and the service's season rates are no output."""
+    counts = [field.log for field in role.fields if field.kind == "int" or field.log == "ip"]
+    return [name for name in counts if name != "batting_order"]
+
+
 def _habits(lines: DataFrame, stats: Sequence[str]) -> DataFrame:
     """Per player, the ``count``, ``total`` and ``squares`` of the transformed values, as arrays by stat."""
     roots = [F.sqrt(F.col(stat) + OFFSET) for stat in stats]
@@ -57,7 +58,7 @@ def line_surprises(log: DataFrame, role: Role) -> DataFrame:
 
     Lines meet their player's habits whole, and are split by stat only after that shuffle.
     """
-    stats = list(WATCHED_STATS[role.name])
+    stats = watched_stats(role)
     lines = log.where(first_broken(impossibility_rules(role)).isNull())
     habits = materialize(_habits(lines, stats))
     league = _league_means(habits, len(stats))

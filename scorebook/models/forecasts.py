@@ -23,20 +23,24 @@ from scorebook.transforms.facts import PLAYER_SEASON
 CUTOFF = date(2024, 1, 1)
 TEAM_GAME = ["team_id", "game_id", "game_date"]
 
-# A rout says little more about a team than a clear win does, and longer lines than these are typos.
-MAX_MARGIN = 10
-MAX_PA = 12
-MAX_IP = 15
+# Each further run of a margin says less about a team; at this many it says less than half as much as the first.
+ROUT_RUNS = 10
+
+# Every possible line counts, but one that is longer than this carries the weight of a line of this length.
+FULL_WEIGHT_PA = 12
+FULL_WEIGHT_IP = 15
 
 # Typical values, toward which short histories are pulled.
 TYPICAL_PRODUCTION_PER_PA = 0.7
 TYPICAL_IP_PER_OUTING = 2.0
 TYPICAL_K_PER_IP = 0.9
 TYPICAL_K_PER_AB = 0.25
+TYPICAL_NET_K_PER_IP = 0.5
 
 # How much history those typical values count for.
 TEAM_PRIOR_GAMES = 20
 TEAM_PRIOR_PA = 700
+TEAM_PRIOR_IP = 180
 PRIOR_OUTINGS = 0.3
 PRIOR_IP = 30
 
@@ -55,6 +59,11 @@ def _clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def _weight(length: Column, full_weight: float) -> Column:
+    """What to scale a line's figures by, so that a mistyped length cannot outweigh a whole history."""
+    return full_weight / F.greatest(length, F.lit(full_weight))
+
+
 def _linear_score(intercept: float, coefficients: Sequence[float]) -> Column:
     return sum((F.col("features")[i] * float(weight) for i, weight in enumerate(coefficients)), F.lit(intercept))
 
@@ -75,9 +84,10 @@ def _from_other_games(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return both.select(*TEAM_GAME, *((both[name] - both.own[name]).alias(name) for name in measures))
 
 
-def _team_form(games: DataFrame, batting: DataFrame) -> DataFrame:
-    """Per team and game: its earlier run margin per game, and its batters' production less its opponents'."""
-    margin = _clamp(games.home_score.cast("bigint") - games.away_score, -MAX_MARGIN, MAX_MARGIN)
+def _team_form(games: DataFrame, batting: DataFrame, pitching: DataFrame) -> DataFrame:
+    """Per team and game, three earlier rates: its run margin per game, its batters' production less its
+    opponents', and its pitchers' strikeouts less walks per inning."""
+    margin = ROUT_RUNS * F.tanh((games.home_score.cast("bigint") - games.away_score) / ROUT_RUNS)
     results = games.withColumn("margin", margin).selectExpr(
         "game_id",
         "game_date",
@@ -85,25 +95,33 @@ def _team_form(games: DataFrame, batting: DataFrame) -> DataFrame:
     )
     production = (
         batting.withColumns({"pa": plate_appearances(), "made": total_bases() + batting.hits + batting.bb})
-        .where(f"pa BETWEEN 1 AND {MAX_PA} AND hits BETWEEN 0 AND pa AND made BETWEEN 0 AND 5 * pa")
+        .where("hits BETWEEN 0 AND pa AND made BETWEEN 0 AND 5 * pa")
         .groupBy(*TEAM_GAME, "opposing_team_id")
-        .agg(*sums("pa", "made"))
+        .agg(*(F.sum(F.col(name) * _weight(F.col("pa"), FULL_WEIGHT_PA)).alias(name) for name in ("pa", "made")))
         .selectExpr(
             "game_id",
             "game_date",
-            "stack(2, team_id, pa, made, 0L, 0L, opposing_team_id, 0L, 0L, pa, made)"
+            "stack(2, team_id, pa, made, 0D, 0D, opposing_team_id, 0D, 0D, pa, made)"
             " AS (team_id, pa, made, faced, allowed)",
         )
     )
-    past = _from_other_games(union_all([results, production]), ["games", "margin", "pa", "made", "faced", "allowed"])
-    made = _shrunk("made", "pa", TYPICAL_PRODUCTION_PER_PA, TEAM_PRIOR_PA)
-    allowed = _shrunk("allowed", "faced", TYPICAL_PRODUCTION_PER_PA, TEAM_PRIOR_PA)
-    return past.select(*TEAM_GAME, F.array(_shrunk("margin", "games", 0, TEAM_PRIOR_GAMES), made - allowed))
+    weight = _weight(pitching.ip, FULL_WEIGHT_IP)
+    control = pitching.where("ip >= 0 AND k >= 0 AND bb >= 0").select(
+        *TEAM_GAME, (pitching.ip * weight).alias("ip"), ((pitching.k - pitching.bb) * weight).alias("net_k")
+    )
+    measures = ["games", "margin", "pa", "made", "faced", "allowed", "ip", "net_k"]
+    form = F.array(
+        _shrunk("margin", "games", 0, TEAM_PRIOR_GAMES),
+        _shrunk("made", "pa", TYPICAL_PRODUCTION_PER_PA, TEAM_PRIOR_PA)
+        - _shrunk("allowed", "faced", TYPICAL_PRODUCTION_PER_PA, TEAM_PRIOR_PA),
+        _shrunk("net_k", "ip", TYPICAL_NET_K_PER_IP, TEAM_PRIOR_IP),
+    )
+    return _from_other_games(union_all([results, production, control]), measures).select(*TEAM_GAME, form)
 
 
-def home_win_chances(games: DataFrame, batting: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
+def home_win_chances(games: DataFrame, batting: DataFrame, pitching: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """Score games from ``cutoff`` on by a logistic regression on the gap in form between the two teams."""
-    form, sheet = _team_form(games, batting), games
+    form, sheet = _team_form(games, batting, pitching), games
     for side in ("home", "away"):
         key = [f"{side}_team_id", "game_id", "game_date"]
         sheet = sheet.join(form.toDF(*key, side), key)
@@ -112,7 +130,7 @@ def home_win_chances(games: DataFrame, batting: DataFrame, cutoff: date = CUTOFF
             "game_id",
             "game_date",
             "if(home_score = away_score, NULL, int(home_score > away_score)) AS home_won",
-            "array(home[0] - away[0], home[1] - away[1]) AS features",
+            "zip_with(home, away, (own, other) -> own - other) AS features",
         )
     )
     training = _training_set(examples, "home_won", cutoff)
@@ -128,13 +146,13 @@ def home_win_chances(games: DataFrame, batting: DataFrame, cutoff: date = CUTOFF
 
 
 def _strikeout_examples(lines: DataFrame, batting: DataFrame) -> DataFrame:
-    timed = lines.ip.between(0, MAX_IP)
+    weight = F.when(lines.ip >= 0, _weight(lines.ip, FULL_WEIGHT_IP))
     history = {
         "outings": F.lit(1),
         "past_k": lines.k,
-        "timed": F.when(timed, 1),
-        "timed_ip": F.when(timed, lines.ip),
-        "timed_k": F.when(timed, lines.k),
+        "timed": weight,
+        "timed_ip": weight * lines.ip,
+        "timed_k": weight * lines.k,
     }
     pitchers = totals_before(lines.withColumns(history), ["player_id"], list(history))
 
@@ -223,7 +241,7 @@ def slugging_projections(log: DataFrame, games: DataFrame, season: int = CUTOFF.
 
 def predict_home_win(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from games before 2024 the chance that the home team wins, and score all later games."""
-    return home_win_chances(*read_tables(spark, data_dir, DIM_GAMES, BATTING_LOG))
+    return home_win_chances(*read_tables(spark, data_dir, DIM_GAMES, BATTING_LOG, PITCHING_LOG))
 
 
 def forecast_pitcher_strikeouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from scorebook.operators import joins
 from scorebook.plans.facts import pitching_season_to_date
 from scorebook.schemas import BATTING_LOG, DIM_GAMES, PITCHING_LOG
 from scorebook.sources.tables import read_tables
+from scorebook.transforms.roles import BATTING, PITCHING
 from tests.builders import DAY, frame, game, line, values
 from tests.comparison import duckdb_over
 
@@ -211,7 +212,7 @@ def from_day_on(rows, day: date, *columns: str):
 
 
 def test_home_win_model_beats_the_base_rate_without_looking_ahead(spark, medium_dir):
-    games, log = read_tables(spark, medium_dir, DIM_GAMES, BATTING_LOG)
+    games, log, pitching = read_tables(spark, medium_dir, DIM_GAMES, BATTING_LOG, PITCHING_LOG)
     forecast = forecasts.predict_home_win(spark, medium_dir)
     assert values(forecast, "game_id") == values(games.where("year(game_date) >= 2024"), "game_id")
     decided = forecast.dropna(subset="home_won").toPandas()
@@ -222,7 +223,8 @@ def test_home_win_model_beats_the_base_rate_without_looking_ahead(spark, medium_
 
     assert log_loss(decided.win_probability) < log_loss((past.home_score > past.away_score).mean())
     day = decided.game_date.mode()[0]
-    tampered = forecasts.home_win_chances(from_day_on(games, day, "home_score"), from_day_on(log, day, "hits"))
+    changed = from_day_on(games, day, "home_score"), from_day_on(log, day, "hits"), from_day_on(pitching, day, "k")
+    tampered = forecasts.home_win_chances(*changed)
     so_far = F.col("game_date") <= day
     assert_unchanged(forecast.where(so_far), tampered.where(so_far), "game_id", "win_probability")
 
@@ -255,7 +257,7 @@ def test_forecasts_ignore_a_resumed_games_own_lines_of_an_earlier_date(spark, sm
 
     def forecast(game_id: int, day: date) -> list[float]:
         log = batting.union(frame(BATTING_LOG, [line(-n, game_id, day, **stats) for n in range(1, 10)]))
-        chances = forecasts.home_win_chances(games, log).where("game_id = -1")
+        chances = forecasts.home_win_chances(games, log, pitching).where("game_id = -1")
         strikeouts = forecasts.strikeout_forecasts(pitching, log).where("game_id = -1")
         return values(chances, "win_probability") + values(strikeouts, "expected_k")
 
@@ -289,6 +291,30 @@ def test_forecasts_stay_in_range_on_absurd_lines(spark, awkward_dir):
     assert strikeouts and slugging and all(0 <= value < np.inf for value in strikeouts + slugging)
 
 
+def test_very_long_lines_and_routs_count_in_forecasts_but_only_so_much(spark, small_dir):
+    games, batting, pitching = read_tables(spark, small_dir, DIM_GAMES, BATTING_LOG, PITCHING_LOG)
+    eve, teams = date(2025, 7, 17), {"home_team_id": -1, "away_team_id": -2}
+
+    def chance(margin: int = 20, at_bats: int = 0, innings: int = 0) -> float:
+        played = [game(-1, eve, home_score=margin, away_score=0, **teams), game(-2, **teams)]
+        batted = line(-1, -1, eve, team_id=-1, ab=at_bats, hits=at_bats, bb=0, doubles=0, triples=0, hr=0)
+        pitched = line(-1, -1, eve, team_id=-1, ip=float(innings), k=3 * innings, bb=0)
+        added = frame(DIM_GAMES, played), frame(BATTING_LOG, [batted]), frame(PITCHING_LOG, [pitched])
+        tables = (table.union(rows) for table, rows in zip((games, batting, pitching), added))
+        return forecasts.home_win_chances(*tables).where("game_id = -2").first().win_probability
+
+    plain, long_lines = chance(), [chance(at_bats=13), chance(innings=16)]
+    assert all(abs(changed - plain) > 1e-5 for changed in [chance(margin=30), *long_lines])
+    assert [chance(at_bats=900), chance(innings=900)] == pytest.approx(long_lines)
+
+
+def test_a_typo_in_any_count_is_suspicious(spark, small_dir):
+    batting, pitching, games = read_tables(spark, small_dir, BATTING_LOG, PITCHING_LOG, DIM_GAMES)
+    assert len(anomalies.watched_stats(BATTING)) == 11 and len(anomalies.watched_stats(PITCHING)) == 9
+    ranked = anomalies.rank_surprises(batting.union(frame(BATTING_LOG, [line(-1, -1, ab=4, lob=111)])), pitching, games)
+    assert values(ranked.where("player_id = -1"), "stat", "stat_value") == [("lob", 111)]
+
+
 def test_planted_typos_top_the_suspicious_lines_and_impossible_lines_stay_out(spark, small_dir):
     batting, pitching, games = read_tables(spark, small_dir, BATTING_LOG, PITCHING_LOG, DIM_GAMES)
     # The stored log has a typo of its own, 924 pitches, which must rank above the planted line.
