@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.codes import game_type_name
 from scorebook.functions.dates import season_of
 from scorebook.schemas import BATTING_LOG, DIM_GAMES, DIM_PLAYERS, DIM_TEAMS, DIM_VENUES, Table, typed
-from scorebook.sources.tables import read_tables, trial_warehouse
-from scorebook.sources.warehouse import Warehouse
+from scorebook.sources.files import Folder
+from scorebook.sources.scratch import scratch_folder
+from scorebook.sources.tables import read_tables
 
 GAME_SUMMARIES = Table(
     "game_summaries",
@@ -50,10 +53,23 @@ def game_summaries(
     )
 
 
+def export_table(rows: DataFrame, table: Table, location: str) -> DataFrame:
+    """Make ``<location>/<table>`` a plain Parquet dataset of just these rows, and read it back.
+
+    The rows are written aside first, so a failed export leaves the earlier one in place. A successful one takes
+    over its name, and the earlier one stays beside it as ``_before_<id>``, which Parquet readers pass over.
+    """
+    spark, export_id = rows.sparkSession, uuid4().hex
+    folder, draft = Folder(spark, location), f"_draft_{export_id}"
+    arranged = rows.hint("rebalance", table.partition_by).sortWithinPartitions(table.partition_by, *table.sort_by)
+    arranged.write.partitionBy(table.partition_by).parquet(folder / draft)
+    if folder.exists(table.name):
+        folder.move(table.name, f"_before_{export_id}")
+    folder.move(draft, table.name)
+    return spark.read.schema(table.ddl).parquet(folder / table.name).select(*table.columns)
+
+
 def game_summary_export(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Export the game summaries, a folder per season, in place of any earlier export, and read them back."""
+    """Export the games to ``<location>/game_summaries/season=YYYY`` in place of any earlier export."""
     tables = read_tables(spark, data_dir, DIM_GAMES, DIM_TEAMS, DIM_VENUES, DIM_PLAYERS, BATTING_LOG)
-    warehouse = Warehouse(spark, location) if location else trial_warehouse(spark, data_dir)
-    with warehouse.change("export") as change:
-        change.replace(GAME_SUMMARIES, game_summaries(*tables))
-    return warehouse.read(GAME_SUMMARIES)
+    return export_table(game_summaries(*tables), GAME_SUMMARIES, location or scratch_folder(spark, "export"))

@@ -56,6 +56,11 @@ class Folder:
             stream.close()
         return not self.exists(name) and self._files.rename(draft, self._path(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename something within this folder, to a name that is not taken."""
+        if self.exists(new_name) or not self._files.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"Could not rename {self / name} to {new_name}.")
+
     def make_temporary_child(self, prefix: str) -> str:
         """Make a new, uniquely named folder in this one, to be removed when the application ends."""
         name = f"{prefix}-{uuid4().hex}"

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from scorebook.plans.maintenance import compact_tables, replace_table
 from scorebook.plans.setup import adopt_tables, create_tables, table_inventory
-from scorebook.reports.exports import game_summary_export
+from scorebook.reports.exports import GAME_SUMMARIES, export_table, game_summary_export
 from scorebook.schemas import BATTING_FACT, BATTING_LOG, DIM_GAME_TYPES, DIM_GAMES, DIM_TEAMS, DIM_VENUES
 from scorebook.sources.warehouse import ConcurrentChange, Warehouse
-from tests.builders import frame, game, line, values, write_tables
+from tests.builders import frame, game, line, values, write_file, write_tables
+from tests.costs import rows_written
 
 
 def venues(**names: int):
@@ -118,7 +119,7 @@ def test_compaction_orders_each_file_and_keeps_every_line(warehouse):
     compact_tables(warehouse, [BATTING_LOG, DIM_TEAMS])
     assert values(warehouse.read(BATTING_LOG)) == before
     files = files_of(warehouse, BATTING_LOG)
-    assert [file.parent.name for file in files] == ["season=2024", "season=2025"]
+    assert [file.parts[-3:-1] for file in files] == [("season=2024", "month=5"), ("season=2025", "month=5")]
     for file in files:
         keys = [tuple(row.values()) for row in pq.ParquetFile(file).read(list(BATTING_LOG.sort_by)).to_pylist()]
         assert keys == sorted(keys)
@@ -131,6 +132,28 @@ def test_exporting_again_replaces_the_earlier_export(spark, tmp_path):
     exported = game_summary_export(spark, second, str(tmp_path / "the export"))
     assert values(exported, "game_id", "home_name", "away_name") == [(3, "", None)]
 
+    export = tmp_path / "the export" / "game_summaries"
+    assert [folder.name for folder in export.glob("*/")] == ["season=2025"]
+    with pytest.raises(Exception, match="lost the disk"):
+        export_table(exported.withColumn("game_id", F.raise_error("lost the disk") + 1), GAME_SUMMARIES, export.parent)
+    for folder in (export, export.parent):
+        assert values(spark.read.parquet(str(folder)), "game_id", "season") == [(3, 2025)]
+        assert pq.read_table(folder)["game_id"].to_pylist() == [3]
+
+
+def test_a_merge_rewrites_only_the_attached_file_that_holds_its_key(warehouse, tmp_path):
+    folder = tmp_path / "old games+100%"
+    for start in (0, 10, 20):
+        write_file(folder / f"{start}.parquet", DIM_GAMES, [game(start + number) for number in range(10)])
+    with warehouse.change("test") as change:
+        change.attach(DIM_GAMES, str(folder))
+    for game_id, expected in [(99, 1), (15, 10), (25, 10)]:
+        with rows_written(warehouse) as written:
+            merge(warehouse, DIM_GAMES, frame(DIM_GAMES, [game(game_id, innings=5)]))
+        assert written == {"dim_games": expected}
+    assert values(warehouse.read(DIM_GAMES), "game_id") == [*range(30), 99]
+    assert values(warehouse.read(DIM_GAMES).where("innings = 5"), "game_id") == [15, 25, 99]
+
 
 def test_labels_cannot_escape_the_warehouse(warehouse):
     with pytest.raises(ValueError), warehouse.change("../elsewhere"):
