@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.dates import each_day, season_of
@@ -23,7 +26,10 @@ from scorebook.transforms.lines import (
     log_lines,
     typed_lines,
 )
-from scorebook.transforms.roles import BATTING, Role
+from scorebook.transforms.roles import BATTING, ROLES, Role
+
+# Sums of doubles vary in their last digits with the order of their terms.
+NOISE = 1e-9
 
 
 def calendar_runs(games: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -99,25 +105,53 @@ def restated_seasons(boxscores: DataFrame, schedule: DataFrame, log: DataFrame,
 
 
 def stale_seasons(stored_fact: DataFrame, log: DataFrame, games: DataFrame, role: Role) -> DataFrame:
-    """The player-seasons whose stored fact rows are not what the log now gives; ``refresh_fact`` takes them."""
+    """The player-seasons whose stored fact rows are not what the log now gives; ``refresh_fact`` takes them.
+
+    A date is missing if it has no stored row, and wrong if none of its rows is right. Any row beyond the one that
+    a date should have is surplus. Innings and rates may be off by floating-point noise.
+    """
     key = [*PLAYER_SEASON, "game_date"]
-    # Rates follow from the totals. Innings are compared to a millionth, since sums of odd fractions vary.
-    totals = [F.col(name) for name, kind in role.fact.columns.items() if kind == "bigint" and name not in key]
-    figures = F.struct(*totals, *([F.round("ip", 6)] if "ip" in role.fact.columns else []))
-    current = fact_rows(counted_lines(log, games), role).select(*key, figures.alias("current"))
-    rows = stored_fact.select(*key, figures.alias("stored")).join(current, key, "full")
+    figures = [name for name in role.fact.columns if name not in key]
+
+    def agrees(name: str) -> Column:
+        stored, due = F.col("stored")[name], F.col("due")[name]
+        if role.fact.columns[name] != "double":
+            return stored.eqNullSafe(due)
+        return stored.eqNullSafe(due) | (F.abs(stored - due) <= NOISE * (1 + F.abs(due)))
+
+    current = fact_rows(counted_lines(log, games), role).select(*key, F.struct(*figures).alias("due"))
+    versions = stored_fact.groupBy(*key, F.struct(*figures).alias("stored")).agg(row_count("copies"))
+    days = (
+        versions.join(current, key, "full")
+        .groupBy(*key)
+        .agg(
+            F.zeroifnull(F.sum("copies")).alias("held"),
+            F.max(F.col("due").isNotNull().cast("int")).alias("owed"),
+            F.count_if(reduce(and_, map(agrees, figures))).alias("correct"),
+        )
+    )
     return (
-        rows.where(~rows.stored.eqNullSafe(rows.current))
+        days.where("held != owed OR correct = 0")
         .groupBy(*PLAYER_SEASON)
         .agg(
             F.min("game_date").alias("stale_from"),
-            F.count_if(rows.stored.isNull()).alias("rows_missing"),
-            F.count_if(rows.current.isNull()).alias("rows_surplus"),
-            F.count_if(rows.stored != rows.current).alias("rows_wrong"),
+            F.count_if(days.held == 0).alias("rows_missing"),
+            F.sum(F.greatest(days.held - days.owed, F.lit(0))).alias("rows_surplus"),
+            F.count_if((days.held > 0) & (days.owed > days.correct)).alias("rows_wrong"),
         )
     )
 
 
+def stale_fact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the player-seasons that need a refresh in either stored fact, those never refreshed included."""
+
+    def stale(role: Role) -> DataFrame:
+        tables = read_tables(spark, data_dir, role.fact, role.log, DIM_GAMES)
+        return stale_seasons(*tables, role).select(F.lit(role.name).alias("fact"), "*")
+
+    return union_all(map(stale, ROLES))
+
+
 def load_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days that were never loaded or still have games waiting, to plan backfills."""
     return calendar_runs(*read_tables(spark, data_dir, DIM_GAMES, SCHEDULE_FEED))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from scorebook.audits import consistency, feeds, freshness
+from scorebook.audits import consistency, constraints, feeds, freshness
 from scorebook.models import anomalies, forecasts, networks, ratings, roles, run_values, sketches, skill
-from scorebook.plans import dimensions, facts, ingest, loads, logs, maintenance, publish, quarantine, setup
+from scorebook.plans import dimensions, facts, ingest, landed, loads, logs, maintenance, publish, quarantine, setup
 from scorebook.reports import batting, careers, exports, leaders, pitching, splits, teams
 from scorebook.streaming import alerts, bursts, incremental, landing, live_dimensions, live_totals, monitoring
 
@@ -15,6 +15,7 @@ QUERIES = (
     consistency.lineup_audit,
     consistency.referential_integrity_audit,
     consistency.score_reconciliation,
+    constraints.stored_constraint_audit,
     feeds.profile_fetch_worklist,
     feeds.resolve_team_names,
     feeds.schedule_change_history,
@@ -22,6 +23,7 @@ QUERIES = (
     freshness.frozen_batting_audit,
     freshness.late_game_impact,
     freshness.load_calendar_gaps,
+    freshness.stale_fact_audit,
     logs.flatten_batting_lines,
     logs.flatten_pitching_lines,
     batting.batting_as_of_requests,
@@ -85,6 +87,7 @@ TRIALS = (
     logs.correct_pitching_lines,
     quarantine.quarantine_line_rejects,
     quarantine.quarantine_schedule_rejects,
+    landed.load_landed_files,
     loads.backfill_date_range,
     loads.daily_load,
     loads.rebuild_from_feeds,

@@ -11,13 +11,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from scorebook.audits.constraints import stored_constraint_audit
 from scorebook.catalog import JOBS
 from scorebook.operators.joins import union_all
-from scorebook.plans import facts, ingest, loads, logs, maintenance, publish, setup
+from scorebook.plans import facts, ingest, landed, loads, logs, maintenance, publish, setup
+from scorebook.reports.exports import game_summary_export
 from scorebook.schemas import BOXSCORE_FEED, FEEDS, PROFILE_FEED, REFRESH_REQUESTS, SCHEDULE_FEED
 from scorebook.session import build_session
 from scorebook.sources.database import Database
-from scorebook.sources.files import Folder
 from scorebook.sources.landing import landed_lines
 from scorebook.sources.tables import read_table, stream_reader, stream_table
 from scorebook.sources.warehouse import Warehouse
@@ -41,9 +42,12 @@ def _create(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Read new JSON Lines files into the feed tables."""
-    for feed in FEEDS:
-        if Folder(warehouse.spark, args.landing).exists(feed.name):
-            ingest.ingest_files(warehouse, args.landing, feed)
+    ingest.ingest_landing(warehouse, args.landing)
+
+
+def _load_landed(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Ingest new JSON Lines files, load all games of the feed tables, and refresh the facts that they touch."""
+    return landed.load_landing(warehouse, args.landing, args.load_date)
 
 
 def _load_day(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -52,7 +56,7 @@ def _load_day(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 
 def _backfill(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Load a range of dates. After a stop, repeat the command with the same load date to resume."""
+    """Load a range of dates. After a stop, repeat the command on any day to resume."""
     span = args.first_day, args.last_day, args.load_date
     return loads.backfill(warehouse, _feeds(warehouse, args), *span, args.days_per_step, args.refresh_facts)
 
@@ -124,6 +128,21 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     start(warehouse, args.every).awaitTermination()
 
 
+def _alerts(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """List the games whose fetches stopped during play, as far as the 'stalls' stream has seen."""
+    return alerts.current_alerts(warehouse, args.feeds or args.location)
+
+
+def _audit(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Check keys, required columns and text widths, and store the failing rows as 'constraint_faults'."""
+    return stored_constraint_audit(warehouse.spark, args.location, args.location)
+
+
+def _export(warehouse: Warehouse, args: Namespace) -> None:
+    """Export one row per game as plain Parquet, in place of the earlier export."""
+    game_summary_export(warehouse.spark, args.location, args.target)
+
+
 def _publish(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Publish the dimensions, logs and facts over JDBC."""
     database = Database(warehouse.spark, **json.loads(Path(args.connection).read_text()))
@@ -152,7 +171,7 @@ def build_parser() -> ArgumentParser:
         added.add_argument("--output", help="a new folder for the whole result as Parquet; else its start is shown")
         for day in days:
             added.add_argument(day, type=date.fromisoformat)
-        if feeds or loading:
+        if feeds:
             added.add_argument("--feeds", help="the folder with the feed tables, if not the warehouse")
         if loading:
             added.add_argument("--load-date", type=date.fromisoformat, default=date.today())
@@ -164,11 +183,13 @@ def build_parser() -> ArgumentParser:
     create.add_argument("--reset", action="store_true", help="empty the tables first")
 
     command(_ingest).add_argument("landing")
-    command(_load_day, "day", loading=True).add_argument("--refresh-facts", action="store_true")
-    backfill = command(_backfill, "first_day", "last_day", loading=True)
+    command(_load_landed, loading=True).add_argument("landing")
+    command(_load_day, "day", feeds=True, loading=True).add_argument("--refresh-facts", action="store_true")
+    backfill = command(_backfill, "first_day", "last_day", feeds=True, loading=True)
+    backfill.set_defaults(load_date=None)
     backfill.add_argument("--refresh-facts", action="store_true")
     backfill.add_argument("--days-per-step", type=int, default=loads.DAYS_PER_STEP)
-    command(_rebuild, loading=True)
+    command(_rebuild, feeds=True, loading=True)
     correct = command(_correct, "first_day", "last_day", feeds=True)
     correct.add_argument("--only-missing", action="store_true", help="add missing lines, but change no stored one")
 
@@ -184,6 +205,9 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--every", help="such as '5 minutes'; without it the job stops once it has caught up")
     stream.add_argument("--batch-bytes", type=int)
 
+    command(_alerts, feeds=True)
+    command(_audit)
+    command(_export).add_argument("target")
     command(_publish).add_argument("connection", help='a JSON file such as {"url": ..., "properties": {...}}')
     command(_sql).add_argument("query")
     command(_run).add_argument("job", choices=sorted(JOBS), metavar="job")

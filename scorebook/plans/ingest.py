@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from scorebook.functions.parsing import is_blank, read_count
 from scorebook.operators.execution import cached, together
 from scorebook.operators.joins import union_all
-from scorebook.schemas import BOXSCORE, LANDED_LINES, PROFILE, QUARANTINE, SCHEDULE, Feed
+from scorebook.schemas import BOXSCORE, FEEDS, LANDED_LINES, PROFILE, QUARANTINE, SCHEDULE, Feed
+from scorebook.sources.files import Folder
 from scorebook.sources.landing import landed_lines, restore_landing, with_record
 from scorebook.sources.scratch import scratch_folder
 from scorebook.sources.tables import read_table, trial_warehouse
@@ -40,6 +41,13 @@ def ingest_files(warehouse: Warehouse, landing: str, feed: Feed) -> None:
     start_changes(lines, warehouse, f"ingest_{feed.name}", partial(store_lines, feed=feed)).awaitTermination()
 
 
+def ingest_landing(warehouse: Warehouse, landing: str) -> None:
+    """Ingest every feed that has a folder in the landing folder."""
+    for feed in FEEDS:
+        if Folder(warehouse.spark, landing).exists(feed.name):
+            ingest_files(warehouse, landing, feed)
+
+
 def _ingest_archive(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """Ingest the archived lines as files; return the stored records and, as ``corrupt_text``, the rest."""
     landing = scratch_folder(spark, "landing")

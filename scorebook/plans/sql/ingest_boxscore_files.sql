@@ -1,23 +1,6 @@
 WITH
 -- include: landed_records
-lists AS (
-    SELECT line_id, unnest([1, 2, 3, 4]) AS slot,
-           unnest(json_extract(document, ['$.homeBatters', '$.awayBatters', '$.homePitchers', '$.awayPitchers']))
-               AS side
-    FROM landed_records WHERE feed = 'boxscore'
-),
-elements AS (
-    SELECT line_id, slot, generate_subscripts(items, 1) AS place, unnest(items) AS item
-    FROM (SELECT *, json_extract(side, '$[*]') AS items FROM lists)
-),
-ill_typed AS (
-    SELECT line_id FROM lists WHERE json_type(side) NOT IN ('NULL', 'ARRAY')
-    UNION
-    SELECT line_id FROM elements
-    WHERE json_type(item) NOT IN ('NULL', 'OBJECT')
-       OR json_type(item, '$.personId') <> 'NULL'
-          AND try_cast(regexp_extract(json_extract(item, '$.personId')::VARCHAR, '^-?[0-9]+$') AS BIGINT) IS NULL
-),
+-- include: landed_boxscores
 totals AS (
     SELECT line_id, sum(value) FILTER (slot <= 2) AS hits, sum(value) FILTER (slot > 2) AS pitches
     FROM (SELECT *, try_cast(regexp_extract(if(slot <= 2, item ->> 'h', item ->> 'p'),
@@ -27,13 +10,9 @@ totals AS (
 lengths AS (
     SELECT line_id, list(if(json_type(side) = 'ARRAY', json_array_length(side)::INT, NULL) ORDER BY slot) AS sizes
     FROM lists GROUP BY line_id
-),
-checked AS (
-    SELECT *, id IS NOT NULL AND fetched_at IS NOT NULL AND line_id NOT IN (FROM ill_typed) AS good
-    FROM landed_records WHERE feed = 'boxscore' AND trim(payload, ' ') <> ''
 )
 SELECT id AS game_id, fetched_at, sizes[1] AS home_batters, sizes[2] AS away_batters, sizes[3] AS home_pitchers,
        sizes[4] AS away_pitchers, coalesce(hits, 0)::BIGINT AS hits, coalesce(pitches, 0)::BIGINT AS pitches
-FROM checked JOIN lengths USING (line_id) LEFT JOIN totals USING (line_id) WHERE good
+FROM checked_boxscores JOIN lengths USING (line_id) LEFT JOIN totals USING (line_id) WHERE good
 UNION ALL BY NAME
-SELECT payload AS corrupt_text FROM checked WHERE NOT good
+SELECT payload AS corrupt_text FROM checked_boxscores WHERE NOT good

@@ -131,6 +131,26 @@ def test_stale_seasons_are_found_and_a_refresh_of_them_leaves_none(outdated):
     assert stale().isEmpty()
 
 
+def test_a_pitching_refresh_replaces_the_requested_season_alone(warehouse):
+    with warehouse.change("test") as change:
+        change.append(PITCHING.log, frame(PITCHING.log, PITCHED))
+        change.append(DIM_GAMES, frame(DIM_GAMES, GAMES))
+        stale = [{"player_id": player, "season": 2025, "game_date": date(2025, 1, 1), "ip": 99.0} for player in (20, 21)]
+        change.append(PITCHING.fact, frame(PITCHING.fact, stale))
+        refresh_fact(change, PITCHING, frame(REFRESH_REQUESTS, [{"player_id": 20, "season": 2025}]))
+    refreshed = values(warehouse.read(PITCHING.fact), "player_id", "ip", "k")
+    assert refreshed == [(20, 5.2, 7), (20, 9.4, 13), (21, 99.0, None)]
+
+
+def test_doubled_rows_and_wrong_rates_are_stale_but_noise_is_not():
+    log, games = frame(PITCHING.log, PITCHED), frame(DIM_GAMES, GAMES)
+    fresh = pitching_fact(counted_lines(log, games)).orderBy("player_id", "game_date")
+    first, second, third, fourth = (row.asDict() for row in fresh.collect())
+    stored = [first | {"ip": 5.200000000000001}, second, second | {"k": 0}, third | {"era": 0.0}, fourth]
+    stale = stale_seasons(frame(PITCHING.fact, stored), log, games, PITCHING)
+    assert values(stale) == [(20, 2025, second["game_date"], 0, 1, 0), (21, 2025, third["game_date"], 0, 0, 1)]
+
+
 def test_a_request_without_lines_deletes_even_a_whole_season_and_repeats_change_nothing(outdated):
     asked = [(10, 2024), (10, 2024), (11, 2025), (10, None), (None, 2025), (10, 20244), (404, 2025)]
     requests = frame(REFRESH_REQUESTS, [{"player_id": player, "season": season} for player, season in asked])

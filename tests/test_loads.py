@@ -1,10 +1,15 @@
 from __future__ import annotations
 
+import json
 from datetime import date, timedelta
+from types import SimpleNamespace
 
 import pytest
 
+from scorebook.operators.latest import latest_fetch
 from scorebook.plans import loads
+from scorebook.plans.facts import refresh_fact_after_corrections
+from scorebook.plans.landed import load_landing
 from scorebook.plans.loads import Feeds, backfill, load_day
 from scorebook.plans.logs import append_missing_lines, append_sides, correct_lines
 from scorebook.plans.setup import create_tables
@@ -16,13 +21,16 @@ from scorebook.schemas import (
     DIM_VENUES,
     LOADED_TABLES,
     PROFILE_FEED,
+    QUARANTINE,
     REJECTS,
     SCHEDULE_FEED,
 )
 from scorebook.sources.warehouse import Warehouse
-from scorebook.transforms.games import latest_games
+from scorebook.transforms.games import games_ever_dated, latest_games
 from scorebook.transforms.roles import BATTING, PITCHING
-from tests.builders import DAY, HEADER, at, boxscore, frame, game, line, profile, schedule, side, values
+from tests.builders import DAY, HEADER, at, boxscore, frame, game, line, profile, schedule, side, values, write_tables
+from tests.costs import plan_of, rows_written
+from tests.settings import NO_BROADCAST, overridden
 
 LOAD_DATE = date(2025, 7, 31)
 
@@ -172,6 +180,117 @@ def test_a_reset_makes_an_unfinished_backfill_start_over(warehouse, monkeypatch)
     assert values(warehouse.read(DIM_GAMES), "game_id") == [1, 2]
 
 
+def test_a_backfill_with_default_arguments_resumes_on_a_later_day(spark, warehouse, tmp_path, monkeypatch):
+    def on(day: date, target: Warehouse):
+        monkeypatch.setattr(loads, "date", SimpleNamespace(today=lambda: day, fromordinal=date.fromordinal))
+        return values(backfill(target, fetched, date(2025, 1, 1), date(2025, 6, 30)))
+
+    schedules = [schedule(1, game_date="2025-02-01"), schedule(2, game_date="2025-06-01", home_id=3)]
+    fetched = feeds(schedules, [boxscore(number, away_batters=side(20, None)) for number in (1, 2)])
+    report = on(LOAD_DATE, warehouse)
+
+    resumed, steps = Warehouse(spark, str(tmp_path / "resumed")), iter([loads.store_games, stop])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(loads, "store_games", lambda *arguments: next(steps)(*arguments))
+        on(LOAD_DATE, resumed)
+    assert values(resumed.read(DIM_GAMES), "game_id") == [1]
+    for days_later in (1, 2):
+        assert on(LOAD_DATE + timedelta(days_later), resumed) == report
+        assert contents(resumed) == contents(warehouse)
+
+
+def test_the_latest_record_moves_games_into_and_out_of_the_day(warehouse):
+    moved_in = [schedule(1, game_date="2025-07-17"), schedule(1, fetched_at=at(9), game_date=f" {DAY} ")]
+    moved_out = [schedule(2), schedule(2, fetched_at=at(9), game_date="2025-07-19")]
+    unreadable = [schedule(3), schedule(3, fetched_at=at(9), game_date=f"{DAY}?")]
+    report = load(warehouse, [*moved_in, *moved_out, *unreadable], [boxscore(number) for number in (1, 2, 3)])
+    assert values(report, "game_id") == values(warehouse.read(DIM_GAMES), "game_id") == [1]
+
+
+def test_only_the_games_and_players_of_the_day_are_shuffled(spark, warehouse, tmp_path, monkeypatch):
+    data_dir = write_tables(
+        tmp_path / "feeds",
+        schedule_feed=[schedule(number, game_date=str(DAY + timedelta(number % 50))) for number in range(100)],
+        boxscore_feed=[boxscore(number) for number in range(100)],
+        profile_feed=[profile(number) for number in range(100)],
+    )
+    reduced = []
+
+    def spy(feed, id_column):
+        reduced.append(values(feed, id_column))
+        assert "BroadcastHashJoin" in plan_of(feed).partition("Exchange")[0]
+        return latest_fetch(feed, id_column)
+
+    for module in ("games", "lines", "players"):
+        monkeypatch.setattr(f"scorebook.transforms.{module}.latest_fetch", spy)
+    with overridden(spark, NO_BROADCAST):
+        load_day(warehouse, Feeds.read(spark, data_dir), DAY, LOAD_DATE)
+    assert reduced == [[0, 50], [0, 50], [10, 11, 12, 20, 21, 22]]
+    assert f"StringContains(game_date,{DAY})" in plan_of(games_ever_dated(Feeds.read(spark, data_dir)[0], DAY, DAY))
+
+
+@pytest.fixture(params=[1, 3], ids=["unbucketed", "bucketed"])
+def midseason(request, spark, tmp_path) -> Warehouse:
+    """Everything loaded for one game on the first of April, May, June and July."""
+    warehouse = Warehouse(spark, str(tmp_path), request.param)
+    schedules = [schedule(month, game_date=f"2025-0{month}-01") for month in range(4, 8)]
+    loads.load_everything(warehouse, feeds(schedules, [*map(boxscore, range(4, 8))], [profile(10)]), LOAD_DATE)
+    return warehouse
+
+
+def test_the_newest_day_is_only_appended_and_a_late_game_restates_what_follows_it(midseason):
+    def load_game(number: int, day: date) -> dict:
+        with rows_written(midseason) as written:
+            fetched = feeds([schedule(number, game_date=str(day))], [boxscore(number)], [profile(10)])
+            load_day(midseason, fetched, day, LOAD_DATE, refresh_facts=True)
+        return written
+
+    own = {"dim_games": 1, "dim_teams": 2, "dim_venues": 1, "batting_log": 4, "pitching_log": 2}
+    assert load_game(8, DAY) == own | {"batting_fact": 4, "pitching_fact": 2}
+    assert load_game(9, date(2025, 5, 20)) == own | {"batting_fact": 4 * 4, "pitching_fact": 4 * 2}
+    totals = values(midseason.read(BATTING.fact).where("player_id = 10"), "game_date", "games_played", "hits")
+    assert [(day.month, *counts) for day, *counts in totals] == [
+        (month, games, games) for games, month in enumerate([4, 5, 5, 6, 7, 7], 1)
+    ]
+
+
+def test_correcting_one_line_rewrites_its_month_of_the_log_and_the_fact_from_there_on(midseason):
+    fetched = feeds([schedule(6, game_date="2025-06-01")], [boxscore(6, home_pitchers=side(12, p="99"))])
+    with rows_written(midseason) as written, midseason.change("test") as change:
+        corrected = correct_lines(change, PITCHING, fetched.boxscores_of(latest_games(fetched.schedule)))
+        refresh_fact_after_corrections(change, PITCHING, corrected)
+    assert written["pitching_log"] == 2 and written["pitching_fact"] <= 4
+    assert values(midseason.read(PITCHING.fact).where("player_id = 12"), "pitches") == [70, 140, 239, 309]
+
+
+def test_landed_files_reach_the_facts_and_loading_them_twice_changes_nothing(warehouse, tmp_path):
+    fetch = {"fetched_at": "2025-07-18T12:00:00Z"}
+    batters = [{}, {"personId": 10, "ab": 4, "h": "2", "bb": 0, "doubles": 0, "triples": 0, "hr": 0}, {}]
+    records = {
+        "schedule": schedule(2) | fetch,
+        "boxscore": {"game_id": 2, "homeBatters": batters} | fetch,
+        "profile": profile(10) | fetch,
+    }
+    for feed, record in records.items():
+        (tmp_path / "landing" / feed).mkdir(parents=True)
+        # The last line is deliberately cut off.
+        (tmp_path / "landing" / feed / "a.jsonl").write_text(f"{json.dumps(record)}\n" * 2 + '{"game_id')
+    stale = [{"player_id": player, "season": 2025, "game_date": date(2025, 1, 1), "hits": 99} for player in (10, 11)]
+    with warehouse.change("adopt") as change:
+        change.append(DIM_GAMES, frame(DIM_GAMES, [game(1)]))
+        change.append(BATTING.log, frame(BATTING.log, [line(10, 1, date(2025, 4, 1), ab=4, hits=0)]))
+        change.append(BATTING.fact, frame(BATTING.fact, stale))
+
+    states = []
+    for _ in range(2):
+        report = load_landing(warehouse, str(tmp_path / "landing"), LOAD_DATE)
+        assert values(report) == [("batting", 10, 2025, DAY, 2, 2, 0.5, None, 2)]
+        states.append(contents(warehouse, (*LOADED_TABLES, REJECTS, QUARANTINE, BATTING.fact)))
+    assert states[0] == states[1]
+    assert [len(states[0][name]) for name in ("dim_players", "rejects", "quarantine")] == [1, 1, 3]
+    assert values(warehouse.read(BATTING.fact), "player_id", "hits") == [(10, 0), (10, 2), (11, 99)]
+
+
 def apply(warehouse, step, role, *boxscores: dict):
     fetched = feeds([schedule(1)], list(boxscores))
     with warehouse.change("test") as change:
