@@ -21,39 +21,33 @@ from scorebook.transforms.facts import batting_fact, counted_lines, lines_of
 from scorebook.transforms.players import player_lists
 from tests.builders import boxscore, frame, game, line, schedule, side, values, write_tables
 from tests.comparison import assert_matches_definition, assert_same_table, duckdb_over
+from tests.costs import eager_plans, plan_of
 from tests.settings import NO_BROADCAST, TINY_PARTITIONS, overridden
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows: DataFrame) -> str:
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
-def test_one_player_season_is_filtered_and_pruned_at_the_scan(spark, small_dir, plan_of):
+def test_one_player_season_is_filtered_and_pruned_at_the_scan(spark, small_dir):
     log, games = read_tables(spark, small_dir, BATTING_LOG, DIM_GAMES)
     plan = plan_of(batting_fact(counted_lines(lines_of(log, 7, 2024), games)))
     assert "EqualTo(player_id,7)" in plan and "GreaterThanOrEqual(game_date,2024-01-01)" in plan
     assert "ReadSchema: struct<game_id:bigint>" in plan and "field_position" not in plan
 
 
-def test_listing_players_reads_only_their_ids(spark, small_dir, plan_of):
+def test_listing_players_reads_only_their_ids(spark, small_dir):
     plan = plan_of(player_lists(*read_tables(spark, small_dir, BOXSCORE_FEED)))
     assert plan.count("array<struct<person_id:bigint>>") == 4
 
 
 @pytest.mark.parametrize("job", [job for job in QUERIES if has_sql_definition(job)])
-def test_no_query_needs_all_pairs_python_or_one_window_for_everything(spark, small_dir, plan_of, job):
-    with overridden(spark, NO_BROADCAST):
-        plan = plan_of(job(spark, small_dir))
+def test_no_query_needs_all_pairs_python_or_one_window_for_everything(spark, small_dir, job):
+    with overridden(spark, NO_BROADCAST), eager_plans(spark) as steps:
+        result = plan_of(job(spark, small_dir))
+    plan = "".join([*steps, result])
+    assert small_dir in plan
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan)
     assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plan)
 
 
-def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark, plan_of):
+def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark):
     rows = spark.range(0, 300_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     table = spark.range(4000).groupBy(F.floor(F.col("id") / 2).alias("key")).count()
     with overridden(spark, TINY_PARTITIONS):
