@@ -2,16 +2,12 @@
 
 Pages are sorted by host and URL path, in blocks of equal size, so a huge host crowds no task. Neighbours exchange
 only hashes of their lines, and what their longest common subsequence holds is the site's template.
-
-Differencing alone fails in two ways, and the page's markup settles both. Articles share lines too, or are copied
-whole, so shared lines that are set like the article's own prose are spared. And adverts, comments and some menus
-differ on every page, so lines that the markup names as such go even if they are not shared.
+That is deleted, with the two corrections that ``article`` describes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Iterator
 from os.path import commonprefix
 from zlib import crc32
 
@@ -21,15 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from scorebook.llm.article import main_lines
 from scorebook.llm.corpus import long_id, one_row_per_id, read_corpus, readable, save_result, working_tables
-from scorebook.llm.markup import HEADINGS, PROSE, Element, Outline
+from scorebook.llm.markup import Outline
 from scorebook.llm.text import chunks
 from scorebook.operators.joins import lookup
 from scorebook.operators.sequences import with_previous
 
 _HOST_AND_PATH = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
-# What a shared line counts for, against one of the page's own, in the search for the article.
-_SHARED_WEIGHT = 0.05
 _ALIGNED = pa.schema(
     {"page_id": pa.int64(), "differs": pa.bool_(), "nearness": pa.int64(), "shared": pa.list_(pa.int32())}
 )
@@ -68,71 +63,6 @@ def common_subsequence(left: np.ndarray, right: np.ndarray) -> list[tuple[int, i
     return sorted(pairs)
 
 
-def _furniture(outline: Outline) -> set[Element]:
-    """The blocks that are marked as furniture or lie in such a block.
-
-    A wrapper around the main element, or around the headline and most of the text, is none whatever it is called.
-    A header is, except for the headings in an article's own.
-    """
-    chars = [0, *accumulate(line.unlinked_chars for line in outline.lines)]
-    headlines = [0, *accumulate(line.block.tag == "h1" for line in outline.lines)]
-    main = next((block for block in outline.blocks if block.tag == "main" and block.lines), None)
-    furniture, in_article, in_header = set(), set(), set()
-    for block in outline.blocks:
-        start, end = block.first_line, block.last_line
-        holds_most = headlines[end] > headlines[start] and 2 * (chars[end] - chars[start]) > chars[-1]
-        is_wrapper = holds_most or (main is not None and start <= main.first_line and main.last_line <= end)
-        if block.tag in ("article", "main") or block.parent in in_article:
-            in_article.add(block)
-        if block.tag == "header" or block.parent in in_header:
-            in_header.add(block)
-        if block.parent in furniture or (block.is_furniture and not is_wrapper):
-            furniture.add(block)
-    return furniture | {block for block in in_header if block not in in_article or block.tag not in HEADINGS}
-
-
-def _article(outline: Outline, weights: Sequence[float]) -> Element:
-    """The block in which the page's own text lies: its heaviest article, or else what surrounds its headline."""
-    so_far = [0, *accumulate(weights)]
-    weight = {block: so_far[block.last_line] - so_far[block.first_line] for block in outline.blocks}
-    articles = [block for block in outline.blocks if block.tag == "article" and weight[block]]
-    headlines = [block for block in outline.blocks if block.tag == "h1" and weight[block]]
-    around = [max(headlines, key=weight.get)] if headlines else []
-    while around and around[-1].parent:
-        around.append(around[-1].parent)
-    if titled := [block for block in around if block.tag == "article"]:
-        return titled[0]
-    if articles and 3 * weight[heaviest := max(articles, key=weight.get)] >= so_far[-1]:
-        return heaviest
-    for block in around:
-        if 3 * (weight[block] - weight[around[0]]) >= so_far[-1] - weight[around[0]] and block.tag not in PROSE:
-            return block
-    return next(block for block in reversed(outline.blocks) if weight[block] == so_far[-1] and block.tag not in PROSE)
-
-
-def main_lines(outline: Outline, shared: set[int]) -> list[str]:
-    """The article's lines, given the numbers of the lines that the page shares with its neighbour."""
-    lines, furniture = outline.lines, _furniture(outline)
-    weights = [
-        0 if line.block in furniture else (line.unlinked_chars + 1) * (_SHARED_WEIGHT if number in shared else 1)
-        for number, line in enumerate(lines)
-    ]
-    article = _article(outline, weights)
-    inside = [number for number in article.lines if weights[number]]
-    spared = set()
-    if article.tag not in ("", "html", "body"):
-        spared = {(lines[number].block.tag, lines[number].block.classes) for number in inside if number not in shared}
-        spared |= {(tag, "") for tag in PROSE}
-
-    def stays(number: int) -> bool:
-        block = lines[number].block
-        if number in shared and not shared.issuperset(inside):
-            return (block.tag, block.classes) in spared or (bool(spared) and block.tag in HEADINGS)
-        return bool(spared) or lines[number].unlinked_chars > 0
-
-    return [lines[number].text for number in inside if stays(number)]
-
-
 def _line_hashes(pages: DataFrame) -> DataFrame:
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html"):

@@ -13,9 +13,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from scorebook.llm.article import main_lines
 from scorebook.llm.corpus import read_corpus
 from scorebook.llm.markup import Outline
-from scorebook.llm.pages import common_subsequence, extract_main_text, main_lines, page_main_texts
+from scorebook.llm.pages import common_subsequence, extract_main_text, page_main_texts
 from tests.builders import frame, values
 from tests.llm.samples import prose
 
@@ -54,6 +55,10 @@ def test_the_common_subsequence_is_a_longest_one(left, right):
         ('<div class="has-sidebar"><h1>a</h1><p>b c d</p><div id="sidebar">e</div></div>', ["a", "b c d"]),
         ('<article>a</article><div class="comments"><article>b c d e f g</article></div>', ["a"]),
         ("<div>x</div><div><h1>a</h1><div><p>b c d</p><p><a>e</a></p></div></div><div>y</div>", ["a", "b c d", "e"]),
+        ("<table><tr><td><p>x<p>y<td><h1>a</h1><p>b c d</table>", ["a", "b c d"]),
+        ("<h1>a</h1><section><h2>b</h2><p>c c c</p></section><section><p>d<p>e</section>x", ["a", "b", "c c c", *"de"]),
+        ("<div><h1>a</h1><p>b c</p></div><div><div><p>Ann</p><p>a longer comment</p></div></div>", ["a", "b c"]),
+        ("<div><h1>a</h1><ul><li>b<li>c</ul><ul><li><a>x</a><li><a>y</a></ul></div>", list("abc")),
         ("<p>cut off <a hre", ["cut off"]),
     ],
 )
