@@ -25,7 +25,7 @@ from scorebook.operators.joins import lookup, union_all
 from scorebook.operators.sequences import with_total_before
 
 MIN_MATCH = 4
-MIN_COVERAGE = 0.6
+MIN_COVERAGE = 0.5
 BLOCK_BYTES = 16 * 2**20
 
 _SIEVE_BITS = 22
