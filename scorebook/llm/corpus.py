@@ -15,6 +15,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 Save = Callable[[DataFrame], DataFrame]
 
+_ROW_GROUP_BYTES = 16 * 2**20
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,16 +49,23 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return rows.groupBy(key).agg(winner.alias("row")).select("row.*")
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table and read it back. Nothing depends on the shuffles that made it, so Spark may free them."""
-    spark = rows.sparkSession
-    previous = spark.conf.get(_FREE_SHUFFLE_FILES)
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove a query's shuffle files when it ends, rather than at some later garbage collection."""
+    was_off = spark.conf.get(_FREE_SHUFFLE_FILES) == "false"
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        rows.write.option("parquet.block.size", 2**24).parquet(path, compression="zstd")
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, previous)
-    return spark.read.schema(rows.schema).parquet(path)
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLE_FILES, "false")
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it back, so that nothing depends any more on the shuffles that made it."""
+    with _freeing_shuffle_files(rows.sparkSession):
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def save_result(rows: DataFrame) -> DataFrame:
