@@ -58,11 +58,11 @@ def _containers(outline: Outline) -> list[Element]:
 
 def _article_lines(outline: Outline, containers: Sequence[Element], weights: Sequence[float]) -> range:
     """The article element, or else the heaviest container with its headline and any further sections like it."""
-    held, bonus = Counter(), {}
+    held, titles, bonus = Counter(), Counter(), {}
     for line, container, weight in zip(outline.lines, containers, weights):
-        held[container] += 0 if line.block.tag in HEADINGS else weight
+        (titles if line.block.tag in HEADINGS else held)[container] += weight
         bonus[container] = max(bonus.get(container, 1), _TITLE_BONUS.get(line.block.tag, 1) if weight else 1)
-    core = max(held, key=lambda container: (held[container] * bonus[container], bonus[container]))
+    core = max(bonus, key=lambda container: held[container] * bonus[container] + titles[container])
 
     so_far = [0, *accumulate(weights)]
     articles = (block for block in outline.blocks if block.tag == "article")
