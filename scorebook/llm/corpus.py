@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.sources.files import Folder
 from scorebook.sources.scratch import scratch_folder, short_lived_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -20,7 +21,10 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    """Read a table. One too small for the scan to keep all cores busy is spread over them."""
+    path, cores = f"{data_dir}/{table}.parquet", spark.sparkContext.defaultParallelism
+    rows, megabytes = spark.read.parquet(path), Folder(spark, path).size() // 2**20
+    return rows.repartition(min(megabytes, cores)) if 1 < megabytes < 4 * cores else rows
 
 
 def readable(column: str = "text") -> Column:
