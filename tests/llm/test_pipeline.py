@@ -53,7 +53,7 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, data_dir, name, stage)
     result = stage(spark, with_labels(ODD_ROWS), data_dir)
     assert name == "packing" or result.columns == list(DOCUMENT_COLUMNS)
     dropped = {
-        "language_id": {-(2**63), -7, 9001},
+        "language_id": {-(2**63), -7, 9001, 9003},
         "line_dedup": {None, 2**63 - 1},
         "near_dedup": {None, 2**63 - 1},
         "decontamination": {None},
