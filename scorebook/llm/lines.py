@@ -30,7 +30,7 @@ from scorebook.llm.arrays import (
     slices_by_weight,
     unpack,
 )
-from scorebook.llm.clusters import needed_overlap, prefix_lengths
+from scorebook.llm.clusters import prefix_lengths
 from scorebook.llm.corpus import Save, long_id, one_row_per_id, read_corpus, save_result, working_tables
 from scorebook.llm.tally import Tally, bucketed, map_with_tally, share_count
 from scorebook.llm.text import Texts, chunks
@@ -43,7 +43,10 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _LINE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
 _BUCKET_BYTES = 8 * 2**20
-_PAIRS_AT_ONCE = 2**18
+_PAIRS_AT_ONCE = 2**16
+_SIEVE_SLOTS = 2**21
+# The top bits of a word's hash give way to its frequency, so that sorting a line puts its rarest words first.
+_HASH_BITS, _STEPS_PER_DOUBLING = np.uint64(54), 16
 
 # ``room`` counts a line's words from this one on: the most it can share with a line that it first meets here.
 _PREFIX_WORD = np.dtype([("word", "u8"), ("room", "u4"), ("slices", "u4")])
@@ -63,28 +66,34 @@ def _word_hashes(chunk: pa.RecordBatch) -> tuple[np.ndarray, None]:
 
 def _bitmaps(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each word flips one of 128 bits, so two bitmaps differ in at most as many bits as their sets in words."""
-    flips = np.zeros((len(words), 2), np.uint64)
-    flips[np.arange(len(words)), (words >> np.uint64(63)).view(np.int64)] = np.uint64(1) << (words & np.uint64(63))
-    return np.bitwise_xor.reduceat(flips, bounds[:-1])
+    flips, half = np.uint64(1) << (words & np.uint64(63)), words >> np.uint64(6) & np.uint64(1)
+    both, upper = (np.bitwise_xor.reduceat(bits, bounds[:-1]) for bits in (flips, flips * half))
+    return np.column_stack([both ^ upper, upper])
 
 
 def _signatures(docs: DataFrame, percent: int, slice_lines: int) -> DataFrame:
-    """One row for each line with a word: the ``digest``, ``size``, ``bitmap`` and ``prefix`` of its set of words."""
+    """One row for each line with a word: the ``digest``, ``size``, ``bitmap`` and ``prefix`` of its set of words.
+
+    It is ``sliced`` if a word of its prefix is so frequent that its list has several slices.
+    """
 
     def describe(chunk: pa.RecordBatch, tally: Tally) -> pa.RecordBatch:
         texts = Texts(pc.ascii_lower(chunk["text"]))
         tokens, lines = texts.tokens(), texts.lines()
         words_so_far = np.searchsorted(tokens.starts, lines.ends)
         filled = np.flatnonzero(np.diff(words_so_far, prepend=0))
-        words, bounds = as_sets(texts.hashes(tokens), np.append(0, words_so_far[filled]))
-        sizes, counts, rows = np.diff(bounds), tally.count(words), owners_of(lines.bounds)[filled]
+        hashes = texts.hashes(tokens)
+        frequencies = (np.log2(tally.count(hashes)) * _STEPS_PER_DOUBLING + 0.5).astype(np.int64).view(np.uint64)
+        ranked = frequencies << _HASH_BITS | hashes >> (64 - _HASH_BITS)
+        words, bounds = as_sets(ranked, np.append(0, words_so_far[filled]))
+        sizes, rows = np.diff(bounds), owners_of(lines.bounds)[filled]
 
         lengths = prefix_lengths(sizes, percent)
-        rarest = np.argsort(owners_of(bounds) << 32 | counts, kind="stable")[ranges(bounds[:-1], lengths)]
-        prefix = np.empty(len(rarest), _PREFIX_WORD)
-        prefix["word"], prefix["slices"] = words[rarest], -(-counts[rarest] // slice_lines)
+        rarest, prefix_bounds = words[ranges(bounds[:-1], lengths)], bounds_of(lengths)
+        counts = np.exp2((rarest >> _HASH_BITS) / _STEPS_PER_DOUBLING).round()
+        prefix, shared = np.empty(len(rarest), _PREFIX_WORD), counts > 1
+        prefix["word"], prefix["slices"] = rarest, np.ceil(counts / slice_lines)
         prefix["room"] = sizes.repeat(lengths) - ranges(0, lengths)
-        shared = counts[rarest] > 1
         return pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].to_numpy()[rows],
@@ -92,28 +101,32 @@ def _signatures(docs: DataFrame, percent: int, slice_lines: int) -> DataFrame:
                 "digest": digests(words, bounds),
                 "size": sizes,
                 "bitmap": pack(_bitmaps(words, bounds).ravel(), 2 * np.arange(len(bounds))),
-                "prefix": pack(prefix[shared], bounds_of(shared)[bounds_of(lengths)]),
+                "prefix": pack(prefix[shared], bounds_of(shared)[prefix_bounds]),
+                "sliced": prefix["slices"][prefix_bounds[1:] - 1] > 1,
             }
         )
 
-    schema = "doc_id long, line_no long, digest binary, size long, bitmap binary, prefix binary"
+    schema = "doc_id long, line_no long, digest binary, size long, bitmap binary, prefix binary, sliced boolean"
     return map_with_tally(docs, _word_hashes, describe, schema)
 
 
-def _entries(chunk: pa.RecordBatch, exhaustive: bool) -> tuple[np.ndarray, np.ndarray]:
-    """An entry for each prefix word in the one slice of its list that the line falls in, and that slice's key.
+def _entries(chunk: pa.RecordBatch, sieve: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The entries for the words of the lines' prefixes, and the key of each one's slice of a list.
 
-    At first all entries probe. In the exhaustive search only lines ``in_doubt`` do, and in every slice.
+    At first a line probes, and is indexed in, the one slice that it falls in. In the exhaustive search, which has
+    a ``sieve``, only the words that pass it are indexed, and only lines ``in_doubt`` probe, but in every slice.
     """
     prefix, bounds = unpack(chunk["prefix"], _PREFIX_WORD)
-    rows, words = owners_of(bounds), np.arange(len(prefix))
+    rows, words, copies = owners_of(bounds), np.arange(len(prefix)), np.zeros(len(prefix), np.int64)
     doc_ids, line_nos = (chunk[name].to_numpy() for name in _LINE)
-    slices = (mix(mix(doc_ids) + mix(line_nos))[rows] % prefix["slices"]).view(np.int64)
-    roles = np.full(len(words), _INDEXED if exhaustive else _INDEXED | _PROBES)
-    if exhaustive:
-        copies = prefix["slices"].astype(np.int64) * np.array(chunk["in_doubt"])[rows]
-        words, slices = np.append(words, words.repeat(copies)), np.append(slices, ranges(0, copies))
-        rows, roles = rows[words], np.append(roles, np.full(copies.sum(), _PROBES))
+    if sieve is not None:
+        copies += prefix["slices"] * np.array(chunk["in_doubt"])[rows]
+        words = np.flatnonzero(sieve[prefix["word"] % _SIEVE_SLOTS] & (copies == 0))
+    own_slices = mix(mix(doc_ids) + line_nos.view(np.uint64))[rows[words]] % prefix["slices"][words]
+    roles = np.repeat([_INDEXED | _PROBES if sieve is None else _INDEXED, _PROBES], [len(words), copies.sum()])
+    slices = np.append(own_slices.view(np.int64), ranges(0, copies))
+    words = np.append(words, owners_of(bounds_of(copies)))
+    rows = rows[words]
     entries = np.empty(len(words), _ENTRY)
     entries["room"], entries["role"], entries["size"] = prefix["room"][words], roles, chunk["size"].to_numpy()[rows]
     entries["doc_id"], entries["line_no"] = doc_ids[rows], line_nos[rows]
@@ -127,29 +140,31 @@ class _Lists:
     def __init__(self, entries: np.ndarray, percent: int):
         keys = entries["list"].astype(np.int64) << 31 | entries["size"]
         order = np.lexsort((entries["line_no"], entries["doc_id"], keys))
-        self.keys, self.bits, self.percent = keys[order], entries["bits"][order], percent
-        self.rooms, self.sizes, self.doc_ids, self.line_nos, self.roles = (
-            entries[name][order].astype(np.int64) for name in ("room", "size", "doc_id", "line_no", "role")
+        self.keys, self.bits, self.percent = keys[order], [half.copy()[order] for half in entries["bits"].T], percent
+        rooms, self.sizes, self.doc_ids, self.line_nos, self.roles = (
+            entries[name].astype(np.int64)[order] for name in ("room", "size", "doc_id", "line_no", "role")
         )
+        # The length filter bounds a partner's size from below, and the positional filter from above.
+        self.smallest, self.largest = -(-percent * self.sizes // 100), rooms * (100 + percent) // percent - self.sizes
 
     def _passes(self, probes: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The pairs, by number, in which the other line is earlier and may be similar enough."""
-        needed = needed_overlap(self.sizes[probes], self.sizes[others], self.percent)
-        pairs = np.flatnonzero((self.rooms[others] >= needed) & (self.doc_ids[others] <= self.doc_ids[probes]))
-        probes, others = probes[pairs], others[pairs]
-        earlier = (self.doc_ids[others] < self.doc_ids[probes]) | (self.line_nos[others] < self.line_nos[probes])
-        differing = np.bitwise_count(self.bits[probes] ^ self.bits[others])
-        close = differing[:, 0] + differing[:, 1] <= self.sizes[probes] + self.sizes[others] - 2 * needed[pairs]
-        return pairs[earlier & close & (self.roles[others] & _INDEXED > 0)]
+        pairs = np.flatnonzero(self.largest[others] >= self.sizes[probes])
+        one, other = probes[pairs], others[pairs]
+        sizes = self.sizes[one] + self.sizes[other]
+        differing = sum(np.bitwise_count(half[one] ^ half[other]) for half in self.bits).astype(np.int64)
+        pairs = pairs[(100 + self.percent) * differing <= (100 - self.percent) * sizes]
+        one, other = probes[pairs], others[pairs]
+        same_doc = self.doc_ids[other] == self.doc_ids[one]
+        earlier = np.where(same_doc, self.line_nos[other] < self.line_nos[one], self.doc_ids[other] < self.doc_ids[one])
+        return pairs[earlier & (self.roles[other] & _INDEXED > 0)]
 
     def candidates(self, exhaustive: bool) -> Iterator[np.ndarray]:
         """Rows of (line, earlier line). Unless ``exhaustive``, an entry stops at the first stretch that has any."""
         probes = np.flatnonzero(self.roles & _PROBES)
-        sizes, lists = self.sizes[probes], self.keys[probes] - self.sizes[probes]
-        smallest = -(-self.percent * sizes // 100)
-        largest = self.rooms[probes] * (100 + self.percent) // self.percent - sizes
-        places, ends = np.searchsorted(self.keys, lists + smallest), np.searchsorted(self.keys, lists + largest + 1)
-        stretch = 1
+        lists = self.keys[probes] - self.sizes[probes]
+        places = np.searchsorted(self.keys, lists + self.smallest[probes])
+        ends, stretch = np.searchsorted(self.keys, lists + self.largest[probes], "right"), 1
         while (searching := places < ends).any():
             probes, places, ends = probes[searching], places[searching], ends[searching]
             steps = np.minimum(ends - places, stretch)
@@ -163,12 +178,12 @@ class _Lists:
             places, stretch = places + steps, 2 * stretch
 
 
-def _candidate_pairs(lines: DataFrame, buckets: int, percent: int, exhaustive: bool) -> DataFrame:
+def _candidate_pairs(lines: DataFrame, buckets: int, percent: int, sieve: np.ndarray | None = None) -> DataFrame:
     names = [*_LINE, *_EARLIER]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "prefix", 4 * 2**20):
-            entries, keys = _entries(chunk, exhaustive)
+            entries, keys = _entries(chunk, sieve)
             keys = bucketed(keys, buckets)
             entries["list"], order = keys.astype(np.uint32), np.argsort(keys >> 32, kind="stable")
             bounds = run_bounds(keys[order] >> 32)
@@ -176,7 +191,7 @@ def _candidate_pairs(lines: DataFrame, buckets: int, percent: int, exhaustive: b
             yield pa.record_batch({"bucket": keys[order[bounds[:-1]]] >> 32, "entries": packed})
 
     def search(bucket: pa.Table) -> pa.Table:
-        found = _Lists(unpack(bucket["entries"], _ENTRY)[0], percent).candidates(exhaustive)
+        found = _Lists(unpack(bucket["entries"], _ENTRY)[0], percent).candidates(exhaustive=sieve is not None)
         return pa.table(list(np.concatenate([np.empty((0, 4), np.int64), *found]).T), names=names)
 
     dealt = lines.mapInArrow(deal, "bucket long, entries binary")
@@ -193,7 +208,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int, save: Save) -> Da
             yield batch.select(_LINE).filter(pa.array(similar, pa.bool_()))
 
     involved = pairs.select(*_LINE).union(pairs.select(*_EARLIER))
-    wanted = lookup(docs, involved.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), "doc_id", "inner")
+    by_doc = involved.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
+    wanted = lookup(docs, by_doc, "doc_id", "inner", involved.distinct().count())
     picked = F.transform("wanted", lambda number: F.struct(number, F.get("lines", number.cast("int")).cast("binary")))
     split = wanted.withColumn("lines", F.split("text", "\n"))
     texts = save(split.select("doc_id", F.inline(picked)).toDF(*_LINE, "line"))
@@ -201,31 +217,36 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int, save: Save) -> Da
     return save(both.mapInArrow(verify, "doc_id long, line_no long").distinct())
 
 
-def _in_sliced_lists(lines: DataFrame) -> DataFrame:
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sieve_for(lines: DataFrame) -> np.ndarray:
+    """A filter of fixed size that every word of these lines' prefixes passes, and few others while they are few."""
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prefix, bounds = unpack(batch["prefix"], _PREFIX_WORD)
-            yield batch.select(_LINE).take(np.unique(owners_of(bounds)[prefix["slices"] > 1]))
+            words = unpack(batch["prefix"], _PREFIX_WORD)[0]["word"]
+            yield pa.record_batch({"slot": np.unique((words % _SIEVE_SLOTS).astype(np.int32))})
 
-    return lines.select(*_LINE, "prefix").mapInArrow(pick, "doc_id long, line_no long")
+    sieve = np.zeros(_SIEVE_SLOTS, bool)
+    sieve[lines.select("prefix").mapInArrow(slots, "slot int").distinct().toArrow()["slot"].to_numpy()] = True
+    return sieve
 
 
 def _original_lines(docs: DataFrame, percent: int, slice_lines: int) -> DataFrame:
     """Per document, as ``originals``, the numbers of its lines with words that are similar to no earlier line."""
     with working_tables(docs.sparkSession) as save:
         signed = save(_signatures(docs, percent, slice_lines))
-        first = F.min(F.struct(*_LINE, "size", "bitmap", "prefix")).alias("first")
+        first = F.min(F.struct(*_LINE, "size", "bitmap", "prefix", "sliced")).alias("first")
         lines = save(signed.groupBy("digest").agg(first).select("first.*"))
         prefix_words = (lines.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0) // _PREFIX_WORD.itemsize
         buckets = share_count(lines, prefix_words * _ENTRY.itemsize, _BUCKET_BYTES)
 
-        pairs = save(_candidate_pairs(lines, buckets, percent, exhaustive=False))
+        pairs = save(_candidate_pairs(lines, buckets, percent))
         matched = _verified(pairs, docs, percent, save)
-        unfinished = pairs.select(*_LINE).union(_in_sliced_lists(lines))
-        in_doubt = save(lookup(unfinished.distinct(), matched, _LINE, "left_anti").withColumn("in_doubt", F.lit(True)))
-        if not in_doubt.isEmpty():
-            flagged = lookup(lines, in_doubt, _LINE, at_most=in_doubt.count()).fillna(False, "in_doubt")
-            pairs = save(_candidate_pairs(flagged, buckets, percent, exhaustive=True))
+        unfinished = pairs.select(*_LINE).union(lines.where("sliced").select(*_LINE))
+        unmatched = save(lookup(unfinished.distinct(), matched, _LINE, "left_anti"))
+        if count := unmatched.count():
+            in_doubt = save(lookup(lines, unmatched, _LINE, "left_semi", count).withColumn("in_doubt", F.lit(True)))
+            both = lines.withColumn("in_doubt", F.lit(False)).unionByName(in_doubt)
+            pairs = save(_candidate_pairs(both, buckets, percent, _sieve_for(in_doubt)))
             matched = matched.union(_verified(pairs, docs, percent, save))
 
         originals = lookup(lines.select(*_LINE), matched, _LINE, "left_anti")

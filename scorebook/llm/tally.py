@@ -8,15 +8,15 @@ then meet the block again. A key that a third of all rows hold costs one entry p
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.arrays import bounds_of, look_up, pack, run_bounds, unpack
+from scorebook.llm.arrays import bounds_of, pack, run_bounds, unpack
 from scorebook.llm.text import chunks
 
 BLOCK_BYTES = 4 * 2**20
@@ -39,7 +39,6 @@ def bucketed(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> half) * np.uint64(buckets) & ~tag | keys & tag).view(np.int64)
 
 
-@dataclass(frozen=True)
 class Tally:
     """What a block has learned about its keys.
 
@@ -47,17 +46,19 @@ class Tally:
     may be too high but never too low, and all holders of a key get the same answers.
     """
 
-    buckets: int
-    keys: np.ndarray
-    counts: np.ndarray
-    marks: np.ndarray
+    def __init__(self, answers: pa.Table, buckets: int):
+        tags, bounds = unpack(answers["tags"], np.uint32)
+        self._buckets, self._keys = buckets, pd.Index(answers["bucket"].to_numpy().repeat(np.diff(bounds)) << 32 | tags)
+        # A key without an answer is looked up at position -1.
+        self._counts = np.append(unpack(answers["counts"], np.uint32)[0].astype(np.int64), 1)
+        self._marks = np.append(unpack(answers["marks"], np.int64)[0], 0)
 
     def count(self, keys: np.ndarray) -> np.ndarray:
-        return look_up(self.keys, self.counts, bucketed(keys, self.buckets), 1).astype(np.int64)
+        return self._counts[self._keys.get_indexer(bucketed(keys, self._buckets))]
 
     def least_mark(self, keys: np.ndarray) -> np.ndarray:
         """The least mark that came with each key anywhere. It is known only for keys that occur more than once."""
-        return look_up(self.keys, self.marks, bucketed(keys, self.buckets), 0)
+        return self._marks[self._keys.get_indexer(bucketed(keys, self._buckets))]
 
 
 def _count_block(found: list[tuple[np.ndarray, np.ndarray | None]], block: int, buckets: int) -> pa.Table:
@@ -104,13 +105,6 @@ def _answer_bucket(messages: pa.Table) -> pa.Table:
     return pa.table(answers).filter(np.diff(bounds) > 0)
 
 
-def _read_answers(answers: pa.Table, buckets: int) -> Tally:
-    answers = answers.sort_by("bucket")
-    tags, bounds = unpack(answers["tags"], np.uint32)
-    keys = answers["bucket"].to_numpy().repeat(np.diff(bounds)) << 32 | tags
-    return Tally(buckets, keys, unpack(answers["counts"], np.uint32)[0], unpack(answers["marks"], np.int64)[0])
-
-
 def map_with_tally(
     rows: DataFrame,
     keys_of: KeysOf,
@@ -134,7 +128,7 @@ def map_with_tally(
         return _count_block([keys_of(chunk) for chunk in pieces(block)], block["block"][0].as_py(), shares)
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        tally = _read_answers(answers, shares)
+        tally = Tally(answers, shares)
         return pa.Table.from_batches([use(chunk, tally) for chunk in pieces(block)])
 
     blocks = rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(shares))).groupBy("block")
