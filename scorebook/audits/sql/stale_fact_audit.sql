@@ -4,7 +4,8 @@ fact_lines AS (FROM stored_lines SEMI JOIN dim_games USING (game_id)),
 -- include: fresh_facts
 figures AS (
     SELECT is_stored, fact, player_id, season, game_date,
-           [games_played, ab, runs, hits, doubles, triples, hr, rbi, sb, bb, k, earned_runs, pitches, strikes] AS totals,
+           [games_played, ab, runs, hits, doubles, triples, hr, rbi, sb, bb, k, earned_runs, pitches, strikes]
+               AS totals,
            [ip, bat_avg, obp, slg, ops, era, whip, bb_percent, k_percent] AS rates
     FROM (SELECT *, false AS is_stored FROM fresh_facts
           UNION ALL BY NAME SELECT *, 'batting' AS fact, true AS is_stored FROM stored_batting_fact

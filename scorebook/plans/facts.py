@@ -43,7 +43,7 @@ def _restate(change: Change, role: Role, scope: DataFrame) -> None:
     with measured(scope, F.count("*"), F.collect_set("season")) as (scope, size, seasons):
         if not size:
             return
-        lines = lines_in_scope(change.read(role.log, seasons), scope.select(*PLAYER_SEASON), size)
+        lines = lines_in_scope(change.read(role.log, seasons), scope, size)
         rows = fact_rows(counted_lines(lines, change.read(DIM_GAMES)), role)
         if onward:
             firsts = scope.withColumnRenamed(onward, "first_changed")
