@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm.arrays import as_sets, bounds_of, mix, owners_of, ranges, sums
+from scorebook.llm.arrays import as_sets, bounds_of, mix, ranges, sums
 from scorebook.llm.corpus import long_id, read_corpus, readable, save_result
 from scorebook.llm.text import WORDS, Spans, Texts, chunks, windows
 

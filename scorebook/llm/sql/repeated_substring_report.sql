@@ -7,7 +7,9 @@ bytes AS (
 starts AS (
     SELECT *, octet_length(string) = 50 AND doc_id > min(doc_id) OVER (PARTITION BY string) AS repeats FROM bytes
 ),
-marked AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed FROM starts),
+marked AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed FROM starts
+),
 edged AS (SELECT *, lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS after_removed FROM marked)
 SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (removed) AS n_removed,
        count(*) FILTER (removed AND NOT after_removed) AS n_spans,

@@ -71,7 +71,7 @@ def test_empty_tables(spark):
 
 def test_just_the_documents_that_quote_an_item_are_contaminated(spark, medium_dir):
     items = [" ".join(text.split()) for text in values(read_corpus(spark, medium_dir, "benchmark"), "text")]
-    texts = {doc_id: " ".join(text.split()) for doc_id, text in values(read_corpus(spark, medium_dir), "doc_id", "text")}
-    expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts.items()]
+    texts = values(read_corpus(spark, medium_dir), "doc_id", "text")
+    expected = [(doc_id, any(item in " ".join(text.split()) for item in items)) for doc_id, text in texts]
     assert values(contaminated_documents(spark, medium_dir), "doc_id", "contaminated") == expected
     assert any(quotes for _, quotes in expected)

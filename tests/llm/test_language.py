@@ -19,9 +19,9 @@ LEARNED = ("east", "north", "south")
 
 
 def labelled(count: int):
-    rows = [{"lang": name, "text": prose(80, number, name)} for name in LEARNED for number in range(count)]
-    odd = [{"lang": None, "text": prose(80, 0, "west")}, {"lang": "north", "text": None}, {"lang": "sums", "text": "1+2"}]
-    return frame("lang string, text string", rows + odd)
+    rows = [(name, prose(80, number, name)) for name in LEARNED for number in range(count)]
+    rows += [(None, prose(80, 0, "west")), ("north", None), ("sums", "1+2")]
+    return frame("lang string, text string", [{"lang": name, "text": text} for name, text in rows])
 
 
 @pytest.fixture(scope="module")
