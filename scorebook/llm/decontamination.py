@@ -26,6 +26,7 @@ from scorebook.operators.sequences import with_total_before
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
+QUOTE_WORDS = 13
 BLOCK_BYTES = 16 * 2**20
 
 _SIEVE_BITS = 22
@@ -116,7 +117,7 @@ class _SeedIndex:
         sieve[self.seeds >> np.uint64(64 - _SIEVE_BITS)] = True
         return sieve
 
-    def candidates(self, seeds: np.ndarray, min_coverage: float) -> np.ndarray:
+    def candidates(self, seeds: np.ndarray, min_coverage: float, quote_words: int) -> np.ndarray:
         """The items of which these seeds cover enough. Tiles consist of seeds, so they cannot cover more."""
         seeds = np.unique(seeds)
         firsts = np.searchsorted(self.seeds, seeds)
@@ -124,10 +125,11 @@ class _SeedIndex:
         by_item = run_bounds(self.item_of[places])
         items = self.item_of[places[by_item[:-1]]]
         covered = sums(np.minimum(np.diff(places, append=len(self.words)), self.min_match), by_item)
-        return items[covered / (self.bounds[items + 1] - self.bounds[items]) >= min_coverage]
+        sizes = self.bounds[items + 1] - self.bounds[items]
+        return items[(covered / sizes >= min_coverage) | (covered >= quote_words)]
 
 
-def _search(docs: DataFrame, index: _SeedIndex, min_coverage: float) -> DataFrame:
+def _search(docs: DataFrame, index: _SeedIndex, min_coverage: float, quote_words: int) -> DataFrame:
     def matches(chunk: pa.RecordBatch, sieve: np.ndarray) -> Iterator[dict]:
         words, bounds = _words(chunk["text"])
         seeds = windows(words, index.min_match)
@@ -135,11 +137,12 @@ def _search(docs: DataFrame, index: _SeedIndex, min_coverage: float) -> DataFram
         hits = hits[index.seeds.take(np.searchsorted(index.seeds, seeds[hits]), mode="clip") == seeds[hits]]
         by_doc = np.searchsorted(hits, bounds)
         for row in np.flatnonzero(np.diff(by_doc)):
-            for item in index.candidates(seeds[hits[by_doc[row] : by_doc[row + 1]]], min_coverage):
+            for item in index.candidates(seeds[hits[by_doc[row] : by_doc[row + 1]]], min_coverage, quote_words):
                 item_words = index.words[index.bounds[item] : index.bounds[item + 1]]
                 tiles = greedy_tiles(item_words, words[bounds[row] : bounds[row + 1]], index.min_match)
-                coverage = sum(length for _, _, length in tiles) / len(item_words)
-                if tiles and coverage >= min_coverage:
+                lengths = [length for _, _, length in tiles]
+                coverage = sum(lengths) / len(item_words)
+                if tiles and (coverage >= min_coverage or max(lengths) >= quote_words):
                     yield dict(zip(_MATCH.names, (chunk["doc_id"][row].as_py(), index.ids[item], coverage, tiles)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,20 +171,22 @@ def find_benchmark_items(
     benchmark: DataFrame,
     min_match: int = MIN_MATCH,
     min_coverage: float = MIN_COVERAGE,
+    quote_words: int = QUOTE_WORDS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row for each document and item of which tiles of ``min_match`` words or more cover ``min_coverage``.
 
-    A row has ``doc_id``, ``item_id``, ``coverage`` and the ``tiles``, whose positions count words. Case and
-    punctuation are ignored. The benchmark travels to the documents in blocks of ``block_bytes``, with one scan
-    of the documents for each block, so they are never shuffled and a popular item crowds no task.
+    A single tile of ``quote_words`` is enough too, as when cleaning has left only one line of a long item. A row has
+    ``doc_id``, ``item_id``, ``coverage`` and the ``tiles``, whose positions count words. Case and punctuation are
+    ignored. The benchmark travels to the documents in blocks of ``block_bytes``, with one scan of the documents for
+    each block, so they are never shuffled and a popular item crowds no task.
 
     Null texts, and texts with fewer than ``min_match`` words, match nothing. Long texts are searched whole. Repeated
     items count once, repeated documents each get their rows, and null ids stay null. An empty table gives no rows,
     and other columns are ignored.
     """
     indexes = (_SeedIndex(items, min_match) for items in _blocks(benchmark, block_bytes))
-    return union_all(save_result(_search(docs, index, min_coverage)) for index in indexes)
+    return union_all(save_result(_search(docs, index, min_coverage, quote_words)) for index in indexes)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -49,15 +49,16 @@ def test_items_are_found_whole_reordered_and_in_part(spark, block_bytes):
         *ODD_ROWS,
         (1, f"{prose(20_000, 1)} “{', '.join(item).upper()}”"),
         (2, f" {prose(9, 2)}.\n".join(reversed(quarters))),
-        (3, " ".join(item[:20])),
-        (4, " ".join(item[:19])),
+        (3, " ".join([*item[:12], *item[32:]])),
+        (4, " ".join([*item[:12], *item[33:]])),
         (5, " ".join([quarters[0]] * 9)),
         (6, " ".join(reversed(item))),
         *[(7, other), (7, other), (None, other)],
+        (8, " ".join(item[5:18])),
     ]
     items = benchmark((1, " ".join(item)), (1, " ".join(item)), (None, other), (3, None), (4, ""), (5, "x"))
     found = find_benchmark_items(documents(rows), items, block_bytes=block_bytes)
-    expected = [(None, None, 1), (1, 1, 1), (2, 1, 1), (3, 1, 0.5), (7, None, 1), (7, None, 1)]
+    expected = [(None, None, 1), (1, 1, 1), (2, 1, 1), (3, 1, 0.5), (7, None, 1), (7, None, 1), (8, 1, 13 / 40)]
     assert values(found, "doc_id", "item_id", "coverage") == expected
     assert [tuple(tile) for tile in found.where("doc_id = 2").first().tiles] == [
         (10 * quarter, 57 - 19 * quarter, 10) for quarter in range(4)
