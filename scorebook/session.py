@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # The JVM only interprets longer methods, which is several times slower than not fusing the operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Adaptive execution describes the plan anew after every stage, and the default form is slow to render.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -17,7 +17,7 @@ DEFINED = [name for name, job in JOBS.items() if has_sql_definition(job)]
 def comparisons(request, spark):
     """Start all selected comparisons, a few at a time: one job on data this small leaves the machine idle."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["folder"]): pool.submit(
             assert_matches_definition, spark, JOBS[case["name"]], request.getfixturevalue(case["folder"])
