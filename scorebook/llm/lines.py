@@ -49,7 +49,6 @@ _SIEVE_SLOTS = 2**21
 _HASH_BITS, _STEPS_PER_DOUBLING = np.uint64(54), 16
 
 # ``room`` counts a line's words from this one on: the most it can share with a line that it first meets here.
-_PREFIX_WORD = np.dtype([("word", "u8"), ("room", "u4"), ("slices", "u4")])
 _ENTRY = np.dtype(
     {
         "names": ["bits", "list", "doc_id", "line_no", "size", "room", "role"],
@@ -64,6 +63,16 @@ def _word_hashes(chunk: pa.RecordBatch) -> tuple[np.ndarray, None]:
     return texts.hashes(texts.tokens()), None
 
 
+def _ranked(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    frequencies = (np.log2(counts) * _STEPS_PER_DOUBLING + 0.5).astype(np.int64).view(np.uint64)
+    return frequencies << _HASH_BITS | hashes >> (64 - _HASH_BITS)
+
+
+def _slice_counts(words: np.ndarray, slice_lines: int) -> np.ndarray:
+    """Into how many slices the list of each ranked word is cut."""
+    return np.ceil(np.exp2((words >> _HASH_BITS) / _STEPS_PER_DOUBLING).round() / slice_lines).astype(np.int64)
+
+
 def _bitmaps(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each word flips one of 128 bits, so two bitmaps differ in at most as many bits as their sets in words."""
     flips, half = np.uint64(1) << (words & np.uint64(63)), words >> np.uint64(6) & np.uint64(1)
@@ -74,7 +83,7 @@ def _bitmaps(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _signatures(docs: DataFrame, percent: int, slice_lines: int) -> DataFrame:
     """One row for each line with a word: the ``digest``, ``size``, ``bitmap`` and ``prefix`` of its set of words.
 
-    It is ``sliced`` if a word of its prefix is so frequent that its list has several slices.
+    The prefix leaves out words that occur only once. A line is ``sliced`` if the list of any other has several slices.
     """
 
     def describe(chunk: pa.RecordBatch, tally: Tally) -> pa.RecordBatch:
@@ -83,17 +92,11 @@ def _signatures(docs: DataFrame, percent: int, slice_lines: int) -> DataFrame:
         words_so_far = np.searchsorted(tokens.starts, lines.ends)
         filled = np.flatnonzero(np.diff(words_so_far, prepend=0))
         hashes = texts.hashes(tokens)
-        frequencies = (np.log2(tally.count(hashes)) * _STEPS_PER_DOUBLING + 0.5).astype(np.int64).view(np.uint64)
-        ranked = frequencies << _HASH_BITS | hashes >> (64 - _HASH_BITS)
-        words, bounds = as_sets(ranked, np.append(0, words_so_far[filled]))
+        words, bounds = as_sets(_ranked(hashes, tally.count(hashes)), np.append(0, words_so_far[filled]))
         sizes, rows = np.diff(bounds), owners_of(lines.bounds)[filled]
-
         lengths = prefix_lengths(sizes, percent)
-        rarest, prefix_bounds = words[ranges(bounds[:-1], lengths)], bounds_of(lengths)
-        counts = np.exp2((rarest >> _HASH_BITS) / _STEPS_PER_DOUBLING).round()
-        prefix, shared = np.empty(len(rarest), _PREFIX_WORD), counts > 1
-        prefix["word"], prefix["slices"] = rarest, np.ceil(counts / slice_lines)
-        prefix["room"] = sizes.repeat(lengths) - ranges(0, lengths)
+        prefix, prefix_bounds = words[ranges(bounds[:-1], lengths)], bounds_of(lengths)
+        shared = prefix >> _HASH_BITS > 0
         return pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].to_numpy()[rows],
@@ -102,7 +105,7 @@ def _signatures(docs: DataFrame, percent: int, slice_lines: int) -> DataFrame:
                 "size": sizes,
                 "bitmap": pack(_bitmaps(words, bounds).ravel(), 2 * np.arange(len(bounds))),
                 "prefix": pack(prefix[shared], bounds_of(shared)[prefix_bounds]),
-                "sliced": prefix["slices"][prefix_bounds[1:] - 1] > 1,
+                "sliced": _slice_counts(prefix[prefix_bounds[1:] - 1], slice_lines) > 1,
             }
         )
 
@@ -110,28 +113,36 @@ def _signatures(docs: DataFrame, percent: int, slice_lines: int) -> DataFrame:
     return map_with_tally(docs, _word_hashes, describe, schema)
 
 
-def _entries(chunk: pa.RecordBatch, sieve: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+def _sieve_slots(words: np.ndarray) -> np.ndarray:
+    return words.view(np.int64) & (_SIEVE_SLOTS - 1)
+
+
+def _entries(
+    chunk: pa.RecordBatch, percent: int, slice_lines: int, sieve: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
     """The entries for the words of the lines' prefixes, and the key of each one's slice of a list.
 
     At first a line probes, and is indexed in, the one slice that it falls in. In the exhaustive search, which has
     a ``sieve``, only the words that pass it are indexed, and only lines ``in_doubt`` probe, but in every slice.
     """
-    prefix, bounds = unpack(chunk["prefix"], _PREFIX_WORD)
-    rows, words, copies = owners_of(bounds), np.arange(len(prefix)), np.zeros(len(prefix), np.int64)
-    doc_ids, line_nos = (chunk[name].to_numpy() for name in _LINE)
+    prefix, bounds = unpack(chunk["prefix"], np.uint64)
+    doc_ids, line_nos, sizes = (chunk[name].to_numpy() for name in (*_LINE, "size"))
+    rows, indexed, probing = owners_of(bounds), np.arange(len(prefix)), np.arange(0)
     if sieve is not None:
-        copies += prefix["slices"] * np.array(chunk["in_doubt"])[rows]
-        words = np.flatnonzero(sieve[prefix["word"] % _SIEVE_SLOTS] & (copies == 0))
-    own_slices = mix(mix(doc_ids) + line_nos.view(np.uint64))[rows[words]] % prefix["slices"][words]
-    roles = np.repeat([_INDEXED | _PROBES if sieve is None else _INDEXED, _PROBES], [len(words), copies.sum()])
-    slices = np.append(own_slices.view(np.int64), ranges(0, copies))
-    words = np.append(words, owners_of(bounds_of(copies)))
-    rows = rows[words]
-    entries = np.empty(len(words), _ENTRY)
-    entries["room"], entries["role"], entries["size"] = prefix["room"][words], roles, chunk["size"].to_numpy()[rows]
-    entries["doc_id"], entries["line_no"] = doc_ids[rows], line_nos[rows]
-    entries["bits"] = unpack(chunk["bitmap"], np.uint64)[0].reshape(-1, 2)[rows]
-    return entries, mix(prefix["word"][words] + slices.view(np.uint64))
+        in_doubt = np.array(chunk["in_doubt"])[rows]
+        indexed, probing = np.flatnonzero(sieve[_sieve_slots(prefix)] & ~in_doubt), np.flatnonzero(in_doubt)
+    draws = (mix(mix(doc_ids) + line_nos.view(np.uint64)) >> np.uint64(1)).view(np.int64)
+    copies = _slice_counts(prefix[probing], slice_lines)
+    slices = np.append(draws[rows[indexed]] % _slice_counts(prefix[indexed], slice_lines), ranges(0, copies))
+    words = np.append(indexed, probing.repeat(copies))
+
+    lines = np.zeros(len(chunk), _ENTRY)
+    lines["doc_id"], lines["line_no"], lines["size"], lines["role"] = doc_ids, line_nos, sizes, _PROBES
+    lines["bits"] = unpack(chunk["bitmap"], np.uint64)[0].reshape(-1, 2)
+    entries = lines.take(rows[words])
+    entries["room"] = (sizes - prefix_lengths(sizes, percent) + bounds[1:])[rows[words]] - words
+    entries["role"][: len(indexed)] = _INDEXED | _PROBES if sieve is None else _INDEXED
+    return entries, mix(prefix[words] + slices.view(np.uint64))
 
 
 class _Lists:
@@ -178,16 +189,18 @@ class _Lists:
             places, stretch = places + steps, 2 * stretch
 
 
-def _candidate_pairs(lines: DataFrame, buckets: int, percent: int, sieve: np.ndarray | None = None) -> DataFrame:
+def _candidate_pairs(
+    lines: DataFrame, buckets: int, percent: int, slice_lines: int, sieve: np.ndarray | None = None
+) -> DataFrame:
     names = [*_LINE, *_EARLIER]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "prefix", 4 * 2**20):
-            entries, keys = _entries(chunk, sieve)
+        for chunk in chunks(batches, "prefix"):
+            entries, keys = _entries(chunk, percent, slice_lines, sieve)
             keys = bucketed(keys, buckets)
-            entries["list"], order = keys.astype(np.uint32), np.argsort(keys >> 32, kind="stable")
+            entries["list"], order = keys.astype(np.uint32), np.argsort(keys >> 32 << 32 | np.arange(len(keys)))
             bounds = run_bounds(keys[order] >> 32)
-            packed = pack(entries.view(f"V{_ENTRY.itemsize}")[order], bounds)
+            packed = pack(entries.take(order), bounds)
             yield pa.record_batch({"bucket": keys[order[bounds[:-1]]] >> 32, "entries": packed})
 
     def search(bucket: pa.Table) -> pa.Table:
@@ -222,40 +235,42 @@ def _sieve_for(lines: DataFrame) -> np.ndarray:
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = unpack(batch["prefix"], _PREFIX_WORD)[0]["word"]
-            yield pa.record_batch({"slot": np.unique((words % _SIEVE_SLOTS).astype(np.int32))})
+            yield pa.record_batch({"slot": np.unique(_sieve_slots(unpack(batch["prefix"], np.uint64)[0]))})
 
     sieve = np.zeros(_SIEVE_SLOTS, bool)
-    sieve[lines.select("prefix").mapInArrow(slots, "slot int").distinct().toArrow()["slot"].to_numpy()] = True
+    sieve[lines.select("prefix").mapInArrow(slots, "slot long").distinct().toArrow()["slot"].to_numpy()] = True
     return sieve
 
 
 def _original_lines(docs: DataFrame, percent: int, slice_lines: int) -> DataFrame:
     """Per document, as ``originals``, the numbers of its lines with words that are similar to no earlier line."""
     with working_tables(docs.sparkSession) as save:
-        signed = save(_signatures(docs, percent, slice_lines))
         first = F.min(F.struct(*_LINE, "size", "bitmap", "prefix", "sliced")).alias("first")
-        lines = save(signed.groupBy("digest").agg(first).select("first.*"))
-        prefix_words = (lines.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0) // _PREFIX_WORD.itemsize
+        lines = save(_signatures(docs, percent, slice_lines).groupBy("digest").agg(first).select("first.*"))
+        prefix_words = (lines.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0) // 8
         buckets = share_count(lines, prefix_words * _ENTRY.itemsize, _BUCKET_BYTES)
 
-        pairs = save(_candidate_pairs(lines, buckets, percent))
+        pairs = save(_candidate_pairs(lines, buckets, percent, slice_lines))
         matched = _verified(pairs, docs, percent, save)
         unfinished = pairs.select(*_LINE).union(lines.where("sliced").select(*_LINE))
         unmatched = save(lookup(unfinished.distinct(), matched, _LINE, "left_anti"))
         if count := unmatched.count():
             in_doubt = save(lookup(lines, unmatched, _LINE, "left_semi", count).withColumn("in_doubt", F.lit(True)))
             both = lines.withColumn("in_doubt", F.lit(False)).unionByName(in_doubt)
-            pairs = save(_candidate_pairs(both, buckets, percent, _sieve_for(in_doubt)))
+            pairs = save(_candidate_pairs(both, buckets, percent, slice_lines, _sieve_for(in_doubt)))
             matched = matched.union(_verified(pairs, docs, percent, save))
 
-        originals = lookup(lines.select(*_LINE), matched, _LINE, "left_anti")
+        originals = lookup(lines.select(*_LINE), matched, _LINE, "left_anti", matched.count())
         numbers = F.collect_list(originals.line_no.cast("int"))
         return save_result(originals.groupBy("doc_id").agg(numbers.alias("originals")))
 
 
 def _numbers_of_blank(lines: Column) -> Column:
-    return F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(_WORD), number)))
+    def if_blank(line: Column, number: Column) -> Column:
+        # The first character spares nearly every line the pattern.
+        return F.when((F.ascii(line) <= ord(" ")) & ~line.rlike(_WORD), number)
+
+    return F.array_compact(F.transform(lines, if_blank))
 
 
 def remove_similar_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, slice_lines: int = SLICE_LINES) -> DataFrame:

@@ -21,7 +21,7 @@ from scorebook.llm.text import chunks
 
 BLOCK_BYTES = 4 * 2**20
 
-_CHUNK_BYTES = 2**19
+_CHUNK_BYTES = 2**17
 _MESSAGES = "block long, bucket long, tags binary, counts binary, marks binary"
 
 # The uniformly hashed keys of some rows, and either a mark for each key or None.
