@@ -11,84 +11,40 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from scorebook.llm.arrays import bounds_of, lists, pack, ranges, slices_by_weight, unpack
+from scorebook.llm.arrays import bounds_of, lists, pack, ranges, unpack
 from scorebook.llm.corpus import long_id, read_corpus, readable, save_result
-from scorebook.llm.text import CHUNK_BYTES, chunks
+from scorebook.llm.text import chunks
+from scorebook.llm.tokens import TOKEN_ID, token_ids
 from scorebook.operators.joins import lookup
 
 SEQUENCE_LENGTH = 4096
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-_ID = np.dtype("<u4")
-_VOCABULARY_CHUNK_BYTES = 32 * 2**20
-_WORDS_PER_CALL = 2048
-_WORDS_PER_CHUNK = 2**17
-
-# A slice of a batch, the ids of its texts, and their bounds.
-Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
-
-
-def _encode_texts(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[Encoded]:
-    ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, _ID) for text in batch["text"].to_pylist()]
-    yield batch, np.concatenate(ids), bounds_of([len(part) for part in ids])
-
-
-def _encode_vocabulary(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all words, end to end, and how many each word has."""
-    ids, sizes = [np.empty(0, _ID)], [np.empty(0, np.int64)]
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, _ID))
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return np.concatenate(ids), np.concatenate(sizes)
-
-
-def _encode_words(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[Encoded]:
-    """Like ``_encode_texts``, but each distinct word of the batch goes through the tokenizer only once."""
-    words = pc.ascii_split_whitespace(batch["text"])
-    word_bounds = words.offsets.to_numpy()
-    words = words.values.dictionary_encode()
-    ids, sizes = _encode_vocabulary(tokenizer, words.dictionary)
-    starts, entries = bounds_of(sizes), words.indices.to_numpy()
-    for rows in slices_by_weight(np.diff(word_bounds), _WORDS_PER_CHUNK):
-        bounds = word_bounds[rows.start : rows.stop + 1]
-        used = entries[bounds[0] : bounds[-1]]
-        yield batch[rows], ids[ranges(starts[used], sizes[used])], bounds_of(sizes[used])[bounds - bounds[0]]
-
 
 def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool) -> DataFrame:
     """Each row's ``ids``, its partition as ``part``, and the number of tokens before it there."""
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
-    encode, limit = (_encode_words, _VOCABULARY_CHUNK_BYTES) if by_word else (_encode_texts, CHUNK_BYTES)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, total = None, 0
-        for chunk in chunks(batches, limit=limit):
-            if tokenizer is None:
-                tokenizer = Tokenizer.from_str(definition)
-                tokenizer.no_truncation()
-                tokenizer.no_padding()
-            for rows, ids, bounds in encode(tokenizer, chunk):
-                ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-                yield pa.record_batch(
-                    {
-                        "doc_id": rows["doc_id"],
-                        "part": np.full(len(rows), TaskContext.get().partitionId()),
-                        "before": total + bounds[:-1],
-                        "doc_tokens": np.diff(bounds),
-                        "ids": pack(ids, bounds),
-                    }
-                )
-                total += len(ids)
+        total = 0
+        for rows, (ids, bounds) in token_ids(batches, definition, by_word):
+            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"],
+                    "part": np.full(len(rows), TaskContext.get().partitionId()),
+                    "before": total + bounds[:-1],
+                    "doc_tokens": np.diff(bounds),
+                    "ids": pack(ids, bounds),
+                }
+            )
+            total += len(ids)
 
     schema = "doc_id long, part long, before long, doc_tokens long, ids binary"
     return docs.select(long_id(), readable()).mapInArrow(tokenize, schema)
@@ -103,7 +59,8 @@ def pack_documents(
     within its sequence, and ``ids`` as little-endian 32-bit numbers. Only the last sequence can be short. Documents
     follow each other in the order of the input's partitions and rows.
 
-    ``by_word`` is several times faster. It is exact for tokenizers that split at white space and drop it.
+    ``by_word`` is several times faster. It is exact for tokenizers that fold case, drop white space and never join
+    letters with punctuation.
 
     Every input row is packed, also a repeated one or one without an id. A null or empty text is just ``end_id``,
     a long text spans several sequences, an empty table gives no rows, and other columns are ignored.
@@ -113,7 +70,7 @@ def pack_documents(
     bases = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - totals.total).alias("base"))
     placed = lookup(tokens, bases, "part", "inner", totals.count()).withColumn("first", F.expr("base + before"))
 
-    first, tokens_in_doc = F.col("first"), F.col("doc_tokens")
+    first, tokens_in_doc, width = F.col("first"), F.col("doc_tokens"), TOKEN_ID.itemsize
     spanned = F.expr(f"sequence(first div {length:d}, (first + doc_tokens - 1) div {length:d})")
     window = F.col("sequence_id") * length
     start = F.greatest(window - first, F.lit(0))
@@ -125,7 +82,7 @@ def pack_documents(
         "doc_tokens",
         "sequence_id",
         (first + start - window).alias("offset"),
-        F.substring("ids", (start * _ID.itemsize + 1).cast("int"), (size * _ID.itemsize).cast("int")).alias("ids"),
+        F.substring("ids", (start * width + 1).cast("int"), (size * width).cast("int")).alias("ids"),
     )
 
 
@@ -137,7 +94,7 @@ def assemble_sequences(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad_id:
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "ids"):
-            ids, bounds = unpack(batch["ids"], _ID)
+            ids, bounds = unpack(batch["ids"], TOKEN_ID)
             sizes = np.diff(bounds)
             room = bounds_of(np.where(sizes & (sizes - 1), length, sizes))
             padded = np.full(room[-1], pad_id, np.int32)

@@ -5,14 +5,20 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from scorebook.llm.corpus import read_corpus
 from scorebook.llm.packing import END_ID, TOKENIZER_FILE, assemble_sequences, pack_documents, packed_pieces
+from scorebook.llm.tokens import token_ids
 from tests.builders import values
 from tests.llm.samples import ODD_ROWS, documents, prose, records
 
+TRICKY = [*"aJÉßsΣ1.,!$'( \n", "\u030c", "\u0338", "\xa0", "<|endoftext|>"]
+
 
 def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -22,6 +28,14 @@ def ids_of(tokenizer: Tokenizer, text: str | None) -> tuple[int, ...]:
     return *tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID
 
 
+@settings(deadline=None, max_examples=20)
+@given(st.lists(st.text() | st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1, max_size=50))
+def test_tokenizing_by_word_gives_the_ids_of_whole_texts(texts):
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    ((_, (ids, bounds)),) = token_ids([pa.record_batch({"text": texts})], tokenizer.to_str(), by_word=True)
+    assert [(*part, END_ID) for part in np.split(ids, bounds[1:-1])] == [ids_of(tokenizer, text) for text in texts]
+
+
 @pytest.mark.parametrize("name, by_word", [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_sequences_give_back_every_row_token_for_token(spark, name, by_word):
     rows = [*ODD_ROWS, *((number, prose(number * 7, number, "south")) for number in range(20))]
