@@ -4,8 +4,8 @@ A line's words are ordered by their rarity in the corpus. Similar lines must sha
 these prefixes are indexed. Lines that meet in a list must also pass a length filter, a positional filter and a
 bitmap filter (Sandes et al., 2020), none of which loses a match. What is left is verified on the words themselves.
 
-One match is enough to remove a line, so pairs are not listed. Copies fall away first. Then each line takes the first
-candidates that it meets, with long lists cut into slices. Only a line that is still in doubt searches exhaustively.
+One match is enough to remove a line, so pairs are not listed. Copies fall away first. Then each line tries the best of
+the first candidates it meets, with long lists cut into slices. Only a line still in doubt searches exhaustively.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _LINE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
 _BUCKET_BYTES = 8 * 2**20
+_PAGE_LINES = 64
 _PAIRS_AT_ONCE = 2**16
 _SIEVE_SLOTS = 2**21
 # The top bits of a word's hash give way to its frequency, so that sorting a line puts its rarest words first.
@@ -146,11 +147,11 @@ def _entries(
 
 
 class _Lists:
-    """The entries of one bucket, sorted by list, size and line."""
+    """The entries of one bucket, sorted by list and size."""
 
     def __init__(self, entries: np.ndarray, percent: int):
         keys = entries["list"].astype(np.int64) << 31 | entries["size"]
-        order = np.lexsort((entries["line_no"], entries["doc_id"], keys))
+        order = np.argsort(keys)
         self.keys, self.bits, self.percent = keys[order], [half.copy()[order] for half in entries["bits"].T], percent
         rooms, self.sizes, self.doc_ids, self.line_nos, self.roles = (
             entries[name].astype(np.int64)[order] for name in ("room", "size", "doc_id", "line_no", "role")
@@ -158,20 +159,22 @@ class _Lists:
         # The length filter bounds a partner's size from below, and the positional filter from above.
         self.smallest, self.largest = -(-percent * self.sizes // 100), rooms * (100 + percent) // percent - self.sizes
 
+    def _distances(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return sum(np.bitwise_count(half[one] ^ half[other]) for half in self.bits).astype(np.int64)
+
     def _passes(self, probes: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The pairs, by number, in which the other line is earlier and may be similar enough."""
         pairs = np.flatnonzero(self.largest[others] >= self.sizes[probes])
         one, other = probes[pairs], others[pairs]
         sizes = self.sizes[one] + self.sizes[other]
-        differing = sum(np.bitwise_count(half[one] ^ half[other]) for half in self.bits).astype(np.int64)
-        pairs = pairs[(100 + self.percent) * differing <= (100 - self.percent) * sizes]
+        pairs = pairs[(100 + self.percent) * self._distances(one, other) <= (100 - self.percent) * sizes]
         one, other = probes[pairs], others[pairs]
         same_doc = self.doc_ids[other] == self.doc_ids[one]
         earlier = np.where(same_doc, self.line_nos[other] < self.line_nos[one], self.doc_ids[other] < self.doc_ids[one])
         return pairs[earlier & (self.roles[other] & _INDEXED > 0)]
 
     def candidates(self, exhaustive: bool) -> Iterator[np.ndarray]:
-        """Rows of (line, earlier line). Unless ``exhaustive``, an entry stops at the first stretch that has any."""
+        """Rows of line, earlier line and distance. Unless ``exhaustive``, an entry stops once it has found some."""
         probes = np.flatnonzero(self.roles & _PROBES)
         lists = self.keys[probes] - self.sizes[probes]
         places = np.searchsorted(self.keys, lists + self.smallest[probes])
@@ -183,7 +186,8 @@ class _Lists:
                 asking, others = np.arange(some.start, some.stop).repeat(steps[some]), ranges(places[some], steps[some])
                 found = self._passes(probes[asking], others)
                 pairs = probes[asking[found]], others[found]
-                yield np.column_stack([column[side] for side in pairs for column in (self.doc_ids, self.line_nos)])
+                places_of_pairs = (column[side] for side in pairs for column in (self.doc_ids, self.line_nos))
+                yield np.column_stack([*places_of_pairs, self._distances(*pairs)])
                 if not exhaustive:
                     ends[asking[found]] = 0
             places, stretch = places + steps, 2 * stretch
@@ -192,7 +196,8 @@ class _Lists:
 def _candidate_pairs(
     lines: DataFrame, buckets: int, percent: int, slice_lines: int, sieve: np.ndarray | None = None
 ) -> DataFrame:
-    names = [*_LINE, *_EARLIER]
+    """Lines, earlier lines that they may be similar to, and the ``distance`` of their bitmaps. Pairs may repeat."""
+    names = [*_LINE, *_EARLIER, "distance"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "prefix"):
@@ -205,10 +210,10 @@ def _candidate_pairs(
 
     def search(bucket: pa.Table) -> pa.Table:
         found = _Lists(unpack(bucket["entries"], _ENTRY)[0], percent).candidates(exhaustive=sieve is not None)
-        return pa.table(list(np.concatenate([np.empty((0, 4), np.int64), *found]).T), names=names)
+        return pa.table(list(np.concatenate([np.empty((0, len(names)), np.int64), *found]).T), names=names)
 
     dealt = lines.mapInArrow(deal, "bucket long, entries binary")
-    return dealt.groupBy("bucket").applyInArrow(search, ", ".join(f"{name} long" for name in names)).distinct()
+    return dealt.groupBy("bucket").applyInArrow(search, ", ".join(f"{name} long" for name in names))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, percent: int, save: Save) -> DataFrame:
@@ -222,7 +227,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int, save: Save) -> Da
 
     involved = pairs.select(*_LINE).union(pairs.select(*_EARLIER))
     by_doc = involved.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-    wanted = lookup(docs, by_doc, "doc_id", "inner", involved.distinct().count())
+    wanted = lookup(docs, by_doc, "doc_id", "inner", 2 * pairs.count())
     picked = F.transform("wanted", lambda number: F.struct(number, F.get("lines", number.cast("int")).cast("binary")))
     split = wanted.withColumn("lines", F.split("text", "\n"))
     texts = save(split.select("doc_id", F.inline(picked)).toDF(*_LINE, "line"))
@@ -243,34 +248,43 @@ def _sieve_for(lines: DataFrame) -> np.ndarray:
 
 
 def _original_lines(docs: DataFrame, percent: int, slice_lines: int) -> DataFrame:
-    """Per document, as ``originals``, the numbers of its lines with words that are similar to no earlier line."""
+    """The lines with words that are similar to no earlier one, as a ``mask`` for each ``page`` of a document."""
     with working_tables(docs.sparkSession) as save:
         first = F.min(F.struct(*_LINE, "size", "bitmap", "prefix", "sliced")).alias("first")
         lines = save(_signatures(docs, percent, slice_lines).groupBy("digest").agg(first).select("first.*"))
         prefix_words = (lines.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0) // 8
         buckets = share_count(lines, prefix_words * _ENTRY.itemsize, _BUCKET_BYTES)
 
-        pairs = save(_candidate_pairs(lines, buckets, percent, slice_lines))
+        found = _candidate_pairs(lines, buckets, percent, slice_lines).groupBy(*_LINE)
+        pairs = save(found.agg(F.min(F.struct("distance", *_EARLIER)).alias("best")).select(*_LINE, "best.*"))
         matched = _verified(pairs, docs, percent, save)
         unfinished = pairs.select(*_LINE).union(lines.where("sliced").select(*_LINE))
         unmatched = save(lookup(unfinished.distinct(), matched, _LINE, "left_anti"))
         if count := unmatched.count():
             in_doubt = save(lookup(lines, unmatched, _LINE, "left_semi", count).withColumn("in_doubt", F.lit(True)))
             both = lines.withColumn("in_doubt", F.lit(False)).unionByName(in_doubt)
-            pairs = save(_candidate_pairs(both, buckets, percent, slice_lines, _sieve_for(in_doubt)))
+            pairs = save(_candidate_pairs(both, buckets, percent, slice_lines, _sieve_for(in_doubt)).distinct())
             matched = matched.union(_verified(pairs, docs, percent, save))
 
         originals = lookup(lines.select(*_LINE), matched, _LINE, "left_anti", matched.count())
-        numbers = F.collect_list(originals.line_no.cast("int"))
-        return save_result(originals.groupBy("doc_id").agg(numbers.alias("originals")))
+        mask = F.expr(f"bit_or(shiftleft(1L, int(line_no % {_PAGE_LINES})))").alias("mask")
+        return save_result(originals.groupBy("doc_id", F.expr(f"line_no div {_PAGE_LINES} AS page")).agg(mask))
+
 
+def _masks_by_document(pages: DataFrame) -> DataFrame:
+    by_doc = pages.groupBy("doc_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("page", "mask"))).alias("by_page"),
+        F.sequence(F.lit(0), F.max("page")).alias("pages"),
+        F.sum(F.bit_count("mask")).alias("n_originals"),
+    )
+    masks = F.transform("pages", lambda page: F.try_element_at("by_page", page))
+    return by_doc.select("doc_id", "n_originals", masks.alias("masks"))
 
-def _numbers_of_blank(lines: Column) -> Column:
-    def if_blank(line: Column, number: Column) -> Column:
-        # The first character spares nearly every line the pattern.
-        return F.when((F.ascii(line) <= ord(" ")) & ~line.rlike(_WORD), number)
 
-    return F.array_compact(F.transform(lines, if_blank))
+def _stays(line: Column, number: Column) -> Column:
+    """Whether a line is original or has no word. Its first character spares nearly every line the pattern."""
+    is_original = F.bit_get(F.get("masks", (number / _PAGE_LINES).cast("int")), number % _PAGE_LINES) == 1
+    return is_original | ((F.ascii(line) <= ord(" ")) & ~line.rlike(_WORD))
 
 
 def remove_similar_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, slice_lines: int = SLICE_LINES) -> DataFrame:
@@ -286,19 +300,20 @@ def remove_similar_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, slice_
     """
     others = [name for name in docs.columns if name.lower() not in ("doc_id", "text", "n_lines", "n_removed_lines")]
     rows = one_row_per_id(docs).select(long_id(), F.col("text").cast("string"), F.struct("*").alias("row"))
-    originals = _original_lines(rows.select("doc_id", "text"), min_percent, slice_lines)
-
-    split = lookup(rows.withColumn("row", rows.row.dropFields("text")), originals, "doc_id")
-    split = split.withColumns({"lines": F.split("text", "\n"), "originals": F.coalesce("originals", F.array())})
-    split = split.withColumn("blank", _numbers_of_blank(split.lines))
-    kept = F.transform(F.sort_array(F.concat("originals", "blank")), lambda number: F.get("lines", number))
-    n_lines = F.zeroifnull(F.array_size("lines") - F.array_size("blank")).cast("long")
+    pages = _original_lines(rows.select("doc_id", "text"), min_percent, slice_lines)
+
+    rows = rows.withColumn("row", rows.row.dropFields("text"))
+    marked = lookup(rows, _masks_by_document(pages), "doc_id", at_most=pages.count())
+    # A generator is evaluated once, where a plain column would be split again by every later filter.
+    split = marked.withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
+    split = split.withColumn("kept", F.filter("lines", _stays))
+    n_removed = F.zeroifnull(F.array_size("lines") - F.array_size("kept")).cast("long")
     return split.select(
         "doc_id",
-        F.array_join(kept, "\n").alias("text"),
+        F.array_join("kept", "\n").alias("text"),
         *(split.row[name].alias(name) for name in others),
-        n_lines.alias("n_lines"),
-        (n_lines - F.size("originals")).alias("n_removed_lines"),
+        (F.zeroifnull("n_originals") + n_removed).alias("n_lines"),
+        n_removed.alias("n_removed_lines"),
     )
 
 

@@ -39,6 +39,7 @@ def test_removal_equals_comparing_all_lines(spark, percent, slice_lines):
         *((number, "\n".join(line() for _ in range(6))) for number in range(50)),
         (100, "one two three four\n\nFOUR three  two one five\n \none two three four five six seven\r\n"),
         (101, "one two three"),
+        (102, "\n".join(f"w{number if number < 64 or number > 190 else 0}" for number in range(200))),
     ]
     cleaned = remove_similar_lines(documents(rows), percent, slice_lines)
     assert values(cleaned, "doc_id", "text", "n_lines", "n_removed_lines") == brute_force(rows, percent)
