@@ -8,7 +8,7 @@ then meet the block again. A key that a third of all rows hold costs one entry p
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from scorebook.llm.arrays import bounds_of, pack, run_bounds, unpack
 from scorebook.llm.text import chunks
 
-BLOCK_BYTES = 4 * 2**20
+MIN_BLOCK_BYTES = 4 * 2**20
+MAX_SHARE_BYTES = 128 * 2**20
 
+_BYTES_PER_MESSAGE = 2048
 _CHUNK_BYTES = 2**17
 _MESSAGES = "block long, bucket long, tags binary, counts binary, marks binary"
 
@@ -28,9 +30,13 @@ _MESSAGES = "block long, bucket long, tags binary, counts binary, marks binary"
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray | None]]
 
 
-def share_count(rows: DataFrame, total_bytes: int, bytes_per_share: int) -> int:
-    """Enough shares that each fits a task's memory, and that every shuffle partition can get one."""
-    return max(ceil(total_bytes / bytes_per_share), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def share_count(rows: DataFrame, total_bytes: int, min_share_bytes: int) -> int:
+    """Enough shares that each fits a task's memory, and that every shuffle partition can get one.
+
+    Every share writes to every other, so shares grow with the root of the total, which keeps the messages large.
+    """
+    share_bytes = max(min(sqrt(total_bytes * _BYTES_PER_MESSAGE), MAX_SHARE_BYTES), min_share_bytes)
+    return max(ceil(total_bytes / share_bytes), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def bucketed(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -112,14 +118,13 @@ def map_with_tally(
     schema: str,
     key: str = "doc_id",
     content: str = "text",
-    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Count what ``keys_of`` finds in all rows, then map the rows to ``schema`` by ``use(rows, tally)``.
 
-    Rows are dealt by the ``key`` column into blocks of about ``block_bytes`` of ``content``. Both passes read
+    Rows are dealt by the ``key`` column into blocks with a bounded amount of ``content``. Both passes read
     that one shuffle. A task holds one block or one bucket at a time.
     """
-    shares = share_count(rows, rows.agg(F.sum(F.octet_length(content) + 16)).first()[0] or 0, block_bytes)
+    shares = share_count(rows, rows.agg(F.sum(F.octet_length(content) + 16)).first()[0] or 0, MIN_BLOCK_BYTES)
 
     def pieces(block: pa.Table) -> Iterator[pa.RecordBatch]:
         return chunks(block.to_batches(), content, _CHUNK_BYTES)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from scorebook.llm.arrays import as_sets, bounds_of, mix, pack, sliding_min, unpack, whole_groups
 from scorebook.llm.corpus import one_row_per_id, save_result, working_tables
-from scorebook.llm.tally import map_with_tally
+from scorebook.llm.tally import MAX_SHARE_BYTES, map_with_tally, share_count
 from scorebook.llm.text import Texts, chunks, shingles
 from scorebook.sources.files import Folder
 from tests.builders import values
@@ -72,11 +72,16 @@ def test_every_row_learns_the_corpus_count_and_first_holder_of_its_keys(spark):
         return pa.record_batch({"doc_id": ids, "count": tally.count(keys), "first": tally.least_mark(keys)})
 
     docs = documents([*rows, (300, "alone")]).select("doc_id", "text")
-    found = map_with_tally(docs, keys_of, use, "doc_id long, count long, first long", block_bytes=500)
+    found = map_with_tally(docs, keys_of, use, "doc_id long, count long, first long")
     counts, firsts = Counter(text for _, text in rows), {text: number for number, text in reversed(rows)}
     assert values(found) == [*((number, counts[text], firsts[text]) for number, text in rows), (300, 1, 0)]
 
 
+def test_shares_grow_with_the_corpus_up_to_a_bound(spark):
+    totals = [0, 2**30, 2**39, 2**47]
+    assert [share_count(spark.range(0), total, 2**22) for total in totals] == [3, 2**8, 2**14, 2**47 / MAX_SHARE_BYTES]
+
+
 def test_one_row_is_left_for_each_id(spark):
     assert dict(values(one_row_per_id(documents(ODD_ROWS)), "doc_id", "text")) == by_id(ODD_ROWS)
 
