@@ -6,7 +6,8 @@ One suffix array cannot hold a corpus, so the text is dealt into many small shar
    anchors, so a window whose anchor no other document has is safe.
 2. All holders of an anchor agree on one place where it occurs, and send their windows to that place's shard.
    A copied passage has one such source throughout, so it travels in long regions, hardly larger than itself.
-3. A shard's suffix array puts equal windows side by side. All but those of the lowest ``doc_id`` are removed.
+3. The suffix array over a shard's distinct regions puts equal windows side by side. All but those of the lowest
+   ``doc_id`` are removed, and so are the later copies of a region.
 4. An anchor that many documents hold is divided over several shards. What survives in these goes round again,
    and each round divides the holders of a window by the number that fit a shard.
 
@@ -20,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ from scorebook.llm.arrays import (
     run_bounds,
     slices_by_weight,
     sliding_min,
+    sums,
     unpack,
     whole_groups,
 )
@@ -47,7 +50,7 @@ MIN_BYTES = 50
 HOLDERS_PER_SHARD = 256
 
 _SOURCE_BYTES_PER_SHARD = 1024
-_BYTES_PER_SORT = 2**20
+_BYTES_PER_SORT = 3 * 2**19
 
 
 class _Stretches(NamedTuple):
@@ -155,12 +158,34 @@ def _search_shards(regions: pa.RecordBatch, length: int) -> Iterator[pa.RecordBa
         yield pa.record_batch(columns)
 
 
+def _without_copies(regions: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The regions that are left to sort, and the spans of those that an earlier document has byte for byte."""
+    doc_ids, contents = regions["doc_id"].to_numpy(), regions["text"].dictionary_encode().indices.to_numpy()
+    first_ids = np.full(len(regions), np.iinfo(np.int64).max)
+    np.minimum.at(first_ids, contents, doc_ids)
+    is_first, shards = doc_ids == first_ids[contents], run_bounds(regions["shard"].to_numpy())
+    has_rival = (sums(is_first, shards) > 1).repeat(np.diff(shards)) | np.array(regions["partial"])
+    copies = regions.filter(~is_first)
+    ends = pc.add(copies["start"], pc.binary_length(copies["text"]))
+    spans = copies.select(["doc_id", "start"]).append_column("end", ends)
+    return regions.filter(is_first & has_rival), spans.append_column("text", pa.nulls(len(spans), pa.binary()))
+
+
 def _searched(regions: DataFrame, length: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loads = []
         for batch in whole_groups(batches, "shard"):
-            shards = run_bounds(batch["shard"].to_numpy())
-            for some in slices_by_weight(batch["shard_bytes"].to_numpy()[shards[:-1]], _BYTES_PER_SORT):
-                yield from _search_shards(batch[shards[some.start] : shards[some.stop]], length)
+            distinct, copies = _without_copies(batch)
+            yield copies
+            waiting = pa.concat_batches([*loads, distinct])
+            shards = run_bounds(waiting["shard"].to_numpy())
+            cuts = slices_by_weight(sums(pc.binary_length(waiting["text"]).to_numpy(), shards), _BYTES_PER_SORT)
+            loads = [waiting[shards[cut.start] : shards[cut.stop]] for cut in cuts]
+            # The last load may still have room.
+            while len(loads) > 1:
+                yield from _search_shards(loads.pop(0), length)
+        for load in loads:
+            yield from _search_shards(load, length)
 
     # Shards that are sorted side by side take as many steps as the longest, so those of a size go together.
     sized = regions.withColumn("shard_bytes", F.sum(F.octet_length("text")).over(Window.partitionBy("shard")))
