@@ -60,7 +60,10 @@ def as_sets(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     values = values.copy()
     for start, end in pairwise(bounds.tolist()):
         values[start:end].sort()
-    firsts = run_bounds(values, owners_of(bounds))[:-1]
+    is_first = np.ones(len(values) + 1, bool)
+    is_first[1:-1] = values[1:] != values[:-1]
+    is_first[bounds] = True
+    firsts = is_first[:-1].nonzero()[0]
     return values[firsts], np.searchsorted(firsts, bounds)
 
 

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorebook.llm.arrays import (
@@ -28,6 +28,7 @@ from scorebook.llm.arrays import (
     ranges,
     run_bounds,
     slices_by_weight,
+    sums,
     unpack,
 )
 from scorebook.llm.clusters import prefix_lengths
@@ -37,7 +38,8 @@ from scorebook.llm.text import Texts, chunks
 from scorebook.operators.joins import lookup
 
 MIN_PERCENT = 80
-SLICE_LINES = 8192
+# A slice of a list is at most about as large as a bucket.
+SLICE_LINES = 2**18
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _LINE = ["doc_id", "line_no"]
@@ -199,8 +201,16 @@ def _candidate_pairs(
     """Lines, earlier lines that they may be similar to, and the ``distance`` of their bitmaps. Pairs may repeat."""
     names = [*_LINE, *_EARLIER, "distance"]
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "prefix"):
+            probes = np.zeros(len(chunk), np.int64)
+            if sieve is not None and pc.any(chunk["in_doubt"]).as_py():
+                prefix, bounds = unpack(chunk["prefix"], np.uint64)
+                probes = sums(_slice_counts(prefix, slice_lines), bounds)
+            yield from (chunk[rows] for rows in slices_by_weight(probes, _PAIRS_AT_ONCE))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in portions(batches):
             entries, keys = _entries(chunk, percent, slice_lines, sieve)
             keys = bucketed(keys, buckets)
             entries["list"], order = keys.astype(np.uint32), np.argsort(keys >> 32 << 32 | np.arange(len(keys)))
@@ -250,9 +260,11 @@ def _sieve_for(lines: DataFrame) -> np.ndarray:
 def _original_lines(docs: DataFrame, percent: int, slice_lines: int) -> DataFrame:
     """The lines with words that are similar to no earlier one, as a ``mask`` for each ``page`` of a document."""
     with working_tables(docs.sparkSession) as save:
-        first = F.min(F.struct(*_LINE, "size", "bitmap", "prefix", "sliced")).alias("first")
-        lines = save(_signatures(docs, percent, slice_lines).groupBy("digest").agg(first).select("first.*"))
-        prefix_words = (lines.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0) // 8
+        # Spark applies this limit in every map task too, so a line with many copies crowds no task.
+        turn = F.row_number().over(Window.partitionBy("digest").orderBy(*_LINE))
+        numbered = _signatures(docs, percent, slice_lines).withColumn("turn", turn)
+        lines = save(numbered.where("turn = 1").drop("digest", "turn"))
+        prefix_words = lines.agg(F.sum(F.expr(f"size * {100 - percent:d} div 100 + 1"))).first()[0] or 0
         buckets = share_count(lines, prefix_words * _ENTRY.itemsize, _BUCKET_BYTES)
 
         found = _candidate_pairs(lines, buckets, percent, slice_lines).groupBy(*_LINE)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scorebook.llm.arrays import GOLDEN, bounds_of, mix, ranges, run_bounds, slices_by_weight, unpack
+from scorebook.llm.arrays import GOLDEN, bounds_of, mix, ranges, run_bounds, slices_by_weight, sums, unpack
 
 CHUNK_BYTES = 2**20
 
@@ -61,13 +61,14 @@ class Texts:
         """Hash each span's bytes, eight at a time."""
         loads = eight_byte_loads(self._padded)
         lengths = spans.ends - spans.starts
-        hashes = mix(loads[spans.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+        hashes = (loads[spans.starts] & _LOW_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64) * GOLDEN
         long = np.flatnonzero(lengths > 8)
         extra = (lengths[long] - 1) // 8
         steps = ranges(1, extra)
         places = spans.starts[long].repeat(extra) + 8 * steps
-        parts = loads[places] & _LOW_BYTES[np.minimum(spans.ends[long].repeat(extra) - places, 8)]
-        hashes[long] += np.add.reduceat(mix(mix(parts) + steps.view(np.uint64)), bounds_of(extra)[:-1])
+        parts = loads[places] & _LOW_BYTES.take(spans.ends[long].repeat(extra) - places, mode="clip")
+        parts = mix(parts + steps.view(np.uint64) * GOLDEN).view(np.int64)
+        hashes[long] += sums(parts, bounds_of(extra)).view(np.uint64)
         return mix(hashes)
 
 
