@@ -77,8 +77,8 @@ def _merged_labels(tile: pa.RecordBatch, index_type: type[TileIndex], percent: i
     return labels
 
 
-def _links(seats: DataFrame, sets: DataFrame, index_type: type[TileIndex], percent: int) -> DataFrame:
-    """Search every tile, and link each label to the lowest one that it reaches there."""
+def _links(seats: DataFrame, index_type: type[TileIndex], percent: int) -> DataFrame:
+    """Search the sets seated in every tile, and link each label to the lowest one that it reaches there."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
@@ -87,8 +87,7 @@ def _links(seats: DataFrame, sets: DataFrame, index_type: type[TileIndex], perce
             merged = np.concatenate([_merged_labels(tile, index_type, percent) for tile in tiles])
             yield pa.record_batch({"label": labels, "lowest": merged}).filter(labels != merged)
 
-    filled = lookup(seats, sets.select("id", "size", "tokens"), "id", "inner")
-    in_order = filled.repartition("tile").sortWithinPartitions("tile", "probes", "id")
+    in_order = seats.repartition("tile").sortWithinPartitions("tile", "probes", "id")
     return in_order.mapInArrow(search, "label long, lowest long")
 
 
@@ -103,11 +102,8 @@ def _seats_with_hubs(members: DataFrame) -> DataFrame:
     )
 
 
-def _able_to_link(members: DataFrame, token_type: type, percent: int) -> DataFrame:
-    """The members that share enough of their ``tokens`` with their group.
-
-    The smaller of two linked sets must share an even larger part of itself. Members that do are ``core``.
-    """
+def _shared_within_groups(members: DataFrame, token_type: type) -> DataFrame:
+    """For each member, how many of its ``tokens`` another member of its group has too, as ``shared``."""
 
     def keys_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         tokens, bounds = unpack(chunk["tokens"], token_type)
@@ -119,23 +115,27 @@ def _able_to_link(members: DataFrame, token_type: type, percent: int) -> DataFra
         return chunk.select(["id", "group", "size"]).append_column("shared", pa.array(shared))
 
     schema = "id long, group long, size long, shared long"
-    counted = map_with_tally(members, lambda chunk: (keys_of(chunk)[0], None), count_shared, schema, "id", "tokens")
+    return map_with_tally(members, lambda chunk: (keys_of(chunk)[0], None), count_shared, schema, "id", "tokens")
+
+
+def _able_to_link(members: DataFrame, percent: int) -> DataFrame:
+    """The members that share enough. The smaller of two linked sets must share even more, and is then ``core``."""
     shared, size = F.col("shared"), F.col("size")
     core = (100 + percent) * shared >= 2 * percent * size
-    return counted.where(100 * shared >= percent * size).select("id", "group", "size", core.alias("core"))
+    return members.where(100 * shared >= percent * size).select("id", "group", "size", core.alias("core"))
 
 
-def _seats_for_outsiders(members: DataFrame, tile_sets: int) -> DataFrame:
+def _seats_for_outsiders(members: DataFrame, tile_sets: int, at_most: int) -> DataFrame:
     """Two grids of tiles for each group: core outsiders against all members, and other outsiders against the core."""
     mains = members.groupBy("group", "label").count().groupBy("group").agg(F.max(F.struct("count", "label")))
-    outsiders = lookup(members, mains.toDF("group", "main"), "group").where("label != main.label").drop("main")
-    probing = outsiders.withColumns({"grid": F.col("core"), "probes": F.lit(True)})
+    outsiders = lookup(members, mains.toDF("group", "main"), "group", "inner", at_most).where("label != main.label")
+    probing = outsiders.drop("main").withColumns({"grid": F.col("core"), "probes": F.lit(True)})
     indexed = members.withColumn("grid", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("core")))))
     sides, probes = probing.unionByName(indexed.withColumn("probes", F.lit(False))), F.col("probes")
     grids = sides.groupBy("group", "grid").agg(
         _tiles_for(probes, tile_sets).alias("rows"), _tiles_for(~probes, tile_sets).alias("columns")
     )
-    seats = lookup(sides, grids.dropna(), ["group", "grid"], "inner")
+    seats = lookup(sides, grids.dropna(), ["group", "grid"], "inner", at_most)
     seats = seats.withColumn("row", _spread_over("rows", ~probes)).withColumn("column", _spread_over("columns", probes))
     tile = F.xxhash64("group", "grid", "row", "column")
     return seats.select("id", tile.alias("tile"), "label", "probes", (~probes).alias("indexed"))
@@ -147,21 +147,28 @@ def similar_set_roots(
     """Link sets at a Jaccard similarity of ``percent``. Each ``id`` but a component's lowest gets that as ``root``.
 
     ``sets`` has ``id``, ``size`` and packed ``tokens``, from which those that no other set has may be missing.
-    ``members`` has ``id``, ``group``, ``size`` and ``centrality``, which affects only the cost.
+    ``members`` has ``id``, ``group``, ``size`` and ``centrality``, which affects only the cost. It may also have
+    ``shared``, the number of tokens that other sets have too; otherwise that is counted where it is needed.
     """
     groups = members.groupBy("group").agg(
         F.count("*").alias("count"),
         _tiles_for(F.lit(True), tile_sets).alias("tiles"),
         F.max(F.struct("centrality", "id"))["id"].alias("hub"),
     )
-    members = save(lookup(members, groups.where("count > 1"), "group", "inner"))
-    roots = connected_components(save(_links(_seats_with_hubs(members), sets, index_type, percent))).toDF("id", "root")
+    sets, count = sets.select("id", "size", "tokens"), members.count()
+    members = save(lookup(members, groups.where("count > 1"), "group", "inner", count // 2))
+    seats = _seats_with_hubs(members)
+    links = save(_links(lookup(sets, seats, "id", "inner", seats.count()), index_type, percent))
+    roots = connected_components(links).toDF("id", "root")
 
-    divided = members.where("tiles > 1").select("id", "group")
+    divided = members.where("tiles > 1")
     if not (count := divided.count()):
         return roots
-    filled = save(lookup(sets.select("id", "size", "tokens"), divided, "id", "inner", count))
-    able = lookup(_able_to_link(filled, index_type.token_type, percent), roots, "id")
+    sets = lookup(sets, divided.select("id"), "id", "left_semi", count)
+    if "shared" not in members.columns:
+        filled = save(lookup(divided.select("id", "group"), sets, "id", "inner"))
+        divided = _shared_within_groups(filled, index_type.token_type)
+    able = lookup(_able_to_link(divided, percent), roots, "id", at_most=roots.count())
     able = save(able.withColumn("label", F.coalesce("root", "id")).drop("root"))
-    more = save(_links(_seats_for_outsiders(able, tile_sets), filled.dropDuplicates(["id"]), index_type, percent))
+    more = save(_links(lookup(_seats_for_outsiders(able, tile_sets, count), sets, "id", "inner"), index_type, percent))
     return roots if more.isEmpty() else connected_components(roots.union(more)).toDF("id", "root")

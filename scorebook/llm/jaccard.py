@@ -48,6 +48,7 @@ def _shared_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
             {
                 "id": chunk["doc_id"],
                 "size": sizes,
+                "shared": np.diff(bounds),
                 "digest": pc.if_else(prefix_sizes > 0, digest, None),
                 "centrality": np.bincount(owners, np.log(counts), len(sizes)) / np.sqrt(sizes + 1),
                 "tokens": pack(tokens, bounds),
@@ -55,7 +56,7 @@ def _shared_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
             }
         )
 
-    schema = "id long, size long, digest binary, centrality double, tokens binary, prefix binary"
+    schema = "id long, size long, shared long, digest binary, centrality double, tokens binary, prefix binary"
     return map_with_tally(docs, lambda chunk: (_shingle_sets(chunk, width)[0], None), describe, schema)
 
 
@@ -70,11 +71,11 @@ def _visits(sets: DataFrame) -> DataFrame:
         tokens, bounds = unpack(chunk["prefix"], np.uint64)
         shared = tally.count(tokens) > 1
         found = as_sets(tally.least_mark(tokens[shared]), bounds_of(shared)[bounds])
-        return chunk.select(["id", "size", "centrality"]).append_column("homes", lists(*found))
+        return chunk.select(["id", "size", "shared", "centrality"]).append_column("homes", lists(*found))
 
-    schema = "id long, size long, centrality double, homes array<long>"
+    schema = "id long, size long, shared long, centrality double, homes array<long>"
     found = map_with_tally(sets, keys_of, homes, schema, "id", "prefix")
-    return found.select("id", "size", "centrality", F.explode("homes").alias("group"))
+    return found.withColumn("group", F.explode("homes")).drop("homes")
 
 
 def jaccard_components(
@@ -94,14 +95,15 @@ def jaccard_components(
         sets = save(_shared_shingles(docs, shingle_words, min_percent))
         able = sets.where("digest IS NOT NULL")
         # Of equal sets, the first stands for all.
-        first = F.min(F.struct("id", "size", "centrality", "prefix")).alias("first")
+        first = F.min(F.struct("id", "size", "shared", "centrality", "prefix")).alias("first")
         firsts = save(able.groupBy("digest").agg(first).select("digest", "first.*"))
         visits = save(_visits(firsts.drop("digest")))
         roots = similar_set_roots(visits, able, InvertedLists, min_percent, tile_sets, save)
 
-        by_digest = lookup(firsts, roots, "id").select("digest", F.coalesce("root", "id").alias("root"))
-        by_id = lookup(able, by_digest, "digest").select("id", "root")
-        found = lookup(sets, by_id, "id").select("id", "size", F.coalesce("root", "id"))
+        count = able.count()
+        by_digest = lookup(firsts, roots, "id", at_most=count).select("digest", F.coalesce("root", "id").alias("root"))
+        by_id = lookup(able, by_digest, "digest", at_most=count).select("id", "root")
+        found = lookup(sets, by_id, "id", at_most=count).select("id", "size", F.coalesce("root", "id"))
         return save_result(found.toDF("doc_id", "n_shingles", "component_id"))
 
 
