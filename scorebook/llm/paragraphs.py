@@ -93,6 +93,8 @@ class _Paragraphs:
         keys = []
         for band, permutations in enumerate(multipliers.reshape(self.layout.bands, -1)):
             key = np.full(self.line_count if band else len(self.firsts), band, np.uint64)
+            # Excerpts that merely overlap often share a band. Their first shingles keep them apart.
+            key[self.line_count :] = shingles[self.firsts[self.line_count : len(key)]]
             for multiplier in permutations:
                 key = key * GOLDEN + np.minimum.reduceat(shingles * multiplier, edges[: 2 * len(key)])[::2]
             keys.append(mix(key))
