@@ -5,7 +5,8 @@ Each component stays in its first document and is cut from all later ones.
 
 A paragraph is a line. But passages are also pasted into the middle of lines, or broken over several, so overlapping
 excerpts count as paragraphs too. An excerpt starts wherever a shingle has the lowest hash of its surroundings,
-which is the same place in every copy. Equal excerpts collide in any band, so they get only one.
+which is the same place in every copy. Equal excerpts collide in any band, so they get only one. A removed excerpt
+is then widened by an exact comparison of the passages around it, so that no stump of a shared passage stays.
 """
 
 from __future__ import annotations
@@ -26,14 +27,16 @@ from scorebook.llm.arrays import (
     digests,
     lists,
     mix,
+    owners_of,
     pack,
     ranges,
     run_bounds,
     sliding_min,
     sums,
+    unpack,
 )
 from scorebook.llm.clusters import TILE_SETS, similar_set_roots
-from scorebook.llm.corpus import long_id, one_row_per_id, read_corpus, save_result, working_tables
+from scorebook.llm.corpus import Save, long_id, one_row_per_id, read_corpus, save_result, working_tables
 from scorebook.llm.spans import remove_spans
 from scorebook.llm.tally import Tally, map_with_tally
 from scorebook.llm.text import Texts, windows
@@ -46,6 +49,8 @@ MAX_HASHES = 64
 MIN_WORDS = 27
 PASSAGE_WORDS = 50
 
+_PASSAGE = np.dtype([("passage", "i8"), ("start", "i4"), ("end", "i4")])
+
 
 def tune_bands(similarity: float, min_recall: float = MIN_RECALL, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
     """The most selective (bands, hashes per band) under which a pair of this similarity collides often enough."""
@@ -66,25 +71,31 @@ class _Layout:
 
 
 class _Paragraphs:
-    """The lines and excerpts of some texts, as ranges from ``firsts`` up to ``lasts`` in one array of shingles."""
+    """The lines and excerpts of some texts, as ranges from ``firsts`` up to ``lasts`` in one array of shingles.
+
+    Every run of ``passage_words`` is a passage, and chooses one excerpt. Those that choose the same are its stretch.
+    """
 
     def __init__(self, column: pa.Array, layout: _Layout):
         texts, self.layout = Texts(pc.ascii_lower(column)), layout
         self.words = texts.tokens()
-        self.shingles = windows(texts.hashes(self.words), layout.shingle_words).astype(np.uint32)
+        self._hashes = texts.hashes(self.words)
+        self.shingles = windows(self._hashes, layout.shingle_words).astype(np.uint32)
         line_bounds = np.append(0, np.searchsorted(self.words.starts, texts.lines().ends))
-        lines, excerpts = np.flatnonzero(np.diff(line_bounds) >= layout.min_words), self._excerpt_starts()
-        self.line_count = len(lines)
+        lines = np.flatnonzero(np.diff(line_bounds) >= layout.min_words)
+        excerpts, self._passage_starts, stretches = self._winnow()
+        self.line_count, self._stretch_bounds = len(lines), np.pad(stretches, (len(lines), 0))
         self.firsts = np.append(line_bounds[lines], excerpts)
         self.lasts = np.append(line_bounds[lines + 1], excerpts + layout.min_words) - layout.shingle_words + 1
 
-    def _excerpt_starts(self) -> np.ndarray:
-        """Winnowing: one start for every passage, early enough that the whole excerpt lies within it."""
+    def _winnow(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first words of the excerpts, those of the passages that hold them, and the bounds of the stretches."""
         layout, bounds = self.layout, self.words.bounds
         passages = ranges(bounds[:-1], np.maximum(np.diff(bounds) - layout.passage_words + 1, 0))
         ranked = self.shingles.astype(np.int64) << 31 | np.arange(len(self.shingles))
         chosen = sliding_min(ranked, layout.passage_words - layout.min_words + 1)[passages]
-        return chosen[run_bounds(chosen)[:-1]] & (2**31 - 1)
+        stretches = run_bounds(chosen)
+        return chosen[stretches[:-1]] & (2**31 - 1), passages, stretches
 
     def band_keys(self) -> tuple[np.ndarray, np.ndarray]:
         """The key of every band of every paragraph, and the number of that paragraph."""
@@ -107,6 +118,24 @@ class _Paragraphs:
         sizes = self.lasts[chosen] - self.firsts[chosen]
         return as_sets(self.shingles[ranges(self.firsts[chosen], sizes)], bounds_of(sizes))
 
+    def passages(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The passages of each paragraph's stretch, placed in bytes from the paragraph's start. A line has none."""
+        counts, width = np.diff(self._stretch_bounds)[chosen], self.layout.passage_words
+        firsts = self._passage_starts[ranges(self._stretch_bounds[chosen], counts)]
+        origins = self.words.starts[self.firsts[chosen]].repeat(counts)
+        found = np.empty(len(firsts), _PASSAGE)
+        found["passage"] = windows(self._hashes, width).view(np.int64)[firsts]
+        found["start"] = self.words.starts[firsts] - origins
+        found["end"] = self.words.ends[firsts + width - 1] - origins
+        return found, bounds_of(counts)
+
+
+def _stretches(passages: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The ``hash``, ``start`` and ``end`` of each list of consecutive passages, or null for an empty one."""
+    starts, ends = np.append(passages["start"], 0)[bounds[:-1]], np.append(0, passages["end"])[bounds[1:]]
+    fields = [sums(passages["passage"], bounds), starts, ends]
+    return pa.StructArray.from_arrays(fields, ["hash", "start", "end"], mask=pa.array(np.diff(bounds) == 0))
+
 
 def _colliding_paragraphs(docs: DataFrame, layout: _Layout) -> DataFrame:
     """The paragraphs that share a band with another.
@@ -139,7 +168,7 @@ def _colliding_paragraphs(docs: DataFrame, layout: _Layout) -> DataFrame:
         collisions = collisions[np.argsort(paragraph_of[collisions])]
         by_paragraph = run_bounds(paragraph_of[collisions])
         chosen = paragraph_of[collisions[by_paragraph[:-1]]]
-        tokens, bounds = found.sets(chosen)
+        (tokens, bounds), passages = found.sets(chosen), found.passages(chosen)
         return pa.record_batch(
             {
                 **located(chunk, found, chosen),
@@ -148,11 +177,53 @@ def _colliding_paragraphs(docs: DataFrame, layout: _Layout) -> DataFrame:
                 "centrality": sums(counts[collisions], by_paragraph),
                 "tokens": pack(tokens, bounds),
                 "buckets": lists(*as_sets(tally.least_mark(keys[collisions]), by_paragraph)),
+                "stretch": _stretches(*passages),
+                "passages": pack(*passages),
             }
         )
 
-    schema = "doc_id long, start long, end long, digest binary, size long, centrality long, tokens binary"
-    return map_with_tally(docs, keys_of, describe, f"{schema}, buckets array<long>")
+    schema = (
+        "doc_id long, start long, end long, digest binary, size long, centrality long, tokens binary, "
+        "buckets array<long>, stretch struct<hash long, start long, end long>, passages binary"
+    )
+    return map_with_tally(docs, keys_of, describe, schema)
+
+
+def _each_passage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        passages, bounds = unpack(batch["passages"], _PASSAGE)
+        excerpts = batch.select(["doc_id", "digest", "start"]).take(owners_of(bounds))
+        places = {name: excerpts["start"].to_numpy() + passages[name] for name in ("start", "end")}
+        yield pa.record_batch(
+            {"doc_id": excerpts["doc_id"], "digest": excerpts["digest"], "hash": passages["passage"], **places}
+        )
+
+
+def _passages_around(paragraphs: DataFrame, save: Save) -> DataFrame:
+    """The passages around colliding excerpts that an earlier document has too, with that ``first_doc_id``.
+
+    Inside a copy whole stretches are equal, and take one row each. Passages are compared singly only where an excerpt
+    has several different stretches, as at the edge of a copy, and only in the first document to have each of those.
+    """
+    key, start = ["digest", "hash"], F.col("start")
+
+    def first_holders(rows: DataFrame) -> DataFrame:
+        holders = F.min("doc_id").alias("first_doc_id"), (F.max("doc_id") > F.min("doc_id")).alias("is_shared")
+        return rows.groupBy(*key).agg(*holders)
+
+    def later(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+        found = lookup(rows, firsts.where("is_shared"), key, "inner").where("doc_id > first_doc_id")
+        return found.select("doc_id", "start", "end", "first_doc_id")
+
+    excerpts = paragraphs.where("stretch IS NOT NULL").withColumn("hash", F.col("stretch.hash"))
+    stretches = excerpts.withColumns({"start": start + F.col("stretch.start"), "end": start + F.col("stretch.end")})
+    firsts = save(first_holders(stretches))
+    varied = lookup(firsts, firsts.groupBy("digest").count().where("count > 1"), "digest", "left_semi")
+    varied = save(varied.select(F.col("first_doc_id").alias("doc_id"), "hash"))
+    edges = lookup(excerpts, varied, varied.columns, "left_semi", varied.count())
+    schema = "doc_id long, digest binary, hash long, start long, end long"
+    singles = edges.select("doc_id", "digest", "start", "passages").mapInArrow(_each_passage, schema)
+    return later(stretches, firsts).union(later(singles, first_holders(singles)))
 
 
 class _OverlapCounter:
@@ -181,11 +252,11 @@ def find_repeated_paragraphs(
     passage_words: int = PASSAGE_WORDS,
     tile_sets: int = TILE_SETS,
 ) -> DataFrame:
-    """The paragraphs to remove: ``doc_id``, byte ``start`` and ``end``, and the ``first_doc_id`` of their component.
+    """The ranges to remove: ``doc_id``, byte ``start`` and ``end``, and the ``first_doc_id`` that holds their like.
 
     Lines of at least ``min_words`` link at a Jaccard similarity of ``min_percent``, ignoring ASCII case. Such a
-    pair is found with probability ``min_recall`` at that limit, more often above it, and always if equal. Of any
-    ``passage_words`` consecutive words that an earlier document has too, at least ``min_words`` are found.
+    pair is found with probability ``min_recall`` at that limit, more often above it, and always if equal. Any
+    ``passage_words`` consecutive words that an earlier document has too are covered whole. Ranges may overlap.
     ``docs`` must have one row per id.
     """
     if not shingle_words <= min_words <= passage_words:
@@ -193,7 +264,7 @@ def find_repeated_paragraphs(
     layout = _Layout(shingle_words, min_words, passage_words, *tune_bands(min_percent / 100, min_recall))
     with working_tables(docs.sparkSession) as save:
         paragraphs = save(_colliding_paragraphs(docs.select(long_id(), F.col("text").cast("string")), layout))
-        distinct = paragraphs.drop("doc_id", "start", "end").distinct()
+        distinct = paragraphs.select("digest", "size", "centrality", "tokens", "buckets").distinct()
         sets = save(distinct.withColumn("id", F.monotonically_increasing_id()))
         members = sets.select("id", "size", "centrality", F.explode("buckets").alias("group"))
         roots = similar_set_roots(members, sets, _OverlapCounter, min_percent, tile_sets, save)
@@ -201,7 +272,8 @@ def find_repeated_paragraphs(
         components = lookup(sets, roots, "id").select("digest", F.coalesce("root", "id").alias("component"))
         placed = save(lookup(paragraphs, components, "digest").select("doc_id", "start", "end", "component"))
         firsts = placed.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"))
-        return save_result(lookup(placed, firsts, "component").where("doc_id > first_doc_id").drop("component"))
+        repeated = lookup(placed, firsts, "component").where("doc_id > first_doc_id").drop("component")
+        return save_result(repeated.unionByName(_passages_around(paragraphs, save)))
 
 
 def remove_repeated_paragraphs(docs: DataFrame, **options) -> DataFrame:

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 
 from scorebook.llm.paragraphs import find_repeated_paragraphs, remove_repeated_paragraphs, tune_bands
@@ -47,5 +50,42 @@ def test_every_long_shared_passage_is_cut_and_other_texts_stay(spark):
         assert results[doc_id]["text"] == data.decode()
 
 
+def test_shared_passages_go_whole_as_comparing_all_runs_of_fifty_words_says(spark):
+    source, chance = words(400, "source", "south"), random.Random(7)
+
+    def quoting(number: int) -> str:
+        """Quotes of one source that overlap in every way, so a passage's first holder is seldom its excerpt's."""
+        parts = []
+        for turn in range(1 + number % 2):
+            start = chance.randrange(300)
+            parts += [*words(chance.randrange(150, 200), f"own {number} {turn}")]
+            parts += source[start : start + chance.randrange(30, 101)]
+        return "".join(word + chance.choice([" ", " ", "  ", "\t", "\n"]) for word in parts)
+
+    rows = [(number, quoting(number)) for number in range(40)]
+    results = {row["doc_id"]: row["spans"] for row in records(remove_repeated_paragraphs(documents(rows)))}
+    seen, required_words = set(), 0
+    for doc_id, text in rows:
+        found = list(re.finditer(rb"\S+", text.encode().lower()))
+        runs = {
+            range(start, start + width): tuple(word[0] for word in found[start : start + width])
+            for width in (24, 50)
+            for start in range(len(found) - width + 1)
+        }
+        required = {place for run, content in runs.items() if content in seen and len(run) == 50 for place in run}
+        # Excerpts of 27 words that start with the same 24 share 20 of 26 shingles, which is enough to link.
+        allowed = {run.start + step for run, content in runs.items() if content in seen for step in range(27)}
+        removed = {
+            place
+            for place, word in enumerate(found)
+            if any(span["start"] <= word.start() and word.end() <= span["end"] for span in results[doc_id])
+        }
+        assert required <= removed
+        assert removed <= allowed
+        seen.update(runs.values())
+        required_words += len(required)
+    assert required_words > 2000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_paragraphs(documents([])).isEmpty()
