@@ -9,7 +9,7 @@ from threading import Lock
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Without this setting a cache keeps one partition per shuffle partition, however few rows it holds,
@@ -18,6 +18,20 @@ _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _CACHING = Lock()
 
 
+def _discard(rows: DataFrame) -> None:
+    rows.select().write.format("noop").mode("append").save()
+
+
+def aggregates_of(rows: DataFrame, *aggregates: Column, write: Callable[[DataFrame], None] = _discard) -> list:
+    """Compute rows once, and return aggregates of bounded size that their tasks report without a shuffle."""
+    if not aggregates:
+        write(rows)
+        return []
+    observation = Observation()
+    write(rows.observe(observation, *(value.alias(f"value_{number}") for number, value in enumerate(aggregates))))
+    return list(observation.get.values())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows now and cache them for a block. They keep their lineage, so lost parts are recomputed."""
@@ -43,7 +57,7 @@ def measured(rows: DataFrame, *aggregates: Column) -> Iterator[tuple]:
         finally:
             settings.set(_COALESCE_CACHES, previous)
     try:
-        yield rows, *rows.agg(*aggregates).first()
+        yield rows, *aggregates_of(rows, *aggregates)
     finally:
         rows.unpersist()
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.dates import season_of
-from scorebook.operators.execution import measured
 from scorebook.operators.joins import KeySet, lookup
 from scorebook.schemas import DIM_GAMES
+from scorebook.sources.scratch import staged
 from scorebook.sources.tables import trial_warehouse
 from scorebook.sources.warehouse import Change
 from scorebook.transforms.facts import (
@@ -40,7 +40,7 @@ def build_fact(change: Change, role: Role, player_id: int | None = None, season:
 def _restate(change: Change, role: Role, scope: DataFrame) -> None:
     """Recompute distinct player-seasons: from the scope's ``game_date`` on if it has one, and otherwise whole."""
     onward = "game_date" if "game_date" in scope.columns else None
-    with measured(scope, F.count("*"), F.collect_set("season")) as (scope, size, seasons):
+    with staged(scope, F.count("*"), F.collect_set("season")) as (scope, size, seasons):
         if not size:
             return
         lines = lines_in_scope(change.read(role.log, seasons), scope, size)
@@ -73,11 +73,14 @@ def _keep_current(change: Change, role: Role, changed_lines: DataFrame) -> None:
 
 def refresh_fact_after_load(change: Change, role: Role, games: KeySet) -> None:
     """Bring in the lines that this change added, and the older lines of those games that it stored first."""
-    former = games.narrow(change.base.read(role.log))
-    uncounted = lookup(former, games.narrow(change.base.read(DIM_GAMES)), "game_id", "left_anti", games.size)
-    waiting = change.added_to(role.log).unionByName(uncounted)
-    accepted = games.narrow(change.read(DIM_GAMES))
-    _keep_current(change, role, lookup(waiting, accepted, "game_id", "left_semi", games.size))
+
+    def flagged(flag: str, former: DataFrame, current: DataFrame) -> DataFrame:
+        return former.withColumn(flag, F.lit(False)).union(current.withColumn(flag, F.lit(True)))
+
+    versions = games.narrow(flagged("new_game", change.base.read(DIM_GAMES), change.read(DIM_GAMES)))
+    accepted = versions.groupBy("game_id").agg(F.every("new_game").alias("new_game"))
+    lines = flagged("new_line", games.in_range(change.base.read(role.log)), change.added_to(role.log))
+    _keep_current(change, role, lookup(lines, accepted, "game_id", "inner", games.size).where("new_line OR new_game"))
 
 
 def refresh_fact_after_corrections(change: Change, role: Role, corrected: DataFrame) -> None:

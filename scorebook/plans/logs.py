@@ -9,7 +9,7 @@ from scorebook.operators.execution import cached, measured, together
 from scorebook.operators.joins import KeySet
 from scorebook.plans.quarantine import record_rejects
 from scorebook.schemas import BOXSCORE_FEED, SCHEDULE_FEED
-from scorebook.sources.scratch import materialize
+from scorebook.sources.scratch import materialize, staged
 from scorebook.sources.tables import read_tables, trial_warehouse
 from scorebook.sources.warehouse import Change
 from scorebook.transforms.conflicts import line_changes, missing_lines, screen_sides
@@ -32,7 +32,7 @@ def append_sides(change: Change, role: Role, boxscores: DataFrame) -> None:
         games = KeySet(fetched.select("game_id"), *measures)
         if not games.size:
             return
-        with cached(screen_sides(fetched, role, games.narrow(change.read(role.log)))) as screened:
+        with staged(screen_sides(fetched, role, games.narrow(change.read(role.log)))) as (screened,):
             together(
                 change.spark,
                 lambda: change.append(role.log, storable(screened)),

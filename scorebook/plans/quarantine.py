@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.operators.execution import cached, measured
+from scorebook.operators.execution import cached
 from scorebook.operators.joins import union_all
 from scorebook.schemas import BOXSCORE_FEED, DIM_GAMES, DIM_VENUES, REJECTS, SCHEDULE_FEED
+from scorebook.sources.scratch import staged
 from scorebook.sources.tables import read_tables, trial_warehouse
 from scorebook.sources.warehouse import Change
 from scorebook.transforms.conflicts import screen_sides
@@ -22,7 +23,7 @@ def record_rejects(change: Change, *rejects: DataFrame) -> None:
     if not change.stored(REJECTS).has_data:
         change.append(REJECTS, union_all(rejects))
         return
-    with measured(union_all(rejects), F.collect_set("table_name")) as (refused, tables):
+    with staged(union_all(rejects), F.collect_set("table_name")) as (refused, tables):
         if tables:
             change.append(REJECTS, not_yet_recorded(refused, change.read(REJECTS, tables)))
 

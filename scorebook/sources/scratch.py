@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from scorebook.operators.execution import aggregates_of
 from scorebook.sources.files import Folder
 
 
@@ -54,6 +55,20 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged(rows: DataFrame, *aggregates: Column) -> Iterator[tuple]:
+    """Like ``materialize`` for one block, followed by the values of some aggregates, taken during the write.
+
+    A cache built on other caches carries all their plans, and Spark walks through them again after every stage.
+    A table has no past, so a job of many steps stays cheap to plan. It cannot be read after the block.
+    """
+    spark = rows.sparkSession
+    with short_lived_folder(spark, "stage") as folder:
+        path = f"{folder}/table"
+        values = aggregates_of(rows, *aggregates, write=lambda observed: observed.write.parquet(path))
+        yield spark.read.schema(rows.schema).parquet(path), *values
+
+
 def loop_checkpoints() -> Callable[[DataFrame], DataFrame]:
     """A ``checkpoint`` for the steps of one loop that joins a table to itself.
 

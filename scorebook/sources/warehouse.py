@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.dates import utc_month
+from scorebook.operators.execution import aggregates_of
 from scorebook.schemas import Table
 from scorebook.sources.files import Folder
 
@@ -229,9 +230,10 @@ class Change(Snapshot):
         """The folders and attached files that hold a matching row, and the attached data that holds none."""
         if not stored.has_data or not self.layout(stored.table):
             return stored, ()
-        found = matching(self._rows(stored, F.col("_metadata.file_path").alias("_file"))).select("_file").distinct()
-        # At most one row for each stored file is collected.
-        files = {urlsplit(file).path for (file,) in found.collect()}
+        found = matching(self._rows(stored, F.col("_metadata.file_path").alias("_file"))).select("_file")
+        # At most one name for each stored file is collected.
+        (names,) = aggregates_of(found, F.collect_set("_file"))
+        files = {urlsplit(file).path for file in names}
         depth = 2 + len(self.layout(stored.table))
         parents = {"/".join(unquote(file).split("/")[-depth - 1 : -1]) for file in files}
         folders = tuple(folder for folder in stored.folders if folder in parents)

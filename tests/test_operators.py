@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import groupby, pairwise
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -12,12 +13,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scorebook.operators import joins
-from scorebook.operators.execution import cached, together
+from scorebook.operators.execution import aggregates_of, cached, together
 from scorebook.operators.graphs import connected_components, hops_from
 from scorebook.operators.latest import greatest_per_key
 from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.operators.ranking import top_places, with_place
 from scorebook.operators.sequences import with_least_before, with_previous, with_runs, with_total_before
+from scorebook.sources.scratch import staged
 from tests.builders import frame, values
 from tests.settings import overridden
 
@@ -135,3 +137,25 @@ def test_a_cache_is_filled_at_once_kept_private_and_released_after_an_error(spar
         assert rows.storageLevel.useMemory
         raise KeyError
     assert not rows.storageLevel.useMemory
+
+
+def test_aggregates_are_reported_also_when_the_optimizer_finds_that_there_are_no_rows(spark):
+    numbers, measures = spark.range(0, 100, numPartitions=7), (F.count("*"), F.max("id"), F.collect_set(F.lit(1)))
+    assert aggregates_of(numbers, *measures) == [100, 99, [1]]
+    found_empty_while_running = numbers.join(numbers.where("id < 0").distinct(), "id")
+    for nothing in (numbers.where("false"), spark.range(0), found_empty_while_running):
+        assert aggregates_of(nothing, *measures) == [0, None, []]
+        with staged(nothing, *measures) as (rows, *found):
+            assert (rows.collect(), found) == ([], [0, None, []])
+
+
+def test_a_staged_table_lasts_for_its_block_and_goes_after_an_error(spark):
+    failing = spark.range(3).select(F.when(F.col("id") < 2, 0).otherwise(F.raise_error("computed")).alias("id"))
+    with pytest.raises(Exception, match="computed"), staged(failing, F.count("*")):
+        pass
+    with pytest.raises(KeyError), staged(spark.range(5), F.sum("id")) as (rows, total):
+        files = [Path(file.removeprefix("file://")) for file in rows.inputFiles()]
+        assert (rows.count(), total) == (5, 10)
+        assert files and all(file.exists() for file in files)
+        raise KeyError
+    assert not any(file.exists() for file in files)
