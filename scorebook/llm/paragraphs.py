@@ -222,8 +222,8 @@ def _passages_around(paragraphs: DataFrame, save: Save) -> DataFrame:
     varied = save(varied.select(F.col("first_doc_id").alias("doc_id"), "hash"))
     edges = lookup(excerpts, varied, varied.columns, "left_semi", varied.count())
     schema = "doc_id long, digest binary, hash long, start long, end long"
-    singles = edges.select("doc_id", "digest", "start", "passages").mapInArrow(_each_passage, schema)
-    return later(stretches, firsts).union(later(singles, first_holders(singles)))
+    singles = save(edges.select("doc_id", "digest", "start", "passages")).mapInArrow(_each_passage, schema)
+    return later(stretches, firsts).union(save(later(singles, first_holders(singles))))
 
 
 class _OverlapCounter:
