@@ -7,12 +7,12 @@ A paragraph is a line. But passages are also pasted into the middle of lines, or
 excerpts count as paragraphs too. An excerpt starts wherever a shingle has the lowest hash of its surroundings,
 which is the same place in every copy. Equal excerpts collide in any band, so they get only one. A removed excerpt
 is then widened by an exact comparison of the passages around it, so that no stump of a shared passage stays.
+Excerpts settle the verbatim copies. Edited ones are found in ``passages``, which gives every passage all the bands.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,7 @@ from scorebook.llm.arrays import (
 )
 from scorebook.llm.clusters import TILE_SETS, similar_set_roots
 from scorebook.llm.corpus import Save, long_id, one_row_per_id, read_corpus, save_result, working_tables
+from scorebook.llm.passages import Layout, similar_passages
 from scorebook.llm.spans import remove_spans
 from scorebook.llm.tally import Tally, map_with_tally
 from scorebook.llm.text import Texts, windows
@@ -61,22 +62,13 @@ def tune_bands(similarity: float, min_recall: float = MIN_RECALL, max_hashes: in
     raise ValueError(f"{max_hashes} hashes cannot reach a recall of {min_recall} at a similarity of {similarity}.")
 
 
-@dataclass(frozen=True)
-class _Layout:
-    shingle_words: int
-    min_words: int
-    passage_words: int
-    bands: int
-    rows: int
-
-
 class _Paragraphs:
     """The lines and excerpts of some texts, as ranges from ``firsts`` up to ``lasts`` in one array of shingles.
 
     Every run of ``passage_words`` is a passage, and chooses one excerpt. Those that choose the same are its stretch.
     """
 
-    def __init__(self, column: pa.Array, layout: _Layout):
+    def __init__(self, column: pa.Array, layout: Layout):
         texts, self.layout = Texts(pc.ascii_lower(column)), layout
         self.words = texts.tokens()
         self._hashes = texts.hashes(self.words)
@@ -100,9 +92,8 @@ class _Paragraphs:
     def band_keys(self) -> tuple[np.ndarray, np.ndarray]:
         """The key of every band of every paragraph, and the number of that paragraph."""
         shingles, edges = np.append(self.shingles, np.uint32(0)), np.column_stack([self.firsts, self.lasts]).ravel()
-        multipliers = mix(np.arange(self.layout.bands * self.layout.rows)).astype(np.uint32) | np.uint32(1)
         keys = []
-        for band, permutations in enumerate(multipliers.reshape(self.layout.bands, -1)):
+        for band, permutations in enumerate(self.layout.multipliers()):
             key = np.full(self.line_count if band else len(self.firsts), band, np.uint64)
             # Excerpts that merely overlap often share a band. Their first shingles keep them apart.
             key[self.line_count :] = shingles[self.firsts[self.line_count : len(key)]]
@@ -137,7 +128,7 @@ def _stretches(passages: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays(fields, ["hash", "start", "end"], mask=pa.array(np.diff(bounds) == 0))
 
 
-def _colliding_paragraphs(docs: DataFrame, layout: _Layout) -> DataFrame:
+def _colliding_paragraphs(docs: DataFrame, layout: Layout) -> DataFrame:
     """The paragraphs that share a band with another.
 
     Each band bucket is named after one of its paragraphs. Copies then get the same name from most of their bands,
@@ -243,6 +234,25 @@ class _OverlapCounter:
             yield int(left.argmax())
 
 
+def _lines_and_equal_passages(
+    docs: DataFrame, layout: Layout, min_percent: int, tile_sets: int, keep: Save
+) -> DataFrame:
+    """The ranges of repeated paragraphs, and those of verbatim passages, which are marked ``equal``."""
+    with working_tables(docs.sparkSession) as save:
+        paragraphs = save(_colliding_paragraphs(docs, layout))
+        distinct = paragraphs.select("digest", "size", "centrality", "tokens", "buckets").distinct()
+        sets = save(distinct.withColumn("id", F.monotonically_increasing_id()))
+        members = sets.select("id", "size", "centrality", F.explode("buckets").alias("group"))
+        roots = similar_set_roots(members, sets, _OverlapCounter, min_percent, tile_sets, save)
+
+        components = lookup(sets, roots, "id").select("digest", F.coalesce("root", "id").alias("component"))
+        placed = save(lookup(paragraphs, components, "digest").select("doc_id", "start", "end", "component"))
+        firsts = placed.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"))
+        repeated = lookup(placed, firsts, "component").where("doc_id > first_doc_id").drop("component")
+        equal = _passages_around(paragraphs, save).withColumn("equal", F.lit(True))
+        return keep(repeated.withColumn("equal", F.lit(False)).unionByName(equal))
+
+
 def find_repeated_paragraphs(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -256,24 +266,17 @@ def find_repeated_paragraphs(
 
     Lines of at least ``min_words`` link at a Jaccard similarity of ``min_percent``, ignoring ASCII case. Such a
     pair is found with probability ``min_recall`` at that limit, more often above it, and always if equal. Any
-    ``passage_words`` consecutive words that an earlier document has too are covered whole. Ranges may overlap.
-    ``docs`` must have one row per id.
+    ``passage_words`` consecutive words that an earlier document has too are covered whole. If it has only a
+    similar run, at the same limit and recall, they are covered from the first shared shingle to the last, wherever
+    the lines break. Ranges may overlap. ``docs`` must have one row per id.
     """
     if not shingle_words <= min_words <= passage_words:
         raise ValueError("A shingle must fit into a paragraph, and a paragraph into a passage.")
-    layout = _Layout(shingle_words, min_words, passage_words, *tune_bands(min_percent / 100, min_recall))
+    layout = Layout(shingle_words, min_words, passage_words, *tune_bands(min_percent / 100, min_recall))
+    docs = docs.select(long_id(), F.col("text").cast("string"))
     with working_tables(docs.sparkSession) as save:
-        paragraphs = save(_colliding_paragraphs(docs.select(long_id(), F.col("text").cast("string")), layout))
-        distinct = paragraphs.select("digest", "size", "centrality", "tokens", "buckets").distinct()
-        sets = save(distinct.withColumn("id", F.monotonically_increasing_id()))
-        members = sets.select("id", "size", "centrality", F.explode("buckets").alias("group"))
-        roots = similar_set_roots(members, sets, _OverlapCounter, min_percent, tile_sets, save)
-
-        components = lookup(sets, roots, "id").select("digest", F.coalesce("root", "id").alias("component"))
-        placed = save(lookup(paragraphs, components, "digest").select("doc_id", "start", "end", "component"))
-        firsts = placed.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"))
-        repeated = lookup(placed, firsts, "component").where("doc_id > first_doc_id").drop("component")
-        return save_result(repeated.unionByName(_passages_around(paragraphs, save)))
+        known = _lines_and_equal_passages(docs, layout, min_percent, tile_sets, save)
+        return save_result(known.drop("equal").unionByName(similar_passages(docs, known, layout, min_percent, save)))
 
 
 def remove_repeated_paragraphs(docs: DataFrame, **options) -> DataFrame:

@@ -2,12 +2,24 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 import pytest
 
 from scorebook.llm.paragraphs import find_repeated_paragraphs, remove_repeated_paragraphs, tune_bands
 from tests.builders import values
-from tests.llm.samples import ODD_ROWS, by_id, documents, edited, lowest_reachable, prose, records, shingle_set, words
+from tests.llm.samples import (
+    ODD_ROWS,
+    by_id,
+    documents,
+    edited,
+    is_similar,
+    lowest_reachable,
+    prose,
+    records,
+    shingle_set,
+    words,
+)
 
 
 def test_bands_are_the_most_selective_that_reach_the_recall():
@@ -87,5 +99,48 @@ def test_shared_passages_go_whole_as_comparing_all_runs_of_fifty_words_says(spar
     assert required_words > 2000
 
 
+def similar_run_words(rows: list[tuple[int, str]]) -> set[tuple[int, int]]:
+    """(doc_id, place) of the words that similar runs of fifty words have between their shared shingles."""
+    earlier, found = [], set()
+    for doc_id, text in rows:
+        parts = text.split()
+        shingles = [" ".join(parts[start : start + 5]) for start in range(len(parts) - 4)]
+        runs = [set(shingles[start : start + 46]) for start in range(len(parts) - 49)]
+        for (start, run), other in product(enumerate(runs), earlier):
+            if is_similar(run, other, 75):
+                common = [place for place in range(start, start + 46) if shingles[place] in other]
+                found.update((doc_id, place) for place in range(common[0], common[-1] + 5))
+        earlier += runs
+    return found
+
+
+@pytest.mark.parametrize("line_words", [1000, 9], ids=["inside_a_line", "wrapped"])
+def test_edited_passages_go_as_comparing_all_runs_of_fifty_words_says(spark, line_words):
+    def quoting(number: int) -> str:
+        """Each version has one more edit, so that the third resembles the second but not the first."""
+        source, version = number % 12, number // 12
+        passage = words(50 + source, source, "south")
+        if source % 4 == 0:
+            passage[38:48] = passage[:10]
+        for place in [25, 14, 33][:version]:
+            passage[place] = f"edit{place}"
+        parts = [*words(20 + number % 7, f"before {number}"), *passage, *words(20, f"after {number}")]
+        return "".join(word + " \n"[(place + number + 1) % line_words == 0] for place, word in enumerate(parts))
+
+    rows = [(number, quoting(number)) for number in range(48)]
+    results = {row["doc_id"]: row["spans"] for row in records(remove_repeated_paragraphs(documents(rows)))}
+    removed = {
+        (doc_id, place)
+        for doc_id, text in rows
+        for place, word in enumerate(re.finditer(rb"\S+", text.encode()))
+        if any(span["start"] <= word.start() and word.end() <= span["end"] for span in results[doc_id])
+    }
+    required = similar_run_words(rows)
+    assert {doc_id for doc_id, _ in required} == set(range(12, 48))
+    assert len(required & removed) == len(required)
+    # Linked excerpts may differ in their last three words.
+    assert removed <= {(doc_id, place + step) for doc_id, place in required for step in range(4)}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_paragraphs(documents([])).isEmpty()
