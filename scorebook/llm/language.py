@@ -1,26 +1,28 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
-Spark counts the character 4-grams of all labelled texts. The models are sorted hash arrays of bounded size that
-travel with the scoring tasks, so scoring shuffles nothing. A text gets the language under which it costs the
-fewest bits per character, and is rejected if even that is more than texts of this language cost.
+Spark counts the character 4-grams of all labelled texts, and the models keep every one. Small models are sorted hash
+arrays that travel with the scoring tasks, so scoring shuffles nothing. Large ones are estimated in Spark and stay in
+a table, from which each block of texts fetches the weights that it needs. A text gets the language under which it
+costs the fewest bits per character, and is rejected if even that is more than texts of this language cost.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorebook.llm.arrays import bounds_of, look_up, mix
-from scorebook.llm.corpus import in_fold, long_id, read_corpus, readable, working_tables
+from scorebook.llm.corpus import Save, in_fold, long_id, read_corpus, readable, save_result, working_tables
 from scorebook.llm.text import chunks
-from scorebook.operators.joins import lookup
+from scorebook.operators.joins import lookup, union_all
 
 UNDETERMINED = "und"
 MAX_GRAMS = 2_000_000
@@ -32,6 +34,9 @@ MIN_TOLERANCE_BITS = 0.5
 _ORDER, _SYMBOL_BITS = 4, 16
 _SPACE = ord(" ")
 _CHUNK_BYTES = 2 * 2**20
+# A block's bytes times the number of languages, since each language may send weights for all its grams.
+_BLOCK_BYTES = 4 * 2**20
+_MIN_DISCOUNT, _MAX_DISCOUNT = 0.1, 0.9
 _CALIBRATION_FOLDS = 10
 # At this many characters, chance doubles the variance of a text's cross-entropy.
 _SHORT_TEXT = 200
@@ -73,7 +78,7 @@ class KneserNey:
         self.shares, self.leftovers = {}, {}
         for order in range(_ORDER, 0, -1):
             once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-            discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
+            discount = np.clip(once / max(once + 2 * twice, 1), _MIN_DISCOUNT, _MAX_DISCOUNT)
             contexts, context_of, kinds = np.unique(_contexts(grams, order), return_inverse=True, return_counts=True)
             totals = np.bincount(context_of, counts, len(contexts))
             self.shares[order] = _hash_array(grams, (counts - discount) / totals[context_of])
@@ -81,6 +86,15 @@ class KneserNey:
             # A shorter gram counts once for each character that it has been seen after.
             grams, counts = np.unique(grams >> np.uint64(_SYMBOL_BITS), return_counts=True)
 
+    @classmethod
+    def from_weights(cls, weights: pa.Table) -> KneserNey:
+        """The part of a model that some rows of ``_weights`` hold."""
+        slots, keys, values = (weights[name].to_numpy() for name in ("slot", "key", "weight"))
+        model, orders = cls.__new__(cls), range(1, _ORDER + 1)
+        model.shares = {order: _hash_array(keys[slots == order], values[slots == order]) for order in orders}
+        model.leftovers = {order: _hash_array(keys[slots == -order], values[slots == -order]) for order in orders}
+        return model
+
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The cost of each gram's last character, given those before it."""
         probability = np.full(len(grams), 2.0**-_SYMBOL_BITS)
@@ -117,10 +131,13 @@ def _spread(lengths: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Models, the ``typical`` cross-entropy of each language, and the ``tolerance`` above it for a long text."""
+    """Models, the ``typical`` cross-entropy of each language, and the ``tolerance`` above it for a long text.
+
+    Models too large to travel with the tasks are a table of weights, which lasts as long as the application.
+    """
 
     languages: list[str]
-    models: list[KneserNey]
+    models: list[KneserNey] | DataFrame
     typical: np.ndarray
     tolerance: float = np.inf
     sharpness: float = 1.0
@@ -166,14 +183,68 @@ def _gram_counts(labelled: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "gram").agg(F.sum("in_all").alias("in_all"), F.sum("in_rest").alias("in_rest"))
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """At most ``max_grams`` rows. Languages get equal room, and lose their rarest grams if they need more."""
-    level = F.floor(F.log2("in_all")) * 64 + F.pmod(F.xxhash64("gram"), F.lit(64))
-    counts = counts.withColumn("level", level)
-    room = max_grams // max(counts.select("lang").distinct().count(), 1)
-    needed = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("level")))
-    levels = counts.groupBy("lang", "level").count().withColumn("needed", needed).where(F.col("needed") <= room)
-    return lookup(counts, levels, ["lang", "level"], "left_semi")
+def _weights(counts: DataFrame, column: str, save: Save) -> DataFrame:
+    """``KneserNey`` for all languages, in Spark. The ``slot`` of a share is its order, that of a leftover minus it."""
+    grams, count = counts.select("lang", "gram", F.col(column).alias("count")).where("count > 0"), F.col("count")
+    once, twice = F.count_if(count == 1), F.count_if(count == 2)
+    estimate = once / F.greatest(once + 2 * twice, F.lit(1))
+    discount = F.least(F.greatest(estimate, F.lit(_MIN_DISCOUNT)), F.lit(_MAX_DISCOUNT))
+    parts = []
+    for order in range(_ORDER, 0, -1):
+        if order < _ORDER:
+            grams = save(grams.groupBy("lang", F.shiftrightunsigned("gram", _SYMBOL_BITS).alias("gram")).count())
+        placed = grams.withColumn("context", F.col("gram").bitwiseAND(2 ** (_SYMBOL_BITS * (order - 1)) - 1))
+        contexts = placed.groupBy("lang", "context").agg(F.sum(count).alias("total"), F.count("*").alias("kinds"))
+        contexts = contexts.join(F.broadcast(grams.groupBy("lang").agg(discount.alias("discount"))), "lang")
+        shares = lookup(placed, contexts, ["lang", "context"], "inner")
+        parts += [
+            shares.selectExpr("lang", f"{order} slot", "gram key", "float((count - discount) / total) weight"),
+            contexts.selectExpr("lang", f"{-order} slot", "context key", "float(discount * kinds / total) weight"),
+        ]
+    return union_all(parts)
+
+
+def _needed_weights(block: pa.Table) -> pa.Table:
+    """The ``slot`` and ``key`` of every weight that scoring these texts looks up."""
+    grams, needed = np.concatenate([character_grams(text) for text in block["text"].to_pylist()]), {}
+    for order in range(_ORDER, 0, -1):
+        needed[order] = np.unique(grams)
+        needed[-order] = np.unique(_contexts(needed[order], order))
+        grams = needed[order] >> np.uint64(_SYMBOL_BITS)
+    slots = np.array(list(needed), np.int32).repeat([len(keys) for keys in needed.values()])
+    keys = np.concatenate(list(needed.values())).view(np.int64)
+    return pa.table({"block": pa.repeat(block["block"][0], len(keys)), "slot": slots, "key": keys})
+
+
+def _map_with_models(
+    rows: DataFrame,
+    identifier: LanguageIdentifier,
+    use: Callable[[pa.RecordBatch, LanguageIdentifier], pa.RecordBatch],
+    schema: StructType | str,
+) -> DataFrame:
+    """Map rows to ``schema`` by ``use(rows, identifier)``, with all that their ``text`` needs in memory."""
+    if not isinstance(identifier.models, DataFrame):
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (use(chunk, identifier) for chunk in chunks(batches, limit=_CHUNK_BYTES))
+
+        return rows.mapInArrow(scan, schema)
+
+    bare = replace(identifier, models=[])
+
+    def finish(block: pa.Table, weights: pa.Table) -> pa.Table:
+        models = [KneserNey.from_weights(weights.filter(pc.field("lang") == name)) for name in bare.languages]
+        pieces = chunks(block.drop_columns("block").to_batches(), limit=_CHUNK_BYTES)
+        return pa.Table.from_batches([use(chunk, replace(bare, models=models)) for chunk in pieces])
+
+    total_bytes = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+    count = total_bytes * len(bare.languages) // _BLOCK_BYTES + 1
+    with working_tables(rows.sparkSession) as save:
+        # Saved, so that both passes see each row in the same block.
+        dealt = save(rows.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(count))))
+        needed = dealt.groupBy("block").applyInArrow(_needed_weights, "block long, slot int, key long")
+        fetched = needed.join(identifier.models, ["slot", "key"])
+        return save_result(dealt.groupBy("block").cogroup(fetched.groupBy("block")).applyInArrow(finish, schema))
 
 
 def _calibrated(
@@ -181,14 +252,13 @@ def _calibrated(
 ) -> LanguageIdentifier:
     """Set the rejection limits and the sharpness of scores from labelled texts that the models have not seen."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, limit=_CHUNK_BYTES):
-            entropies, lengths = _cross_entropies(identifier.models, chunk["text"])
-            columns = {"lang": chunk["lang"], "draw": chunk["draw"], "bits": list(entropies), "length": lengths}
-            yield pa.record_batch(columns)
+    def measure(chunk: pa.RecordBatch, loaded: LanguageIdentifier) -> pa.RecordBatch:
+        entropies, lengths = _cross_entropies(loaded.models, chunk["text"])
+        columns = {"lang": chunk["lang"], "draw": chunk["draw"], "bits": list(entropies), "length": lengths}
+        return pa.record_batch(columns)
 
     drawn = unseen.where(unseen.lang.isin(identifier.languages)).withColumn("draw", F.xxhash64("text", "lang"))
-    measured = drawn.mapInArrow(measure, "lang string, draw long, bits array<double>, length long")
+    measured = _map_with_models(drawn, identifier, measure, "lang string, draw long, bits array<double>, length long")
     sample = measured.where("length > 0").orderBy("draw").limit(max_texts).collect()
     if not sample:
         return identifier
@@ -213,24 +283,30 @@ def train_identifier(
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang``. Rows without a language or a letter teach nothing; repeated rows count.
 
-    The grams of all texts are counted, and the models together keep at most ``max_grams`` of them. For calibration
-    a tenth of the texts is set aside, and at most ``max_calibration_texts`` of these are held against models of the
-    rest. The limit is set to reject ``false_rejection_rate`` of them, but lies at least half a bit per character
-    above a language's median. A language that has no text among them rejects nothing.
+    The models keep all grams of all texts. Up to ``max_grams`` they are held in memory, and beyond that in a table,
+    with the same results.
+
+    For calibration a tenth of the texts is set aside, and at most ``max_calibration_texts`` of these are held against
+    models of the rest. The limit is set to reject ``false_rejection_rate`` of them, but lies at least half a bit per
+    character above a language's median. A language that has no text among them rejects nothing.
     """
     labelled = labelled.select(F.col("lang").cast("string"), readable()).where("lang IS NOT NULL")
     labelled = labelled.withColumn("set_aside", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0)
     with working_tables(labelled.sparkSession) as save:
-        counts = _most_frequent(save(_gram_counts(labelled)), max_grams).toArrow()
-    languages = sorted(counts["lang"].unique().to_pylist())
-    tables = [counts.filter(pc.field("lang") == language) for language in languages]
+        counts = save(_gram_counts(labelled))
+        sizes = dict(counts.groupBy("lang").count().collect())
+        languages = sorted(sizes)
 
-    def models(column: str) -> list[KneserNey]:
-        return [KneserNey(table["gram"].to_numpy().view(np.uint64), table[column].to_numpy()) for table in tables]
+        def models(column: str, keep: Save) -> list[KneserNey] | DataFrame:
+            if sum(sizes.values()) > max_grams:
+                return keep(_weights(counts, column, save))
+            collected = counts.select("lang", "gram", column).toArrow()
+            tables = (collected.filter(pc.field("lang") == language) for language in languages)
+            return [KneserNey(table["gram"].to_numpy().view(np.uint64), table[column].to_numpy()) for table in tables]
 
-    trial = LanguageIdentifier(languages, models("in_rest"), np.full(len(languages), np.inf))
-    trial = _calibrated(trial, labelled.where("set_aside"), max_calibration_texts, false_rejection_rate)
-    return replace(trial, models=models("in_all"))
+        trial = LanguageIdentifier(languages, models("in_rest", save), np.full(len(languages), np.inf))
+        trial = _calibrated(trial, labelled.where("set_aside"), max_calibration_texts, false_rejection_rate)
+        return replace(trial, models=models("in_all", save_result))
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -242,23 +318,21 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     an empty table gives no rows, and other columns are ignored.
     """
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, limit=_CHUNK_BYTES):
-            yield pa.record_batch({"doc_id": chunk["doc_id"], **identifier.judge(chunk["text"])})
+    def judge(chunk: pa.RecordBatch, loaded: LanguageIdentifier) -> pa.RecordBatch:
+        return pa.record_batch({"doc_id": chunk["doc_id"], **loaded.judge(chunk["text"])})
 
     schema = "doc_id long, lang_pred string, score double, cross_entropy double, rejected boolean"
-    return docs.select(long_id(), readable()).mapInArrow(judge, schema)
+    return _map_with_models(docs.select(long_id(), readable()), identifier, judge, schema)
 
 
 def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """The rows, with all their columns, that ``identify_languages`` does not reject."""
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, limit=_CHUNK_BYTES):
-            yield chunk.filter(pc.invert(identifier.judge(chunk["text"])["rejected"]))
+    def keep(chunk: pa.RecordBatch, loaded: LanguageIdentifier) -> pa.RecordBatch:
+        return chunk.filter(pc.invert(loaded.judge(chunk["text"])["rejected"]))
 
     rows = docs.select(readable(), F.struct("*").withField("text", F.lit("")).alias("rest"))
-    kept = rows.mapInArrow(keep, rows.schema)
+    kept = _map_with_models(rows, identifier, keep, rows.schema.toNullable())
     return kept.select(kept.rest.withField("text", kept.text).alias("row")).select("row.*")
 
 

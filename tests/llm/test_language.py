@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from scorebook.llm.corpus import read_corpus
 from scorebook.llm.language import (
@@ -73,9 +76,26 @@ def test_a_tie_goes_to_the_first_name_and_without_labels_nothing_is_determined(s
     assert values(identify_languages(docs, train_identifier(labelled(0))), "lang_pred") == ["und"]
 
 
-def test_models_stay_within_their_bound(spark):
-    sizes = [len(model.shares[4][0]) for model in train_identifier(labelled(20), max_grams=300).models]
-    assert len(sizes) == 3 and all(80 < size <= 100 for size in sizes)
+def test_a_language_keeps_more_than_an_equal_share_of_the_grams(spark):
+    texts = {"north": prose(2_000, 1), "south": prose(3, 1, "south"), "west": prose(3, 1, "west")}
+    sizes = [len(np.unique(character_grams(text))) for text in texts.values()]
+    rows = frame("lang string, text string", [{"lang": name, "text": text} for name, text in texts.items()])
+    assert [len(model.shares[4][0]) for model in train_identifier(rows, max_grams=sum(sizes)).models] == sizes
+
+
+def test_models_beyond_the_memory_bound_stay_in_a_table_and_judge_alike(identifier, monkeypatch):
+    monkeypatch.setattr("scorebook.llm.language._BLOCK_BYTES", 2**15)
+    large = train_identifier(labelled(100), max_grams=300)
+    texts = [prose(30, f"new {number}", name) for number, name in enumerate([*LEARNED, "west"] * 5)]
+    docs = documents([*ODD_ROWS, *enumerate(texts)])
+    found, expected = (
+        records(identify_languages(docs, each), ("doc_id", "cross_entropy")) for each in (large, identifier)
+    )
+    assert found == expected
+    assert isinstance(large.models, DataFrame)
+    assert (*large.typical, large.tolerance) == (*identifier.typical, identifier.tolerance)
+    assert Counter(drop_rejected(docs, large).collect()) == Counter(drop_rejected(docs, identifier).collect())
+    assert identify_languages(documents([]), large).isEmpty()
 
 
 def test_held_out_accuracy_on_the_corpus(spark, medium_dir):
