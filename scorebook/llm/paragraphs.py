@@ -3,10 +3,12 @@
 Paragraphs that collide in a band are verified by their exact Jaccard similarity and united into components.
 Each component stays in its first document and is cut from all later ones.
 
-A paragraph is a line. But passages are also pasted into the middle of lines, or broken over several, so overlapping
-excerpts count as paragraphs too. An excerpt starts wherever a shingle has the lowest hash of its surroundings,
-which is the same place in every copy. Equal excerpts collide in any band, so they get only one. A removed excerpt
-is then widened by an exact comparison of the passages around it, so that no stump of a shared passage stays.
+A paragraph is a line, or a run of consecutive lines that are each too short to be one.
+
+But passages are also pasted into the middle of lines, or broken over several, so overlapping excerpts count as
+paragraphs too. An excerpt starts wherever a shingle has the lowest hash of its surroundings, which is the same place
+in every copy. Equal excerpts collide in any band, so they get only one. A removed excerpt is then widened by an
+exact comparison of the passages around it, so that no stump of a shared passage stays.
 Excerpts settle the verbatim copies. Edited ones are found in ``passages``, which gives every passage all the bands.
 """
 
@@ -40,7 +42,7 @@ from scorebook.llm.corpus import Save, long_id, one_row_per_id, read_corpus, sav
 from scorebook.llm.passages import Layout, similar_passages
 from scorebook.llm.spans import remove_spans
 from scorebook.llm.tally import Tally, map_with_tally
-from scorebook.llm.text import Texts, windows
+from scorebook.llm.text import Spans, Texts, windows
 from scorebook.operators.joins import lookup
 
 SHINGLE_WORDS = 5
@@ -73,13 +75,19 @@ class _Paragraphs:
         self.words = texts.tokens()
         self._hashes = texts.hashes(self.words)
         self.shingles = windows(self._hashes, layout.shingle_words).astype(np.uint32)
-        line_bounds = np.append(0, np.searchsorted(self.words.starts, texts.lines().ends))
+        line_bounds = self._joined(texts.lines())
         lines = np.flatnonzero(np.diff(line_bounds) >= layout.min_words)
         excerpts, self._passage_starts, stretches = self._winnow()
         self.line_count, self._stretch_bounds = len(lines), np.pad(stretches, (len(lines), 0))
         self.firsts = np.append(line_bounds[lines], excerpts)
         self.lasts = np.append(line_bounds[lines + 1], excerpts + layout.min_words) - layout.shingle_words + 1
 
+    def _joined(self, lines: Spans) -> np.ndarray:
+        """The bounds of the lines in words, once the consecutive short lines of each text are joined."""
+        bounds = np.append(0, np.searchsorted(self.words.starts, lines.ends))
+        long = np.flatnonzero(np.diff(bounds) >= self.layout.min_words)
+        return bounds[np.unique(np.concatenate([lines.bounds, long, long + 1]))]
+
     def _winnow(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first words of the excerpts, those of the passages that hold them, and the bounds of the stretches."""
         layout, bounds = self.layout, self.words.bounds
@@ -269,6 +277,8 @@ def find_repeated_paragraphs(
     ``passage_words`` consecutive words that an earlier document has too are covered whole. If it has only a
     similar run, at the same limit and recall, they are covered from the first shared shingle to the last, wherever
     the lines break. Ranges may overlap. ``docs`` must have one row per id.
+
+    Consecutive lines of under ``min_words`` count as one line, which is not compared if it is still that short.
     """
     if not shingle_words <= min_words <= passage_words:
         raise ValueError("A shingle must fit into a paragraph, and a paragraph into a passage.")

@@ -142,5 +142,14 @@ def test_edited_passages_go_as_comparing_all_runs_of_fifty_words_says(spark, lin
     assert removed <= {(doc_id, place + step) for doc_id, place in required for step in range(4)}
 
 
+def test_consecutive_short_lines_are_one_paragraph_and_a_short_footer_stays(spark):
+    verse = "\n".join(prose(9, f"verse {number}") for number in range(4))
+    footer = f"{prose(13, 'footer')}\n\n{prose(13, 'more footer')}"
+    lead = prose(40, "lead")
+    texts = [verse, verse.upper(), f"{lead}\n{verse}", footer, footer, f"{prose(40, 'body')}\n{footer}"]
+    kept = [row["text"] for row in records(remove_repeated_paragraphs(documents(enumerate(texts))))]
+    assert kept == [verse, "", f"{lead}\n", *texts[3:]]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_paragraphs(documents([])).isEmpty()
