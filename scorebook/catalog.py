@@ -4,7 +4,21 @@ from __future__ import annotations
 
 from scorebook.audits import consistency, constraints, feeds, freshness
 from scorebook.models import anomalies, forecasts, networks, ratings, roles, run_values, sketches, skill
-from scorebook.plans import dimensions, facts, ingest, landed, loads, logs, maintenance, publish, quarantine, setup
+from scorebook.plans import (
+    calendar,
+    dimensions,
+    facts,
+    ingest,
+    landed,
+    loads,
+    logs,
+    maintenance,
+    publish,
+    quarantine,
+    repairs,
+    restatements,
+    setup,
+)
 from scorebook.reports import batting, careers, exports, leaders, pitching, splits, teams
 from scorebook.streaming import alerts, bursts, incremental, landing, live_dimensions, live_totals, monitoring
 
@@ -75,6 +89,7 @@ TRIALS = (
     ingest.ingest_boxscore_files,
     ingest.ingest_profile_files,
     ingest.ingest_schedule_files,
+    calendar.scheduled_games,
     dimensions.load_players,
     dimensions.upsert_games,
     dimensions.upsert_teams,
@@ -90,7 +105,11 @@ TRIALS = (
     landed.load_landed_files,
     loads.backfill_date_range,
     loads.daily_load,
+    loads.extend_batting_fact,
+    loads.extend_pitching_fact,
     loads.rebuild_from_feeds,
+    repairs.repair_missing_dimensions,
+    restatements.restate_stored_games,
     facts.batting_season_to_date,
     facts.pitching_season_to_date,
     maintenance.compact_game_logs,

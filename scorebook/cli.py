@@ -14,13 +14,34 @@ from pyspark.sql import DataFrame
 from scorebook.audits.constraints import stored_constraint_audit
 from scorebook.catalog import JOBS
 from scorebook.operators.joins import union_all
-from scorebook.plans import facts, ingest, landed, loads, logs, maintenance, publish, setup
+from scorebook.plans import (
+    calendar,
+    dimensions,
+    facts,
+    ingest,
+    landed,
+    loads,
+    logs,
+    maintenance,
+    publish,
+    repairs,
+    restatements,
+    setup,
+)
 from scorebook.reports.exports import game_summary_export
-from scorebook.schemas import BOXSCORE_FEED, FEEDS, PROFILE_FEED, REFRESH_REQUESTS, SCHEDULE_FEED
+from scorebook.schemas import (
+    BOXSCORE_FEED,
+    FEEDS,
+    PROFILE_FEED,
+    REFRESH_REQUESTS,
+    SCHEDULE_FEED,
+    SCHEDULE_STATUS,
+    Table,
+)
 from scorebook.session import build_session
 from scorebook.sources.database import Database
 from scorebook.sources.landing import landed_lines
-from scorebook.sources.tables import read_table, stream_reader, stream_table
+from scorebook.sources.tables import read_table, read_tables, stream_reader, stream_table
 from scorebook.sources.warehouse import Warehouse
 from scorebook.streaming import alerts, bursts, incremental, landing, live_dimensions, live_totals, monitoring
 from scorebook.transforms.roles import ROLES
@@ -32,6 +53,10 @@ def _feeds(warehouse: Warehouse, args: Namespace) -> loads.Feeds:
     return loads.Feeds.read(warehouse.spark, args.feeds or args.location)
 
 
+def _feed_tables(warehouse: Warehouse, args: Namespace, *tables: Table) -> list[DataFrame]:
+    return read_tables(warehouse.spark, args.feeds or args.location, *tables)
+
+
 def _create(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Create the missing tables, optionally copy existing ones in, and list them."""
     setup.create_tables(Warehouse(warehouse.spark, args.location, args.buckets), args.reset)
@@ -50,6 +75,16 @@ def _load_landed(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return landed.load_landing(warehouse, args.landing, args.load_date)
 
 
+def _schedule(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """List the games of a range of dates, as a load would find them."""
+    return calendar.game_calendar(_feeds(warehouse, args), args.first_day, args.last_day)
+
+
+def _load_players(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the latest profile of everyone who appeared in a game."""
+    dimensions.merge_players(warehouse, *_feed_tables(warehouse, args, SCHEDULE_FEED, BOXSCORE_FEED, PROFILE_FEED))
+
+
 def _load_day(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load the games of one date."""
     return loads.load_day(warehouse, _feeds(warehouse, args), args.day, args.load_date, args.refresh_facts)
@@ -77,6 +112,18 @@ def _correct(warehouse: Warehouse, args: Namespace) -> None:
             facts.refresh_fact_after_corrections(change, role, correct(change, role, boxscores))
 
 
+def _restate(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Carry the final figures of loaded games into the games, logs and facts, and list the seasons restated."""
+    fetched = _feed_tables(warehouse, args, SCHEDULE_FEED, SCHEDULE_STATUS, BOXSCORE_FEED)
+    return restatements.restate_games(warehouse, *fetched)
+
+
+def _repair(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Add the games, teams, venues and players that stored rows name, and store the rest as 'missing_ids'."""
+    fetched = _feed_tables(warehouse, args, SCHEDULE_FEED, PROFILE_FEED)
+    return repairs.repair_dimensions(warehouse, *fetched, args.load_date)
+
+
 def _facts(warehouse: Warehouse, args: Namespace) -> None:
     """Recompute both facts, for everyone or for one player or season."""
     with warehouse.change("facts") as change:
@@ -128,6 +175,11 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     start(warehouse, args.every).awaitTermination()
 
 
+def _totals(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """List the batters' season totals, as far as the 'totals' stream has seen."""
+    return live_totals.live_totals(warehouse.snapshot())
+
+
 def _alerts(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """List the games whose fetches stopped during play, as far as the 'stalls' stream has seen."""
     return alerts.current_alerts(warehouse, args.feeds or args.location)
@@ -184,6 +236,8 @@ def build_parser() -> ArgumentParser:
 
     command(_ingest).add_argument("landing")
     command(_load_landed, loading=True).add_argument("landing")
+    command(_schedule, "first_day", "last_day", feeds=True)
+    command(_load_players, feeds=True)
     command(_load_day, "day", feeds=True, loading=True).add_argument("--refresh-facts", action="store_true")
     backfill = command(_backfill, "first_day", "last_day", feeds=True, loading=True)
     backfill.set_defaults(load_date=None)
@@ -192,6 +246,8 @@ def build_parser() -> ArgumentParser:
     command(_rebuild, feeds=True, loading=True)
     correct = command(_correct, "first_day", "last_day", feeds=True)
     correct.add_argument("--only-missing", action="store_true", help="add missing lines, but change no stored one")
+    command(_restate, feeds=True)
+    command(_repair, feeds=True, loading=True)
 
     recompute = command(_facts)
     recompute.add_argument("--player", type=int)
@@ -205,6 +261,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--every", help="such as '5 minutes'; without it the job stops once it has caught up")
     stream.add_argument("--batch-bytes", type=int)
 
+    command(_totals)
     command(_alerts, feeds=True)
     command(_audit)
     command(_export).add_argument("target")

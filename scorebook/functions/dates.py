@@ -25,6 +25,13 @@ def in_season(season: int, day: str = "game_date") -> Column:
     return F.col(day).between(date(season, 1, 1), date(season, 12, 31))
 
 
+def months_spanned(first_day: date, last_day: date) -> dict[str, list[int]]:
+    """Every ``season`` and every ``month`` of the year in which a range has a day."""
+    first, last = (12 * day.year + day.month - 1 for day in (first_day, last_day))
+    months = sorted(month % 12 + 1 for month in range(first, last + 1)[:12])
+    return {"season": [*range(first_day.year, last_day.year + 1)], "month": months}
+
+
 def time_slot(instant: Column | str, seconds: int) -> Column:
     """The number of whole periods of ``seconds`` between the epoch and an instant."""
     return F.floor(F.unix_seconds(instant) / seconds)

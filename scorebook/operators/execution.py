@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 # and every write from it makes as many files. Spark reads it at the moment of caching.
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _CACHING = Lock()
+_MORE_THAN_ANY_JOB_STARTS = 1024
 
 
 def _discard(rows: DataFrame) -> None:
@@ -62,8 +63,26 @@ def measured(rows: DataFrame, *aggregates: Column) -> Iterator[tuple]:
         rows.unpersist()
 
 
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A function that starts a step in a thread of its own, in the caller's job group. Steps may wait for each other.
+
+    The block ends when all have, and raises the error of the first that failed.
+    """
+    started = []
+    with ThreadPoolExecutor(_MORE_THAN_ANY_JOB_STARTS) as pool:
+
+        def start(step: Callable, *arguments) -> Future:
+            started.append(running := pool.submit(inheritable_thread_target(spark)(step), *arguments))
+            return running
+
+        yield start
+        for running in started:
+            running.result()
+
+
 def together(spark: SparkSession, *steps: Callable) -> list:
-    """Run steps from a thread each, in the caller's job group, and return their results in order."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+    """Run steps at the same time, and return their results in order."""
+    with in_background(spark) as start:
+        started = [start(step) for step in steps]
+    return [running.result() for running in started]

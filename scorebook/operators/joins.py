@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # A table of a few numeric columns with this many rows makes a broadcast of a few tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+# Up to this many ids are collected and named in a filter, which Parquet can hold against each row group and page.
+LISTED_IDS = 1000
+
 _MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
 
@@ -24,6 +27,11 @@ def _own_shuffle(table: DataFrame) -> DataFrame:
     return table.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
 
 
+def broadcast_if_few(table: DataFrame, at_most: int | None) -> DataFrame:
+    """Mark a narrow table for broadcasting if it has been counted, and is small."""
+    return F.broadcast(table) if at_most is not None and at_most <= BROADCAST_ROWS else _own_shuffle(table)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str] | str, how: str = "left", at_most: int | None = None
 ) -> DataFrame:
@@ -33,12 +41,12 @@ def lookup(
     By then both sides have been shuffled. A loop that has counted its narrow table passes ``at_most`` rows,
     and a small one is then broadcast from the start.
     """
-    is_small = at_most is not None and at_most <= BROADCAST_ROWS
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(F.broadcast(table) if is_small else _own_shuffle(table), keys, how)
+    return rows.join(broadcast_if_few(table, at_most), keys, how)
 
 
-class KeySet(NamedTuple):
+@dataclass(frozen=True, eq=False)
+class KeySet:
     """The ids in one column of a batch, measured once so that any number of large tables can be narrowed to them."""
 
     keys: DataFrame
@@ -54,14 +62,42 @@ class KeySet(NamedTuple):
     def of(cls, rows: DataFrame, column: str) -> KeySet:
         return cls(rows.select(column), *rows.agg(*cls.measures(column)).first())
 
-    def in_range(self, table: DataFrame) -> DataFrame:
-        """Drop the rows outside the range of the ids, by a filter that lets the scan skip whole files."""
-        return table.where(F.col(*self.keys.columns).between(self.lowest, self.highest))
+    @classmethod
+    def of_parts(cls, rows: DataFrame, column: str, part: Column) -> tuple[KeySet, dict[object, KeySet]]:
+        """All the ids, and those for each of the few values of ``part``, from one pass."""
+        parts = {
+            value: cls(rows.where(part == value).select(column), *measures)
+            for value, *measures in rows.dropna(subset=column).groupBy(part).agg(*cls.measures(column)).collect()
+        }
+        ends = [end for ids in parts.values() for end in (ids.lowest, ids.highest)]
+        size = sum(ids.size for ids in parts.values())
+        return cls(rows.select(column), size, min(ends, default=None), max(ends, default=None)), parts
+
+    @cached_property
+    def may_hold(self) -> Column:
+        """A filter for scans that every one of the ids passes: their range, and if they are few the ids themselves.
+
+        The range meets Parquet's statistics. The list also meets its dictionaries, Bloom filters and page indexes.
+        """
+        (column,) = self.keys.columns
+        if not self.size:
+            return F.lit(False)
+        in_range = F.col(column).between(self.lowest, self.highest)
+        if self.size > LISTED_IDS:
+            return in_range
+        ids = {self.lowest, self.highest} if self.size <= 2 else {key for (key,) in self.keys.dropna().collect()}
+        return in_range & F.expr(f"`{column}` IN ({', '.join(f'{key:d}L' for key in sorted(ids))})")
+
+    def prune(self, table: DataFrame) -> DataFrame:
+        """Drop whatever rows the scan itself can tell to have other ids."""
+        return table.where(self.may_hold)
 
     def narrow(self, table: DataFrame) -> DataFrame:
-        """The table's rows with these ids. If the ids are few, all other rows are dropped as they are read."""
+        """The table's rows with these ids. Unless the ids are very many, all others are dropped as they are read."""
+        if self.size <= LISTED_IDS:
+            return self.prune(table)
         keys = self.keys if self.size <= BROADCAST_ROWS else self.keys.distinct()
-        return lookup(self.in_range(table), keys, keys.columns, "left_semi", self.size).select(*table.columns)
+        return lookup(self.prune(table), keys, keys.columns, "left_semi", self.size).select(*table.columns)
 
 
 def join_stored(batch: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -25,14 +25,22 @@ def accumulate(rows: DataFrame, keys: Sequence[str], order: str, measures: Seque
     return rows.withColumns({name: F.sum(name).over(window) for name in measures})
 
 
-def season_to_date(lines: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def season_to_date(
+    lines: DataFrame, keys: Sequence[str], measures: Sequence[str], earlier: DataFrame | None = None
+) -> DataFrame:
     """One row per key and date played: the season's lines so far (``games_played``) and their sums.
 
     Lines are totalled by day before the window, so however many lines a key has, its window holds at
-    most 366 rows.
+    most 366 rows. ``earlier`` holds rows of this kind from before a key's lines; the sums go on from its last.
     """
+    season, totals = [*keys, "season"], ["games_played", *measures]
     days = lines.groupBy(*keys, season_of(), "game_date").agg(row_count("games_played"), *sums(*measures))
-    return accumulate(days, [*keys, "season"], "game_date", ["games_played", *measures])
+    if earlier is None:
+        return accumulate(days, season, "game_date", totals)
+    # A seed has no date, which sorts it before all the days.
+    seeds = earlier.groupBy(*season).agg(*(F.expr(f"max_by({name}, game_date) AS {name}") for name in totals))
+    seeded = accumulate(days.unionByName(seeds, allowMissingColumns=True), season, "game_date", totals)
+    return seeded.where("game_date IS NOT NULL")
 
 
 def totals_before(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

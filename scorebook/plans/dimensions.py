@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.operators.execution import cached, together
+from scorebook.operators.execution import cached, measured, together
+from scorebook.operators.joins import KeySet
 from scorebook.operators.latest import latest_fetch
 from scorebook.plans.quarantine import record_rejects
 from scorebook.schemas import (
@@ -26,12 +27,14 @@ from scorebook.transforms.players import appearances, latest_profiles, player_li
 from scorebook.transforms.rejects import rejects_of
 
 
-def merge_dimension(warehouse: Warehouse, table: Table, rows: DataFrame, candidates: DataFrame) -> DataFrame:
+def merge_dimension(
+    warehouse: Warehouse, table: Table, rows: DataFrame, candidates: DataFrame, ids: KeySet | None = None
+) -> DataFrame:
     """Merge rows, record the refused candidates in the same change, and read the table back."""
     with warehouse.change("merge") as change:
         together(
             warehouse.spark,
-            lambda: change.merge(table, rows),
+            lambda: change.merge(table, rows, ids),
             lambda: record_rejects(change, rejects_of(candidates, table)),
         )
     return warehouse.read(table)
@@ -44,8 +47,8 @@ def _fetched_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game dimension after merging the latest state of every game that has a box score."""
     warehouse = trial_warehouse(spark, data_dir, DIM_GAMES)
-    with cached(_fetched_games(spark, data_dir)) as games:
-        return merge_dimension(warehouse, DIM_GAMES, storable(games), games)
+    with measured(_fetched_games(spark, data_dir), *KeySet.measures("game_id")) as (games, *measures):
+        return merge_dimension(warehouse, DIM_GAMES, storable(games), games, KeySet(games.select("game_id"), *measures))
 
 
 def upsert_teams(spark: SparkSession, data_dir: str, load_date: date = date(2025, 7, 31)) -> DataFrame:
@@ -62,12 +65,16 @@ def upsert_venues(spark: SparkSession, data_dir: str) -> DataFrame:
         return merge_dimension(warehouse, DIM_VENUES, venue_rows(games), venue_offers(games))
 
 
-def load_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player dimension after merging the profile of everyone in a scheduled game's latest box score."""
-    schedule, boxscores, profiles = read_tables(spark, data_dir, SCHEDULE_FEED, BOXSCORE_FEED, PROFILE_FEED)
-    warehouse = trial_warehouse(spark, data_dir, DIM_TEAMS, DIM_PLAYERS)
+def merge_players(warehouse: Warehouse, schedule: DataFrame, boxscores: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Merge the latest profile of everyone in a scheduled game's latest box score, and read the players back."""
     latest = latest_fetch(player_lists(boxscores), "game_id")
     played = appearances(latest.join(schedule.select("game_id").distinct(), "game_id", "left_semi"))
     with cached(latest_profiles(profiles, played)) as players:
         rows = with_team_ids(storable(players), warehouse.read(DIM_TEAMS))
         return merge_dimension(warehouse, DIM_PLAYERS, rows, players)
+
+
+def load_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player dimension after merging the profile of everyone in a scheduled game's latest box score."""
+    feeds = read_tables(spark, data_dir, SCHEDULE_FEED, BOXSCORE_FEED, PROFILE_FEED)
+    return merge_players(trial_warehouse(spark, data_dir, DIM_TEAMS, DIM_PLAYERS), *feeds)

@@ -1,54 +1,106 @@
-"""Build the stored season-to-date facts, whole or for some player-seasons."""
+"""Build the stored season-to-date facts, whole or for some player-seasons, and keep them current.
+
+A fact is *current* while it is known to equal a full build from its log and the games. New and changed lines then cost
+only themselves: each running sum goes on from the last stored row before them, and no earlier line is read. A fact
+that was adopted, or whose log or games changed without it, may hold wrong rows, so its sums start over in January.
+"""
 
 from __future__ import annotations
 
-from datetime import MAXYEAR, MINYEAR
+from collections.abc import Iterator
+from contextlib import contextmanager
+from hashlib import blake2b
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.dates import season_of
-from scorebook.operators.joins import KeySet, lookup
+from scorebook.operators.joins import KeySet, broadcast_if_few, lookup
 from scorebook.schemas import DIM_GAMES
 from scorebook.sources.scratch import staged
 from scorebook.sources.tables import trial_warehouse
-from scorebook.sources.warehouse import Change
+from scorebook.sources.warehouse import Change, Snapshot
 from scorebook.transforms.facts import (
     PLAYER_SEASON,
     counted_lines,
     fact_rows,
-    lines_in_scope,
+    few_counted_lines,
     lines_of,
     requested_seasons,
+    seasons_played,
 )
 from scorebook.transforms.roles import BATTING, PITCHING, Role
+from scorebook.transforms.scopes import Scope
 
 
-def build_fact(change: Change, role: Role, player_id: int | None = None, season: int | None = None) -> None:
-    """Recompute a whole fact, or replace just the rows of one player, one season or both."""
-    seasons = None if season is None else [season]
-    log = lines_of(change.read(role.log, seasons), player_id, season)
-    rows = fact_rows(counted_lines(log, change.read(DIM_GAMES)), role)
-    chosen = {"player_id": player_id, "season": season}
-    scope = [F.lit(value).alias(name) for name, value in chosen.items() if value is not None]
-    if scope:
-        change.replace_scope(role.fact, change.spark.range(1).select(*scope), rows, partitions=seasons)
-    else:
-        change.replace(role.fact, rows)
+def _currency_mark(stored: Snapshot, role: Role) -> dict[str, int]:
+    """A hash of the folders of a fact, its log and the games. Folders never change, so every write changes it."""
+    contents = [(table.folders, table.attached) for table in map(stored.stored, (role.fact, role.log, DIM_GAMES))]
+    return {f"{role.fact.name}:current": int.from_bytes(blake2b(repr(contents).encode(), digest_size=7).digest())}
+
+
+def is_current(stored: Snapshot, role: Role) -> bool:
+    return _currency_mark(stored, role).items() <= stored.marks.items()
+
+
+def stay_current(change: Change, role: Role) -> None:
+    """Declare that a change has refreshed every player-season it affects, so a fact that was current still is."""
+    if is_current(change.base, role):
+        change.marks.update(_currency_mark(change, role))
 
 
-def _restate(change: Change, role: Role, scope: DataFrame) -> None:
-    """Recompute distinct player-seasons: from the scope's ``game_date`` on if it has one, and otherwise whole."""
-    onward = "game_date" if "game_date" in scope.columns else None
-    with staged(scope, F.count("*"), F.collect_set("season")) as (scope, size, seasons):
-        if not size:
+@contextmanager
+def _recomputing(change: Change, role: Role) -> Iterator[None]:
+    """Rows that are computed afresh cannot make a current fact wrong."""
+    was_current = is_current(change, role)
+    yield
+    if was_current:
+        change.marks.update(_currency_mark(change, role))
+
+
+def _one_row(change: Change, **values: int) -> DataFrame:
+    return change.spark.range(1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
+def build_fact(change: Change, role: Role, player_id: int | None = None, season: int | None = None) -> None:
+    """Recompute a whole fact, which makes it current, or replace just the rows of one player, one season or both."""
+    match player_id, season:
+        case None, None:
+            change.replace(role.fact, fact_rows(counted_lines(change.read(role.log), change.read(DIM_GAMES)), role))
+            change.marks.update(_currency_mark(change, role))
+        case None, _:
+            lines = counted_lines(lines_of(change.read(role.log, [season]), season=season), change.read(DIM_GAMES))
+            with _recomputing(change, role):
+                change.replace_scope(role.fact, _one_row(change, season=season), fact_rows(lines, role), None, [season])
+        case _, None:
+            played = seasons_played(lines_of(change.read(role.log), player_id))
+            stored = lines_of(change.read(role.fact), player_id).select(*PLAYER_SEASON)
+            refresh_fact(change, role, played.union(stored))
+        case _:
+            refresh_fact(change, role, _one_row(change, player_id=player_id, season=season))
+
+
+def _restate(change: Change, role: Role, wanted: DataFrame, seeded: bool = False) -> None:
+    """Recompute distinct player-seasons: from their ``game_date`` on if they have one, and otherwise whole.
+
+    Of the fact, only the players' buckets are opened. If it is ``seeded``, its earlier rows stand in for their lines.
+    """
+    bucket = change.layout(change.stored(role.fact).table).get("bucket", F.lit(0))
+    with staged(wanted, F.collect_set(bucket), *Scope.measures(wanted)) as (wanted, buckets, *measures):
+        scope = Scope.from_measures(wanted, *measures)
+        if not scope.players.size:
             return
-        lines = lines_in_scope(change.read(role.log, seasons), scope, size)
-        rows = fact_rows(counted_lines(lines, change.read(DIM_GAMES)), role)
-        if onward:
-            firsts = scope.withColumnRenamed(onward, "first_changed")
-            rows = lookup(rows, firsts, PLAYER_SEASON, "inner", size).where("game_date >= first_changed")
-        change.replace_scope(role.fact, scope, rows, onward, seasons)
+        whole, in_buckets = scope.whole_seasons(), {"bucket": buckets}
+        summed = scope if seeded else whole
+        log = change.read(role.log, summed.partitions).select(*role.log.key, "game_date", *role.totals)
+        with staged(summed.lines(log), *KeySet.measures("game_id")) as (lines, *measures):
+            counted = few_counted_lines(lines, change.read(DIM_GAMES), KeySet(lines.select("game_id"), *measures))
+            earlier = scope.rows_before(change.read(role.fact, whole.partitions | in_buckets)) if seeded else None
+            rows = fact_rows(counted, role, earlier)
+            if scope.onward and not seeded:
+                rows = scope.rows_from(rows)
+            wanted = broadcast_if_few(wanted, scope.players.size)
+            change.replace_scope(role.fact, wanted, rows, scope.onward, scope.partitions | in_buckets, scope.players)
 
 
 def refresh_fact(change: Change, role: Role, requests: DataFrame) -> None:
@@ -56,17 +108,20 @@ def refresh_fact(change: Change, role: Role, requests: DataFrame) -> None:
 
     A request that finds no lines still deletes. Only the requested seasons of the log are read.
     """
-    _restate(change, role, requested_seasons(requests).where(F.col("season").between(MINYEAR, MAXYEAR)))
+    with _recomputing(change, role):
+        _restate(change, role, requested_seasons(requests))
 
 
 def _keep_current(change: Change, role: Role, changed_lines: DataFrame) -> None:
     """Restate each player-season from its first changed line on. A fact that was never built is built whole.
 
-    Lines of the newest day follow all stored rows, so theirs are simply appended.
+    These must be all the lines that the change affects. Those of the newest day follow all stored rows, so theirs
+    are simply appended.
     """
     if change.stored(role.fact).has_data:
         firsts = changed_lines.groupBy("player_id", season_of()).agg(F.min("game_date").alias("game_date"))
-        _restate(change, role, firsts)
+        _restate(change, role, firsts, seeded=is_current(change.base, role))
+        stay_current(change, role)
     else:
         build_fact(change, role)
 
@@ -75,17 +130,18 @@ def refresh_fact_after_load(change: Change, role: Role, games: KeySet) -> None:
     """Bring in the lines that this change added, and the older lines of those games that it stored first."""
 
     def flagged(flag: str, former: DataFrame, current: DataFrame) -> DataFrame:
-        return former.withColumn(flag, F.lit(False)).union(current.withColumn(flag, F.lit(True)))
+        return former.withColumn(flag, F.lit(False)).unionByName(current.withColumn(flag, F.lit(True)), True)
 
     versions = games.narrow(flagged("new_game", change.base.read(DIM_GAMES), change.read(DIM_GAMES)))
     accepted = versions.groupBy("game_id").agg(F.every("new_game").alias("new_game"))
-    lines = flagged("new_line", games.in_range(change.base.read(role.log)), change.added_to(role.log))
+    lines = flagged("new_line", games.prune(change.base.read(role.log)), change.added_to(role.log))
     _keep_current(change, role, lookup(lines, accepted, "game_id", "inner", games.size).where("new_line OR new_game"))
 
 
 def refresh_fact_after_corrections(change: Change, role: Role, corrected: DataFrame) -> None:
     """Refresh the seasons that corrected lines are in now, and those that they were in before the change."""
-    former = change.base.read(role.log).join(corrected, list(role.log.key), "left_semi")
+    former = KeySet.of(corrected, "game_id").narrow(change.base.read(role.log))
+    former = former.join(corrected, list(role.log.key), "left_semi")
     _keep_current(change, role, former.union(corrected.select(*former.columns)))
 
 

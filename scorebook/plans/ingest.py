@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.parsing import is_blank, read_count
+from scorebook.functions.parsing import is_blank, read_count, read_date
 from scorebook.operators.execution import cached, together
 from scorebook.operators.joins import union_all
-from scorebook.schemas import BOXSCORE, FEEDS, LANDED_LINES, PROFILE, QUARANTINE, SCHEDULE, Feed
+from scorebook.schemas import BOXSCORE, DATED_SCHEDULE, FEEDS, LANDED_LINES, PROFILE, QUARANTINE, SCHEDULE, Feed
 from scorebook.sources.files import Folder
 from scorebook.sources.landing import landed_lines, restore_landing, with_record
 from scorebook.sources.scratch import scratch_folder
@@ -21,13 +21,28 @@ from scorebook.transforms.lines import without_header
 from scorebook.transforms.roles import BATTING, PITCHING, ROLES, Role
 
 
+def store_records(change: Change, records: DataFrame, feed: Feed) -> None:
+    """Append records to a feed's table.
+
+    Loads ask for the schedule by game date, so its text is read as a date here, once, and divides the files. Records
+    with an unreadable date have a folder of their own. A schedule that was stored undivided is rewritten first.
+    """
+    if feed is not SCHEDULE:
+        change.append(feed.table, records)
+    elif change.stored(DATED_SCHEDULE).table.partition_by == DATED_SCHEDULE.partition_by:
+        change.append(DATED_SCHEDULE, records.withColumn("game_day", read_date("game_date")))
+    else:
+        everything = change.read(feed.table).unionByName(records)
+        change.replace(DATED_SCHEDULE, everything.withColumn("game_day", read_date("game_date")))
+
+
 def store_lines(change: Change, lines: DataFrame, feed: Feed) -> None:
     """Append a feed's good lines to its table and the corrupt ones to the quarantine; drop blank ones."""
     records = with_record(lines.where(~is_blank("payload")), feed)
     with cached(records.withColumn("payload", F.when(records.record.isNull(), records.payload))) as parsed:
         together(
             change.spark,
-            lambda: change.append(feed.table, parsed.dropna(subset="record").select("record.*")),
+            lambda: store_records(change, parsed.dropna(subset="record").select("record.*"), feed),
             lambda: change.append(QUARANTINE, parsed.dropna(subset="payload")),
         )
 
@@ -55,7 +70,7 @@ def _ingest_archive(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame
     warehouse = trial_warehouse(spark, data_dir)
     ingest_files(warehouse, landing, feed)
     corrupt = warehouse.read(QUARANTINE).select(F.col("payload").alias("corrupt_text"))
-    return union_all([warehouse.read(feed.table), corrupt])
+    return union_all([warehouse.read(feed.table).select(*feed.table.columns), corrupt])
 
 
 def ingest_schedule_files(spark: SparkSession, data_dir: str) -> DataFrame:

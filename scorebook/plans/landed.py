@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.stats import row_count
 from scorebook.operators.execution import together
 from scorebook.operators.joins import KeySet, lookup, union_all
-from scorebook.plans.facts import refresh_fact
+from scorebook.plans.facts import refresh_fact, stay_current
 from scorebook.plans.ingest import ingest_landing
 from scorebook.plans.loads import Feeds, store_feeds
 from scorebook.schemas import DIM_GAMES, FEEDS, LANDED_LINES, LOADED_TABLES
@@ -47,8 +47,9 @@ def load_landing(warehouse: Warehouse, landing: str, load_date: date) -> DataFra
         games = feeds.all_games()
         loaded = KeySet.of(games.where("has_boxscore"), "game_id")
 
-        def refresh_touched(change: Change, role: Role) -> None:
+        def refresh_touched(change: Change, role: Role, _: KeySet) -> None:
             refresh_fact(change, role, _touched_seasons(change, role, loaded))
+            stay_current(change, role)
 
         store_feeds(change, feeds, games, load_date, refresh_touched)
     stored = warehouse.snapshot()

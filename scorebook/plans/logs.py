@@ -47,15 +47,20 @@ def append_missing_lines(change: Change, role: Role, boxscores: DataFrame) -> Da
     return change.added_to(role.log)
 
 
-def correct_lines(change: Change, role: Role, boxscores: DataFrame) -> DataFrame:
-    """Make the log agree with the box scores, and return the lines changed, each with its ``action``."""
-    with cached(boxscores) as fetched:
-        changes = materialize(line_changes(fetched, role, change.read(role.log)))
+def overrule_lines(change: Change, role: Role, boxscores: DataFrame, games: KeySet) -> DataFrame:
+    """Make the log agree with the games' box scores, which are read twice, and return the ``line_changes``."""
+    changes = materialize(line_changes(boxscores, role, games.narrow(change.read(role.log))))
     if not changes.isEmpty():
-        change.replace_scope(role.log, changes.select(*role.log.key), changes.where("action <> 'delete'"))
+        change.replace_scope(role.log, changes.select(*role.log.key), changes.where("action <> 'delete'"), ids=games)
     return changes
 
 
+def correct_lines(change: Change, role: Role, boxscores: DataFrame) -> DataFrame:
+    """Make the log agree with the box scores, and return the lines changed, each with its ``action``."""
+    with measured(boxscores, *KeySet.measures("game_id")) as (fetched, *measures):
+        return overrule_lines(change, role, fetched, KeySet(fetched.select("game_id"), *measures)).drop("old")
+
+
 def _flatten(spark: SparkSession, data_dir: str, role: Role) -> DataFrame:
     schedule, boxscores = read_tables(spark, data_dir, SCHEDULE_FEED, BOXSCORE_FEED)
     fetches = with_game_context(distinct_fetches(lists_of(boxscores, role)), latest_games(schedule))

@@ -13,6 +13,7 @@ from scorebook.functions.dates import season_of
 from scorebook.functions.stats import outs, row_count, sums
 from scorebook.operators.execution import together
 from scorebook.operators.joins import union_all
+from scorebook.plans.facts import stay_current
 from scorebook.plans.setup import adopt_tables
 from scorebook.schemas import DIM_GAMES, PITCHING_LOG, Table
 from scorebook.sources.tables import trial_warehouse
@@ -38,6 +39,8 @@ def compact(change: Change, table: Table | str) -> None:
 def compact_tables(warehouse: Warehouse, tables: Sequence[Table | str]) -> None:
     with warehouse.change("compact") as change:
         together(warehouse.spark, *(partial(compact, change, table) for table in tables))
+        for role in ROLES:
+            stay_current(change, role)
 
 
 def replace_table(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
@@ -57,7 +60,6 @@ def replace_table(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
             months_of=old.months_of if {old.partition_by, old.months_of} <= kept else None,
             bucket_by=old.bucket_by if old.bucket_by in kept else None,
             sort_by=[column for column in old.sort_by if column in kept],
-            combine=None,
         )
         change.replace(table, rows)
 

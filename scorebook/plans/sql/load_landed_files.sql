@@ -24,11 +24,7 @@ boxscore_feed AS (
 -- include: incoming_lines
 -- include: stored_lines
 -- include: screened_lines
-fact_lines AS (
-    FROM (FROM stored_lines UNION ALL BY NAME FROM screened_lines WHERE reason IS NULL)
-    WHERE game_id IN (SELECT game_id FROM dim_games
-                      UNION SELECT game_id FROM latest_games WHERE has_boxscore AND fault IS NULL)
-),
+-- include: loaded_lines
 -- include: fresh_facts
 touched AS (
     SELECT log_name AS fact, player_id, year(game_date) AS season

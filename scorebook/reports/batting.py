@@ -14,13 +14,8 @@ from scorebook.operators.running import season_to_date, so_far
 from scorebook.operators.sequences import with_runs, with_total_before
 from scorebook.schemas import BATTING_LOG, DIM_GAMES, REFRESH_REQUESTS
 from scorebook.sources.tables import read_tables
-from scorebook.transforms.facts import (
-    PLAYER_SEASON,
-    counted_lines,
-    lines_in_scope,
-    requested_seasons,
-    with_game_type,
-)
+from scorebook.transforms.facts import PLAYER_SEASON, counted_lines, requested_seasons, with_game_type
+from scorebook.transforms.scopes import Scope
 
 
 def standard_rates(log: DataFrame, games: DataFrame) -> DataFrame:
@@ -51,7 +46,7 @@ def figures_before_requests(requests: DataFrame, log: DataFrame, games: DataFram
 def numbered_game_logs(log: DataFrame, games: DataFrame, requests: DataFrame) -> DataFrame:
     """The counted lines of every requested player-season, numbered by date and then game."""
     figures = ["game_id", "game_date", "game_type_id", "opposing_team_id", "is_home", "ab", "hits", "hr", "bb"]
-    lines = with_game_type(lines_in_scope(log, requested_seasons(requests)), games)
+    lines = with_game_type(Scope.of(requested_seasons(requests)).lines(log), games)
     requested = lines.select(*PLAYER_SEASON, *figures)
     numbered = with_total_before(requested, PLAYER_SEASON, ["game_date", "game_id"], F.lit(1), "earlier")
     return numbered.select(*PLAYER_SEASON, (F.col("earlier") + 1).alias("game_no"), *figures)

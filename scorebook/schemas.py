@@ -20,10 +20,8 @@ class Table:
 
     ``partition_by`` names the column that divides the files: a date by season, a timestamp by month
     and anything else by value. ``months_of`` names a date that divides a season by month, and ``bucket_by``
-    a key whose hash divides the files further. ``sort_by`` orders the rows within each file.
-
-    A table with ``combine``, an SQL aggregate for every column outside the key, is updated by appending.
-    Reading it combines the rows of each key, and leaves those for which ``keep`` holds.
+    a key whose hash divides the files further. ``sort_by`` orders the rows within each file. ``found_by`` names
+    an id that gets Parquet's Bloom filters, so that a search for a few skips even the row groups that span them.
     """
 
     name: str
@@ -33,8 +31,7 @@ class Table:
     months_of: str | None = None
     bucket_by: str | None = None
     sort_by: Sequence[str] = ()
-    combine: Mapping[str, str] | None = None
-    keep: str = "true"
+    found_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -121,6 +118,15 @@ SCHEDULE_FEED = Table(
     },
     partition_by="fetched_at",
     sort_by=("game_id",),
+    found_by="game_id",
+)
+
+# The schedule as ingesting stores it: divided and sorted by ``game_day``, the date that its text reads as.
+DATED_SCHEDULE = replace(
+    SCHEDULE_FEED.with_columns(game_day="date"),
+    partition_by="game_day",
+    months_of="game_day",
+    sort_by=("game_day", "game_id"),
 )
 
 BOXSCORE_FEED = Table(
@@ -133,6 +139,7 @@ BOXSCORE_FEED = Table(
     },
     partition_by="fetched_at",
     sort_by=("game_id",),
+    found_by="game_id",
 )
 
 PROFILE_FEED = Table(
@@ -186,6 +193,7 @@ DIM_GAMES = Table(
     partition_by="game_date",
     months_of="game_date",
     sort_by=("game_id",),
+    found_by="game_id",
 )
 
 DIM_TEAMS = Table(

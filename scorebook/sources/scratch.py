@@ -56,7 +56,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, *aggregates: Column) -> Iterator[tuple]:
+def staged(rows: DataFrame, *aggregates: Column, partition_by: str | None = None) -> Iterator[tuple]:
     """Like ``materialize`` for one block, followed by the values of some aggregates, taken during the write.
 
     A cache built on other caches carries all their plans, and Spark walks through them again after every stage.
@@ -65,7 +65,7 @@ def staged(rows: DataFrame, *aggregates: Column) -> Iterator[tuple]:
     spark = rows.sparkSession
     with short_lived_folder(spark, "stage") as folder:
         path = f"{folder}/table"
-        values = aggregates_of(rows, *aggregates, write=lambda observed: observed.write.parquet(path))
+        values = aggregates_of(rows, *aggregates, write=lambda seen: seen.write.parquet(path, partitionBy=partition_by))
         yield spark.read.schema(rows.schema).parquet(path), *values
 
 

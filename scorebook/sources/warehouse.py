@@ -16,9 +16,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, fields, replace
 from threading import Lock
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
@@ -28,9 +28,13 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.dates import utc_month
 from scorebook.operators.execution import aggregates_of
+from scorebook.operators.joins import KeySet
 from scorebook.schemas import Table
 from scorebook.sources.files import Folder
 
+# The wanted values of a table's folder levels by name, or just those of its first level.
+Partitions = Mapping[str, Collection] | Collection | None
+
 _PUBLISHING = Lock()
 
 
@@ -50,30 +54,20 @@ class StoredTable:
     def has_data(self) -> bool:
         return bool(self.folders or self.attached)
 
-    @property
-    def writes(self) -> int:
-        """The number of writes whose folders are still in use."""
-        return len({folder.split("/")[1] for folder in self.folders})
-
-    def within(self, partitions: Collection | None) -> StoredTable:
-        """Without the folders of other seasons, months or values of the partition column than these."""
-        if partitions is None:
-            return self
-        wanted = {str(value) for value in partitions}
-        return replace(self, folders=tuple(folder for folder in self.folders if _partition_of(folder)[0] in wanted))
-
     @classmethod
     def parse(cls, entry: dict) -> StoredTable:
-        return cls(Table(**entry["table"]), tuple(entry["folders"]), tuple(entry["attached"]))
+        table = Table(**{field.name: entry["table"].get(field.name) for field in fields(Table)})
+        return cls(table, tuple(entry["folders"]), tuple(entry["attached"]))
 
 
 def _version_file(version: int) -> str:
     return f"{version:09d}.json"
 
 
-def _partition_of(folder: str) -> tuple[str, ...]:
-    """The layout values in a path such as ``batting_fact/written_by=x/season=2025/month=7``."""
-    return tuple(level.partition("=")[2] for level in folder.split("/")[2:])
+def _bloom_filter_options(column: str | None) -> dict[str, object]:
+    """Parquet fills filters of ten sizes, from two kilobytes to one megabyte, and keeps the least that suffices."""
+    options = {f"enabled#{column}": True, "adaptive.enabled": True, f"candidates.number#{column}": 10}
+    return {f"parquet.bloom.filter.{name}": value for name, value in options.items()} if column else {}
 
 
 class Snapshot:
@@ -110,17 +104,9 @@ class Snapshot:
     def is_bucketed(self, table: Table) -> bool:
         return table.bucket_by is not None and self.buckets > 1
 
-    def read(self, table: Table | str, partitions: Collection | None = None) -> DataFrame:
-        """Read a table, or only the given seasons, months or values of its partition column."""
-        stored = self.stored(table)
-        table, rows = stored.table, self._rows(stored.within(partitions))
-        if partitions is not None and stored.attached:
-            partition, *_ = self.layout(table).values()
-            rows = rows.where(partition.isin(list(partitions)))
-        if table.combine:
-            aggregates = (F.expr(aggregate).alias(name) for name, aggregate in table.combine.items())
-            rows = rows.groupBy(*table.key).agg(*aggregates).where(table.keep).select(*table.columns)
-        return rows
+    def read(self, table: Table | str, partitions: Partitions = None) -> DataFrame:
+        """Read a table, or only some folders, as in ``{"season": [2025], "month": [7]}``. Absent levels are ignored."""
+        return self._rows(self.stored(table), partitions)
 
     def paths(self, table: Table | str) -> list[str]:
         """Where a table's Parquet files are, for tools that read them directly."""
@@ -133,17 +119,28 @@ class Snapshot:
         own = tuple(folder for folder in stored.folders if folder.startswith(f"{table.name}/written_by={label}."))
         return self._rows(StoredTable(stored.table, own))
 
-    def _rows(self, stored: StoredTable, *extra: Column) -> DataFrame:
-        table = stored.table
+    def _rows(self, stored: StoredTable, partitions: Partitions = None, *extra: str) -> DataFrame:
+        table, folders, parts = stored.table, stored.folders, []
+        levels = {} if partitions is None else self.layout(table)
+        wanted = partitions if isinstance(partitions, Mapping) else dict(zip(levels, [partitions]))
+        levels = {name: value for name, value in levels.items() if name in wanted}
+        for name in levels:
+            # Spark prunes partitions only after it has listed them all.
+            names = {f"{name}={value}" for value in wanted[name]}
+            folders = [folder for folder in folders if not names.isdisjoint(folder.split("/")[2:])]
         reader = self.spark.read.schema(table.ddl)
-        parts = [reader.parquet(*stored.attached)] if stored.attached else []
-        if stored.folders:
-            paths = [self.root / folder for folder in stored.folders]
+        if stored.attached:
+            parts.append(reader.parquet(*stored.attached).withColumns(levels))
+        if folders:
+            paths = [self.root / folder for folder in folders]
             parts.append(reader.option("basePath", self.root / table.name).parquet(*paths))
         if not parts:
             nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).where("false")
-        first, *others = (part.select(*table.columns, *extra) for part in parts)
+            nothing = self.spark.range(0).selectExpr("named_struct('file_path', '') AS _metadata")
+            return nothing.selectExpr(*nulls, *extra).where("false")
+        for name in levels:
+            parts = [part.where(F.col(name).isin(list(wanted[name]))) for part in parts]
+        first, *others = (part.selectExpr(*(f"`{name}`" for name in table.columns), *extra) for part in parts)
         return first.union(*others) if others else first
 
 
@@ -172,8 +169,7 @@ class Change(Snapshot):
     def declare(self, table: Table) -> None:
         """Create a table if it is missing, and add the columns it lacks, null in the existing rows."""
         stored = self.stored(table)
-        declared = replace(stored.table.with_columns(**table.columns), combine=table.combine, keep=table.keep)
-        self.tables[table.name] = replace(stored, table=declared)
+        self.tables[table.name] = replace(stored, table=stored.table.with_columns(**table.columns))
 
     def truncate(self, table: Table) -> None:
         self.tables[table.name] = StoredTable(table)
@@ -200,37 +196,46 @@ class Change(Snapshot):
         scope: DataFrame,
         rows: DataFrame,
         onward: str | None = None,
-        partitions: Collection | None = None,
+        partitions: Partitions = None,
+        ids: KeySet | None = None,
     ) -> None:
         """Delete the rows that match a row of ``scope`` in all its columns, and insert ``rows``.
 
         In the column ``onward``, any value from the scope's on matches. Only the folders that lose a row are
-        rewritten, so with nothing to delete this is an append. Only ``partitions`` are searched, if given.
-        ``scope`` is read twice.
+        rewritten, so with nothing to delete this is an append. The search for them is narrowed to ``partitions`` and
+        to ``ids``, if given. ``scope`` is read twice.
         """
 
         def join(stored_rows: DataFrame, how: str) -> DataFrame:
             tests = (f"stored.`{name}` {'>=' if name == onward else '='} scope.`{name}`" for name in scope.columns)
             return stored_rows.alias("stored").join(scope.alias("scope"), F.expr(" AND ".join(tests)), how)
 
+        def matching(stored_rows: DataFrame) -> DataFrame:
+            return join(ids.prune(stored_rows) if ids else stored_rows, "left_semi")
+
         stored = self.stored(table)
-        touched, still_attached = self._touched(stored.within(partitions), lambda found: join(found, "left_semi"))
+        touched, still_attached = self._touched(stored, partitions, matching)
         kept = join(self._rows(touched), "left_anti")
         written = self._write(stored.table, kept.unionByName(rows.select(*stored.table.columns)))
         untouched = tuple(sorted(set(stored.folders) - set(touched.folders)))
         self.tables[table.name] = StoredTable(stored.table, untouched + written, still_attached)
 
-    def merge(self, table: Table, rows: DataFrame) -> None:
-        """Upsert: each row replaces the stored row with its key, or is added. Keys must be distinct."""
-        self.replace_scope(table, rows.select(*table.key), rows)
+    def merge(self, table: Table, rows: DataFrame, ids: KeySet | None = None) -> None:
+        """Upsert: each row replaces the stored row with its key, or is added. Keys must be distinct.
+
+        A table that is ``found_by`` an id is searched only for the rows' ``ids``, which are measured unless given.
+        """
+        if not ids and table.found_by and self.stored(table).has_data:
+            ids = KeySet.of(rows, table.found_by)
+        self.replace_scope(table, rows.select(*table.key), rows, ids=ids)
 
     def _touched(
-        self, stored: StoredTable, matching: Callable[[DataFrame], DataFrame]
+        self, stored: StoredTable, partitions: Partitions, matching: Callable[[DataFrame], DataFrame]
     ) -> tuple[StoredTable, tuple[str, ...]]:
         """The folders and attached files that hold a matching row, and the attached data that holds none."""
         if not stored.has_data or not self.layout(stored.table):
             return stored, ()
-        found = matching(self._rows(stored, F.col("_metadata.file_path").alias("_file"))).select("_file")
+        found = matching(self._rows(stored, partitions, "_metadata.file_path AS _file")).select("_file")
         # At most one name for each stored file is collected.
         (names,) = aggregates_of(found, F.collect_set("_file"))
         files = {urlsplit(file).path for file in names}
@@ -252,7 +257,7 @@ class Change(Snapshot):
             rows = rows.hint("rebalance", *levels)
         if levels or table.sort_by:
             rows = rows.sortWithinPartitions(*levels, *table.sort_by)
-        rows.write.partitionBy(*levels).parquet(self.root / folder)
+        rows.write.options(**_bloom_filter_options(table.found_by)).partitionBy(*levels).parquet(self.root / folder)
         return tuple(self.root.glob(folder + "".join(f"/{name}=*" for name in levels)))
 
 
@@ -289,7 +294,7 @@ class Warehouse:
         version = self.version if version is None else version
         return Snapshot(self.spark, self.root, version, self._contents(version))
 
-    def read(self, table: Table | str, partitions: Collection | None = None) -> DataFrame:
+    def read(self, table: Table | str, partitions: Partitions = None) -> DataFrame:
         return self.snapshot().read(table, partitions)
 
     def sql(self, query: str, args: dict | None = None) -> DataFrame:

@@ -1,13 +1,13 @@
 """Keep the game and player dimensions current from single fetches, which may arrive in any order.
 
 Each dimension gains a ``fetched_at`` column, so that a late, older fetch cannot overwrite a newer one.
-A batch's games lie in a few recent folders, which are rewritten. Its players lie everywhere, so they are appended.
+A batch rewrites only the folders that hold its keys: a few recent months of games, or its players' buckets. So the
+files hold one row for each id after every batch, whoever reads them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,54 +15,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.operators.execution import measured, together
-from scorebook.operators.joins import join_stored
+from scorebook.operators.joins import KeySet
 from scorebook.operators.latest import latest_fetch
+from scorebook.plans.facts import is_current, refresh_fact_after_load
 from scorebook.plans.quarantine import record_rejects
 from scorebook.schemas import DIM_GAMES, DIM_PLAYERS, DIM_TEAMS, PROFILE_FEED, SCHEDULE_FEED, Table
 from scorebook.sources.tables import read_table, trial_warehouse
 from scorebook.sources.warehouse import Change, Warehouse
 from scorebook.streaming.replay import BATCHES, replay
-from scorebook.streaming.sinks import append_updates, start_changes
+from scorebook.streaming.sinks import start_changes
 from scorebook.transforms.games import read_schedule, storable
 from scorebook.transforms.players import read_profiles, with_team_ids
 from scorebook.transforms.rejects import rejects_of
+from scorebook.transforms.roles import ROLES
 
 LIVE_GAMES = DIM_GAMES.with_columns(fetched_at="timestamp")
-
-
-def _live_players(change: Change) -> Table:
-    """The stored player dimension, declared so that each player's newest row counts."""
-    table = change.stored(DIM_PLAYERS).table.with_columns(fetched_at="timestamp")
-    newest = {name: f"max_by(`{name}`, struct(fetched_at))" for name in table.columns if name not in table.key}
-    return replace(table, combine=newest)
+LIVE_PLAYERS = DIM_PLAYERS.with_columns(fetched_at="timestamp")
 
 
 def merge_newer(
     change: Change, table: Table, candidates: DataFrame, complete: Callable[[DataFrame], DataFrame] | None = None
-) -> None:
+) -> KeySet:
     """Merge each key's newest storable candidate unless the stored row is newer, and record the refused.
 
-    ``complete`` adds whatever columns need looking up, for the winners only.
+    ``complete`` adds whatever columns need looking up, for the winners only. Returns the candidates' ids.
     """
     (key,) = table.key
     change.declare(table)
-    stored = change.read(table).selectExpr(key, "fetched_at AS stored_at")
-    newest = join_stored(latest_fetch(storable(candidates), key), stored, [key])
+    ids = KeySet.of(candidates, key)
+    stored = ids.narrow(change.read(table).selectExpr(key, "fetched_at AS stored_at"))
+    newest = latest_fetch(storable(candidates), key).join(stored, key, "left")
 
     def merge() -> None:
-        write = partial(append_updates, change) if table.combine else change.merge
         with measured(newest.where("stored_at IS NULL OR stored_at < fetched_at"), F.count("*")) as (newer, count):
             if count:
-                write(table, complete(newer) if complete else newer)
+                change.merge(table, complete(newer) if complete else newer, ids)
 
     together(change.spark, merge, lambda: record_rejects(change, rejects_of(candidates, table).distinct()))
+    return ids
 
 
 def start_live_scores(schedule: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Start merging a stream of schedule records into the games, without waiting for box scores."""
+    """Start merging a stream of schedule records into the games, without waiting for box scores.
+
+    Stored lines begin to count when their game is accepted, so facts that are current are kept so.
+    """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        merge_newer(change, LIVE_GAMES, read_schedule(batch))
+        games = merge_newer(change, LIVE_GAMES, read_schedule(batch))
+        current = [role for role in ROLES if is_current(change.base, role)]
+        together(change.spark, *(partial(refresh_fact_after_load, change, role, games) for role in current))
 
     return start_changes(schedule, warehouse, "live_scores", apply, every)
 
@@ -72,7 +74,7 @@ def start_player_upserts(profiles: DataFrame, warehouse: Warehouse, every: str |
 
     def apply(change: Change, batch: DataFrame) -> None:
         find_teams = partial(with_team_ids, teams=change.read(DIM_TEAMS))
-        merge_newer(change, _live_players(change), read_profiles(batch), find_teams)
+        merge_newer(change, LIVE_PLAYERS, read_profiles(batch), find_teams)
 
     return start_changes(profiles, warehouse, "player_upserts", apply, every)
 

@@ -14,24 +14,23 @@ from scorebook.operators.execution import cached, measured, together
 from scorebook.operators.joins import KeySet, lookup, union_all
 from scorebook.schemas import BOXSCORE_FEED, SCHEDULE_FEED, Table, typed
 from scorebook.sources.tables import read_tables, trial_warehouse
-from scorebook.sources.warehouse import Change, Warehouse
+from scorebook.sources.warehouse import Change, Snapshot, Warehouse
 from scorebook.streaming.replay import BATCHES, replay
-from scorebook.streaming.sinks import append_updates, start_changes
+from scorebook.streaming.sinks import start_changes
+from scorebook.transforms.facts import PLAYER_SEASON
 from scorebook.transforms.games import latest_games, storable
 from scorebook.transforms.lines import FETCH_KEY, first_line_per_player, latest_boxscores, lists_of, typed_lines
 from scorebook.transforms.roles import BATTING
 
 STATS = ("ab", "hits", "hr", "bb", "k")
 
-# Each batch appends what it adds to and takes from the totals.
-LIVE_TOTALS = Table(
-    "live_batting_totals",
+BATCHES_BETWEEN_SUMS = 100
+
+# A batch has players in every folder, so it appends what it adds and takes away instead of rewriting their totals.
+LIVE_CHANGES = Table(
+    "live_batting_changes",
     {"player_id": "bigint", "season": "int", **typed("bigint", "games_played", *STATS)},
-    key=("player_id", "season"),
     partition_by="season",
-    bucket_by="player_id",
-    combine={name: f"sum({name})" for name in ("games_played", *STATS)},
-    keep="games_played > 0",
 )
 
 # The lines that are in the totals now, kept so that they can be withdrawn. Each game also has one row
@@ -44,10 +43,24 @@ LIVE_LINES = Table(
 )
 
 
+def live_totals(stored: Snapshot) -> DataFrame:
+    """Each batter's season totals as they stand: the sum of all changes, if any game is left."""
+    totals = stored.read(LIVE_CHANGES).groupBy(*PLAYER_SEASON).agg(*sums("games_played", *STATS))
+    return totals.where("games_played > 0")
+
+
+def _record_changes(change: Change, deltas: DataFrame) -> None:
+    """Append a batch's changes. Once in many batches, all of them are replaced by their sums."""
+    change.append(LIVE_CHANGES, deltas)
+    batches = change.marks[f"{LIVE_CHANGES.name}:batches"] = change.marks.get(f"{LIVE_CHANGES.name}:batches", 0) + 1
+    if batches % BATCHES_BETWEEN_SUMS == 0:
+        change.replace(LIVE_CHANGES, live_totals(change))
+
+
 def _signed(lines: DataFrame, sign: int) -> DataFrame:
     """What adding (1) or withdrawing (-1) lines does to the totals. Unreadable counts are 0."""
     counts = ((sign * F.zeroifnull(name)).alias(name) for name in STATS)
-    return lines.dropna(subset="player_id").select(*LIVE_TOTALS.key, F.lit(sign).alias("games_played"), *counts)
+    return lines.dropna(subset="player_id").select(*PLAYER_SEASON, F.lit(sign).alias("games_played"), *counts)
 
 
 def _replace_games(change: Change, boxscores: DataFrame, stored: DataFrame) -> None:
@@ -56,11 +69,11 @@ def _replace_games(change: Change, boxscores: DataFrame, stored: DataFrame) -> N
     withdrawn = _signed(lookup(stored, games, "game_id", "left_semi"), -1)
     batters = first_line_per_player(typed_lines(boxscores.select("*", season_of()), BATTING))
     with cached(union_all([batters.select(*LIVE_LINES.columns), boxscores.select(*FETCH_KEY)])) as lines:
-        deltas = _signed(lines, 1).union(withdrawn).groupBy(*LIVE_TOTALS.key).agg(*sums("games_played", *STATS))
+        deltas = _signed(lines, 1).union(withdrawn).groupBy(*PLAYER_SEASON).agg(*sums("games_played", *STATS))
         together(
             change.spark,
             lambda: change.replace_scope(LIVE_LINES, games, lines),
-            lambda: append_updates(change, LIVE_TOTALS, deltas),
+            lambda: _record_changes(change, deltas),
         )
 
 
@@ -93,4 +106,4 @@ def stream_live_batting_totals(spark: SparkSession, data_dir: str, batches: int
     warehouse = trial_warehouse(spark, data_dir)
     batters = boxscores.drop("home_pitchers", "away_pitchers")
     start_live_totals(replay(batters, batches), lambda: schedule, warehouse).awaitTermination()
-    return warehouse.read(LIVE_TOTALS)
+    return live_totals(warehouse.snapshot())

@@ -154,18 +154,19 @@ def missing_lines(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame
 def line_changes(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame:
     """The log rows to 'insert', 'update' or 'delete', as ``action``, to match one box score per game.
 
-    A stored line is deleted only if its side still has incoming lines, so an empty list erases nothing.
+    A stored line is deleted only if its side still has incoming lines, so an empty list erases nothing. ``old`` is
+    the stored line, if there is one. ``log`` needs to hold only the lines of these games.
     """
-    values = F.struct(*(name for name in role.log.columns if name not in LINE_KEY))
+    values = F.struct(*role.log.columns)
     incoming = _incoming(boxscores, role)
     reported = incoming.select("game_id", "is_home").distinct()
     pairs = incoming.select(*LINE_KEY, values.alias("new")).join(
-        rows_of_games(log, boxscores).select(*LINE_KEY, values.alias("old")), LINE_KEY, "full"
+        log.select(*LINE_KEY, values.alias("old")), LINE_KEY, "full"
     )
     action = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
     differing = (
         pairs.where(~F.col("new").eqNullSafe(F.col("old")))
-        .select(*LINE_KEY, F.coalesce("new", "old").alias("line"), action.alias("action"))
-        .select(*LINE_KEY, "line.*", "action")
+        .select(F.coalesce("new", "old").alias("line"), action.alias("action"), "old")
+        .select("line.*", "action", "old")
     )
-    return lookup(differing, reported, ["game_id", "is_home"], "left_semi").select(*role.log.columns, "action")
+    return lookup(differing, reported, ["game_id", "is_home"], "left_semi").select(*differing.columns)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import MAXYEAR, MINYEAR
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.codes import REGULAR_SEASON
 from scorebook.functions.dates import in_season, season_of
 from scorebook.functions.stats import house_batting_rates, ip_from_tenths, ip_tenths, pitching_rates
-from scorebook.operators.joins import lookup
+from scorebook.operators.joins import BROADCAST_ROWS, KeySet, lookup
 from scorebook.operators.running import season_to_date
 from scorebook.schemas import BATTING_FACT, BATTING_TOTALS, PITCHING_FACT, PITCHING_TOTALS
 from scorebook.transforms.roles import BATTING, Role
@@ -24,6 +26,18 @@ def counted_lines(log: DataFrame, games: DataFrame) -> DataFrame:
     return log.join(games.select("game_id"), "game_id", "left_semi").select("*", season_of())
 
 
+def few_counted_lines(lines: DataFrame, games: DataFrame, ids: KeySet) -> DataFrame:
+    """Like ``counted_lines`` for a small part of a log, whose game ``ids`` have been measured.
+
+    They filter the games at run time, as these are scanned, and only the games that are left are broadcast. So
+    neither side is shuffled, however many games are stored. Too many ids for that still narrow the scan by their range.
+    """
+    if ids.size > BROADCAST_ROWS:
+        return counted_lines(lines, ids.prune(games))
+    stored = ids.narrow(games.select("game_id"))
+    return lookup(lines, stored, "game_id", "left_semi", ids.size).select("*", season_of())
+
+
 def with_game_type(log: DataFrame, games: DataFrame) -> DataFrame:
     """The counted lines with their game's ``game_type_id``."""
     return log.join(games.select("game_id", "game_type_id"), "game_id").select("*", season_of())
@@ -40,28 +54,28 @@ def lines_of(log: DataFrame, player_id: int | None = None, season: int | None =
     return log if season is None else log.where(in_season(season))
 
 
-def requested_seasons(requests: DataFrame) -> DataFrame:
-    """The distinct player-seasons that requests name in full."""
-    return requests.select(*PLAYER_SEASON).dropna().distinct()
+def seasons_played(log: DataFrame) -> DataFrame:
+    """The player-season of every line."""
+    return log.select("player_id", season_of())
 
 
-def lines_in_scope(log: DataFrame, player_seasons: DataFrame, at_most: int | None = None) -> DataFrame:
-    return lookup(log.select("*", season_of()), player_seasons, PLAYER_SEASON, "left_semi", at_most).drop("season")
+def requested_seasons(requests: DataFrame) -> DataFrame:
+    """The distinct player-seasons that requests name in full, with a year that a date can have."""
+    return requests.select(*PLAYER_SEASON).dropna().where(F.col("season").between(MINYEAR, MAXYEAR)).distinct()
 
 
-def batting_fact(lines: DataFrame) -> DataFrame:
-    """Each batter's season totals and house rates after every date played."""
-    totals = season_to_date(lines, ["player_id"], BATTING_TOTALS)
+def batting_fact(lines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each batter's season totals and house rates after every date played, going on from ``earlier`` fact rows."""
+    totals = season_to_date(lines, ["player_id"], BATTING_TOTALS, earlier)
     return totals.withColumns(house_batting_rates()).select(*BATTING_FACT.columns)
 
 
-def pitching_fact(lines: DataFrame) -> DataFrame:
-    """Each pitcher's season totals and rates after every date played. 5.2 and 4.2 innings make 9.4."""
-    totals = season_to_date(
-        lines.withColumn("ip_tenths", ip_tenths()), ["player_id"], ["ip_tenths", *PITCHING_TOTALS]
-    )
+def pitching_fact(lines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Like ``batting_fact`` for pitchers. 5.2 and 4.2 innings make 9.4."""
+    lines, earlier = (None if rows is None else rows.withColumn("ip_tenths", ip_tenths()) for rows in (lines, earlier))
+    totals = season_to_date(lines, ["player_id"], ["ip_tenths", *PITCHING_TOTALS], earlier)
     return totals.withColumn("ip", ip_from_tenths()).withColumns(pitching_rates()).select(*PITCHING_FACT.columns)
 
 
-def fact_rows(lines: DataFrame, role: Role) -> DataFrame:
-    return batting_fact(lines) if role is BATTING else pitching_fact(lines)
+def fact_rows(lines: DataFrame, role: Role, earlier: DataFrame | None = None) -> DataFrame:
+    return (batting_fact if role is BATTING else pitching_fact)(lines, earlier)

@@ -15,12 +15,25 @@ class Role(NamedTuple):
     fields: tuple[LineField, ...]
     log: Table
     fact: Table
+    totals: tuple[str, ...]
 
 
 BATTING = Role(
-    "batting", "home_batters", "away_batters", schemas.BATTER_FIELDS, schemas.BATTING_LOG, schemas.BATTING_FACT
+    "batting",
+    "home_batters",
+    "away_batters",
+    schemas.BATTER_FIELDS,
+    schemas.BATTING_LOG,
+    schemas.BATTING_FACT,
+    schemas.BATTING_TOTALS,
 )
 PITCHING = Role(
-    "pitching", "home_pitchers", "away_pitchers", schemas.PITCHER_FIELDS, schemas.PITCHING_LOG, schemas.PITCHING_FACT
+    "pitching",
+    "home_pitchers",
+    "away_pitchers",
+    schemas.PITCHER_FIELDS,
+    schemas.PITCHING_LOG,
+    schemas.PITCHING_FACT,
+    ("ip", *schemas.PITCHING_TOTALS),
 )
 ROLES = (BATTING, PITCHING)

@@ -1,17 +1,23 @@
-"""See what a job writes and which plans it runs."""
+"""See what a job reads, shuffles and writes, and which plans it runs."""
 
 from __future__ import annotations
 
+import json
+import re
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass, field
 from io import StringIO
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.sources.warehouse import Warehouse
+from tests.settings import overridden
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -50,3 +56,60 @@ def rows_written(warehouse: Warehouse) -> Iterator[dict[str, int]]:
         files = [file for folder in folders for file in Path(folder.removeprefix("file:")).glob("*.parquet")]
         if count := sum(pq.read_metadata(file).num_rows for file in files):
             written[name] = count
+
+
+@dataclass
+class Work:
+    """By table, the rows that scans decoded and the paths that they were given; and the rows of all shuffles."""
+
+    scanned: Counter = field(default_factory=Counter)
+    opened: dict[str, set[str]] = field(default_factory=lambda: defaultdict(set))
+    shuffled: int = 0
+
+
+@contextmanager
+def logged_events(spark: SparkSession) -> Iterator[list[dict]]:
+    """After the block, the list holds Spark's event log of it."""
+    jvm, context, events = spark._jvm, spark._jsc.sc(), []
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder, overridden(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder), settings, context.hadoopConfiguration()
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield events
+        finally:
+            context.listenerBus().waitUntilEmpty(60_000)
+            context.removeSparkListener(log)
+            log.stop()
+        events += map(json.loads, Path(folder, "events").read_bytes().splitlines())
+
+
+def _scans(plan: dict) -> Iterator[tuple[str, list[str], int]]:
+    """The table, paths and row counter of every scan of a named table."""
+    paths = re.findall(r"file:[^,\]]+", plan["metadata"].get("Location", ""))
+    if table := paths and re.search(r"(\w+)(/written_by=|\.parquet)", paths[0]):
+        counters = {metric["name"]: metric["accumulatorId"] for metric in plan["metrics"]}
+        yield table[1], paths, counters["number of output rows"]
+    for child in plan["children"]:
+        yield from _scans(child)
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Work]:
+    """After the block, what its tasks did. Rows that Parquet could skip are not counted as scanned."""
+    work, table_of = Work(), {}
+    with logged_events(spark) as events:
+        yield work
+    for plan in (event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event):
+        for table, paths, counter in _scans(plan):
+            table_of[counter] = table
+            work.opened[table].update(paths)
+    for task in (event for event in events if "Task Metrics" in event):
+        work.shuffled += task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+        for update in task["Task Info"]["Accumulables"]:
+            if update["ID"] in table_of:
+                work.scanned[table_of[update["ID"]]] += int(update["Update"])

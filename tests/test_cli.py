@@ -11,7 +11,7 @@ from scorebook.cli import STREAMS, main
 from scorebook.plans.publish import rehearsal_database
 from scorebook.schemas import BOXSCORE_FEED, PROFILE_FEED, QUARANTINE, REFRESH_REQUESTS
 from scorebook.transforms.roles import BATTING
-from tests.builders import at, profile, schedule, values, write_file
+from tests.builders import at, boxscore, line, profile, schedule, values, write_file, write_tables
 
 
 def land(landing: Path, hour: int, game_date: str, hits: int, player: int = 10) -> None:
@@ -72,6 +72,21 @@ def test_rebuilding_completing_and_refreshing(warehouse, tmp_path):
     assert values(warehouse.read(BATTING.fact), "player_id", "hits") == [(10, 1), (11, 2)]
 
 
+def test_listing_repairing_and_restating(spark, warehouse, tmp_path, capsys):
+    location = warehouse.root.location
+    fetched = {"schedule_feed": [schedule(1)], "boxscore_feed": [boxscore(1)], "profile_feed": [profile(20)]}
+    final = {"game_id": 1, "fetched_at": at(), "status": "final"}
+    data_dir = write_tables(tmp_path / "data", batting_log=[line(10, 1)], schedule_status=[final], **fetched)
+    main(["create", location, "--adopt", data_dir])
+    main(["schedule", location, "2025-07-01", "2025-07-31", "--feeds", data_dir])
+    assert "Mill Field" in capsys.readouterr().out
+    for command in ("repair", "restate", "load-players"):
+        main([command, location, "--feeds", data_dir])
+    main(["totals", location])
+    assert values(warehouse.read(BATTING.fact), "player_id", "hits") == [(10, 1), (11, 1), (20, 1), (21, 1)]
+    assert values(warehouse.read("dim_players"), "player_id") == [20]
+
+
 @pytest.mark.parametrize("job", STREAMS)
 def test_a_stream_catches_up_stops_and_then_has_nothing_to_write(warehouse, tmp_path, job):
     landing = tmp_path / "landing"

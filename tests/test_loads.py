@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from scorebook.operators import joins
 from scorebook.operators.latest import latest_fetch
 from scorebook.plans import loads
 from scorebook.plans.facts import refresh_fact_after_corrections
@@ -25,11 +26,11 @@ from scorebook.schemas import (
     REJECTS,
     SCHEDULE_FEED,
 )
-from scorebook.sources.warehouse import Warehouse
+from scorebook.sources.warehouse import ConcurrentChange, Warehouse
 from scorebook.transforms.games import games_ever_dated, latest_games
 from scorebook.transforms.roles import BATTING, PITCHING
 from tests.builders import DAY, HEADER, at, boxscore, frame, game, line, profile, schedule, side, values, write_tables
-from tests.costs import plan_of, rows_written
+from tests.costs import plan_of, rows_written, work_done
 from tests.settings import NO_BROADCAST, overridden
 
 LOAD_DATE = date(2025, 7, 31)
@@ -168,6 +169,40 @@ def test_a_backfill_equals_daily_loads_and_resumes_where_it_stopped(spark, wareh
     assert steps == [[1, 2], [3, 4], [3, 4], [1, 2, 3, 4]]
 
 
+def test_a_backfill_reads_the_feeds_once_however_many_steps_it_publishes(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "feeds",
+        schedule_feed=[schedule(number, game_date=str(DAY + timedelta(number % 4))) for number in range(12)],
+        boxscore_feed=[boxscore(number, home_batters=side(100 + number)) for number in range(12) if number % 4 != 2],
+        profile_feed=[profile(number) for number in range(100, 110)],
+    )
+    outcomes = []
+    for days_per_step in (4, 1):
+        warehouse = Warehouse(spark, str(tmp_path / f"by_{days_per_step}"))
+        with work_done(spark) as work:
+            backfill(warehouse, Feeds.read(spark, data_dir), DAY, DAY + timedelta(3), LOAD_DATE, days_per_step)
+        assert warehouse.version == 4 // days_per_step
+        outcomes.append((contents(warehouse), {name: rows for name, rows in work.scanned.items() if "feed" in name}))
+    assert outcomes[0] == outcomes[1] and outcomes[1][1]["profile_feed"] == 10
+
+
+def test_a_backfill_screens_again_when_another_job_logs_lines_between_its_steps(warehouse, monkeypatch):
+    next_day, begin_change = DAY + timedelta(1), warehouse.change
+    fetched = feeds([schedule(1), schedule(2, game_date=str(next_day))], [boxscore(1), boxscore(2)])
+
+    def interrupted(label: str):
+        if warehouse.version == 1:
+            with begin_change("other") as other:
+                other.append(BATTING.log, frame(BATTING.log, [line(10, 2, next_day)]))
+        return begin_change(label)
+
+    monkeypatch.setattr(warehouse, "change", interrupted)
+    with pytest.raises(ConcurrentChange):
+        backfill(warehouse, fetched, DAY, next_day, LOAD_DATE, days_per_step=1)
+    backfill(warehouse, fetched, DAY, next_day, LOAD_DATE, days_per_step=1)
+    assert values(warehouse.read(BATTING.log).where("game_id = 2"), "player_id") == [10, 20, 21]
+
+
 def test_a_reset_makes_an_unfinished_backfill_start_over(warehouse, monkeypatch):
     next_day = DAY + timedelta(1)
     fetched = feeds([schedule(1), schedule(2, game_date=str(next_day))], [boxscore(1), boxscore(2)])
@@ -207,7 +242,9 @@ def test_the_latest_record_moves_games_into_and_out_of_the_day(warehouse):
     assert values(report, "game_id") == values(warehouse.read(DIM_GAMES), "game_id") == [1]
 
 
-def test_only_the_games_and_players_of_the_day_are_shuffled(spark, warehouse, tmp_path, monkeypatch):
+@pytest.mark.parametrize("listed, sieve", [(0, "BroadcastHashJoin"), (joins.LISTED_IDS, "In(")], ids=["many", "few"])
+def test_only_the_games_and_players_of_the_day_are_shuffled(spark, warehouse, tmp_path, monkeypatch, listed, sieve):
+    monkeypatch.setattr(joins, "LISTED_IDS", listed)
     data_dir = write_tables(
         tmp_path / "feeds",
         schedule_feed=[schedule(number, game_date=str(DAY + timedelta(number % 50))) for number in range(100)],
@@ -218,7 +255,7 @@ def test_only_the_games_and_players_of_the_day_are_shuffled(spark, warehouse, tm
 
     def spy(feed, id_column):
         reduced.append(values(feed, id_column))
-        assert "BroadcastHashJoin" in plan_of(feed).partition("Exchange")[0]
+        assert sieve in plan_of(feed).partition("Exchange")[0]
         return latest_fetch(feed, id_column)
 
     for module in ("games", "lines", "players"):

@@ -8,11 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scorebook.catalog import JOBS
+from scorebook.plans.dimensions import load_players, merge_players
+from scorebook.plans.setup import create_tables
 from scorebook.schemas import (
     BOXSCORE_FEED,
     DIM_GAMES,
     DIM_PLAYERS,
     DIM_TEAMS,
+    FEEDS,
     PROFILE_FEED,
     QUARANTINE,
     REFRESH_REQUESTS,
@@ -24,7 +27,8 @@ from scorebook.schemas import (
 from scorebook.sources.files import Folder
 from scorebook.sources.landing import landed_lines
 from scorebook.sources.tables import stream_table
-from scorebook.streaming import alerts, bursts, incremental, landing, live_dimensions, live_totals, monitoring, sinks
+from scorebook.sources.warehouse import Warehouse
+from scorebook.streaming import alerts, bursts, incremental, landing, live_dimensions, live_totals, monitoring
 from scorebook.streaming.sinks import start_changes
 from scorebook.transforms.roles import BATTING
 from tests.builders import at, boxscore, frame, line, profile, schedule, side, values, write_file
@@ -110,7 +114,7 @@ def test_a_refused_profile_leaves_the_accepted_one(warehouse, deliver):
 def test_a_newer_box_score_withdraws_the_earlier_figures(warehouse, deliver):
     def totals_after(**fetch) -> list:
         deliver(live_totals.start_live_totals, BOXSCORE_FEED, [boxscore(1, **fetch)], schedules(schedule(1)))
-        return values(warehouse.read(live_totals.LIVE_TOTALS), "player_id", "hits")
+        return values(live_totals.live_totals(warehouse.snapshot()), "player_id", "hits")
 
     assert totals_after(away_batters=side(10, h="9")) == [(10, 1), (11, 1)]
     assert totals_after(fetched_at=at(60), home_batters=side(10, h="3"), away_batters=None) == [(10, 3)]
@@ -186,23 +190,47 @@ def test_a_new_score_rewrites_only_the_games_of_its_month(warehouse, deliver):
     assert written == {"dim_games": 10}
 
 
-def test_a_new_profile_is_appended_until_a_compaction_is_due(warehouse, deliver, monkeypatch):
+def test_players_have_one_row_each_for_any_reader_after_the_stream_and_after_a_load(spark, warehouse, deliver):
+    def plainly_read() -> list:
+        return values(spark.read.parquet(*warehouse.snapshot().paths(DIM_PLAYERS)), *columns)
+
+    columns = "player_id", "player_name_last", "field_position"
+    expected = [(number, "Brook", "SS") for number in range(40)]
     deliver(live_dimensions.start_player_upserts, PROFILE_FEED, [profile(number) for number in range(40)])
-    monkeypatch.setattr(sinks, "WRITES_BETWEEN_COMPACTIONS", 2)
-    for minute, expected in [(1, 1), (2, 40)]:
-        with rows_written(warehouse) as written:
-            renamed = profile(7, fetched_at=at(minute), last_name=f"No. {minute}", field_position=None)
-            deliver(live_dimensions.start_player_upserts, PROFILE_FEED, [renamed])
-        stored = values(warehouse.read(DIM_PLAYERS), "player_id", "player_name_last", "field_position")
-        assert written == {"dim_players": expected} and len(stored) == 40 and stored[7] == (7, f"No. {minute}", None)
+    for minute in (1, 2):
+        renamed = profile(10, fetched_at=at(minute), last_name=f"No. {minute}", field_position=None)
+        deliver(live_dimensions.start_player_upserts, PROFILE_FEED, [renamed])
+        expected[10] = (10, f"No. {minute}", None)
+        assert plainly_read() == values(warehouse.read(DIM_PLAYERS), *columns) == expected
 
+    fetched = schedule(1), boxscore(1), profile(11, fetched_at=at(9), last_name="Loaded")
+    with warehouse.change("test") as change:
+        for feed, record in zip(FEEDS, fetched):
+            change.append(feed.table, frame(feed.table, [record]))
+    expected[11] = (11, "Loaded", "SS")
+    assert values(load_players(spark, warehouse.root.location), *columns) == expected
+    merge_players(warehouse, *(warehouse.read(feed.table) for feed in FEEDS))
+    deliver(live_dimensions.start_player_upserts, PROFILE_FEED, [profile(11, fetched_at=at(8), last_name="Late")])
+    assert plainly_read() == expected
+
+
+def test_a_new_profile_rewrites_only_its_bucket_of_the_players(spark, warehouse, deliver):
+    create_tables(Warehouse(spark, warehouse.root.location, buckets=8))
+    deliver(live_dimensions.start_player_upserts, PROFILE_FEED, [profile(number) for number in range(400)])
+    with rows_written(warehouse) as written:
+        deliver(live_dimensions.start_player_upserts, PROFILE_FEED, [profile(7, fetched_at=at(1))])
+    assert written["dim_players"] < 80 and values(warehouse.read(DIM_PLAYERS), "player_id") == [*range(400)]
 
-def test_a_new_box_score_writes_only_its_own_share_of_the_live_totals(warehouse, deliver):
-    known = schedules(schedule(1), schedule(2))
+
+def test_a_new_box_score_writes_only_its_share_of_the_live_totals_until_a_sum_is_due(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(live_totals, "BATCHES_BETWEEN_SUMS", 3)
+    known = schedules(*map(schedule, (1, 2, 3)))
     deliver(live_totals.start_live_totals, BOXSCORE_FEED, [boxscore(1, home_batters=side(*range(40)))], known)
-    with rows_written(warehouse) as written:
-        deliver(live_totals.start_live_totals, BOXSCORE_FEED, [boxscore(2)], known)
-    assert written == {"live_batting_totals": 4, "live_batting_lines": 5}
+    for number, expected in [(2, 4), (3, 40)]:
+        with rows_written(warehouse) as written:
+            deliver(live_totals.start_live_totals, BOXSCORE_FEED, [boxscore(number)], known)
+        assert written == {"live_batting_changes": expected, "live_batting_lines": 5}
+        assert values(live_totals.live_totals(warehouse.snapshot()), "games_played") == [1] * 36 + [number] * 4
 
 
 def test_a_new_request_rewrites_only_the_folder_of_the_burst_that_it_extends(warehouse, deliver):
