@@ -32,6 +32,12 @@ def broadcast_if_few(table: DataFrame, at_most: int | None) -> DataFrame:
     return F.broadcast(table) if at_most is not None and at_most <= BROADCAST_ROWS else _own_shuffle(table)
 
 
+def is_broadcast_anyway(table: DataFrame) -> bool:
+    """Whether Spark, going by the sizes of a table's files, would broadcast it without being told to."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str] | str, how: str = "left", at_most: int | None = None
 ) -> DataFrame:

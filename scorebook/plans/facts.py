@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.dates import season_of
-from scorebook.operators.joins import KeySet, broadcast_if_few, lookup
+from scorebook.operators.joins import KeySet, broadcast_if_few, is_broadcast_anyway, lookup
 from scorebook.schemas import DIM_GAMES
 from scorebook.sources.scratch import staged
 from scorebook.sources.tables import trial_warehouse
@@ -80,6 +80,16 @@ def build_fact(change: Change, role: Role, player_id: int | None = None, season:
             refresh_fact(change, role, _one_row(change, player_id=player_id, season=season))
 
 
+@contextmanager
+def _counted(lines: DataFrame, games: DataFrame) -> Iterator[DataFrame]:
+    """The lines that count. If the games are too many to broadcast, the lines are staged first, to filter them by."""
+    if is_broadcast_anyway(games):
+        yield counted_lines(lines, games)
+    else:
+        with staged(lines, *KeySet.measures("game_id")) as (lines, *measures):
+            yield few_counted_lines(lines, games, KeySet(lines.select("game_id"), *measures))
+
+
 def _restate(change: Change, role: Role, wanted: DataFrame, seeded: bool = False) -> None:
     """Recompute distinct player-seasons: from their ``game_date`` on if they have one, and otherwise whole.
 
@@ -93,8 +103,7 @@ def _restate(change: Change, role: Role, wanted: DataFrame, seeded: bool = False
         whole, in_buckets = scope.whole_seasons(), {"bucket": buckets}
         summed = scope if seeded else whole
         log = change.read(role.log, summed.partitions).select(*role.log.key, "game_date", *role.totals)
-        with staged(summed.lines(log), *KeySet.measures("game_id")) as (lines, *measures):
-            counted = few_counted_lines(lines, change.read(DIM_GAMES), KeySet(lines.select("game_id"), *measures))
+        with _counted(summed.lines(log), change.read(DIM_GAMES).select("game_id")) as counted:
             earlier = scope.rows_before(change.read(role.fact, whole.partitions | in_buckets)) if seeded else None
             rows = fact_rows(counted, role, earlier)
             if scope.onward and not seeded:

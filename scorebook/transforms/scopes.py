@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.dates import season_of
-from scorebook.operators.joins import KeySet, lookup
+from scorebook.operators.joins import LISTED_IDS, KeySet, lookup
 from scorebook.transforms.facts import PLAYER_SEASON
 
 
@@ -52,11 +52,13 @@ class Scope(NamedTuple):
 
     def _narrow(self, table: DataFrame, test: str) -> DataFrame:
         firsts = self.rows.withColumnRenamed("game_date", "first_date")
-        found = lookup(self.players.prune(table), firsts, PLAYER_SEASON, "inner", self.players.size)
+        # Many players span all ids, so their range would only make every batch compile its code anew.
+        pruned = self.players.prune(table) if self.players.size <= LISTED_IDS else table
+        found = lookup(pruned, firsts, PLAYER_SEASON, "inner", self.players.size)
         return found.where(test).drop("first_date") if self.onward else found
 
     def lines(self, log: DataFrame) -> DataFrame:
-        """A log's lines in scope. The scan is told the dates and the players, by which the files are sorted."""
+        """A log's lines in scope. The scan is told the dates, and a few players, by whom the files are sorted."""
         spans = (
             f"game_date BETWEEN make_date({season:d}, {month:d}, 1) AND make_date({season:d}, 12, 31)"
             for season, month in sorted(self.first_months.items())
