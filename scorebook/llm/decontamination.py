@@ -27,6 +27,10 @@ from scorebook.operators.sequences import with_total_before
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
 QUOTE_WORDS = 13
+# Fewer words than this may be a common phrase, so they count only if they are the whole item.
+MIN_EVIDENCE = 8
+# An item of fewer words than this is found only in a document that has no others.
+MIN_PHRASE = 3
 BLOCK_BYTES = 16 * 2**20
 
 _SIEVE_BITS = 22
@@ -99,8 +103,12 @@ def _words(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return texts.hashes(words), words.bounds
 
 
+def _covers(words: np.ndarray | int, sizes: np.ndarray | int, min_coverage: float) -> np.ndarray:
+    return (words / sizes >= min_coverage) & (words >= np.minimum(sizes, MIN_EVIDENCE))
+
+
 class _SeedIndex:
-    """One block of the benchmark, with every run of ``min_match`` words sorted by its hash."""
+    """Some items of the benchmark, with every run of ``min_match`` words sorted by its hash."""
 
     def __init__(self, items: pa.Table, min_match: int):
         self.ids, self.min_match = items["item_id"].to_pylist(), min_match
@@ -126,29 +134,38 @@ class _SeedIndex:
         items = self.item_of[places[by_item[:-1]]]
         covered = sums(np.minimum(np.diff(places, append=len(self.words)), self.min_match), by_item)
         sizes = self.bounds[items + 1] - self.bounds[items]
-        return items[(covered / sizes >= min_coverage) | (covered >= quote_words)]
+        return items[_covers(covered, sizes, min_coverage) | (covered >= quote_words)]
+
+
+def _indexes(items: pa.Table, min_match: int) -> list[_SeedIndex]:
+    """An item with fewer words than a seed is its own seed and its own tile, in an index of the items as short."""
+    widths = np.minimum(np.diff(_words(items["text"])[1]), min_match)
+    return [_SeedIndex(items.filter(widths == width), width) for width in np.unique(widths[widths > 0]).tolist()]
 
 
-def _search(docs: DataFrame, index: _SeedIndex, min_coverage: float, quote_words: int) -> DataFrame:
-    def matches(chunk: pa.RecordBatch, sieve: np.ndarray) -> Iterator[dict]:
-        words, bounds = _words(chunk["text"])
+def _search(docs: DataFrame, indexes: list[_SeedIndex], min_coverage: float, quote_words: int) -> DataFrame:
+    def matches(words: np.ndarray, bounds: np.ndarray, index: _SeedIndex, sieve: np.ndarray) -> Iterator[tuple]:
         seeds = windows(words, index.min_match)
         hits = np.flatnonzero(sieve[(seeds >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)])
         hits = hits[index.seeds.take(np.searchsorted(index.seeds, seeds[hits]), mode="clip") == seeds[hits]]
         by_doc = np.searchsorted(hits, bounds)
         for row in np.flatnonzero(np.diff(by_doc)):
+            doc_words = words[bounds[row] : bounds[row + 1]]
             for item in index.candidates(seeds[hits[by_doc[row] : by_doc[row + 1]]], min_coverage, quote_words):
                 item_words = index.words[index.bounds[item] : index.bounds[item + 1]]
-                tiles = greedy_tiles(item_words, words[bounds[row] : bounds[row + 1]], index.min_match)
+                if len(item_words) < min(MIN_PHRASE, len(doc_words)):
+                    continue
+                tiles = greedy_tiles(item_words, doc_words, index.min_match)
                 lengths = [length for _, _, length in tiles]
-                coverage = sum(lengths) / len(item_words)
-                if tiles and (coverage >= min_coverage or max(lengths) >= quote_words):
-                    yield dict(zip(_MATCH.names, (chunk["doc_id"][row].as_py(), index.ids[item], coverage, tiles)))
+                if tiles and (_covers(sum(lengths), len(item_words), min_coverage) or max(lengths) >= quote_words):
+                    yield row, index.ids[item], sum(lengths) / len(item_words), tiles
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sieve = index.sieve()
+        sieved = [(index, index.sieve()) for index in indexes]
         for chunk in chunks(batches):
-            yield pa.RecordBatch.from_pylist(list(matches(chunk, sieve)), _MATCH)
+            words = _words(chunk["text"])
+            found = [(chunk["doc_id"][row].as_py(), *rest) for pair in sieved for row, *rest in matches(*words, *pair)]
+            yield pa.RecordBatch.from_pylist([dict(zip(_MATCH.names, match)) for match in found], _MATCH)
 
     return docs.select(long_id(), readable()).mapInArrow(search, from_arrow_schema(_MATCH))
 
@@ -176,17 +193,19 @@ def find_benchmark_items(
 ) -> DataFrame:
     """One row for each document and item of which tiles of ``min_match`` words or more cover ``min_coverage``.
 
-    A single tile of ``quote_words`` is enough too, as when cleaning has left only one line of a long item. A row has
-    ``doc_id``, ``item_id``, ``coverage`` and the ``tiles``, whose positions count words. Case and punctuation are
-    ignored. The benchmark travels to the documents in blocks of ``block_bytes``, with one scan of the documents for
+    A single tile of ``quote_words`` is enough too, as when cleaning has left only one line of a long item. An item
+    of up to ``MIN_EVIDENCE`` words must be covered whole, and one shorter than ``min_match`` in one piece.
+
+    A row has ``doc_id``, ``item_id``, ``coverage`` and the ``tiles``, whose positions count words. Case and punctuation
+    are ignored. The benchmark travels to the documents in blocks of ``block_bytes``, with one scan of the documents for
     each block, so they are never shuffled and a popular item crowds no task.
 
-    Null texts, and texts with fewer than ``min_match`` words, match nothing. Long texts are searched whole. Repeated
-    items count once, repeated documents each get their rows, and null ids stay null. An empty table gives no rows,
-    and other columns are ignored.
+    Null texts, and texts without words, match nothing. Long texts are searched whole. Repeated items count once,
+    repeated documents each get their rows, and null ids stay null. An empty table gives no rows, and other columns
+    are ignored.
     """
-    indexes = (_SeedIndex(items, min_match) for items in _blocks(benchmark, block_bytes))
-    return union_all(save_result(_search(docs, index, min_coverage, quote_words)) for index in indexes)
+    blocks = (_indexes(items, min_match) for items in _blocks(benchmark, block_bytes))
+    return union_all(save_result(_search(docs, indexes, min_coverage, quote_words)) for indexes in blocks)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -196,15 +215,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it holds benchmark items, how many, and the best covered one."""
+    """For every document, whether it holds benchmark items, how many, and the best covered one.
+
+    Of equally covered items the lowest id is named. Rows with the same id, or with none, share one verdict.
+    """
     docs = read_corpus(spark, data_dir)
     matches = find_benchmark_items(docs, read_corpus(spark, data_dir, "benchmark"))
-    best = matches.groupBy("doc_id").agg(
+    key = F.struct("doc_id").alias("key")
+    best = matches.groupBy(key).agg(
         F.size(F.collect_set("item_id")).cast("long").alias("n_items"),
         F.max("coverage").alias("coverage"),
         F.min_by("item_id", F.struct(-matches.coverage, "item_id")).alias("item_id"),
     )
-    return lookup(docs.select(long_id()), best, "doc_id").select(
+    return lookup(docs.select(long_id()).select("doc_id", key), best, "key").select(
         "doc_id",
         F.isnotnull("coverage").alias("contaminated"),
         *(F.zeroifnull(name).alias(name) for name in ("n_items", "coverage")),

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -59,12 +62,47 @@ def test_items_are_found_whole_reordered_and_in_part(spark, block_bytes):
     items = benchmark((1, " ".join(item)), (1, " ".join(item)), (None, other), (3, None), (4, ""), (5, "x"))
     found = find_benchmark_items(documents(rows), items, block_bytes=block_bytes)
     expected = [(None, None, 1), (1, 1, 1), (2, 1, 1), (3, 1, 0.5), (7, None, 1), (7, None, 1), (8, 1, 13 / 40)]
-    assert values(found, "doc_id", "item_id", "coverage") == expected
+    assert values(found, "doc_id", "item_id", "coverage") == [*expected, (9002, 5, 1)]
     assert [tuple(tile) for tile in found.where("doc_id = 2").first().tiles] == [
         (10 * quarter, 57 - 19 * quarter, 10) for quarter in range(4)
     ]
 
 
+def test_the_search_finds_what_tiling_every_item_against_every_document_does(spark):
+    chance = random.Random(2)
+    items = {size: words(size, size, "south") for size in (3, 4, 6, 9, 14, 20, 40)}
+
+    def scrambled(number: int) -> list[str]:
+        parts = []
+        for item in chance.choices(list(items.values()), k=2) * 3:
+            start = chance.choice([0, chance.randrange(len(item))])
+            parts += item[start : start + chance.randint(2, 15)] + words(chance.randrange(3), number)
+        return parts
+
+    docs, expected = {number: scrambled(number) for number in range(80)}, []
+    for (doc_id, doc), (size, item) in product(docs.items(), items.items()):
+        lengths = [length for _, _, length in plain_tiling(item, doc, min(size, 4))]
+        if sum(lengths) >= max(size / 2, min(size, 8)) or max(lengths, default=0) >= 13:
+            expected.append((doc_id, size, sum(lengths) / size))
+    docs, items = ([(key, " ".join(parts)) for key, parts in texts.items()] for texts in (docs, items))
+    assert values(find_benchmark_items(documents(docs), benchmark(*items)), "doc_id", "item_id", "coverage") == expected
+    assert len({size for _, size, _ in expected}) == len(items)
+
+
+def test_short_items_must_be_there_whole_and_ties_and_null_ids_have_a_verdict(spark, tmp_path):
+    items = (9, "Who wrote Hamlet?"), (4, "What is the capital of France?"), (5, "Yes")
+    rows = [
+        (None, "Who wrote Hamlet?"),
+        (1, "I wonder what is the capital gains rate this year. Yes, and who wrote it?"),
+        (2, "Quiz: who wrote Hamlet, and what is the capital of France?"),
+        (3, "yes!"),
+    ]
+    benchmark(*items).write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = values(contaminated_documents(spark, str(tmp_path)), "doc_id", "contaminated", "n_items", "item_id")
+    assert found == [(None, True, 1, 9), (1, False, 0, None), (2, True, 2, 4), (3, True, 1, 5)]
+
+
 def test_empty_tables(spark):
     assert values(drop_contaminated(documents([(1, prose(9, 1)), (2, None)]), benchmark()), "doc_id") == [1, 2]
     assert drop_contaminated(documents([]), benchmark((1, prose(9, 1)))).isEmpty()
