@@ -1,21 +1,23 @@
 """Choose a page's article lines, given those that it shares with its neighbour.
 
-Deleting just the shared lines fails in two ways, and the page's structure settles both. Articles share lines too,
-or are copied whole, so a shared line is spared if it stands among the page's own prose and is set like it. And
-adverts, comments and some menus differ on every page, so an unshared line goes too if the markup names it as such,
-or if it lies outside the block in which the page's own text gathers.
+Shared lines are the site's template, and are deleted. That alone would fail in two ways. Articles share lines too, so
+shared prose is spared within an article element, and where the neighbour is largely a copy. And adverts, comments and
+some menus differ on every page, so an unshared line goes too if the markup plainly names it as such, or if it lies
+outside the block in which the page's own text gathers.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from scorebook.llm.markup import HEADINGS, PROSE, Element, Outline
 
-# What a shared line counts for, against one of the page's own, in the search for the article.
+# What a shared or suspect line counts for, against one of the page's own, in the search for the article.
 _SHARED_WEIGHT = 0.05
+# A neighbour that has more than this share of an article's text holds a copy of it.
+_COPIED_SHARE = 0.75
 # How much likelier a block is the article if it holds a heading of this rank.
 _TITLE_BONUS = {"h1": 5, "h2": 2}
 # Elements that arrange prose without setting it apart from the prose around them.
@@ -23,8 +25,17 @@ _ARRANGING = frozenset("blockquote dd dl figure header hgroup li ol table tbody
 _WHOLE_PAGE = ("", "html", "body")
 
 
-def _furniture(outline: Outline) -> set[Element]:
-    """The blocks that are marked as furniture or lie in such a block.
+def _within(outline: Outline, is_root: Callable[[Element], bool]) -> set[Element]:
+    """The blocks that pass a test, and all that lie in them."""
+    found = set()
+    for block in outline.blocks:
+        if block.parent in found or is_root(block):
+            found.add(block)
+    return found
+
+
+def _furniture_and_suspects(outline: Outline) -> tuple[set[Element], set[Element]]:
+    """The blocks that are marked as furniture or lie in such a block, and likewise those that are merely suspect.
 
     A wrapper around the main element, or around the headline and most of the text, is none whatever it is called.
     A header is, except for the headings in an article's own.
@@ -32,18 +43,18 @@ def _furniture(outline: Outline) -> set[Element]:
     chars = [0, *accumulate(line.unlinked_chars for line in outline.lines)]
     headlines = [0, *accumulate(line.block.tag == "h1" for line in outline.lines)]
     main = next((block for block in outline.blocks if block.tag == "main" and block.lines), None)
-    furniture, in_article, in_header = set(), set(), set()
-    for block in outline.blocks:
+
+    def is_wrapper(block: Element) -> bool:
         start, end = block.first_line, block.last_line
         holds_most = headlines[end] > headlines[start] and 2 * (chars[end] - chars[start]) > chars[-1]
-        is_wrapper = holds_most or (main is not None and start <= main.first_line and main.last_line <= end)
-        if block.tag in ("article", "main") or block.parent in in_article:
-            in_article.add(block)
-        if block.tag == "header" or block.parent in in_header:
-            in_header.add(block)
-        if block.parent in furniture or (block.is_furniture and not is_wrapper):
-            furniture.add(block)
-    return furniture | {block for block in in_header if block not in in_article or block.tag not in HEADINGS}
+        return holds_most or (main is not None and start <= main.first_line and main.last_line <= end)
+
+    in_article = _within(outline, lambda block: block.tag in ("article", "main"))
+    in_header = _within(outline, lambda block: block.tag == "header")
+    furniture = _within(outline, lambda block: block.is_furniture and not is_wrapper(block))
+    furniture |= {block for block in in_header if block not in in_article or block.tag not in HEADINGS}
+    suspects = _within(outline, lambda block: block.is_suspect and block not in in_article and not is_wrapper(block))
+    return furniture, suspects
 
 
 def _containers(outline: Outline) -> list[Element]:
@@ -89,7 +100,7 @@ def _article_lines(outline: Outline, containers: Sequence[Element], weights: Seq
 
 def main_lines(outline: Outline, shared: set[int]) -> list[str]:
     """The article's lines. ``shared`` holds the numbers of the lines that the neighbouring page has too."""
-    lines, furniture, containers = outline.lines, _furniture(outline), _containers(outline)
+    lines, containers, (furniture, suspects) = outline.lines, _containers(outline), _furniture_and_suspects(outline)
     candidates = {number for number, line in enumerate(lines) if line.block not in furniture}
     if not candidates:
         return []
@@ -97,22 +108,30 @@ def main_lines(outline: Outline, shared: set[int]) -> list[str]:
         # The neighbour is a copy, and says nothing about the template.
         shared = set()
     weights = [
-        (number in candidates) * (line.unlinked_chars + 1) * (_SHARED_WEIGHT if number in shared else 1)
+        (line.unlinked_chars + 1) * (_SHARED_WEIGHT if number in shared or line.block in suspects else 1)
+        if number in candidates
+        else 0
         for number, line in enumerate(lines)
     ]
     inside = [number for number in _article_lines(outline, containers, weights) if number in candidates]
+    chars = {number: len(lines[number].text) for number in inside}
+    is_copied = sum(chars[number] for number in shared & chars.keys()) > _COPIED_SHARE * sum(chars.values())
+    is_bare = any(containers[number].tag in _WHOLE_PAGE and lines[number].block.tag == "p" for number in inside)
+    in_article = _within(outline, lambda block: block.tag == "article")
     own_styles = {(containers[number], lines[number].block.classes) for number in inside if number not in shared}
     own_containers = {container for container, _ in own_styles}
 
     def stays(number: int) -> bool:
         block, container = lines[number].block, containers[number]
         is_framed, is_link = container.tag not in _WHOLE_PAGE, not lines[number].unlinked_chars
+        if is_bare and block in suspects:
+            return False
         if number not in shared:
-            return not is_link or block.tag in HEADINGS or (is_framed and block.tag == "p")
+            return not is_link or block in in_article or block.tag in HEADINGS or (is_framed and block.tag == "p")
         is_plain_prose = block.tag in PROSE and not block.classes
         fits = (container, block.classes) in own_styles or (
             is_plain_prose and (container in own_containers or container.tag == "article")
         )
-        return is_framed and not is_link and (fits or block.tag == "h1")
+        return is_framed and not is_link and (block.tag == "h1" or (fits and (is_copied or block in in_article)))
 
     return [lines[number].text for number in inside if stays(number)]

@@ -15,6 +15,8 @@ _BLOCKS = PROSE | frozenset(
     "address article aside body br center details dialog div dl fieldset figure footer form header hgroup hr html "
     "legend main menu nav ol section summary table tbody tfoot thead tr ul".split()
 )
+# Elements whose names tell their part in the page. Those of headings and inline elements tell their subject.
+_NAMEABLE = _BLOCKS - HEADINGS - {"html", "body", "main"}
 # Elements that have no end tag.
 _VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 # A start tag ends these elements if they are still open.
@@ -35,6 +37,11 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words in such names that tell only the shape or the place of a block.
+_LAYOUT_WORDS = frozenset(
+    "area article bar block bottom box buttons container form inline item left links list main page panel post posts "
+    "reader right section site slot top unit user wrap wrapper".split()
+)
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -50,11 +57,16 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(eq=False)
 class Element:
-    """A block of the page. It holds the lines from ``first_line`` up to ``last_line``."""
+    """A block of the page. It holds the lines from ``first_line`` up to ``last_line``.
+
+    It ``is_furniture`` by its tag, or by a name that says nothing else, such as ``share-buttons``. A name such as
+    ``share-price`` only makes it a suspect.
+    """
 
     tag: str
     classes: str = ""
     is_furniture: bool = False
+    is_suspect: bool = False
     parent: Element | None = field(default=None, repr=False)
     first_line: int = 0
     last_line: int = 0
@@ -73,10 +85,12 @@ class Line:
 
 def _describe(tag: str, attribute_text: str) -> Element:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
-    words = _NAME_PART.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-    is_named = tag not in ("html", "body", "main") and not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split() if tag in _NAMEABLE else []
+    meanings = [{word.lower() for word in _NAME_PART.findall(name)} - _LAYOUT_WORDS for name in names]
+    telling = [words for words in meanings if words & _FURNITURE_WORDS]
+    is_named = any(words <= _FURNITURE_WORDS for words in telling)
     is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-    return Element(tag, attributes.get("class", ""), tag in _FURNITURE_TAGS or is_named or is_hidden)
+    return Element(tag, attributes.get("class", ""), tag in _FURNITURE_TAGS or is_named or is_hidden, bool(telling))
 
 
 class Outline:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 from functools import cache
 from html import unescape
 from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -60,6 +62,12 @@ def test_the_common_subsequence_is_a_longest_one(left, right):
         ("<div><h1>a</h1><p>b c</p></div><div><div><p>Ann</p><p>a longer comment</p></div></div>", ["a", "b c"]),
         ("<div><h1>a</h1><ul><li>b<li>c</ul><ul><li><a>x</a><li><a>y</a></ul></div>", list("abc")),
         ("<p>cut off <a hre", ["cut off"]),
+        ('<article><p>at <span class="share-price">42</span> <i class="comment">now</i></article>', ["at 42 now"]),
+        ('<article class="post tag-social"><h2>a</h2><p>b</p></article><div>c</div>', ["a", "b"]),
+        ('<article><p>a</p><section id="related-work"><h2 id="social-history">b</h2><p>c</article>', list("abc")),
+        ('<div><h2 id="comments">a</h2><p>b</p><section id="related-work"><p>c<p>d</section></div>', list("abcd")),
+        ("<article><p>a</p><ul><li><a>b</a></ul><table><tr><td><a>c</a></table></article>", list("abc")),
+        ('<p>a</p><p>b</p><div class="acme-footer">a much longer footer</div>', ["a", "b"]),
     ],
 )
 def test_a_page_without_a_neighbour_is_judged_by_its_markup(html, expected):
@@ -99,6 +107,31 @@ def test_differencing_removes_an_unmarked_template_and_spares_shared_article_lin
     assert found == [(page_id, text, len(text)) for page_id, text in expected.items()]
 
 
+def test_unmarked_notices_go_as_deleting_the_lines_of_the_nearest_page_says(spark):
+    chance, sites = random.Random(4), {}
+    for number in range(60):
+        host, section = f"site{number % 3}.test", chance.choice(["arts", "news/local", "news/world", "sport"])
+        own = [prose(30, f"{number} {turn}") for turn in range(3)]
+        lines = [f"{host} {section}", own[0], f"More {section}", *own[1:], "We use cookies.", f"Copyright {host}"]
+        sites.setdefault(host, []).append((f"/{section}/{chance.randrange(10**6)}", number, lines))
+
+    rows, expected = [], []
+    for host, site in sites.items():
+        site.sort()
+        for place, (path, number, lines) in enumerate(site):
+            beside = [page for page in site[max(place - 1, 0) : place + 2] if page[1] != number]
+            _, _, template = max(beside, key=lambda page: len(commonprefix([path, page[0]])))
+            rows.append((number, f"http://{host}{path}", f"<div class=content><p>{'<p>'.join(lines)}</div>"))
+            expected.append((number, "\n".join(line for line in lines if line not in template)))
+            assert main_lines(Outline(rows[-1][2]), set()) == lines and "cookies" not in expected[-1][1]
+    assert values(extract_main_text(pages(rows)), "page_id", "text") == sorted(expected)
+
+
+def test_a_neighbour_with_an_edited_copy_of_the_article_is_no_template():
+    lines = [prose(30, number) for number in range(6)]
+    assert main_lines(Outline(f"<div>Our site</div><div><p>{'<p>'.join(lines)}</div>"), set(range(6))) == lines
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_main_text(pages([])).isEmpty()
 
