@@ -80,7 +80,7 @@ def _runs_after_boundaries(
 def crossing_runs(ids: np.ndarray, grammar: Grammar, min_words: int, min_repeats: int) -> np.ndarray:
     """Sorted rows of rule, start, end and period: the runs at each rule's boundary, placed from the rule's start.
 
-    Of four repeats, two lie on one side of the boundary. The left side is searched as the right one of the mirror image.
+    Of four repeats, two lie on one side of the boundary. The left side is searched in the mirror image.
     """
     edges, size = (grammar.starts, grammar.middles, grammar.ends), len(ids)
     mirrored = _runs_after_boundaries(ids[::-1], *(size - edge for edge in reversed(edges)), min_repeats)

@@ -74,8 +74,8 @@ def idiomatic(seed: int) -> list[tuple]:
     ids=["the_best", "a_few", "all", "long_phrases", "pairs_only"],
 )
 def test_the_search_lists_what_counting_every_phrase_does(spark, options):
-    rows = idiomatic(options["top"])
-    assert values(mine_collocations(corpus(rows), min_count=4, **options)) == plain_ranking(rows, min_count=4, **options)
+    rows, options = idiomatic(options["top"]), options | {"min_count": 4}
+    assert values(mine_collocations(corpus(rows), **options)) == plain_ranking(rows, **options)
 
 
 def test_the_best_bounds_go_first_in_bounded_batches_and_most_branches_are_never_grown(spark, monkeypatch):
