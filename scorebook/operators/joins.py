@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 # A table of a few numeric columns with this many rows makes a broadcast of a few tens of megabytes.
@@ -51,6 +51,17 @@ def lookup(
     return rows.join(broadcast_if_few(table, at_most), keys, how)
 
 
+def among(column: str, ids: Iterable[int]) -> Column:
+    """Like ``isin``, which would make a call to the JVM for every id."""
+    listed = ", ".join(f"{value:d}L" for value in sorted(set(ids)))
+    return F.expr(f"`{column}` IN ({listed})" if listed else "false")
+
+
+def first_few(rows: DataFrame) -> list[Row]:
+    """Collect the lowest rows, in order: as many as a filter may name, and one more."""
+    return rows.orderBy(*rows.columns).take(LISTED_IDS + 1)
+
+
 @dataclass(frozen=True, eq=False)
 class KeySet:
     """The ids in one column of a batch, measured once so that any number of large tables can be narrowed to them."""
@@ -79,20 +90,29 @@ class KeySet:
         size = sum(ids.size for ids in parts.values())
         return cls(rows.select(column), size, min(ends, default=None), max(ends, default=None)), parts
 
+    @property
+    def are_few(self) -> bool:
+        return self.size <= LISTED_IDS
+
     @cached_property
     def may_hold(self) -> Column:
         """A filter for scans that every one of the ids passes: their range, and if they are few the ids themselves.
 
-        The range meets Parquet's statistics. The list also meets its dictionaries, Bloom filters and page indexes.
+        A range meets Parquet's statistics. A list also meets its dictionaries, Bloom filters and page indexes. Ids
+        mostly grow with time, so the few that lie far below many others are listed, and do not stretch the range.
         """
-        (column,) = self.keys.columns
-        if not self.size:
-            return F.lit(False)
-        in_range = F.col(column).between(self.lowest, self.highest)
-        if self.size > LISTED_IDS:
+        (name,) = self.keys.columns
+        column = F.col(name)
+        if self.lowest == self.highest:
+            return among(name, [self.lowest] if self.size else [])
+        in_range = column.between(self.lowest, self.highest)
+        if not self.are_few and self.highest - self.lowest < 2 * self.size:
             return in_range
-        ids = {self.lowest, self.highest} if self.size <= 2 else {key for (key,) in self.keys.dropna().collect()}
-        return in_range & F.expr(f"`{column}` IN ({', '.join(f'{key:d}L' for key in sorted(ids))})")
+        ids = [value for (value,) in first_few(self.keys.dropna())]
+        if self.are_few:
+            return in_range & among(name, ids)
+        start = next(value for value in ids if ids[-1] - value <= self.highest - ids[-1])
+        return in_range & ((column >= start) | among(name, (value for value in ids if value < start)))
 
     def prune(self, table: DataFrame) -> DataFrame:
         """Drop whatever rows the scan itself can tell to have other ids."""
@@ -100,7 +120,7 @@ class KeySet:
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """The table's rows with these ids. Unless the ids are very many, all others are dropped as they are read."""
-        if self.size <= LISTED_IDS:
+        if self.are_few:
             return self.prune(table)
         keys = self.keys if self.size <= BROADCAST_ROWS else self.keys.distinct()
         return lookup(self.prune(table), keys, keys.columns, "left_semi", self.size).select(*table.columns)

@@ -94,6 +94,7 @@ def _restate(change: Change, role: Role, wanted: DataFrame, seeded: bool = False
     """Recompute distinct player-seasons: from their ``game_date`` on if they have one, and otherwise whole.
 
     Of the fact, only the players' buckets are opened. If it is ``seeded``, its earlier rows stand in for their lines.
+    Otherwise nothing in it is trusted, not even that a row's date lies in its season.
     """
     bucket = change.layout(change.stored(role.fact).table).get("bucket", F.lit(0))
     with staged(wanted, F.collect_set(bucket), *Scope.measures(wanted)) as (wanted, buckets, *measures):
@@ -101,15 +102,16 @@ def _restate(change: Change, role: Role, wanted: DataFrame, seeded: bool = False
         if not scope.players.size:
             return
         whole, in_buckets = scope.whole_seasons(), {"bucket": buckets}
-        summed = scope if seeded else whole
+        summed, replaced = (scope, scope) if seeded else (whole, scope.players)
         log = change.read(role.log, summed.partitions).select(*role.log.key, "game_date", *role.totals)
-        with _counted(summed.lines(log), change.read(DIM_GAMES).select("game_id")) as counted:
-            earlier = scope.rows_before(change.read(role.fact, whole.partitions | in_buckets)) if seeded else None
-            rows = fact_rows(counted, role, earlier)
-            if scope.onward and not seeded:
-                rows = scope.rows_from(rows)
-            wanted = broadcast_if_few(wanted, scope.players.size)
-            change.replace_scope(role.fact, wanted, rows, scope.onward, scope.partitions | in_buckets, scope.players)
+        with _counted(summed.lines(log), change.read(DIM_GAMES).select("game_id")) as lines:
+            if seeded:
+                stored = change.read(role.fact, whole.partitions | in_buckets).where(whole.may_hold)
+                rows = fact_rows(lines, role, scope.rows_before(stored))
+            else:
+                rows = scope.rows_from(fact_rows(lines, role)) if scope.onward else fact_rows(lines, role)
+            keys, partitions = broadcast_if_few(wanted, scope.players.size), scope.partitions | in_buckets
+            change.replace_scope(role.fact, keys, rows, scope.onward, partitions, replaced.may_hold)
 
 
 def refresh_fact(change: Change, role: Role, requests: DataFrame) -> None:
@@ -129,7 +131,7 @@ def _keep_current(change: Change, role: Role, changed_lines: DataFrame) -> None:
     """
     if change.stored(role.fact).has_data:
         firsts = changed_lines.groupBy("player_id", season_of()).agg(F.min("game_date").alias("game_date"))
-        _restate(change, role, firsts, seeded=is_current(change.base, role))
+        _restate(change, role, firsts.dropna(), seeded=is_current(change.base, role))
         stay_current(change, role)
     else:
         build_fact(change, role)

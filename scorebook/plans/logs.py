@@ -51,7 +51,8 @@ def overrule_lines(change: Change, role: Role, boxscores: DataFrame, games: KeyS
     """Make the log agree with the games' box scores, which are read twice, and return the ``line_changes``."""
     changes = materialize(line_changes(boxscores, role, games.narrow(change.read(role.log))))
     if not changes.isEmpty():
-        change.replace_scope(role.log, changes.select(*role.log.key), changes.where("action <> 'delete'"), ids=games)
+        kept = changes.where("action <> 'delete'")
+        change.replace_scope(role.log, changes.select(*role.log.key), kept, may_match=games.may_hold)
     return changes
 
 

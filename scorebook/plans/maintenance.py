@@ -60,6 +60,7 @@ def replace_table(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
             months_of=old.months_of if {old.partition_by, old.months_of} <= kept else None,
             bucket_by=old.bucket_by if old.bucket_by in kept else None,
             sort_by=[column for column in old.sort_by if column in kept],
+            found_by=old.found_by if old.found_by in kept else None,
         )
         change.replace(table, rows)
 

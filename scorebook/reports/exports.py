@@ -58,6 +58,7 @@ def export_table(rows: DataFrame, table: Table, location: str) -> DataFrame:
 
     The rows are written aside first, so a failed export leaves the earlier one in place. A successful one takes
     over its name, and the earlier one stays beside it as ``_before_<id>``, which Parquet readers pass over.
+    A stop between those two renames leaves no export under the name until the next run.
     """
     spark, export_id = rows.sparkSession, uuid4().hex
     folder, draft = Folder(spark, location), f"_draft_{export_id}"

@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, fields, replace
+from itertools import groupby
 from threading import Lock
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
@@ -119,6 +120,10 @@ class Snapshot:
         own = tuple(folder for folder in stored.folders if folder.startswith(f"{table.name}/written_by={label}."))
         return self._rows(StoredTable(stored.table, own))
 
+    def _scan(self, table: Table, paths: Iterable[str], base: str) -> DataFrame:
+        reader = self.spark.read.schema(table.ddl)
+        return (reader.option("basePath", base) if base else reader).parquet(*paths)
+
     def _rows(self, stored: StoredTable, partitions: Partitions = None, *extra: str) -> DataFrame:
         table, folders, parts = stored.table, stored.folders, []
         levels = {} if partitions is None else self.layout(table)
@@ -128,12 +133,12 @@ class Snapshot:
             # Spark prunes partitions only after it has listed them all.
             names = {f"{name}={value}" for value in wanted[name]}
             folders = [folder for folder in folders if not names.isdisjoint(folder.split("/")[2:])]
-        reader = self.spark.read.schema(table.ddl)
-        if stored.attached:
-            parts.append(reader.parquet(*stored.attached).withColumns(levels))
+        # The folders of another warehouse hold their partition values in their names too.
+        for base, paths in groupby(stored.attached, lambda path: path.rpartition("/written_by=")[0]):
+            parts.append(self._scan(table, paths, base).withColumns(levels))
         if folders:
             paths = [self.root / folder for folder in folders]
-            parts.append(reader.option("basePath", self.root / table.name).parquet(*paths))
+            parts.append(self._scan(table, paths, self.root / table.name))
         if not parts:
             nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
             nothing = self.spark.range(0).selectExpr("named_struct('file_path', '') AS _metadata")
@@ -197,13 +202,13 @@ class Change(Snapshot):
         rows: DataFrame,
         onward: str | None = None,
         partitions: Partitions = None,
-        ids: KeySet | None = None,
+        may_match: Column | str = "true",
     ) -> None:
         """Delete the rows that match a row of ``scope`` in all its columns, and insert ``rows``.
 
         In the column ``onward``, any value from the scope's on matches. Only the folders that lose a row are
         rewritten, so with nothing to delete this is an append. The search for them is narrowed to ``partitions`` and
-        to ``ids``, if given. ``scope`` is read twice.
+        by ``may_match``, a filter for the scan. ``scope`` is read twice.
         """
 
         def join(stored_rows: DataFrame, how: str) -> DataFrame:
@@ -211,7 +216,7 @@ class Change(Snapshot):
             return stored_rows.alias("stored").join(scope.alias("scope"), F.expr(" AND ".join(tests)), how)
 
         def matching(stored_rows: DataFrame) -> DataFrame:
-            return join(ids.prune(stored_rows) if ids else stored_rows, "left_semi")
+            return join(stored_rows.where(may_match), "left_semi")
 
         stored = self.stored(table)
         touched, still_attached = self._touched(stored, partitions, matching)
@@ -227,7 +232,7 @@ class Change(Snapshot):
         """
         if not ids and table.found_by and self.stored(table).has_data:
             ids = KeySet.of(rows, table.found_by)
-        self.replace_scope(table, rows.select(*table.key), rows, ids=ids)
+        self.replace_scope(table, rows.select(*table.key), rows, may_match=ids.may_hold if ids else "true")
 
     def _touched(
         self, stored: StoredTable, partitions: Partitions, matching: Callable[[DataFrame], DataFrame]

@@ -2,35 +2,44 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.dates import season_of
-from scorebook.operators.joins import LISTED_IDS, KeySet, lookup
+from scorebook.operators.joins import KeySet, among, first_few, lookup
 from scorebook.transforms.facts import PLAYER_SEASON
 
 
-class Scope(NamedTuple):
+def _first_month(rows: DataFrame) -> Column:
+    return F.array("season", F.month("game_date") if "game_date" in rows.columns else F.lit(1))
+
+
+def _day(season: int, month: int, day: int = 1) -> str:
+    return f"make_date({season:d}, {month:d}, {day:d})"
+
+
+@dataclass(frozen=True, eq=False)
+class Scope:
     """Distinct player-seasons. If the ``rows`` have a ``game_date`` too, each begins on that date.
 
-    ``first_months`` holds, for each season, the earliest month in which any of them begins.
+    ``starts`` holds, in order, every season and month in which any of them begins.
     """
 
     rows: DataFrame
     players: KeySet
-    first_months: dict[int, int]
+    starts: list[tuple[int, int]]
 
     @staticmethod
     def measures(rows: DataFrame) -> tuple[Column, ...]:
         """The aggregates that ``from_measures`` needs. The calendar bounds their size."""
-        month = F.month("game_date") if "game_date" in rows.columns else F.lit(1)
-        return F.collect_set(F.array("season", month)), *KeySet.measures("player_id")
+        return F.collect_set(_first_month(rows)), *KeySet.measures("player_id")
 
     @classmethod
-    def from_measures(cls, rows: DataFrame, months: list[list[int]], *players: int | None) -> Scope:
-        return cls(rows, KeySet(rows.select("player_id"), *players), dict(sorted(months, reverse=True)))
+    def from_measures(cls, rows: DataFrame, starts: list[list[int]], *players: int | None) -> Scope:
+        return cls(rows, KeySet(rows.select("player_id"), *players), sorted(map(tuple, starts)))
 
     @classmethod
     def of(cls, rows: DataFrame) -> Scope:
@@ -44,26 +53,40 @@ class Scope(NamedTuple):
     @property
     def partitions(self) -> dict[str, list[int]]:
         """The seasons and months whose folders can hold a row in scope."""
-        first_month = min(self.first_months.values(), default=1)
-        return {"season": sorted(self.first_months)} | ({"month": [*range(first_month, 13)]} if first_month > 1 else {})
+        first_month = min((month for _, month in self.starts), default=1)
+        months = {"month": [*range(first_month, 13)]} if first_month > 1 else {}
+        return {"season": sorted({season for season, _ in self.starts})} | months
 
     def whole_seasons(self) -> Scope:
-        return Scope(self.rows.select(*PLAYER_SEASON), self.players, dict.fromkeys(self.first_months, 1))
+        starts = [(season, 1) for season in self.partitions["season"]]
+        return Scope(self.rows.select(*PLAYER_SEASON), self.players, starts) if self.onward else self
+
+    @cached_property
+    def may_hold(self) -> Column:
+        """A filter on ``player_id`` and ``game_date`` for scans, which all rows in scope pass.
+
+        Logs and facts are sorted by player, so naming a few lets Parquet skip the pages of all others. Of many, only
+        those who begin before the rest are named. A late game then reopens the months since for its own players alone.
+        """
+        if self.players.are_few:
+            return self.players.may_hold
+        if len(self.starts) == 1:
+            return F.lit(True)
+        *earliest, (common_start, _) = first_few(self.rows.select(_first_month(self.rows).alias("start"), "player_id"))
+        early_players = (player for start, player in earliest if start < common_start)
+        return F.expr(f"game_date >= {_day(*common_start)}") | among("player_id", early_players)
 
     def _narrow(self, table: DataFrame, test: str) -> DataFrame:
         firsts = self.rows.withColumnRenamed("game_date", "first_date")
-        # Many players span all ids, so their range would only make every batch compile its code anew.
-        pruned = self.players.prune(table) if self.players.size <= LISTED_IDS else table
-        found = lookup(pruned, firsts, PLAYER_SEASON, "inner", self.players.size)
+        found = lookup(table, firsts, PLAYER_SEASON, "inner", self.players.size)
         return found.where(test).drop("first_date") if self.onward else found
 
     def lines(self, log: DataFrame) -> DataFrame:
-        """A log's lines in scope. The scan is told the dates, and a few players, by whom the files are sorted."""
-        spans = (
-            f"game_date BETWEEN make_date({season:d}, {month:d}, 1) AND make_date({season:d}, 12, 31)"
-            for season, month in sorted(self.first_months.items())
-        )
-        return self.rows_from(log.where(" OR ".join(spans) or "false").select("*", season_of())).drop("season")
+        """A log's lines in scope."""
+        first_months = dict(reversed(self.starts))
+        spans = (f"game_date BETWEEN {_day(*start)} AND {_day(start[0], 12, 31)}" for start in first_months.items())
+        pruned = log.where(" OR ".join(spans) or "false").where(self.may_hold)
+        return self.rows_from(pruned.select("*", season_of())).drop("season")
 
     def rows_from(self, fact: DataFrame) -> DataFrame:
         """A fact's rows in scope."""

@@ -20,6 +20,7 @@ from scorebook.transforms.games import latest_games
 from scorebook.transforms.roles import BATTING, PITCHING, ROLES
 from tests.builders import DAY, boxscore, frame, game, line, schedule, side, values, write_file
 from tests.costs import rows_written, work_done
+from tests.settings import NO_BROADCAST, overridden
 
 # Twenty games in each of April, May and June. Game 505 was refused, so only its lines are stored.
 PLAYED = {100 * month + day: date(2025, month, day) for month in (4, 5, 6) for day in range(1, 21)}
@@ -57,7 +58,7 @@ def assert_equal_to_a_rebuild(warehouse: Warehouse) -> None:
 def test_a_batch_of_the_newest_day_reads_no_earlier_month_of_the_logs_or_games(spark, warehouse, tmp_path):
     write_file(tmp_path / "boxscore_feed.parquet" / "new.parquet", BOXSCORE_FEED, [boxscore(718)])
     landing = stream_table(spark, str(tmp_path), BOXSCORE_FEED)
-    with work_done(spark) as work, rows_written(warehouse) as written:
+    with overridden(spark, NO_BROADCAST), work_done(spark) as work, rows_written(warehouse) as written:
         start_incremental_load(landing, lambda: one_game(718, DAY).schedule, warehouse).awaitTermination()
     # The batch's own rows are read back twice: to find whom they touch, and to sum them.
     assert [work.scanned[name] for name in ("batting_log", "pitching_log", "dim_games")] == [2 * 4, 2 * 2, 2 * 2]

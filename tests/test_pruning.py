@@ -75,6 +75,22 @@ def test_a_small_scope_is_pushed_into_the_scan_of_the_log(league):
     assert values(lines, "game_id") == [37, 39, 9007, 9009, 40007, 40009]
 
 
+def test_a_late_game_among_many_reopens_the_months_since_only_for_its_own_players(spark, league):
+    firsts = {player: DAY for player in range(5000)} | {11_000: date(2025, 5, 9)}
+    asked = [{"player_id": player, "season": 2025, "game_date": day} for player, day in firsts.items()]
+    scope = Scope.of(frame("player_id long, season int, game_date date", asked))
+    with work_done(spark) as work:
+        assert values(scope.lines(league.read(BATTING.log, scope.partitions)), "game_id") == [110_009, GAMES - 1]
+    assert work.scanned["batting_log"] == PAGE_ROWS + 1
+
+
+def test_one_old_id_among_many_new_ones_does_not_stretch_the_range_that_is_searched(spark, league):
+    ids = KeySet.of(spark.range(GAMES + 9, GAMES + 5009).union(spark.range(4, 5)).toDF("game_id"), "game_id")
+    with work_done(spark) as work:
+        assert values(ids.narrow(league.read(DIM_GAMES)), "game_id") == [4]
+    assert work.scanned["dim_games"] <= 2 * PAGE_ROWS
+
+
 @pytest.mark.parametrize("game_id, scanned", [(60_001, PAGE_ROWS + GAMES / 2), (GAMES, 0)], ids=["stored", "new"])
 def test_merging_one_game_skips_the_other_seasons_row_groups(spark, league, game_id, scanned):
     with work_done(spark) as work, league.change("test") as change:
@@ -84,7 +100,7 @@ def test_merging_one_game_skips_the_other_seasons_row_groups(spark, league, game
     assert values(league.read(DIM_GAMES).where(F.col("game_id") == game_id), "innings") == [5]
 
 
-@pytest.mark.parametrize("listed, broadcast", [(1000, 1000), (0, 1000), (0, 0)], ids=["few", "many", "most"])
+@pytest.mark.parametrize("listed, broadcast", [(1000, 1000), (2, 1000), (0, 0)], ids=["few", "many", "most"])
 @pytest.mark.parametrize("ids", [[], [None], [-(2**63), 2**63 - 1], [5, None, 5, -(2**63), 77]])
 def test_narrowing_keeps_just_the_rows_with_the_ids_in_every_way(spark, monkeypatch, listed, broadcast, ids):
     monkeypatch.setattr(joins, "LISTED_IDS", listed)

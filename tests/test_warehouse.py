@@ -11,6 +11,8 @@ from scorebook.plans.maintenance import compact_tables, replace_table
 from scorebook.plans.setup import adopt_tables, create_tables, table_inventory
 from scorebook.reports.exports import GAME_SUMMARIES, export_table, game_summary_export
 from scorebook.schemas import BATTING_FACT, BATTING_LOG, DIM_GAME_TYPES, DIM_GAMES, DIM_TEAMS, DIM_VENUES
+from scorebook.sources.files import Folder
+from scorebook.sources.tables import trial_warehouse
 from scorebook.sources.warehouse import ConcurrentChange, Warehouse
 from tests.builders import frame, game, line, values, write_file, write_tables
 from tests.costs import rows_written
@@ -141,6 +143,26 @@ def test_exporting_again_replaces_the_earlier_export(spark, tmp_path):
         assert pq.read_table(folder)["game_id"].to_pylist() == [3]
 
 
+def test_an_export_that_stops_between_its_renames_is_restored_by_the_next(spark, tmp_path, monkeypatch):
+    data_dir, location = write_tables(tmp_path / "data", dim_games=[game(1)]), tmp_path / "export"
+    game_summary_export(spark, data_dir, str(location))
+    moves = iter([Folder.move])
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "move", lambda *arguments: next(moves)(*arguments))
+        game_summary_export(spark, data_dir, str(location))
+    assert not (location / "game_summaries").exists()
+    assert values(game_summary_export(spark, data_dir, str(location)), "game_id") == [1]
+
+
+def test_a_trial_copy_of_a_warehouse_keeps_the_values_that_are_only_in_folder_names(spark, warehouse):
+    rows = [{"player_id": 1, "season": year, "game_date": date(year, 5, 1)} for year in (2023, 2024, 2025)]
+    merge(warehouse, BATTING_FACT, frame(BATTING_FACT, rows))
+    trial = trial_warehouse(spark, warehouse.root.location, BATTING_FACT)
+    merge(trial, BATTING_FACT, frame(BATTING_FACT, [rows[1] | {"hits": 3}]))
+    assert values(trial.read(BATTING_FACT), "season", "hits") == [(2023, None), (2024, 3), (2025, None)]
+    assert values(trial.read(BATTING_FACT, {"season": [2025], "month": [5]}), "season") == [2025]
+
+
 def test_a_merge_rewrites_only_the_attached_file_that_holds_its_key(warehouse, tmp_path):
     folder = tmp_path / "old games+100%"
     for start in (0, 10, 20):
