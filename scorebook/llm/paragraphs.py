@@ -3,13 +3,11 @@
 Paragraphs that collide in a band are verified by their exact Jaccard similarity and united into components.
 Each component stays in its first document and is cut from all later ones.
 
-A paragraph is a line, or a run of consecutive lines that are each too short to be one.
+A paragraph is a line, a run of consecutive lines that are each too short to be one, or a whole short text. But text is
+also pasted into the middle of lines, or broken over several, so ``passages`` bands every run of fifty words as well.
 
-But passages are also pasted into the middle of lines, or broken over several, so overlapping excerpts count as
-paragraphs too. An excerpt starts wherever a shingle has the lowest hash of its surroundings, which is the same place
-in every copy. Equal excerpts collide in any band, so they get only one. A removed excerpt is then widened by an
-exact comparison of the passages around it, so that no stump of a shared passage stays.
-Excerpts settle the verbatim copies. Edited ones are found in ``passages``, which gives every passage all the bands.
+Two steps go first and lose nothing. Of equal texts, only the first is searched. And one count of all shingles shows
+which documents have a paragraph or passage that could resemble any other; the rest of the corpus goes no further.
 """
 
 from __future__ import annotations
@@ -22,28 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm.arrays import (
-    GOLDEN,
-    as_sets,
-    bounds_of,
-    digests,
-    lists,
-    mix,
-    owners_of,
-    pack,
-    ranges,
-    run_bounds,
-    sliding_min,
-    sums,
-    unpack,
-)
+from scorebook.llm.arrays import GOLDEN, as_sets, bounds_of, digests, lists, mix, pack, ranges, run_bounds, sums, unpack
 from scorebook.llm.clusters import TILE_SETS, similar_set_roots
 from scorebook.llm.corpus import Save, long_id, one_row_per_id, read_corpus, save_result, working_tables
-from scorebook.llm.passages import Layout, similar_passages
+from scorebook.llm.overlaps import Layout
+from scorebook.llm.passages import TILE_REGIONS, run_starts, similar_passages
 from scorebook.llm.spans import remove_spans
 from scorebook.llm.tally import Tally, map_with_tally
-from scorebook.llm.text import Spans, Texts, windows
-from scorebook.operators.joins import lookup
+from scorebook.llm.text import WHITE_SPACE, Spans, Texts, shingles
+from scorebook.operators.joins import lookup, union_all
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -52,8 +37,6 @@ MAX_HASHES = 64
 MIN_WORDS = 27
 PASSAGE_WORDS = 50
 
-_PASSAGE = np.dtype([("passage", "i8"), ("start", "i4"), ("end", "i4")])
-
 
 def tune_bands(similarity: float, min_recall: float = MIN_RECALL, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
     """The most selective (bands, hashes per band) under which a pair of this similarity collides often enough."""
@@ -64,165 +47,121 @@ def tune_bands(similarity: float, min_recall: float = MIN_RECALL, max_hashes: in
     raise ValueError(f"{max_hashes} hashes cannot reach a recall of {min_recall} at a similarity of {similarity}.")
 
 
-class _Paragraphs:
-    """The lines and excerpts of some texts, as ranges from ``firsts`` up to ``lasts`` in one array of shingles.
+def _later_copies(docs: DataFrame, save: Save) -> DataFrame:
+    """The range from the first word to the last of every text that equals that of an earlier document."""
+    blanks = F.lit(WHITE_SPACE.decode())
+    start = F.octet_length("text") - F.octet_length(F.ltrim("text", blanks))
+    end = F.octet_length(F.rtrim("text", blanks))
+    texts = docs.select("doc_id", start.cast("long"), end.cast("long"), F.unhex(F.sha2("text", 256)))
+    texts = save(texts.toDF("doc_id", "start", "end", "digest")).where("start < end")
+    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"))
+    return save(lookup(texts, firsts, "digest").where("doc_id > first_doc_id").drop("digest"))
 
-    Every run of ``passage_words`` is a passage, and chooses one excerpt. Those that choose the same are its stretch.
-    """
 
-    def __init__(self, column: pa.Array, layout: Layout):
-        texts, self.layout = Texts(pc.ascii_lower(column)), layout
-        self.words = texts.tokens()
-        self._hashes = texts.hashes(self.words)
-        self.shingles = windows(self._hashes, layout.shingle_words).astype(np.uint32)
-        line_bounds = self._joined(texts.lines())
-        lines = np.flatnonzero(np.diff(line_bounds) >= layout.min_words)
-        excerpts, self._passage_starts, stretches = self._winnow()
-        self.line_count, self._stretch_bounds = len(lines), np.pad(stretches, (len(lines), 0))
-        self.firsts = np.append(line_bounds[lines], excerpts)
-        self.lasts = np.append(line_bounds[lines + 1], excerpts + layout.min_words) - layout.shingle_words + 1
-
-    def _joined(self, lines: Spans) -> np.ndarray:
-        """The bounds of the lines in words, once the consecutive short lines of each text are joined."""
-        bounds = np.append(0, np.searchsorted(self.words.starts, lines.ends))
-        long = np.flatnonzero(np.diff(bounds) >= self.layout.min_words)
-        return bounds[np.unique(np.concatenate([lines.bounds, long, long + 1]))]
-
-    def _winnow(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first words of the excerpts, those of the passages that hold them, and the bounds of the stretches."""
-        layout, bounds = self.layout, self.words.bounds
-        passages = ranges(bounds[:-1], np.maximum(np.diff(bounds) - layout.passage_words + 1, 0))
-        ranked = self.shingles.astype(np.int64) << 31 | np.arange(len(self.shingles))
-        chosen = sliding_min(ranked, layout.passage_words - layout.min_words + 1)[passages]
-        stretches = run_bounds(chosen)
-        return chosen[stretches[:-1]] & (2**31 - 1), passages, stretches
+def _paragraph_words(texts: Texts, words: Spans, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of every paragraph, and its number of words."""
+    lines = texts.lines()
+    bounds = np.append(0, np.searchsorted(words.starts, lines.ends))
+    long = np.flatnonzero(np.diff(bounds) >= min_words)
+    bounds = np.unique(bounds[np.concatenate([lines.bounds, long, long + 1])])
+    is_edge = np.isin(bounds, words.bounds)
+    kept = (np.diff(bounds) >= min_words) | (is_edge[:-1] & is_edge[1:])
+    return bounds[:-1][kept], np.diff(bounds)[kept]
 
-    def band_keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """The key of every band of every paragraph, and the number of that paragraph."""
-        shingles, edges = np.append(self.shingles, np.uint32(0)), np.column_stack([self.firsts, self.lasts]).ravel()
-        keys = []
-        for band, permutations in enumerate(self.layout.multipliers()):
-            key = np.full(self.line_count if band else len(self.firsts), band, np.uint64)
-            # Excerpts that merely overlap often share a band. Their first shingles keep them apart.
-            key[self.line_count :] = shingles[self.firsts[self.line_count : len(key)]]
-            for multiplier in permutations:
-                key = key * GOLDEN + np.minimum.reduceat(shingles * multiplier, edges[: 2 * len(key)])[::2]
-            keys.append(mix(key))
-        return np.concatenate(keys), ranges(0, [len(key) for key in keys])
-
-    def text_rows(self, chosen: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.words.bounds, self.firsts[chosen], "right") - 1
 
-    def sets(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sizes = self.lasts[chosen] - self.firsts[chosen]
-        return as_sets(self.shingles[ranges(self.firsts[chosen], sizes)], bounds_of(sizes))
+def _able_paragraphs(texts: Texts, words: Spans, lone: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+    firsts, sizes = _paragraph_words(texts, words, layout.min_words)
+    able = layout.may_link(lone, firsts, np.maximum(sizes - layout.shingle_words + 1, 1))
+    return firsts[able], sizes[able]
+
+
+def _sharing_documents(docs: DataFrame, layout: Layout) -> DataFrame:
+    """The documents that could resemble another in part, and for each word whether it starts a ``lone`` shingle."""
+
+    def shingled(chunk: pa.RecordBatch) -> tuple[Texts, Spans, np.ndarray, np.ndarray]:
+        texts = Texts(pc.ascii_lower(chunk["text"]))
+        words = texts.tokens()
+        return texts, words, *shingles(texts.hashes(words), words.bounds, layout.shingle_words)
 
-    def passages(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passages of each paragraph's stretch, placed in bytes from the paragraph's start. A line has none."""
-        counts, width = np.diff(self._stretch_bounds)[chosen], self.layout.passage_words
-        firsts = self._passage_starts[ranges(self._stretch_bounds[chosen], counts)]
-        origins = self.words.starts[self.firsts[chosen]].repeat(counts)
-        found = np.empty(len(firsts), _PASSAGE)
-        found["passage"] = windows(self._hashes, width).view(np.int64)[firsts]
-        found["start"] = self.words.starts[firsts] - origins
-        found["end"] = self.words.ends[firsts + width - 1] - origins
-        return found, bounds_of(counts)
+    def flag(chunk: pa.RecordBatch, tally: Tally) -> pa.RecordBatch:
+        texts, words, keys, bounds = shingled(chunk)
+        lone, able = np.zeros((2, len(words.starts)), bool)
+        lone[ranges(words.bounds[:-1], np.diff(bounds))] = tally.count(keys) == 1
+        passages = run_starts(words.bounds, layout.passage_words)[0]
+        able[passages] = layout.may_link(lone, passages, layout.passage_shingles)
+        able[_able_paragraphs(texts, words, lone, layout)[0]] = True
+        flagged = chunk.select(["doc_id", "text"]).append_column("lone", pack(lone, words.bounds))
+        return flagged.filter(sums(able, words.bounds) > 0)
 
+    return map_with_tally(docs, lambda chunk: (shingled(chunk)[2], None), flag, "doc_id long, text string, lone binary")
 
-def _stretches(passages: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The ``hash``, ``start`` and ``end`` of each list of consecutive passages, or null for an empty one."""
-    starts, ends = np.append(passages["start"], 0)[bounds[:-1]], np.append(0, passages["end"])[bounds[1:]]
-    fields = [sums(passages["passage"], bounds), starts, ends]
-    return pa.StructArray.from_arrays(fields, ["hash", "start", "end"], mask=pa.array(np.diff(bounds) == 0))
 
+class _Paragraphs:
+    """Those paragraphs of some documents that could resemble another: their ``places`` and their shingles."""
+
+    def __init__(self, chunk: pa.RecordBatch, layout: Layout):
+        texts, self._layout = Texts(pc.ascii_lower(chunk["text"])), layout
+        words = texts.tokens()
+        firsts, sizes = _able_paragraphs(texts, words, unpack(chunk["lone"], bool)[0], layout)
+        inside, rows = ranges(firsts, sizes), np.searchsorted(words.bounds, firsts, "right") - 1
+        own = Spans(words.starts[inside], words.ends[inside], bounds_of(sizes))
+        hashes, self._bounds = shingles(texts.hashes(own), own.bounds, layout.shingle_words)
+        self._shingles = hashes.astype(np.uint32)
+        self.places = {
+            "doc_id": chunk["doc_id"].to_numpy()[rows],
+            "start": words.starts[firsts] - texts.bounds[rows],
+            "end": words.ends[firsts + sizes - 1] - texts.bounds[rows],
+        }
+
+    def band_keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """The key of every band of every paragraph, and the number of that paragraph."""
+        keys = np.tile(np.arange(self._layout.bands, dtype=np.uint64), (len(self._bounds) - 1, 1))
+        for (band, _), multiplier in np.ndenumerate(self._layout.multipliers()):
+            keys[:, band] = keys[:, band] * GOLDEN + np.minimum.reduceat(self._shingles * multiplier, self._bounds[:-1])
+        return mix(keys.ravel()), np.arange(len(keys)).repeat(self._layout.bands)
+
+    def sets(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.diff(self._bounds)[chosen]
+        return as_sets(self._shingles[ranges(self._bounds[chosen], sizes)], bounds_of(sizes))
 
-def _colliding_paragraphs(docs: DataFrame, layout: Layout) -> DataFrame:
+
+def _colliding_paragraphs(sharing: DataFrame, layout: Layout) -> DataFrame:
     """The paragraphs that share a band with another.
 
     Each band bucket is named after one of its paragraphs. Copies then get the same name from most of their bands,
     and ``buckets`` holds it once.
     """
 
-    def located(chunk: pa.RecordBatch, found: _Paragraphs, chosen: np.ndarray) -> dict[str, np.ndarray]:
-        rows = found.text_rows(chosen)
-        origins = bounds_of(pc.binary_length(chunk["text"]).fill_null(0).to_numpy() + 1)[rows]
-        return {
-            "doc_id": chunk["doc_id"].to_numpy()[rows],
-            "start": found.words.starts[found.firsts[chosen]] - origins,
-            "end": found.words.ends[found.lasts[chosen] + layout.shingle_words - 2] - origins,
-        }
-
     def keys_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        found = _Paragraphs(chunk["text"], layout)
+        found = _Paragraphs(chunk, layout)
         keys, paragraph_of = found.band_keys()
-        place = located(chunk, found, np.arange(len(found.firsts)))
-        names = mix(mix(place["doc_id"]) + (place["start"] << 32 | place["end"]).view(np.uint64))
+        names = mix(mix(found.places["doc_id"]) + found.places["start"].view(np.uint64))
         return keys, names.view(np.int64)[paragraph_of]
 
     def describe(chunk: pa.RecordBatch, tally: Tally) -> pa.RecordBatch:
-        found = _Paragraphs(chunk["text"], layout)
+        found = _Paragraphs(chunk, layout)
         keys, paragraph_of = found.band_keys()
         counts = tally.count(keys)
         collisions = np.flatnonzero(counts > 1)
-        collisions = collisions[np.argsort(paragraph_of[collisions])]
         by_paragraph = run_bounds(paragraph_of[collisions])
         chosen = paragraph_of[collisions[by_paragraph[:-1]]]
-        (tokens, bounds), passages = found.sets(chosen), found.passages(chosen)
+        tokens, bounds = found.sets(chosen)
         return pa.record_batch(
             {
-                **located(chunk, found, chosen),
+                **{name: column[chosen] for name, column in found.places.items()},
                 "digest": digests(tokens, bounds),
                 "size": np.diff(bounds),
                 "centrality": sums(counts[collisions], by_paragraph),
                 "tokens": pack(tokens, bounds),
                 "buckets": lists(*as_sets(tally.least_mark(keys[collisions]), by_paragraph)),
-                "stretch": _stretches(*passages),
-                "passages": pack(*passages),
             }
         )
 
     schema = (
         "doc_id long, start long, end long, digest binary, size long, centrality long, tokens binary, "
-        "buckets array<long>, stretch struct<hash long, start long, end long>, passages binary"
+        "buckets array<long>"
     )
-    return map_with_tally(docs, keys_of, describe, schema)
-
-
-def _each_passage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        passages, bounds = unpack(batch["passages"], _PASSAGE)
-        excerpts = batch.select(["doc_id", "digest", "start"]).take(owners_of(bounds))
-        places = {name: excerpts["start"].to_numpy() + passages[name] for name in ("start", "end")}
-        yield pa.record_batch(
-            {"doc_id": excerpts["doc_id"], "digest": excerpts["digest"], "hash": passages["passage"], **places}
-        )
-
-
-def _passages_around(paragraphs: DataFrame, save: Save) -> DataFrame:
-    """The passages around colliding excerpts that an earlier document has too, with that ``first_doc_id``.
-
-    Inside a copy whole stretches are equal, and take one row each. Passages are compared singly only where an excerpt
-    has several different stretches, as at the edge of a copy, and only in the first document to have each of those.
-    """
-    key, start = ["digest", "hash"], F.col("start")
-
-    def first_holders(rows: DataFrame) -> DataFrame:
-        holders = F.min("doc_id").alias("first_doc_id"), (F.max("doc_id") > F.min("doc_id")).alias("is_shared")
-        return rows.groupBy(*key).agg(*holders)
-
-    def later(rows: DataFrame, firsts: DataFrame) -> DataFrame:
-        found = lookup(rows, firsts.where("is_shared"), key, "inner").where("doc_id > first_doc_id")
-        return found.select("doc_id", "start", "end", "first_doc_id")
-
-    excerpts = paragraphs.where("stretch IS NOT NULL").withColumn("hash", F.col("stretch.hash"))
-    stretches = excerpts.withColumns({"start": start + F.col("stretch.start"), "end": start + F.col("stretch.end")})
-    firsts = save(first_holders(stretches))
-    varied = lookup(firsts, firsts.groupBy("digest").count().where("count > 1"), "digest", "left_semi")
-    varied = save(varied.select(F.col("first_doc_id").alias("doc_id"), "hash"))
-    edges = lookup(excerpts, varied, varied.columns, "left_semi", varied.count())
-    schema = "doc_id long, digest binary, hash long, start long, end long"
-    singles = save(edges.select("doc_id", "digest", "start", "passages")).mapInArrow(_each_passage, schema)
-    return later(stretches, firsts).union(save(later(singles, first_holders(singles))))
+    return map_with_tally(sharing, keys_of, describe, schema)
 
 
 class _OverlapCounter:
@@ -242,23 +181,19 @@ class _OverlapCounter:
             yield int(left.argmax())
 
 
-def _lines_and_equal_passages(
-    docs: DataFrame, layout: Layout, min_percent: int, tile_sets: int, keep: Save
-) -> DataFrame:
-    """The ranges of repeated paragraphs, and those of verbatim passages, which are marked ``equal``."""
-    with working_tables(docs.sparkSession) as save:
-        paragraphs = save(_colliding_paragraphs(docs, layout))
+def _repeated_paragraphs(sharing: DataFrame, layout: Layout, tile_sets: int, keep: Save) -> DataFrame:
+    """The ranges of the paragraphs whose component begins in an earlier document."""
+    with working_tables(sharing.sparkSession) as save:
+        paragraphs = save(_colliding_paragraphs(sharing, layout))
         distinct = paragraphs.select("digest", "size", "centrality", "tokens", "buckets").distinct()
         sets = save(distinct.withColumn("id", F.monotonically_increasing_id()))
         members = sets.select("id", "size", "centrality", F.explode("buckets").alias("group"))
-        roots = similar_set_roots(members, sets, _OverlapCounter, min_percent, tile_sets, save)
+        roots = similar_set_roots(members, sets, _OverlapCounter, layout.percent, tile_sets, save)
 
         components = lookup(sets, roots, "id").select("digest", F.coalesce("root", "id").alias("component"))
         placed = save(lookup(paragraphs, components, "digest").select("doc_id", "start", "end", "component"))
         firsts = placed.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"))
-        repeated = lookup(placed, firsts, "component").where("doc_id > first_doc_id").drop("component")
-        equal = _passages_around(paragraphs, save).withColumn("equal", F.lit(True))
-        return keep(repeated.withColumn("equal", F.lit(False)).unionByName(equal))
+        return keep(lookup(placed, firsts, "component").where("doc_id > first_doc_id").drop("component"))
 
 
 def find_repeated_paragraphs(
@@ -269,6 +204,7 @@ def find_repeated_paragraphs(
     min_words: int = MIN_WORDS,
     passage_words: int = PASSAGE_WORDS,
     tile_sets: int = TILE_SETS,
+    tile_regions: int = TILE_REGIONS,
 ) -> DataFrame:
     """The ranges to remove: ``doc_id``, byte ``start`` and ``end``, and the ``first_doc_id`` that holds their like.
 
@@ -278,15 +214,20 @@ def find_repeated_paragraphs(
     similar run, at the same limit and recall, they are covered from the first shared shingle to the last, wherever
     the lines break. Ranges may overlap. ``docs`` must have one row per id.
 
-    Consecutive lines of under ``min_words`` count as one line, which is not compared if it is still that short.
+    Consecutive lines of under ``min_words`` count as one line. If that is still as short, like a footer, it is compared
+    only within passages, unless it is the whole text. The sizes of the tiles affect only the cost.
     """
     if not shingle_words <= min_words <= passage_words:
         raise ValueError("A shingle must fit into a paragraph, and a paragraph into a passage.")
-    layout = Layout(shingle_words, min_words, passage_words, *tune_bands(min_percent / 100, min_recall))
+    layout = Layout(shingle_words, min_words, passage_words, min_percent, *tune_bands(min_percent / 100, min_recall))
     docs = docs.select(long_id(), F.col("text").cast("string"))
     with working_tables(docs.sparkSession) as save:
-        known = _lines_and_equal_passages(docs, layout, min_percent, tile_sets, save)
-        return save_result(known.drop("equal").unionByName(similar_passages(docs, known, layout, min_percent, save)))
+        copies = _later_copies(docs, save)
+        distinct = lookup(docs, copies.select("doc_id"), "doc_id", "left_anti", copies.count())
+        sharing = save(_sharing_documents(distinct, layout))
+        paragraphs = _repeated_paragraphs(sharing, layout, tile_sets, save)
+        passages = similar_passages(sharing, paragraphs, layout, tile_regions, save)
+        return save_result(union_all([copies, paragraphs, passages]))
 
 
 def remove_repeated_paragraphs(docs: DataFrame, **options) -> DataFrame:
@@ -294,8 +235,8 @@ def remove_repeated_paragraphs(docs: DataFrame, **options) -> DataFrame:
 
     The options are those of ``find_repeated_paragraphs``. Repeats within one document stay.
 
-    A null text counts as empty, short texts stay as they are, and long texts are searched whole. Of equal texts the
-    lowest id keeps its paragraphs. Rows without an id are left out, and of rows that share one the greatest text
+    A null text counts as empty, a short text is one paragraph, and long texts are searched whole. Of equal texts the
+    lowest id keeps its words. Rows without an id are left out, and of rows that share one the greatest text
     counts. An empty table gives no rows, and other columns are ignored.
     """
     docs = one_row_per_id(docs.select(long_id(), F.col("text").cast("string")))

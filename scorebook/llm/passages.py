@@ -1,172 +1,157 @@
-"""Find the passages that nearly repeat one of an earlier document, wherever they start and however lines break.
+"""Find the passages that repeat one of an earlier document, or nearly, wherever they start and however lines break.
 
 Every run of ``passage_words`` is a passage and gets all MinHash bands. Those that collide are verified by their exact
 Jaccard similarity. They are not united into components, since each resembles its neighbour in the same text.
 
 Three filters save work and lose no cut. A passage with too few shingles that occur elsewhere resembles nothing. One
-that equals an earlier passage is stood in for by that. And one whose words are cut already need not seek a partner.
-The rest travel as regions of consecutive passages. A region first meets the earliest holders of its bands, which
-settles a crowd of near copies, and meets all the other holders only if it could still lose more words.
+that equals an earlier passage is cut at once, and stood in for by that. And one whose words are cut already need not
+seek a partner. The rest travel as regions of consecutive passages.
+
+A region first meets the earliest holder of each of its bands, which settles a crowd of near copies. If it could still
+lose more words, it meets all the other holders too. No pairs are listed for that: the buckets that have the same
+earliest holder gather in one place, in tiles of bounded size, and are searched there by their rarest shingles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from scorebook.llm.arrays import GOLDEN, bounds_of, mix, owners_of, pack, ranges, run_bounds, sliding_min, sums, unpack
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from scorebook.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    mix,
+    owners_of,
+    pack,
+    ranges,
+    run_bounds,
+    sliding_min,
+    unpack,
+    whole_groups,
+)
 from scorebook.llm.corpus import Save
+from scorebook.llm.overlaps import CUT, VERDICT, WORD, Layout, counted_by, depth, search_tiles, seeking
 from scorebook.llm.tally import Tally, map_with_tally
 from scorebook.llm.text import Texts, chunks, windows
 from scorebook.operators.joins import lookup
 
+# A tile offers up to about this many regions, which take 30 MB with their index, to a sixteenth as many seekers.
+TILE_REGIONS = 8192
+
+_HOLDERS_PER_SEEKER = 16
 _REGION_PASSAGES = 128
 _CHUNK_BYTES = 2**18
-
-# ``old``: an earlier document has the shingle that starts at this word.
-# ``room``: the most shingles that an earlier partner of the passage starting here can have, or 0 if it can have none.
-_WORD = np.dtype([("start", "i4"), ("end", "i4"), ("room", "i4"), ("old", "?"), ("cut", "?")])
-_CUTS = pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "end", "first_doc_id")]))
-_VERDICT = pa.schema({"id": pa.int64(), "doc_id": pa.int64(), "words": pa.binary(), "cuts": _CUTS})
-
-
-@dataclass(frozen=True)
-class Layout:
-    shingle_words: int
-    min_words: int
-    passage_words: int
-    bands: int
-    rows: int
-
-    @property
-    def passage_shingles(self) -> int:
-        return self.passage_words - self.shingle_words + 1
-
-    def multipliers(self) -> np.ndarray:
-        """For each band, the odd numbers that permute the 32-bit shingles."""
-        return (mix(np.arange(self.bands * self.rows)).astype(np.uint32) | np.uint32(1)).reshape(self.bands, -1)
+_FINDING = pa.schema(
+    {"doc_id": pa.int64(), "cut": CUT, "size": pa.int64(), "shingles": pa.binary(), "words": pa.binary()}
+)
 
 
-def _starts(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def run_starts(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the runs of ``width`` values within each list start, and their bounds by list."""
     counts = np.maximum(np.diff(bounds) - width + 1, 0)
     return ranges(bounds[:-1], counts), bounds_of(counts)
 
 
-def _depth(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """How many of the ranges cover each place."""
-    return np.cumsum(np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1))[:length]
-
-
-def _counted_by(shingles: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each shingle, the range of passages in which it is the first of its kind."""
-    places, order = np.arange(len(shingles)), np.argsort(shingles, kind="stable")
-    repeats = np.flatnonzero(shingles[order[1:]] == shingles[order[:-1]])
-    after_twin = np.zeros(len(shingles), np.int64)
-    after_twin[order[repeats + 1]] = order[repeats] + 1
-    ends = np.minimum(places + 1, len(shingles) - width + 1)
-    return np.minimum(np.maximum(after_twin, places - width + 1), ends), ends
-
-
-def _sharing_documents(docs: DataFrame, layout: Layout, percent: int) -> DataFrame:
-    """The documents with a passage that is ``able`` to resemble another. That and ``old`` hold a flag for each word."""
-
-    def shingled(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        texts = Texts(pc.ascii_lower(chunk["text"]))
-        words = texts.tokens()
-        places, by_row = _starts(words.bounds, layout.shingle_words)
-        keys = windows(texts.hashes(words), layout.shingle_words)[places]
-        return keys, chunk["doc_id"].to_numpy().repeat(np.diff(by_row)), places, words.bounds
-
-    def flag(chunk: pa.RecordBatch, tally: Tally) -> pa.RecordBatch:
-        keys, doc_ids, places, bounds = shingled(chunk)
-        shared = tally.count(keys) > 1
-        lone, old, able = np.zeros((3, bounds[-1]), bool)
-        lone[places] = ~shared
-        old[places[shared]] = tally.least_mark(keys[shared]) < doc_ids[shared]
-        firsts, by_row = _starts(bounds, layout.passage_words)
-        before, width = bounds_of(lone), layout.passage_shingles
-        able[firsts] = 100 * (before[firsts + width] - before[firsts]) <= (100 - percent) * width
-        flags = {"able": pack(able, bounds), "old": pack(old, bounds)}
-        flagged = pa.record_batch({"doc_id": chunk["doc_id"], "text": chunk["text"], **flags})
-        return flagged.filter(sums(able[firsts], by_row) > 0)
-
-    schema = "doc_id long, text string, able binary, old binary"
-    return map_with_tally(docs, lambda chunk: shingled(chunk)[:2], flag, schema)
-
-
-def _seeking(words: np.ndarray, firsts: np.ndarray, layout: Layout) -> np.ndarray:
-    """The ``room`` of each passage, or 0 if all its words from the first old shingle to the last are cut."""
-    places, old, uncut = np.arange(len(words)), words["old"], bounds_of(~words["cut"])
-    starts = np.minimum.accumulate(np.where(old, places, len(words))[::-1])[::-1][firsts]
-    ends = np.maximum.accumulate(places * old)[firsts + layout.passage_shingles - 1] + layout.shingle_words
-    return words["room"][firsts] * (uncut[ends] > uncut[starts])
-
-
-def _regions(sharing: DataFrame, known: DataFrame, layout: Layout, percent: int) -> DataFrame:
-    """Runs of passages that may link, with their ``shingles``, ``words``, and the ``size`` of the smallest set."""
-
-    def split(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        texts = Texts(pc.ascii_lower(chunk["text"]))
-        tokens = texts.tokens()
-        shingles = windows(texts.hashes(tokens), layout.shingle_words).astype(np.uint32)
-        rows, words = owners_of(tokens.bounds), np.zeros(len(tokens.starts), _WORD)
-        words["start"], words["end"] = tokens.starts - texts.bounds[rows], tokens.ends - texts.bounds[rows]
-        words["old"] = old = unpack(chunk["old"], bool)[0]
-
-        origins = texts.bounds[chunk["known"].value_parent_indices().to_numpy()]
-        starts, ends, equal = (np.array(field) for field in chunk["known"].flatten().flatten())
-        starts, ends = (np.searchsorted(tokens.starts, edges + origins) for edges in (starts, ends))
-        words["cut"] = _depth(starts, ends, len(words)) > 0
-        copied = _depth(starts[equal], ends[equal] - layout.passage_words + 1, len(words)) > 0
-        chosen = np.flatnonzero(unpack(chunk["able"], bool)[0] & ~copied)
-
-        (starts, ends), old = _counted_by(shingles, layout.passage_shingles), old[: len(shingles)]
-        sizes, shared = _depth(starts, ends, len(words))[chosen], _depth(starts[old], ends[old], len(words))[chosen]
-        words["room"][chosen] = (shared * (100 + percent) // percent - sizes) * (100 * shared >= percent * sizes)
+class _Passages:
+    """Those passages of some documents that are ``able`` to resemble another, by the places of their first words."""
+
+    def __init__(self, chunk: pa.RecordBatch, layout: Layout):
+        self.layout, self.texts = layout, Texts(pc.ascii_lower(chunk["text"]))
+        self.tokens, lone = self.texts.tokens(), unpack(chunk["lone"], bool)[0]
+        self.doc_ids, hashes = chunk["doc_id"].to_numpy()[owners_of(self.tokens.bounds)], self.texts.hashes(self.tokens)
+        self.shingles = windows(hashes, layout.shingle_words)
+        firsts, width = run_starts(self.tokens.bounds, layout.passage_words)[0], layout.passage_shingles
+        self.able, before = firsts[layout.may_link(lone, firsts, width)], bounds_of(lone)
+        shared = np.flatnonzero((depth(self.able, self.able + width, len(lone)) > 0) & ~lone)
+        whole = self.able[before[self.able] == before[self.able + width]]
+        passages = windows(hashes, layout.passage_words)[whole]
+        # A tally sees only part of a key, so a passage that may have an equal goes by two.
+        self.keyed = [(self.shingles[shared], shared), (passages, whole), (mix(passages), whole)]
+
+    def keys(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, places = map(np.concatenate, zip(*self.keyed))
+        return keys, self.doc_ids[places]
+
+    def first_holders(self, tally: Tally) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, the first document to have the shingle that starts at it, and the passage."""
+        found = np.tile(self.doc_ids, (len(self.keyed), 1))
+        for holders, (keys, places) in zip(found, self.keyed):
+            repeated = tally.count(keys) > 1
+            holders[places[repeated]] = tally.least_mark(keys[repeated])
+        return found[0], found[1:].max(axis=0)
+
+    def words(self, old: np.ndarray, copied: np.ndarray, known: pa.ListArray) -> np.ndarray:
+        """Every ``WORD``, cut if it lies in a ``copied`` passage or a ``known`` byte range, and as yet without room."""
+        tokens, words = self.tokens, np.zeros(len(old), WORD)
+        origins = self.texts.bounds[owners_of(tokens.bounds)]
+        words["start"], words["end"], words["old"] = tokens.starts - origins, tokens.ends - origins, old
+        origins, fields = self.texts.bounds[known.value_parent_indices().to_numpy()], known.flatten().flatten()
+        starts, ends = (np.searchsorted(tokens.starts, field.to_numpy() + origins) for field in fields)
+        words["cut"] = depth(np.append(starts, copied), np.append(ends, copied + self.layout.passage_words), len(old))
+        return words
+
+    def regions(self, chosen: np.ndarray, words: np.ndarray) -> pa.Table:
+        """Runs of the chosen passages, with their ``shingles``, least set ``size``, and ``words`` if they seek."""
+        layout, shingles = self.layout, self.shingles.astype(np.uint32)
+        (starts, ends), old = counted_by(shingles, layout.passage_shingles), words["old"][: len(shingles)]
+        sizes, shared = depth(starts, ends, len(words))[chosen], depth(starts[old], ends[old], len(words))[chosen]
+        room = shared * (100 + layout.percent) // layout.percent - sizes
+        words["room"][chosen] = room * (100 * shared >= layout.percent * sizes)
 
         runs = run_bounds(chosen - np.arange(len(chosen)))
         edges = np.flatnonzero(ranges(0, np.diff(runs)) % _REGION_PASSAGES == 0)
         firsts, extra = chosen[edges], np.diff(edges, append=len(chosen)) - 1
+        seeks = np.logical_or.reduceat(seeking(words, chosen, layout) > 0, edges)
 
         def packed(values: np.ndarray, width: int) -> pa.Array:
             return pack(values[ranges(firsts, extra + width)], bounds_of(extra + width))
 
-        return pa.record_batch(
+        return pa.table(
             {
-                "doc_id": chunk["doc_id"].take(rows[firsts]),
+                "doc_id": self.doc_ids[firsts],
                 "size": np.minimum.reduceat(sizes, edges),
                 "shingles": packed(shingles, layout.passage_shingles),
-                "words": packed(words, layout.passage_words),
-                "seeks": np.logical_or.reduceat(_seeking(words, chosen, layout) > 0, edges),
+                "words": pc.if_else(seeks, packed(words, layout.passage_words), None),
             }
         )
 
-    by_doc = known.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "equal")).alias("known"))
-    schema = "doc_id long, size long, shingles binary, words binary, seeks boolean"
-    rows = lookup(sharing, by_doc, "doc_id")
-    found = rows.mapInArrow(lambda batches: map(split, chunks(batches, limit=_CHUNK_BYTES)), schema)
-    columns = {"id": F.monotonically_increasing_id(), "words": F.when(found.seeks, found.words)}
-    return found.withColumns(columns).drop("seeks")
+
+def _copies_and_regions(sharing: DataFrame, known: DataFrame, layout: Layout) -> DataFrame:
+    """A ``cut`` for every run of passages that an earlier document has verbatim, and regions of all the others."""
+
+    def split(chunk: pa.RecordBatch, tally: Tally) -> pa.RecordBatch:
+        passages = _Passages(chunk, layout)
+        (of_shingles, of_passages), doc_ids = passages.first_holders(tally), passages.doc_ids
+        copied = np.flatnonzero(of_passages < doc_ids)
+        words = passages.words(of_shingles < doc_ids, copied, chunk["known"])
+        runs = run_bounds(copied - np.arange(len(copied)), of_passages[copied])
+        firsts, lasts = copied[runs[:-1]], copied[runs[1:] - 1] + layout.passage_words - 1
+        cuts = pa.StructArray.from_arrays([words["start"][firsts], words["end"][lasts], of_passages[firsts]], CUT.names)
+        regions = passages.regions(passages.able[(of_passages == doc_ids)[passages.able]], words)
+        copies = pa.table({"doc_id": doc_ids[firsts], "cut": cuts})
+        both = pa.concat_tables([copies, regions], promote_options="default")
+        return pa.record_batch([column.combine_chunks() for column in both.cast(_FINDING).columns], schema=_FINDING)
+
+    by_doc = known.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("known"))
+    rows, schema = lookup(sharing, by_doc, "doc_id"), from_arrow_schema(_FINDING)
+    found = map_with_tally(rows, lambda chunk: _Passages(chunk, layout).keys(), split, schema)
+    return found.withColumn("id", F.monotonically_increasing_id())
 
 
 def _band_keys(regions: pa.RecordBatch, layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The key, region and greatest sought room of each run of passages that agree in a band."""
     shingles, bounds = unpack(regions["shingles"], np.uint32)
-    firsts, by_row = _starts(bounds, layout.passage_shingles)
-    words, word_bounds = unpack(regions["words"].drop_null(), _WORD)
+    firsts, by_row = run_starts(bounds, layout.passage_shingles)
+    words, word_bounds = unpack(regions["words"].drop_null(), WORD)
     rows, rooms = owners_of(by_row), np.zeros(len(firsts), np.int64)
     seeks = np.array(regions["words"].is_valid())[rows]
-    rooms[seeks] = _seeking(words, _starts(word_bounds, layout.passage_words)[0], layout)
+    rooms[seeks] = seeking(words, run_starts(word_bounds, layout.passage_words)[0], layout)
     found = []
     for band, permutations in enumerate(layout.multipliers()):
         key = np.full(len(firsts), band, np.uint64)
@@ -206,80 +191,61 @@ def _sought_keys(seekers: DataFrame, layout: Layout) -> DataFrame:
     return seekers.mapInArrow(list_keys, "id long, doc_id long, key long, room long")
 
 
-def _repeated_words(own: np.ndarray, other: np.ndarray, layout: Layout, percent: int) -> np.ndarray:
-    """Hold all passages of two regions against each other. Flags the words that the similar pairs cut from ``own``."""
-    width, equal = layout.passage_shingles, other[:, None] == own
-    held = np.pad(equal.cumsum(axis=0, dtype=np.int32), ((1, 0), (0, 0)))
-    held = held[width:] > held[:-width]
-    (starts, ends), count = _counted_by(own, width), len(own) - width + 1
-    theirs, places = held.nonzero()
-    overlaps = _depth(theirs * count + starts[places], theirs * count + ends[places], len(held) * count)
-    totals = _depth(*_counted_by(other, width), len(held))[:, None] + _depth(starts, ends, count)
-    theirs, ours = np.nonzero((100 + percent) * overlaps.reshape(totals.shape) >= percent * totals)
-    common = sliding_window_view(held, width, axis=1)[theirs, ours]
-    starts, ends = ours + common.argmax(axis=1), ours + layout.passage_words - common[:, ::-1].argmax(axis=1)
-    return _depth(starts, ends, len(own) + layout.shingle_words - 1) > 0
-
-
-def _verified(seekers: DataFrame, pairs: DataFrame, regions: DataFrame, layout: Layout, percent: int) -> DataFrame:
-    """The ``cuts`` that each seeker's partners give it, and its updated ``words`` if it could still lose more."""
-
-    def settle(seeker: dict, partners: Iterator[dict]) -> dict:
-        own, words = np.frombuffer(seeker["shingles"], np.uint32), np.frombuffer(seeker["words"], _WORD).copy()
-        firsts, cuts = np.arange(len(words) - layout.passage_words + 1), []
-        for partner in partners:
-            repeated = _repeated_words(own, np.frombuffer(partner["shingles"], np.uint32), layout, percent)
-            if (repeated & ~words["cut"]).any():
-                words["cut"] |= repeated
-                for start, end in np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2):
-                    cuts.append((int(words["start"][start]), int(words["end"][end - 1]), partner["doc_id"]))
-                if not _seeking(words, firsts, layout).any():
-                    return {**seeker, "words": None, "cuts": cuts}
-        return {**seeker, "words": words.tobytes(), "cuts": cuts}
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        verdicts = []
-        for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("id")):
-            verdicts.append(settle(next(rows), rows))
-            if len(verdicts) * _REGION_PASSAGES >= _CHUNK_BYTES:
-                yield pa.RecordBatch.from_pylist(verdicts, _VERDICT)
-                verdicts = []
-        yield pa.RecordBatch.from_pylist(verdicts, _VERDICT)
-
-    offered = regions.select(F.col("id").alias("partner"), "doc_id", "shingles")
-    partners = lookup(pairs, offered, "partner", "inner").drop("partner")
-    rows = seekers.select("id", "doc_id", "shingles", "words").unionByName(partners, allowMissingColumns=True)
+def _search(seats: DataFrame, layout: Layout) -> DataFrame:
+    """Hold the regions that have ``words`` against those of their ``tile`` that have none."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (search_tiles(tiles, layout) for tiles in whole_groups(batches, "tile"))
+
     # Rows are few but costly, so their partitions must not be merged by size.
-    rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
-    schema = "id long, doc_id long, words binary, cuts array<struct<start long, end long, first_doc_id long>>"
-    return rows.sortWithinPartitions("id", F.isnull("words"), "doc_id").mapInArrow(verify, schema)
+    partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seats = seats.select("tile", "id", "doc_id", "size", "shingles", "words").repartition(partitions, "tile")
+    in_order = seats.sortWithinPartitions("tile", F.isnotnull("words"), "doc_id")
+    return in_order.mapInArrow(search, from_arrow_schema(VERDICT))
+
+
+def _in_tiles(visits: DataFrame, tile_regions: int) -> DataFrame:
+    """Seat the visitors of each ``home`` in a grid, so that every seeker shares one tile with every holder."""
+    seeks, tile_seekers = F.isnotnull("words"), max(tile_regions // _HOLDERS_PER_SEEKER, 1)
+    grids = visits.groupBy("home").agg(
+        F.ceil(F.count_if(seeks) / tile_seekers).alias("rows"),
+        F.ceil(F.count_if(~seeks) / tile_regions).alias("columns"),
+    )
+    seats = lookup(visits, grids, "home")
+    for axis, spans_it in (("rows", ~seeks), ("columns", seeks)):
+        own, every = F.array(F.pmod(F.xxhash64("id"), axis)), F.sequence(F.lit(0), F.col(axis) - 1)
+        seats = seats.withColumn(axis, F.explode(F.when(spans_it, every).otherwise(own)))
+    return seats.withColumn("tile", F.xxhash64("home", "rows", "columns"))
 
 
-def similar_passages(docs: DataFrame, known: DataFrame, layout: Layout, percent: int, save: Save) -> DataFrame:
+def similar_passages(sharing: DataFrame, known: DataFrame, layout: Layout, tile_regions: int, save: Save) -> DataFrame:
     """The ranges to remove beside the ``known`` ones: ``doc_id``, byte ``start`` and ``end``, and ``first_doc_id``.
 
-    A passage with a Jaccard similarity of ``percent`` to one of an earlier document goes from the first shingle that
-    the two share to the last. A known range is marked ``equal`` if earlier documents have all its passages verbatim.
+    A passage that is similar enough to one of an earlier document goes from the first shingle that the two share to
+    the last. ``sharing`` has ``doc_id``, ``text``, and for each word whether the shingle that it starts is ``lone``.
     """
-    regions = save(_regions(save(_sharing_documents(docs, layout, percent)), known, layout, percent))
-    seekers = regions.where("words IS NOT NULL")
+    found = save(_copies_and_regions(sharing, known, layout))
+    cuts, regions = found.where("cut IS NOT NULL").select("doc_id", "cut.*"), found.where("cut IS NULL").drop("cut")
+    seekers, offered = regions.where("words IS NOT NULL"), regions.withColumn("words", F.lit(None).cast("binary"))
     if seekers.isEmpty():
-        return known.drop("equal").limit(0)
+        return cuts
     holders = save(_holders(regions, layout))
-    earliest = holders.groupBy("key", "size").agg(
-        F.min("first_doc_id").alias("first_doc_id"), F.min_by("partner", "first_doc_id").alias("partner")
-    )
+    first = F.min(F.struct("first_doc_id", F.col("partner").alias("home"))).alias("first")
+    earliest = save(holders.groupBy("key", "size").agg(first).select("key", "size", "first.*"))
 
     def buckets(rows: DataFrame) -> DataFrame:
-        return _sought_keys(rows, layout).join(earliest, "key").where("size <= room AND first_doc_id < doc_id")
-
-    pairs = save(buckets(seekers).select("id", "partner").distinct())
-    verdicts = save(_verified(seekers, pairs, regions, layout, percent))
-    seekers = verdicts.where("words IS NOT NULL").drop("cuts")
-    if not seekers.isEmpty():
-        seekers = save(seekers.join(regions.select("id", "shingles"), "id"))
-        others = buckets(seekers).select("id", "doc_id", "key", "size").join(holders, ["key", "size"])
-        others = save(others.where("first_doc_id < doc_id").select("id", "partner").distinct())
-        others = others.join(pairs, pairs.columns, "left_anti")
-        verdicts = verdicts.union(_verified(seekers, others, regions, layout, percent))
-    return verdicts.select("doc_id", F.inline("cuts"))
+        """A key has a bucket for each set size, so at most as many as a passage has shingles."""
+        sought = lookup(_sought_keys(rows, layout), earliest, "key", "inner")
+        return sought.where("size <= room AND first_doc_id < doc_id").select("id", "key", "size", "home")
+
+    hosts = lookup(buckets(seekers).selectExpr("id AS tile", "home AS id").distinct(), offered, "id", "inner")
+    verdicts = save(_search(hosts.unionByName(seekers.withColumn("tile", F.col("id"))), layout))
+    unsettled = verdicts.where("words IS NOT NULL").select("id", "words")
+    if not unsettled.isEmpty():
+        seekers = save(regions.drop("words").join(unsettled, "id"))
+        sought = save(buckets(seekers))
+        members = lookup(holders, sought.drop("id").distinct(), ["key", "size"], "inner")
+        offers = lookup(members.selectExpr("home", "partner AS id").distinct(), offered, "id", "inner")
+        visits = save(offers.unionByName(lookup(sought.select("home", "id").distinct(), seekers, "id", "inner")))
+        verdicts = verdicts.union(_search(_in_tiles(visits, tile_regions), layout))
+    return cuts.union(verdicts.select("doc_id", F.inline("cuts")))

@@ -2,10 +2,13 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from itertools import product
 
 import pytest
 
+from scorebook.llm import passages
+from scorebook.llm.corpus import read_corpus
 from scorebook.llm.paragraphs import find_repeated_paragraphs, remove_repeated_paragraphs, tune_bands
 from tests.builders import values
 from tests.llm.samples import (
@@ -85,7 +88,7 @@ def test_shared_passages_go_whole_as_comparing_all_runs_of_fifty_words_says(spar
             for start in range(len(found) - width + 1)
         }
         required = {place for run, content in runs.items() if content in seen and len(run) == 50 for place in run}
-        # Excerpts of 27 words that start with the same 24 share 20 of 26 shingles, which is enough to link.
+        # Paragraphs of 27 words that start with the same 24 share 20 of 26 shingles, which is enough to link.
         allowed = {run.start + step for run, content in runs.items() if content in seen for step in range(27)}
         removed = {
             place
@@ -114,6 +117,39 @@ def similar_run_words(rows: list[tuple[int, str]]) -> set[tuple[int, int]]:
     return found
 
 
+def similar_run_words_by_index(rows: list[tuple[int, str]]) -> set[tuple[int, int]]:
+    """The same for a larger corpus: each run is held against every earlier one with which it shares any shingle."""
+    earlier, seen, found = defaultdict(list), set(), set()
+    for doc_id, text in rows:
+        parts = text.encode().lower().split()
+        shingles = [b" ".join(parts[start : start + 5]) for start in range(len(parts) - 4)]
+        runs = [tuple(shingles[start : start + 46]) for start in range(len(parts) - 49)]
+        for start, run in enumerate(runs):
+            if run in seen:
+                found.update((doc_id, place) for place in range(start, start + 50))
+            elif 4 * len(old := earlier.keys() & run) >= 3 * len(set(run)):
+                others = {id(other): other for shingle in old for held in earlier[shingle] for other in held}
+                for other in map(set, others.values()):
+                    if is_similar(set(run), other, 75):
+                        common = [place for place in range(start, start + 46) if shingles[place] in other]
+                        found.update((doc_id, place) for place in range(common[0], common[-1] + 5))
+        new = [None if run in seen else run for run in runs]
+        for place, shingle in enumerate(shingles):
+            earlier[shingle].append(list(filter(None, new[max(place - 45, 0) : place + 1])))
+        seen.update(runs)
+    return found
+
+
+def removed_words(rows: list[tuple[int, str]], **options) -> set[tuple[int, int]]:
+    results = {row["doc_id"]: row["spans"] for row in records(remove_repeated_paragraphs(documents(rows), **options))}
+    return {
+        (doc_id, place)
+        for doc_id, text in rows
+        for place, word in enumerate(re.finditer(rb"\S+", text.encode()))
+        if any(span["start"] <= word.start() and word.end() <= span["end"] for span in results[doc_id])
+    }
+
+
 @pytest.mark.parametrize("line_words", [1000, 9], ids=["inside_a_line", "wrapped"])
 def test_edited_passages_go_as_comparing_all_runs_of_fifty_words_says(spark, line_words):
     def quoting(number: int) -> str:
@@ -128,27 +164,66 @@ def test_edited_passages_go_as_comparing_all_runs_of_fifty_words_says(spark, lin
         return "".join(word + " \n"[(place + number + 1) % line_words == 0] for place, word in enumerate(parts))
 
     rows = [(number, quoting(number)) for number in range(48)]
-    results = {row["doc_id"]: row["spans"] for row in records(remove_repeated_paragraphs(documents(rows)))}
-    removed = {
-        (doc_id, place)
-        for doc_id, text in rows
-        for place, word in enumerate(re.finditer(rb"\S+", text.encode()))
-        if any(span["start"] <= word.start() and word.end() <= span["end"] for span in results[doc_id])
-    }
-    required = similar_run_words(rows)
+    removed, required = removed_words(rows), similar_run_words(rows)
+    assert similar_run_words_by_index(rows) == required
     assert {doc_id for doc_id, _ in required} == set(range(12, 48))
     assert len(required & removed) == len(required)
-    # Linked excerpts may differ in their last three words.
+    # Linked paragraphs may differ in their last three words.
     assert removed <= {(doc_id, place + step) for doc_id, place in required for step in range(4)}
 
 
-def test_consecutive_short_lines_are_one_paragraph_and_a_short_footer_stays(spark):
+def crowd(size: int) -> list[tuple[int, str]]:
+    """Copies of one passage with four edits each, most of which share bands and yet are too unlike to match."""
+    chance, rows = random.Random(5), []
+    for number in range(size):
+        passage = words(120, "crowd", "south")
+        for place in chance.sample(range(120), 4):
+            passage[place] = f"edit{place}-{chance.randrange(3)}"
+        rows.append((number, " ".join([prose(60, f"before {number}"), *passage, prose(60, f"after {number}")])))
+    return rows
+
+
+def test_a_crowded_bucket_loses_no_cut_when_it_is_divided_into_tiles(spark):
+    assert removed_words(crowd(40), min_recall=0.9999, tile_regions=32) == similar_run_words_by_index(crowd(40))
+
+
+def test_the_pairs_verified_in_a_crowded_bucket_grow_in_proportion_to_it(spark, monkeypatch):
+    verified, search = defaultdict(int), passages._search
+
+    def counting(seats, layout):
+        verdicts = search(seats, layout)
+        verified[size] += sum(values(verdicts, "verified"))
+        return verdicts
+
+    monkeypatch.setattr(passages, "_search", counting)
+    for size in (100, 200, 400):
+        find_repeated_paragraphs(documents(crowd(size)))
+    assert verified[400] < 2.5 * verified[200] < 2.5**2 * verified[100] and verified[400] < 10 * 400
+
+
+def test_the_corpus_loses_nearly_all_the_words_that_brute_force_finds(spark, medium_dir):
+    rows = values(read_corpus(spark, medium_dir), "doc_id", "text")
+    required, removed = similar_run_words_by_index(rows), removed_words(rows)
+    assert len(required & removed) >= 0.99 * len(required) > 10_000
+
+
+def test_consecutive_short_lines_and_whole_short_texts_are_paragraphs_and_a_short_footer_stays(spark):
     verse = "\n".join(prose(9, f"verse {number}") for number in range(4))
     footer = f"{prose(13, 'footer')}\n\n{prose(13, 'more footer')}"
     lead = prose(40, "lead")
-    texts = [verse, verse.upper(), f"{lead}\n{verse}", footer, footer, f"{prose(40, 'body')}\n{footer}"]
-    kept = [row["text"] for row in records(remove_repeated_paragraphs(documents(enumerate(texts))))]
-    assert kept == [verse, "", f"{lead}\n", *texts[3:]]
+    texts = {
+        verse: verse,
+        verse.upper(): "",
+        f"{lead}\n{verse}": f"{lead}\n",
+        footer: footer,
+        f"{footer} again": "",
+        **dict.fromkeys(f"{prose(40, body)}\n{footer}" for body in ("one", "other")),
+        "Two words": "Two words",
+        " two\twords\n": " \n",
+    }
+    rows = enumerate([*texts, " two\twords\n", " ", " "])
+    kept = [row["text"] for row in records(remove_repeated_paragraphs(documents(rows)))]
+    assert kept == [*(text if left is None else left for text, left in texts.items()), " \n", " ", " "]
 
 
 def test_an_empty_table_gives_no_rows(spark):
