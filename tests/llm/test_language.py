@@ -5,8 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scorebook.llm.corpus import read_corpus
+from scorebook.llm.corpus import in_fold, read_corpus
 from scorebook.llm.language import (
     KneserNey,
     character_grams,
@@ -39,6 +40,28 @@ def test_the_probabilities_after_any_context_add_up_to_one(context):
     assert np.exp2(-model.bits(np.arange(2**16, dtype=np.uint64) << np.uint64(48) | before)).sum() == pytest.approx(1)
 
 
+def test_the_hash_arrays_give_the_probabilities_of_plain_dictionaries():
+    def grams(text: str) -> list[str]:
+        return [f"   {text} "[start : start + 4] for start in range(len(text) + 1)]
+
+    learned, unseen = prose(200, 1), f"{prose(15, 2)} {prose(5, 3, 'south')}"
+    counts = {4: Counter(grams(learned))}
+    for order in (3, 2, 1):
+        counts[order] = Counter(gram[1:] for gram in counts[order + 1])
+
+    def probability(gram: str) -> float:
+        if not gram:
+            return 2**-16
+        times, shorter = Counter(counts[len(gram)].values()), probability(gram[1:])
+        discount = min(max(times[1] / max(times[1] + 2 * times[2], 1), 0.1), 0.9)
+        after = [count for other, count in counts[len(gram)].items() if other[:-1] == gram[:-1]]
+        own = max(counts[len(gram)][gram] - discount, 0)
+        return (own + discount * len(after) * shorter) / sum(after) if after else shorter
+
+    model = KneserNey(*np.unique(character_grams(learned), return_counts=True))
+    assert np.exp2(-model.bits(character_grams(unseen))) == pytest.approx([*map(probability, grams(unseen))], rel=1e-5)
+
+
 def test_a_character_that_follows_many_others_is_likelier_in_a_new_context():
     model = KneserNey(*np.unique(character_grams("qu " * 50 + "ae be ce de"), return_counts=True))
     frequent, versatile = (model.bits(character_grams(text))[-2] for text in ("zzzu", "zzze"))
@@ -103,3 +126,9 @@ def test_held_out_accuracy_on_the_corpus(spark, medium_dir):
     held_out = judged[judged.held_out]
     assert 0.2 < len(held_out) / len(judged) < 0.3
     assert (held_out.lang == held_out.lang_pred).mean() > 0.98 and held_out.rejected.mean() < 0.02
+
+
+def test_the_labels_of_held_out_documents_change_nothing(spark, small_dir, tmp_path):
+    relabelled = F.when(in_fold(4, 2), "other").otherwise(F.col("lang"))
+    read_corpus(spark, small_dir).withColumn("lang", relabelled).write.parquet(f"{tmp_path}/documents.parquet")
+    assert values(predicted_languages(spark, str(tmp_path))) == values(predicted_languages(spark, small_dir))

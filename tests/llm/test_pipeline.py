@@ -3,17 +3,21 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, language_id, run
 from scorebook.llm import corpus
 from scorebook.llm.corpus import DOCUMENT_COLUMNS
+from scorebook.llm.decontamination import contaminated_documents
+from scorebook.llm.jaccard import near_duplicate_components
 from tests.builders import frame, values
 from tests.llm.samples import ODD_ROWS, documents, prose, words
 
 ITEM = prose(30, "benchmark item")
+ITEM_LINES = " ".join(ITEM.split()[:20]) + "\n" + " ".join(ITEM.split()[20:])
 
 
 def with_labels(rows: list):
-    lang = F.when(F.col("doc_id") % 9 != 0, "north")
+    """Every label is learned from, so the row of mixed scripts gets none."""
+    lang = F.when(F.expr("doc_id % 9 != 0 AND doc_id != 9003"), "north")
     return documents(rows).withColumns({"lang": lang, "source": lang, "n_chars": F.length("text").cast("long")})
 
 
@@ -31,9 +35,12 @@ def test_every_stage_takes_effect_although_shuffle_files_are_lost_between_steps(
     rows = [
         *((number, prose(120, number)) for number in range(60)),
         *[(108, prose(120, "foreign", "east")), (109, None)],
-        *[(200, prose(120, 1)), (201, f"{prose(120, 2)}\n{prose(3, 'own line')}")],
+        *[(200, prose(120, 1)), (201, f"{prose(120, 2)}\n{prose(60, 'own line')}")],
+        (202, f"{prose(120, 4)}\n{prose(3, 'stump')}"),
         (300, rewrapped(3)),
         (400, f"{prose(90, 'quoting')} {ITEM}"),
+        # The second loses the first line of the item, and keeps too little of it to be flagged.
+        *((number, f"{ITEM_LINES} {prose(90, number)}") for number in (401, 402)),
     ]
     with_labels(rows).write.parquet(f"{data_dir}/documents.parquet")
     environment, write = spark._jvm.org.apache.spark.SparkEnv.get(), corpus._write
@@ -45,7 +52,20 @@ def test_every_stage_takes_effect_although_shuffle_files_are_lost_between_steps(
     monkeypatch.setattr(corpus, "_write", lose_executor_then_write)
     tokens = dict(values(run(spark, data_dir).groupBy("doc_id").sum("length")))
     assert list(tokens) == [*range(60), 201]
-    assert tokens[201] < 20 < min(tokens[number] for number in range(60))
+    assert tokens[201] < 0.7 * min(tokens[number] for number in range(60))
+
+
+def test_no_near_copy_and_no_document_with_an_item_reaches_packing(spark, medium_dir):
+    packed = set(values(run(spark, medium_dir), "doc_id"))
+    copies = set(values(near_duplicate_components(spark, medium_dir).where("doc_id != component_id"), "doc_id"))
+    leaks = set(values(contaminated_documents(spark, medium_dir).where("contaminated"), "doc_id"))
+    assert copies and leaks and packed.isdisjoint(copies | leaks)
+    assert len(packed | copies | leaks) > 0.98 * corpus.read_corpus(spark, medium_dir).count()
+
+
+def test_without_language_labels_every_text_with_a_letter_stays(spark, data_dir):
+    unlabelled = with_labels([(0, "Some words"), (9, "字"), (18, "1 + 2"), (27, None)])
+    assert values(language_id(spark, unlabelled, data_dir), "doc_id") == [0, 9]
 
 
 @pytest.mark.parametrize("name, stage", STAGES)

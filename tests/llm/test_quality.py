@@ -2,13 +2,17 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import product
+from operator import mul
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scorebook.llm import classifier as quality
-from scorebook.llm.corpus import read_corpus
-from scorebook.llm.network import best_temperature, fit_network
+from scorebook.llm import rules
+from scorebook.llm.corpus import in_fold, read_corpus
+from scorebook.llm.network import Network, best_temperature, fit_network
 from scorebook.llm.rules import fit_label_model, judge_quality, quality_verdicts
 from tests.builders import frame, values
 from tests.llm.samples import ODD_ROWS, documents, prose, records, words
@@ -52,6 +56,34 @@ def test_accuracies_are_recovered_without_labels():
     assert [model.good_share, *model.on_good, *model.on_bad] == pytest.approx([0.7, *on_good, *on_bad], abs=0.02)
 
 
+def test_the_verdicts_are_those_of_expectation_maximisation_text_by_text(spark, small_dir):
+    judged = records(judge_quality(read_corpus(spark, small_dir)))
+    ballots = [{rule: vote for rule, vote in row["votes"].items() if vote} for row in judged]
+    priors, chances = {1: rules._PRIOR_ON_GOOD, -1: rules._PRIOR_ON_BAD}, [{1: 0, -1: 0}] * len(ballots)
+
+    def rate(hits: float, trials: float, prior: float) -> float:
+        return (hits + rules._PRIOR_TEXTS * prior) / (trials + rules._PRIOR_TEXTS)
+
+    for _ in range(500):
+        cast, right = Counter(), {}
+        for ballot, chance in zip(ballots, chances):
+            cast.update({(*vote, truth): chance[truth] for vote in ballot.items() for truth in priors})
+        for rule, truth in product(judged[0]["votes"], priors):
+            hits = cast[rule, truth, truth]
+            right[rule, truth] = rate(hits, hits + cast[rule, -truth, truth], priors[truth])
+        right |= {(rule, -1): max(right[rule, -1], 1 - right[rule, 1]) for rule in judged[0]["votes"]}
+        good, bad = (sum(chance[truth] for chance in chances) for truth in priors)
+        share, chances = rate(good, good + bad, rules._PRIOR_GOOD_SHARE), []
+        for ballot in ballots:
+            joint = {1: share, -1: 1 - share}
+            for (rule, vote), truth in product(ballot.items(), priors):
+                joint[truth] *= right[rule, truth] if vote == truth else 1 - right[rule, truth]
+            chances.append({truth: joint[truth] / sum(joint.values()) for truth in priors})
+
+    assert [row["quality_probability"] for row in judged] == pytest.approx([chance[1] for chance in chances], abs=1e-5)
+    assert all(row["kept"] == (chance[1] >= 0.5 and not row["base_failed"]) for row, chance in zip(judged, chances))
+
+
 def test_a_rule_that_often_condemns_good_texts_is_outvoted(spark):
     good = [(number, prose(120, number) + "." * (number % 2)) for number in range(160)]
     judged = judge_quality(documents([*good, *((200 + number, junk(number)) for number in range(40))]))
@@ -72,6 +104,46 @@ def test_the_network_learns_what_no_line_can_separate():
     assert ((network.probabilities(points[2000:]) > 0.5) == labels[2000:]).mean() > 0.95
 
 
+def test_the_network_computes_what_plain_sums_and_finite_differences_do():
+    chance = np.random.default_rng(1)
+    points, labels = chance.normal(size=(9, 3)), chance.integers(2, size=9)
+    first, first_bias, second, second_bias = weights = [chance.normal(size=shape) for shape in ((3, 4), 4, 4, 1)]
+    network = Network(np.ones(3), np.full(3, 2.0), weights, temperature=3)
+
+    def logit(point: np.ndarray) -> float:
+        inputs = [(value - 1) / 2 for value in point]
+        hidden = [max(sum(map(mul, inputs, column)) + bias, 0) for column, bias in zip(first.T, first_bias)]
+        return sum(map(mul, hidden, second)) + second_bias[0]
+
+    def loss() -> float:
+        misses = [np.log1p(np.exp(logit(point) * (1 - 2 * label))) for point, label in zip(points, labels)]
+        return np.mean(misses) + 0.001 / 2 * ((first**2).sum() + (second**2).sum())
+
+    assert network.probabilities(points) == pytest.approx([1 / (1 + np.exp(-logit(point) / 3)) for point in points])
+    for weight, gradient in zip(weights, network.gradients(points, labels)):
+        for place in np.ndindex(weight.shape):
+            before = loss()
+            weight[place] += 1e-7
+            assert gradient[place] == pytest.approx((loss() - before) / 1e-7, abs=1e-4)
+
+
+def test_word_vectors_are_plain_sums_of_index_vectors_and_documents_their_means(spark):
+    texts = [prose(40, number) for number in range(30)]
+    column = frame("text string", [{"text": text} for text in texts]).toArrow()["text"]
+    hashes, slots, bounds = quality._words(column)
+    sums = np.zeros((quality.SLOTS, quality.DIMENSIONS))
+    for place in set(range(len(slots))) - set(bounds):
+        for word, neighbour, entries in ((place, place - 1, slice(4)), (place - 1, place, slice(4, 8))):
+            for byte, sign in zip(hashes[neighbour].tobytes()[entries], (1, -1, 1, -1)):
+                sums[slots[word], byte % quality.DIMENSIONS] += sign
+    vectors = quality.learn_word_vectors(documents(enumerate(texts)))
+    np.testing.assert_allclose(vectors, [row / (np.sqrt(row @ row) or 1) for row in sums], atol=1e-6)
+
+    for own, pooled in zip(np.split(slots, bounds[1:-1]), quality.pool_vectors(vectors, column)):
+        repeated = sum(abs(vectors[slot]) * (slot in own[:place]) for place, slot in enumerate(own))
+        assert pooled == pytest.approx(np.append(sum(vectors[own]), repeated) / len(own), abs=1e-5)
+
+
 def test_the_temperature_undoes_overconfidence():
     chance = np.random.default_rng(0)
     logits = chance.normal(0, 2, 20_000)
@@ -107,3 +179,10 @@ def test_held_out_accuracy_of_the_classifier_on_the_corpus(spark, medium_dir):
     scored = scored.join(read_corpus(spark, medium_dir, "labels"), "doc_id").toPandas()
     assert (scored.predicted == (scored.score >= 0.3)).all()
     assert (scored.predicted == scored.quality).groupby(scored.quality).mean().mean() > 0.85
+
+
+def test_the_labels_of_held_out_documents_change_no_score(spark, small_dir, tmp_path):
+    flipped = F.when(in_fold(5, 0), 1 - F.col("quality")).otherwise(F.col("quality"))
+    read_corpus(spark, small_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    read_corpus(spark, small_dir).write.parquet(f"{tmp_path}/documents.parquet")
+    assert values(quality.quality_scores(spark, str(tmp_path))) == values(quality.quality_scores(spark, small_dir))
