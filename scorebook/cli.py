@@ -41,7 +41,7 @@ from scorebook.schemas import (
 from scorebook.session import build_session
 from scorebook.sources.database import Database
 from scorebook.sources.landing import landed_lines
-from scorebook.sources.tables import read_table, read_tables, stream_reader, stream_table
+from scorebook.sources.tables import has_table, read_table, read_tables, stream_reader, stream_table
 from scorebook.sources.warehouse import Warehouse
 from scorebook.streaming import alerts, bursts, incremental, landing, live_dimensions, live_totals, monitoring
 from scorebook.transforms.roles import ROLES
@@ -114,6 +114,8 @@ def _correct(warehouse: Warehouse, args: Namespace) -> None:
 
 def _restate(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Carry the final figures of loaded games into the games, logs and facts, and list the seasons restated."""
+    if not has_table(warehouse.spark, args.feeds or args.location, SCHEDULE_STATUS):
+        raise SystemExit(f"Only {SCHEDULE_STATUS.name} tells which games are final; name its folder with --feeds.")
     fetched = _feed_tables(warehouse, args, SCHEDULE_FEED, SCHEDULE_STATUS, BOXSCORE_FEED)
     return restatements.restate_games(warehouse, *fetched)
 
