@@ -11,6 +11,8 @@ are mostly part of a longer phrase. It ends when no open bound reaches the last
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +26,15 @@ TOP = 2000
 MIN_COUNT = 30
 MAX_WORDS = 4
 ABSORBED_PERCENT = 80
-BATCH_PHRASES = 500_000
+MAX_SIEVE_BYTES = 16 * 2**20
 FULL_SCORE = 1_000_000
 
 _KEY = ["lang", "phrase"]
-# Each step looks so many times further down the list than the one before, in case the phrases above are absorbed.
+# The search looks so many times further down than the list is long, since phrases above may yet be absorbed. It widens
+# by as much again whenever those branches have been grown to their ends.
 _WIDENING = 8
+_SIEVE_BYTES_PER_PHRASE = 16
+_SCORE_STEP = 1000
 
 
 def _dice(count: str, left: str, right: str) -> Column:
@@ -81,10 +86,10 @@ def _contenders(nodes: DataFrame, top: int, depth: int) -> DataFrame:
     """The phrases whose branch can reach the ``least`` score that matters in their language, ties included.
 
     That is the score of the ``top``-th settled survivor, or that of the ``depth``-th possible one if it is higher.
-    A window holds one row for each distinct score, so at most a million and one.
+    It is rounded down to a thousandth, so that a language's window holds at most 1,001 rows.
     """
     best_first = so_far(Window.partitionBy("lang").orderBy(F.desc("score")))
-    by_score = nodes.where("NOT absorbed").groupBy("lang", "score")
+    by_score = nodes.where("NOT absorbed").groupBy("lang", F.expr(f"score - score % {_SCORE_STEP} AS score"))
     scores = by_score.agg(F.count("*").alias("possible"), F.count_if(~F.col("open")).alias("settled"))
     is_enough = (F.sum("settled").over(best_first) >= top) | (F.sum("possible").over(best_first) >= depth)
     limits = scores.withColumn("enough", is_enough).where("enough").groupBy("lang").agg(F.max("score").alias("least"))
@@ -97,7 +102,7 @@ def mine_collocations(
     min_count: int = MIN_COUNT,
     max_words: int = MAX_WORDS,
     absorbed_percent: int = ABSORBED_PERCENT,
-    batch_phrases: int = BATCH_PHRASES,
+    max_sieve_bytes: int = MAX_SIEVE_BYTES,
 ) -> DataFrame:
     """Each language's ``top`` phrases: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score``.
 
@@ -105,31 +110,29 @@ def mine_collocations(
     A candidate has 2 to ``max_words`` words and occurs ``a`` times within pieces, at least ``min_count``. Its weakest
     cut, the first of several, has parts that occur ``l`` and ``r`` times and gives the score. ``n`` counts the
     language's words. A candidate is left out if a longer one around it occurs ``absorbed_percent`` as often.
-    Ties in score go to the more frequent phrase, then by UTF-8 bytes. The result is exact. ``batch_phrases`` bounds
-    how many phrases one step expands, and affects only the number of steps.
+    Ties in score go to the more frequent phrase, then by UTF-8 bytes. The result is exact. ``max_sieve_bytes`` bounds
+    what a step sends to every task; a frontier that outgrows it has more phrases counted than it needs.
 
     A null text counts as empty and a null language as ``und``. Long texts are counted whole, and repeated rows as
     often as they occur. An empty table gives no rows, and other columns, ``doc_id`` among them, are ignored.
     """
-    if min(top, min_count, batch_phrases) < 1 or max_words < 2:
+    if min(top, min_count, max_sieve_bytes) < 1 or max_words < 2:
         raise ValueError("A phrase has at least two words, and the other limits must be positive.")
     lang = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit("und"))
     counter = PhraseCounter(docs.select(lang.alias("lang"), readable()), min_count)
     with working_tables(docs.sparkSession) as save:
         short = save(counter.words_and_pairs())
         pairs = save(score_phrases(short, short))
-        scored, longer, expanded, depth = pairs, short.limit(0), pairs.select(*_KEY).limit(0), top
-        while True:
-            depth = min(depth * _WIDENING, 2**62)
+        scored, longer, expanded = pairs, short.limit(0), pairs.select(*_KEY).limit(0)
+        for step in itertools.count():
+            depth = min(top * _WIDENING ** (1 + step // max(max_words - 2, 1)), 2**62)
             nodes = save(_with_state(scored, longer, expanded, max_words, absorbed_percent))
             contenders = save(_contenders(nodes, top, depth))
             frontier = contenders.where("open")
             if not (waiting := frontier.count()):
                 break
-            if waiting > batch_phrases:
-                frontier = save(frontier.orderBy(F.desc("bound"), *_KEY).limit(batch_phrases))
-            expanded = expanded.union(frontier.select(*_KEY))
-            longer = save(longer.union(counter.extensions(frontier, max_words)).distinct())
+            grown = counter.extensions(frontier, max_words, min(waiting * _SIEVE_BYTES_PER_PHRASE, max_sieve_bytes))
+            longer, expanded = save(longer.union(grown).distinct()), expanded.union(frontier.select(*_KEY))
             scored = pairs.union(score_phrases(longer, short.union(longer)))
 
         listed = contenders.where("score >= least AND NOT absorbed")

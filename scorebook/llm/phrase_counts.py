@@ -130,27 +130,35 @@ class PhraseCounter:
 
         return self._count(find)
 
-    def extensions(self, phrases: DataFrame, max_words: int) -> DataFrame:
+    def extensions(self, phrases: DataFrame, max_words: int, sieve_bytes: int) -> DataFrame:
         """What one more word, before or after, makes of the phrases and of their endings of two words or more.
 
-        The phrases travel to every task as hashes, so their number must be bounded. A phrase that shares a hash with
-        one of them is extended as well, which adds true counts and changes none.
+        The phrases travel to every task as one bit each in a sieve of the given size. Any other that has the same bit
+        is extended as well, everywhere, which adds true counts and changes none. So one scan serves any number.
         """
+        cell_count = np.uint64(-(-sieve_bytes // 8))
 
-        def hash_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def located(words: _Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+            keys, half = windows(words.hashes, size), np.uint64(32)
+            cells, bits = (keys >> half) * cell_count >> half, np.uint64(1) << (keys & np.uint64(63))
+            return cells.view(np.int64), bits.view(np.int64)
+
+        def mark_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for words in _by_language(batches, "phrase"):
                 is_last = np.diff(words.pieces, append=-1) != 0
                 for size in range(2, max_words):
-                    keys = windows(words.hashes, size)[words.fits(size) & is_last[size - 1 :]]
-                    yield pa.record_batch({"key": keys.view(np.int64)})
+                    marks = pa.record_batch([*located(words, size)], ["cell", "bits"])
+                    yield marks.filter(words.fits(size) & is_last[size - 1 :])
 
-        keys = phrases.select("lang", "phrase").mapInArrow(hash_endings, "key long").toArrow()["key"]
-        wanted = pd.Index(np.unique(keys.to_numpy()))
+        marks = phrases.select("lang", "phrase").mapInArrow(mark_endings, "cell long, bits long")
+        filled, sieve = marks.groupBy("cell").agg(F.bit_or("bits")).toArrow(), np.zeros(cell_count, np.int64)
+        sieve[filled[0].to_numpy()] = filled[1].to_numpy()
 
         def find(words: _Words) -> list[tuple]:
             found = []
             for size in range(2, max_words):
-                is_wanted = wanted.get_indexer(windows(words.hashes, size).view(np.int64)) >= 0
+                cells, bits = located(words, size)
+                is_wanted = sieve[cells] & bits != 0
                 starts = np.flatnonzero((is_wanted[:-1] | is_wanted[1:]) & words.fits(size + 1))
                 found.append(words.counted(size + 1, starts))
             return found

@@ -78,18 +78,25 @@ def test_the_search_lists_what_counting_every_phrase_does(spark, options):
     assert values(mine_collocations(corpus(rows), **options)) == plain_ranking(rows, **options)
 
 
-def test_the_best_bounds_go_first_in_bounded_batches_and_most_branches_are_never_grown(spark, monkeypatch):
-    rows, batches, extensions = [("big", text) for _, text in idiomatic(0)], [], PhraseCounter.extensions
+def test_the_best_bounds_go_first_and_most_branches_are_never_grown(spark, monkeypatch):
+    rows, steps, extensions = [("big", text) for _, text in idiomatic(0)], [], PhraseCounter.extensions
 
-    def spy(counter, phrases, max_words):
-        batches.append(values(phrases, "bound"))
-        return extensions(counter, phrases, max_words)
+    def spy(counter, phrases, *rest):
+        steps.append({tuple(phrase.encode().split()) for phrase in values(phrases, "phrase")})
+        return extensions(counter, phrases, *rest)
 
     monkeypatch.setattr(PhraseCounter, "extensions", spy)
-    assert values(mine_collocations(corpus(rows), 3, 4, batch_phrases=25)) == plain_ranking(rows, 3, 4)
-    pairs = [times for phrase, times in every_phrase(rows, 2)["big"].items() if len(phrase) == 2 and times >= 4]
-    assert max(map(len, batches)) == 25 and sum(map(len, batches)) < len(pairs) / 2
-    assert all(min(earlier) >= max(later) for earlier, later in zip(batches, batches[1:]))
+    assert values(mine_collocations(corpus(rows), 3, 4)) == plain_ranking(rows, 3, 4)
+    count = every_phrase(rows, 2)["big"]
+    bounds = {pair: times / (count[pair[:1]] + times) for pair, times in count.items() if len(pair) == 2 and times >= 4}
+    assert min(map(bounds.get, steps[0])) > max(map(bounds.get, bounds.keys() - steps[0]))
+    assert len(bounds.keys() & set.union(*steps)) < len(bounds) / 2
+
+
+@pytest.mark.parametrize("sieve_bytes", [8, 64], ids=["full", "crowded"])
+def test_a_frontier_that_outgrows_its_sieve_changes_no_result(spark, sieve_bytes):
+    rows = idiomatic(sieve_bytes)
+    assert values(mine_collocations(corpus(rows), 20, 4, max_sieve_bytes=sieve_bytes)) == plain_ranking(rows, 20, 4)
 
 
 def test_ties_at_the_last_place_go_by_count_and_then_by_bytes(spark):
