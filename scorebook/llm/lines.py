@@ -5,12 +5,14 @@ these prefixes are indexed. Lines that meet in a list must also pass a length fi
 bitmap filter (Sandes et al., 2020), none of which loses a match. What is left is verified on the words themselves.
 
 One match is enough to remove a line, so pairs are not listed. Copies fall away first. Then each line tries the best of
-the first candidates it meets, with long lists cut into slices. Only a line still in doubt searches exhaustively.
+the first candidates it meets, with long lists cut into slices. Only a line still in doubt searches exhaustively, in
+lists that are divided by line size and a second word, so that its cost does not grow with the frequency of its words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +24,30 @@ from scorebook.llm.arrays import (
     as_sets,
     bounds_of,
     digests,
-    mix,
     owners_of,
     pack,
     ranges,
     run_bounds,
     slices_by_weight,
-    sums,
     unpack,
 )
 from scorebook.llm.clusters import prefix_lengths
 from scorebook.llm.corpus import Save, long_id, one_row_per_id, read_corpus, save_result, working_tables
+from scorebook.llm.prefix_lists import (
+    INDEXED,
+    PROBES,
+    SLOTS,
+    Postings,
+    Prefixes,
+    Tiling,
+    ranked,
+    recurs,
+    slice_counts,
+    slots_of,
+)
 from scorebook.llm.tally import Tally, bucketed, map_with_tally, share_count
 from scorebook.llm.text import Texts, chunks
-from scorebook.operators.joins import lookup
+from scorebook.operators.joins import lookup, union_all
 
 MIN_PERCENT = 80
 # A slice of a list is at most about as large as a bucket.
@@ -47,9 +59,6 @@ _EARLIER = ["earlier_doc_id", "earlier_line_no"]
 _BUCKET_BYTES = 8 * 2**20
 _PAGE_LINES = 64
 _PAIRS_AT_ONCE = 2**16
-_SIEVE_SLOTS = 2**21
-# The top bits of a word's hash give way to its frequency, so that sorting a line puts its rarest words first.
-_HASH_BITS, _STEPS_PER_DOUBLING = np.uint64(54), 16
 
 # ``room`` counts a line's words from this one on: the most it can share with a line that it first meets here.
 _ENTRY = np.dtype(
@@ -58,7 +67,6 @@ _ENTRY = np.dtype(
         "formats": ["2u8", "u4", "i8", "u4", "u4", "u4", "u1"],
     }
 )
-_PROBES, _INDEXED = 1, 2
 
 
 def _word_hashes(chunk: pa.RecordBatch) -> tuple[np.ndarray, None]:
@@ -66,16 +74,6 @@ def _word_hashes(chunk: pa.RecordBatch) -> tuple[np.ndarray, None]:
     return texts.hashes(texts.tokens()), None
 
 
-def _ranked(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    frequencies = (np.log2(counts) * _STEPS_PER_DOUBLING + 0.5).astype(np.int64).view(np.uint64)
-    return frequencies << _HASH_BITS | hashes >> (64 - _HASH_BITS)
-
-
-def _slice_counts(words: np.ndarray, slice_lines: int) -> np.ndarray:
-    """Into how many slices the list of each ranked word is cut."""
-    return np.ceil(np.exp2((words >> _HASH_BITS) / _STEPS_PER_DOUBLING).round() / slice_lines).astype(np.int64)
-
-
 def _bitmaps(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each word flips one of 128 bits, so two bitmaps differ in at most as many bits as their sets in words."""
     flips, half = np.uint64(1) << (words & np.uint64(63)), words >> np.uint64(6) & np.uint64(1)
@@ -87,6 +85,8 @@ def _signatures(docs: DataFrame, percent: int, slice_lines: int) -> DataFrame:
     """One row for each line with a word: the ``digest``, ``size``, ``bitmap`` and ``prefix`` of its set of words.
 
     The prefix leaves out words that occur only once. A line is ``sliced`` if the list of any other has several slices.
+    Then it has the ``next_word`` after its prefix, or 0 if there is none. Lines that one common word makes similar
+    have none, and so share that 0 as their second word.
     """
 
     def describe(chunk: pa.RecordBatch, tally: Tally) -> pa.RecordBatch:
@@ -95,11 +95,12 @@ def _signatures(docs: DataFrame, percent: int, slice_lines: int) -> DataFrame:
         words_so_far = np.searchsorted(tokens.starts, lines.ends)
         filled = np.flatnonzero(np.diff(words_so_far, prepend=0))
         hashes = texts.hashes(tokens)
-        words, bounds = as_sets(_ranked(hashes, tally.count(hashes)), np.append(0, words_so_far[filled]))
+        words, bounds = as_sets(ranked(hashes, tally.count(hashes)), np.append(0, words_so_far[filled]))
         sizes, rows = np.diff(bounds), owners_of(lines.bounds)[filled]
         lengths = prefix_lengths(sizes, percent)
         prefix, prefix_bounds = words[ranges(bounds[:-1], lengths)], bounds_of(lengths)
-        shared = prefix >> _HASH_BITS > 0
+        shared, sliced = recurs(prefix), slice_counts(prefix[prefix_bounds[1:] - 1], slice_lines) > 1
+        next_words = words.take(bounds[:-1] + lengths, mode="clip").view(np.int64)
         return pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].to_numpy()[rows],
@@ -108,44 +109,27 @@ def _signatures(docs: DataFrame, percent: int, slice_lines: int) -> DataFrame:
                 "size": sizes,
                 "bitmap": pack(_bitmaps(words, bounds).ravel(), 2 * np.arange(len(bounds))),
                 "prefix": pack(prefix[shared], bounds_of(shared)[prefix_bounds]),
-                "sliced": _slice_counts(prefix[prefix_bounds[1:] - 1], slice_lines) > 1,
+                "sliced": sliced,
+                "next_word": np.where(sliced & (lengths < sizes), next_words, 0),
             }
         )
 
-    schema = "doc_id long, line_no long, digest binary, size long, bitmap binary, prefix binary, sliced boolean"
-    return map_with_tally(docs, _word_hashes, describe, schema)
-
-
-def _sieve_slots(words: np.ndarray) -> np.ndarray:
-    return words.view(np.int64) & (_SIEVE_SLOTS - 1)
-
-
-def _entries(
-    chunk: pa.RecordBatch, percent: int, slice_lines: int, sieve: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The entries for the words of the lines' prefixes, and the key of each one's slice of a list.
+    signature = "digest binary, size long, bitmap binary, prefix binary, sliced boolean, next_word long"
+    return map_with_tally(docs, _word_hashes, describe, f"doc_id long, line_no long, {signature}")
 
-    At first a line probes, and is indexed in, the one slice that it falls in. In the exhaustive search, which has
-    a ``sieve``, only the words that pass it are indexed, and only lines ``in_doubt`` probe, but in every slice.
-    """
-    prefix, bounds = unpack(chunk["prefix"], np.uint64)
-    doc_ids, line_nos, sizes = (chunk[name].to_numpy() for name in (*_LINE, "size"))
-    rows, indexed, probing = owners_of(bounds), np.arange(len(prefix)), np.arange(0)
-    if sieve is not None:
-        in_doubt = np.array(chunk["in_doubt"])[rows]
-        indexed, probing = np.flatnonzero(sieve[_sieve_slots(prefix)] & ~in_doubt), np.flatnonzero(in_doubt)
-    draws = (mix(mix(doc_ids) + line_nos.view(np.uint64)) >> np.uint64(1)).view(np.int64)
-    copies = _slice_counts(prefix[probing], slice_lines)
-    slices = np.append(draws[rows[indexed]] % _slice_counts(prefix[indexed], slice_lines), ranges(0, copies))
-    words = np.append(indexed, probing.repeat(copies))
 
+def _messages(chunk: pa.RecordBatch, postings: Postings, role: int, buckets: int) -> pa.RecordBatch:
+    """One row for each bucket of lists, with the packed entries that it gets."""
+    keys = bucketed(postings.keys, buckets)
+    order = np.argsort(keys >> 32 << 32 | np.arange(len(keys)))
     lines = np.zeros(len(chunk), _ENTRY)
-    lines["doc_id"], lines["line_no"], lines["size"], lines["role"] = doc_ids, line_nos, sizes, _PROBES
-    lines["bits"] = unpack(chunk["bitmap"], np.uint64)[0].reshape(-1, 2)
-    entries = lines.take(rows[words])
-    entries["room"] = (sizes - prefix_lengths(sizes, percent) + bounds[1:])[rows[words]] - words
-    entries["role"][: len(indexed)] = _INDEXED | _PROBES if sieve is None else _INDEXED
-    return entries, mix(prefix[words] + slices.view(np.uint64))
+    for name in (*_LINE, "size"):
+        lines[name] = chunk[name].to_numpy()
+    lines["bits"], lines["role"] = unpack(chunk["bitmap"], np.uint64)[0].reshape(-1, 2), role
+    entries, keys = lines.take(postings.rows[order]), keys[order]
+    entries["list"], entries["room"] = keys.astype(np.uint32), postings.rooms[order]
+    bounds = run_bounds(keys >> 32)
+    return pa.record_batch({"bucket": keys[bounds[:-1]] >> 32, "entries": pack(entries, bounds)})
 
 
 class _Lists:
@@ -173,11 +157,11 @@ class _Lists:
         one, other = probes[pairs], others[pairs]
         same_doc = self.doc_ids[other] == self.doc_ids[one]
         earlier = np.where(same_doc, self.line_nos[other] < self.line_nos[one], self.doc_ids[other] < self.doc_ids[one])
-        return pairs[earlier & (self.roles[other] & _INDEXED > 0)]
+        return pairs[earlier & (self.roles[other] & INDEXED > 0)]
 
     def candidates(self, exhaustive: bool) -> Iterator[np.ndarray]:
         """Rows of line, earlier line and distance. Unless ``exhaustive``, an entry stops once it has found some."""
-        probes = np.flatnonzero(self.roles & _PROBES)
+        probes = np.flatnonzero(self.roles & PROBES)
         lists = self.keys[probes] - self.sizes[probes]
         places = np.searchsorted(self.keys, lists + self.smallest[probes])
         ends, stretch = np.searchsorted(self.keys, lists + self.largest[probes], "right"), 1
@@ -195,34 +179,93 @@ class _Lists:
             places, stretch = places + steps, 2 * stretch
 
 
-def _candidate_pairs(
-    lines: DataFrame, buckets: int, percent: int, slice_lines: int, sieve: np.ndarray | None = None
-) -> DataFrame:
+@dataclass(frozen=True)
+class _Dealer:
+    """Sends the entries of lines to the buckets that hold their lists."""
+
+    percent: int
+    slice_lines: int
+
+    def _prefixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Prefixes]]:
+        return ((chunk, Prefixes(chunk, self.percent, self.slice_lines)) for chunk in chunks(batches, "prefix"))
+
+    def _deal(
+        self, lines: DataFrame, post: Callable[[Prefixes, int], Iterable[Postings]], role: int, all_entries: int
+    ) -> DataFrame:
+        buckets = share_count(lines, all_entries * _ENTRY.itemsize, _BUCKET_BYTES)
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk, prefixes in self._prefixes(batches):
+                yield from (_messages(chunk, some, role, buckets) for some in post(prefixes, role) if len(some.rows))
+
+        return lines.mapInArrow(deal, "bucket long, entries binary")
+
+    def _sieve_for(self, probes: DataFrame) -> np.ndarray:
+        """A filter of fixed size that all words and lists of these lines pass, and few others while they are few."""
+
+        def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            taken = np.zeros(SLOTS, bool)
+            for _, prefixes in self._prefixes(batches):
+                taken[slots_of(prefixes.words)] = True
+                for postings in prefixes.in_all_lists(PROBES):
+                    taken[slots_of(postings.keys)] = True
+            yield pa.record_batch({"slot": np.flatnonzero(taken)})
+
+        sieve = np.zeros(SLOTS, bool)
+        sieve[probes.mapInArrow(slots, "slot long").distinct().toArrow()["slot"].to_numpy()] = True
+        return sieve
+
+    def _tiling(self, sides: dict[int, DataFrame], sieve: np.ndarray) -> tuple[Tiling, int]:
+        """Count the lists of frequent words. Returns how to cut them, and the entries that they then hold in all."""
+
+        def lengths(role: int, name: str) -> DataFrame:
+            def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for _, prefixes in self._prefixes(batches):
+                    for postings in _sifted(prefixes, role, sieve, prefixes.is_frequent):
+                        keys, counts = np.unique(postings.keys.view(np.int64), return_counts=True)
+                        yield pa.record_batch({"list": keys, name: counts})
+
+            return sides[role].where("sliced").mapInArrow(count, f"list long, {name} long")
+
+        names = {INDEXED: "indexed", PROBES: "probes"}
+        lists = union_all(lengths(*side) for side in names.items()).groupBy("list")
+        lists = lists.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names.values()))
+        down, across = (F.greatest(F.ceil(F.col(name) / self.slice_lines), F.lit(1)) for name in names.values())
+        # All lists that need no cutting share one row, so at most one more than there are slots is collected.
+        slot = F.when(down * across > 1, F.pmod("list", F.lit(SLOTS))).otherwise(-1).alias("slot")
+        found = lists.groupBy(slot).agg(F.max(down), F.max(across), F.sum(lists.indexed * across + lists.probes * down))
+        *tiling, entries = (column.to_numpy() for column in found.toArrow().sort_by("slot").columns)
+        return Tiling(*tiling), int(entries.sum())
+
+    def once_each(self, lines: DataFrame, prefix_words: int) -> DataFrame:
+        """Every line probes, and is indexed in, one slice of each of its words' lists."""
+        return self._deal(lines, lambda prefixes, _: [prefixes.in_drawn_slices()], INDEXED | PROBES, prefix_words)
+
+    def exhaustively(self, lines: DataFrame, in_doubt: DataFrame, prefix_words: int) -> DataFrame:
+        """Every line in doubt meets all that it can be similar to, in tiles of about two slices at most."""
+        sides, sieve = {INDEXED: lines, PROBES: in_doubt}, self._sieve_for(in_doubt)
+        tiling, entries = self._tiling(sides, sieve)
+
+        def post(prefixes: Prefixes, role: int) -> Iterator[Postings]:
+            for postings in _sifted(prefixes, role, sieve):
+                yield from tiling.spread(postings, prefixes.draws, role)
+
+        return union_all(self._deal(side, post, role, prefix_words + entries) for role, side in sides.items())
+
+
+def _sifted(prefixes: Prefixes, role: int, sieve: np.ndarray, wanted: np.ndarray | bool = True) -> Iterator[Postings]:
+    for postings in prefixes.in_all_lists(role, wanted & sieve[slots_of(prefixes.words)]):
+        yield postings.pick(sieve[slots_of(postings.keys)])
+
+
+def _candidate_pairs(dealt: DataFrame, percent: int, exhaustive: bool) -> DataFrame:
     """Lines, earlier lines that they may be similar to, and the ``distance`` of their bitmaps. Pairs may repeat."""
     names = [*_LINE, *_EARLIER, "distance"]
 
-    def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "prefix"):
-            probes = np.zeros(len(chunk), np.int64)
-            if sieve is not None and pc.any(chunk["in_doubt"]).as_py():
-                prefix, bounds = unpack(chunk["prefix"], np.uint64)
-                probes = sums(_slice_counts(prefix, slice_lines), bounds)
-            yield from (chunk[rows] for rows in slices_by_weight(probes, _PAIRS_AT_ONCE))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in portions(batches):
-            entries, keys = _entries(chunk, percent, slice_lines, sieve)
-            keys = bucketed(keys, buckets)
-            entries["list"], order = keys.astype(np.uint32), np.argsort(keys >> 32 << 32 | np.arange(len(keys)))
-            bounds = run_bounds(keys[order] >> 32)
-            packed = pack(entries.take(order), bounds)
-            yield pa.record_batch({"bucket": keys[order[bounds[:-1]]] >> 32, "entries": packed})
-
     def search(bucket: pa.Table) -> pa.Table:
-        found = _Lists(unpack(bucket["entries"], _ENTRY)[0], percent).candidates(exhaustive=sieve is not None)
+        found = _Lists(unpack(bucket["entries"], _ENTRY)[0], percent).candidates(exhaustive)
         return pa.table(list(np.concatenate([np.empty((0, len(names)), np.int64), *found]).T), names=names)
 
-    dealt = lines.mapInArrow(deal, "bucket long, entries binary")
     return dealt.groupBy("bucket").applyInArrow(search, ", ".join(f"{name} long" for name in names))
 
 
@@ -245,18 +288,6 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int, save: Save) -> Da
     return save(both.mapInArrow(verify, "doc_id long, line_no long").distinct())
 
 
-def _sieve_for(lines: DataFrame) -> np.ndarray:
-    """A filter of fixed size that every word of these lines' prefixes passes, and few others while they are few."""
-
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"slot": np.unique(_sieve_slots(unpack(batch["prefix"], np.uint64)[0]))})
-
-    sieve = np.zeros(_SIEVE_SLOTS, bool)
-    sieve[lines.select("prefix").mapInArrow(slots, "slot long").distinct().toArrow()["slot"].to_numpy()] = True
-    return sieve
-
-
 def _original_lines(docs: DataFrame, percent: int, slice_lines: int) -> DataFrame:
     """The lines with words that are similar to no earlier one, as a ``mask`` for each ``page`` of a document."""
     with working_tables(docs.sparkSession) as save:
@@ -265,17 +296,17 @@ def _original_lines(docs: DataFrame, percent: int, slice_lines: int) -> DataFram
         numbered = _signatures(docs, percent, slice_lines).withColumn("turn", turn)
         lines = save(numbered.where("turn = 1").drop("digest", "turn"))
         prefix_words = lines.agg(F.sum(F.expr(f"size * {100 - percent:d} div 100 + 1"))).first()[0] or 0
-        buckets = share_count(lines, prefix_words * _ENTRY.itemsize, _BUCKET_BYTES)
+        dealer = _Dealer(percent, slice_lines)
 
-        found = _candidate_pairs(lines, buckets, percent, slice_lines).groupBy(*_LINE)
+        found = _candidate_pairs(dealer.once_each(lines, prefix_words), percent, exhaustive=False).groupBy(*_LINE)
         pairs = save(found.agg(F.min(F.struct("distance", *_EARLIER)).alias("best")).select(*_LINE, "best.*"))
         matched = _verified(pairs, docs, percent, save)
         unfinished = pairs.select(*_LINE).union(lines.where("sliced").select(*_LINE))
         unmatched = save(lookup(unfinished.distinct(), matched, _LINE, "left_anti"))
         if count := unmatched.count():
-            in_doubt = save(lookup(lines, unmatched, _LINE, "left_semi", count).withColumn("in_doubt", F.lit(True)))
-            both = lines.withColumn("in_doubt", F.lit(False)).unionByName(in_doubt)
-            pairs = save(_candidate_pairs(both, buckets, percent, slice_lines, _sieve_for(in_doubt)).distinct())
+            in_doubt = save(lookup(lines, unmatched, _LINE, "left_semi", count))
+            dealt = dealer.exhaustively(lines, in_doubt, prefix_words)
+            pairs = save(_candidate_pairs(dealt, percent, exhaustive=True).distinct())
             matched = matched.union(_verified(pairs, docs, percent, save))
 
         originals = lookup(lines.select(*_LINE), matched, _LINE, "left_anti", matched.count())

@@ -2,9 +2,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
+from scorebook.llm import lines as line_dedup
+from scorebook.llm.arrays import unpack
 from scorebook.llm.lines import remove_similar_lines
+from scorebook.llm.prefix_lists import PROBES
 from tests.builders import values
 from tests.llm.samples import CLASHING, ODD_ROWS, by_id, documents, edited, is_similar, prose
 
@@ -46,5 +50,56 @@ def test_removal_equals_comparing_all_lines(spark, percent, slice_lines):
     assert cleaned.columns == ["doc_id", "text", *CLASHING, "n_lines", "n_removed_lines"]
 
 
+def common_word_lines(count: int, vocabulary: int, sizes: range) -> list[tuple[int, str]]:
+    """Made-up documents of one line, all of whose words are frequent. Every fourth varies an earlier one by a word."""
+    chance, lines = random.Random(count), []
+    for number in range(count):
+        words = chance.sample(range(vocabulary), chance.choice(sizes))
+        lines.append([*chance.choice(lines)[chance.randint(0, 1) :], words[0]] if number % 4 == 3 else words)
+    return [(number, " ".join(f"w{word}" for word in words)) for number, words in enumerate(lines)]
+
+
+@pytest.fixture
+def exhaustive_entries(monkeypatch) -> list[np.ndarray]:
+    """The entries that each exhaustive search is dealt."""
+    seen, search = [], line_dedup._candidate_pairs
+
+    def watched(dealt, percent: int, exhaustive: bool):
+        if exhaustive:
+            seen.append(unpack(dealt.toArrow()["entries"], line_dedup._ENTRY)[0])
+        return search(dealt, percent, exhaustive)
+
+    monkeypatch.setattr(line_dedup, "_candidate_pairs", watched)
+    return seen
+
+
+@pytest.mark.parametrize(
+    "percent, sizes, slice_lines",
+    [(80, range(1, 45), 20), (50, range(1, 4), 1)],
+    ids=["partners_that_choose_different_lists", "partners_with_one_common_word"],
+)
+def test_divided_lists_lose_no_match(spark, percent, sizes, slice_lines):
+    rows = common_word_lines(800, 200, sizes)
+    cleaned = remove_similar_lines(documents(rows), percent, slice_lines)
+    assert values(cleaned, "doc_id", "text", "n_lines", "n_removed_lines") == brute_force(rows, percent)
+
+
+def test_probes_grow_in_proportion_to_the_lines_although_every_word_is_frequent(spark, exhaustive_entries):
+    for count in (500, 2000):
+        rows = common_word_lines(count, 300, range(8, 15))
+        cleaned = remove_similar_lines(documents(rows), slice_lines=5)
+        assert values(cleaned, "doc_id", "text", "n_lines", "n_removed_lines") == brute_force(rows, 80)
+    few, many = (np.count_nonzero(entries["role"] == PROBES) for entries in exhaustive_entries)
+    assert 500 < few and many < 5 * few
+
+
+def test_a_crowd_that_shares_both_words_is_cut_into_tiles(spark, exhaustive_entries):
+    rows, slice_lines = common_word_lines(1500, 16, range(7, 9)), 20
+    cleaned = remove_similar_lines(documents(rows), slice_lines=slice_lines)
+    assert values(cleaned, "doc_id", "text", "n_lines", "n_removed_lines") == brute_force(rows, 80)
+    (entries,) = exhaustive_entries
+    assert slice_lines < np.unique(entries["list"], return_counts=True)[1].max() < 4 * slice_lines
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_similar_lines(documents([])).isEmpty()
