@@ -118,6 +118,7 @@ TRIALS = (
     alerts.stream_stalled_games,
     bursts.stream_refresh_bursts,
     incremental.stream_incremental_load,
+    incremental.stream_latest_totals,
     landing.stream_landed_files,
     live_dimensions.stream_live_scores,
     live_dimensions.stream_player_upserts,

@@ -159,7 +159,7 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
             lines = landed_lines(spark, args.source, reader=stream_reader(spark, args.batch_bytes))
             start = partial(landing.start_routing, lines)
         case "load":
-            start = partial(incremental.start_incremental_load, source(BOXSCORE_FEED), schedule)
+            start = partial(incremental.start_incremental_load, source(BOXSCORE_FEED), schedule, latest_totals=True)
         case "scores":
             start = partial(live_dimensions.start_live_scores, source(SCHEDULE_FEED))
         case "players":

@@ -3,6 +3,9 @@
 A fact is *current* while it is known to equal a full build from its log and the games. New and changed lines then cost
 only themselves: each running sum goes on from the last stored row before them, and no earlier line is read. A fact
 that was adopted, or whose log or games changed without it, may hold wrong rows, so its sums start over in January.
+
+Finding those last rows scans the season's fact. A warehouse that is loaded often can keep them in a table of *latest
+totals*, which every change of the fact then updates with it. Only late lines need the fact's stored rows after that.
 """
 
 from __future__ import annotations
@@ -10,8 +13,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from hashlib import blake2b
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.dates import season_of
@@ -25,6 +29,7 @@ from scorebook.transforms.facts import (
     counted_lines,
     fact_rows,
     few_counted_lines,
+    last_rows,
     lines_of,
     requested_seasons,
     seasons_played,
@@ -62,16 +67,31 @@ def _one_row(change: Change, **values: int) -> DataFrame:
     return change.spark.range(1).select(*(F.lit(value).alias(name) for name, value in values.items()))
 
 
+def keeps_latest_totals(stored: Snapshot, role: Role) -> bool:
+    """Asking counts as reading the table, so a change of the fact conflicts with a job that starts to keep it."""
+    return stored.stored(role.latest).table.name in stored.tables
+
+
+def keep_latest_totals(change: Change, role: Role) -> None:
+    """Store the last row of each player-season of a fact as a table, and keep that up to date from now on."""
+    change.replace(role.latest, last_rows(change.read(role.fact)))
+
+
 def build_fact(change: Change, role: Role, player_id: int | None = None, season: int | None = None) -> None:
     """Recompute a whole fact, which makes it current, or replace just the rows of one player, one season or both."""
     match player_id, season:
         case None, None:
             change.replace(role.fact, fact_rows(counted_lines(change.read(role.log), change.read(DIM_GAMES)), role))
             change.marks.update(_currency_mark(change, role))
+            if keeps_latest_totals(change, role):
+                keep_latest_totals(change, role)
         case None, _:
             lines = counted_lines(lines_of(change.read(role.log, [season]), season=season), change.read(DIM_GAMES))
+            scope = _one_row(change, season=season)
             with _recomputing(change, role):
-                change.replace_scope(role.fact, _one_row(change, season=season), fact_rows(lines, role), None, [season])
+                change.replace_scope(role.fact, scope, fact_rows(lines, role), None, [season])
+            if keeps_latest_totals(change, role):
+                change.replace_scope(role.latest, scope, last_rows(change.read(role.fact, [season])), None, [season])
         case _, None:
             played = seasons_played(lines_of(change.read(role.log), player_id))
             stored = lines_of(change.read(role.fact), player_id).select(*PLAYER_SEASON)
@@ -90,28 +110,81 @@ def _counted(lines: DataFrame, games: DataFrame) -> Iterator[DataFrame]:
             yield few_counted_lines(lines, games, KeySet(lines.select("game_id"), *measures))
 
 
-def _restate(change: Change, role: Role, wanted: DataFrame, seeded: bool = False) -> None:
-    """Recompute distinct player-seasons: from their ``game_date`` on if they have one, and otherwise whole.
+class _FactPart(NamedTuple):
+    """Some player-seasons of a stored fact and of its latest totals. Only their players' ``buckets`` are opened."""
 
-    Of the fact, only the players' buckets are opened. If it is ``seeded``, its earlier rows stand in for their lines.
-    Otherwise nothing in it is trusted, not even that a row's date lies in its season.
-    """
+    change: Change
+    role: Role
+    scope: Scope
+    buckets: dict[str, list[int]]
+
+    @property
+    def _seasons(self) -> dict[str, list[int]]:
+        return self.scope.whole_seasons().partitions | self.buckets
+
+    def fact(self) -> DataFrame:
+        """Their fact rows since January, and such others as the scan cannot skip."""
+        return self.change.read(self.role.fact, self._seasons).where(self.scope.whole_seasons().may_hold)
+
+    def latest(self) -> DataFrame:
+        return self.scope.players.prune(self.change.read(self.role.latest, self._seasons))
+
+    def replace(self, rows: DataFrame, may_match: Column) -> None:
+        scope = self.scope
+        keys = broadcast_if_few(scope.rows, scope.players.size)
+        self.change.replace_scope(self.role.fact, keys, rows, scope.onward, scope.partitions | self.buckets, may_match)
+
+    def replace_latest(self, rows: DataFrame) -> None:
+        """Keep the last of each player-season's fact ``rows``. One without any loses its totals."""
+        keys = broadcast_if_few(self.scope.whole_seasons().rows, self.scope.players.size)
+        self.change.replace_scope(self.role.latest, keys, last_rows(rows), partitions=self._seasons)
+
+
+@contextmanager
+def _part_of(change: Change, role: Role, wanted: DataFrame) -> Iterator[_FactPart | None]:
+    """Stage and measure distinct player-seasons for a block, which gets None if there are none."""
     bucket = change.layout(change.stored(role.fact).table).get("bucket", F.lit(0))
     with staged(wanted, F.collect_set(bucket), *Scope.measures(wanted)) as (wanted, buckets, *measures):
         scope = Scope.from_measures(wanted, *measures)
-        if not scope.players.size:
+        yield _FactPart(change, role, scope, {"bucket": buckets}) if scope.players.size else None
+
+
+def _go_on_from_latest_totals(part: _FactPart, lines: DataFrame) -> None:
+    """Seed the sums from the latest totals. These also tell who is late, and only those have fact rows to lose."""
+    change, role, scope, _ = part
+    latest = part.latest()
+    earlier = scope.rows_before(latest)
+    with _part_of(change, role, scope.overtaken_by(latest)) as late:
+        if late:
+            earlier = earlier.unionByName(late.scope.rows_before(late.fact()))
+            late.replace(fact_rows(lines, role, earlier), late.scope.may_hold)
+        else:
+            change.append(role.fact, fact_rows(lines, role, earlier))
+        part.replace_latest(earlier.unionByName(scope.rows_from(change.added_to(role.fact))))
+
+
+def _restate(change: Change, role: Role, wanted: DataFrame, seeded: bool = False) -> None:
+    """Recompute distinct player-seasons: from their ``game_date`` on if they have one, and otherwise whole.
+
+    If the fact is ``seeded``, its earlier rows stand in for their lines. Otherwise nothing in it is trusted, not even
+    that a row's date lies in its season.
+    """
+    with _part_of(change, role, wanted) as part:
+        if not part:
             return
-        whole, in_buckets = scope.whole_seasons(), {"bucket": buckets}
-        summed, replaced = (scope, scope) if seeded else (whole, scope.players)
+        scope, whole, keeps_latest = part.scope, part.scope.whole_seasons(), keeps_latest_totals(change, role)
+        summed = scope if seeded else whole
         log = change.read(role.log, summed.partitions).select(*role.log.key, "game_date", *role.totals)
         with _counted(summed.lines(log), change.read(DIM_GAMES).select("game_id")) as lines:
-            if seeded:
-                stored = change.read(role.fact, whole.partitions | in_buckets).where(whole.may_hold)
-                rows = fact_rows(lines, role, scope.rows_before(stored))
+            if seeded and keeps_latest:
+                _go_on_from_latest_totals(part, lines)
+            elif seeded:
+                part.replace(fact_rows(lines, role, scope.rows_before(part.fact())), scope.may_hold)
             else:
-                rows = scope.rows_from(fact_rows(lines, role)) if scope.onward else fact_rows(lines, role)
-            keys, partitions = broadcast_if_few(wanted, scope.players.size), scope.partitions | in_buckets
-            change.replace_scope(role.fact, keys, rows, scope.onward, partitions, replaced.may_hold)
+                rows = fact_rows(lines, role)
+                part.replace(scope.rows_from(rows) if scope.onward else rows, scope.players.may_hold)
+                if keeps_latest:
+                    part.replace_latest(whole.rows_from(part.fact()))
 
 
 def refresh_fact(change: Change, role: Role, requests: DataFrame) -> None:

@@ -12,9 +12,11 @@ from scorebook.functions.codes import GAME_TYPE_NAMES, game_type_name
 from scorebook.functions.stats import row_count
 from scorebook.operators.execution import together
 from scorebook.operators.joins import union_all
+from scorebook.plans.facts import keeps_latest_totals
 from scorebook.schemas import DIM_GAME_TYPES, LOADED_TABLES, WAREHOUSE_TABLES, Table
 from scorebook.sources.tables import read_table, trial_warehouse
 from scorebook.sources.warehouse import Warehouse
+from scorebook.transforms.roles import ROLES
 
 
 def create_tables(warehouse: Warehouse, reset: bool = False) -> None:
@@ -27,6 +29,9 @@ def create_tables(warehouse: Warehouse, reset: bool = False) -> None:
             if reset or table.name not in change.tables:
                 change.truncate(table)
         if reset:
+            for role in ROLES:
+                if keeps_latest_totals(change, role):
+                    change.truncate(role.latest)
             # An unfinished backfill must not resume past days whose rows are now gone.
             change.marks = {name: mark for name, mark in change.marks.items() if not name.startswith("backfill-")}
         if not change.stored(DIM_GAME_TYPES).has_data:

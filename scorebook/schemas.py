@@ -271,6 +271,10 @@ PITCHING_FACT = _fact(
     },
 )
 
+# Each player-season's last fact row. A warehouse keeps these only if it is asked to.
+BATTING_LATEST = replace(BATTING_FACT, name="batting_latest", key=("player_id", "season"), months_of=None)
+PITCHING_LATEST = replace(PITCHING_FACT, name="pitching_latest", key=("player_id", "season"), months_of=None)
+
 # The tables that loads fill, and with the game types and facts the whole warehouse.
 LOADED_TABLES = (DIM_GAMES, DIM_TEAMS, DIM_VENUES, DIM_PLAYERS, BATTING_LOG, PITCHING_LOG)
 WAREHOUSE_TABLES = (DIM_GAME_TYPES, *LOADED_TABLES, BATTING_FACT, PITCHING_FACT)

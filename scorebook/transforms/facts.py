@@ -79,3 +79,9 @@ def pitching_fact(lines: DataFrame, earlier: DataFrame | None = None) -> DataFra
 
 def fact_rows(lines: DataFrame, role: Role, earlier: DataFrame | None = None) -> DataFrame:
     return (batting_fact if role is BATTING else pitching_fact)(lines, earlier)
+
+
+def last_rows(fact: DataFrame) -> DataFrame:
+    """Each player-season's last row. A date has only one, so each column is picked alone, which needs no sort."""
+    last = (f"max_by({name}, game_date) AS {name}" for name in fact.columns if name not in PLAYER_SEASON)
+    return fact.groupBy(*PLAYER_SEASON).agg(*map(F.expr, last))

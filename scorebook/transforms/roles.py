@@ -15,6 +15,7 @@ class Role(NamedTuple):
     fields: tuple[LineField, ...]
     log: Table
     fact: Table
+    latest: Table
     totals: tuple[str, ...]
 
 
@@ -25,6 +26,7 @@ BATTING = Role(
     schemas.BATTER_FIELDS,
     schemas.BATTING_LOG,
     schemas.BATTING_FACT,
+    schemas.BATTING_LATEST,
     schemas.BATTING_TOTALS,
 )
 PITCHING = Role(
@@ -34,6 +36,7 @@ PITCHING = Role(
     schemas.PITCHER_FIELDS,
     schemas.PITCHING_LOG,
     schemas.PITCHING_FACT,
+    schemas.PITCHING_LATEST,
     ("ip", *schemas.PITCHING_TOTALS),
 )
 ROLES = (BATTING, PITCHING)

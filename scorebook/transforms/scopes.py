@@ -95,3 +95,9 @@ class Scope:
     def rows_before(self, fact: DataFrame) -> DataFrame:
         """A fact's rows of these player-seasons that precede their first dates."""
         return self._narrow(fact, "game_date < first_date") if self.onward else fact.limit(0)
+
+    def overtaken_by(self, latest: DataFrame) -> DataFrame:
+        """The scope's own rows whose player-season has a ``latest`` fact row on or after its first date."""
+        last_dates = latest.selectExpr(*PLAYER_SEASON, "game_date AS last_date")
+        both = lookup(last_dates, self.rows, PLAYER_SEASON, "inner", self.players.size)
+        return both.where("game_date <= last_date").drop("last_date")
