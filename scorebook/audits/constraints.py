@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from scorebook import schemas
 from scorebook.functions.rules import longer_than
 from scorebook.functions.stats import row_count
-from scorebook.operators.joins import lookup, union_all
+from scorebook.operators.joins import union_all
+from scorebook.operators.partitions import tasks_for
 from scorebook.schemas import Table, typed
 from scorebook.sources.tables import file_name, read_tables, trial_warehouse
 from scorebook.sources.warehouse import Warehouse
@@ -27,6 +28,7 @@ CONSTRAINT_FAULTS = Table(
 )
 
 _CHECK = ["table_name", "rule_name", "column_name"]
+_FAULTS_PER_PORTION = 10_000
 _LINE_CONTEXT = ("player_id", "game_date", "game_id", "team_id", "opposing_team_id", "is_home")
 
 
@@ -65,12 +67,24 @@ def _check(table: Table, rule: str, column: str, *more: Column) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in zip(_CHECK, (file_name(table), rule, column))), *more)
 
 
+def _clashing_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each repeated key, once for every row that has it, with ``rows_with_key``.
+
+    The counts are expanded, in portions. A join back to the rows would let Spark broadcast all the table's keys,
+    which look small in Parquet.
+    """
+    keys = rows.select(*key).repartition(tasks_for(rows.sparkSession, rows.count()), *key)
+    count, portion = F.col("rows_with_key"), F.lit(_FAULTS_PER_PORTION)
+    repeated = keys.groupBy(*key).agg(row_count("rows_with_key")).where(count > 1)
+    portions = repeated.withColumn("left", F.explode(F.sequence(count, F.lit(1), -portion))).repartition(*key, "left")
+    return portions.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("left", portion)))).drop("left", "copy")
+
+
 def constraint_faults(rows: DataFrame, constraints: Constraints) -> DataFrame:
     """The failing rows of a table, shaped like ``CONSTRAINT_FAULTS``. In a key, null equals null."""
     table, required, widths = constraints
     key = F.struct(*table.key).alias("key")
-    repeated = rows.groupBy(*table.key).agg(row_count("rows_with_key")).where("rows_with_key > 1")
-    clashing = lookup(rows.select(key), repeated.select(key, "rows_with_key"), "key", "inner")
+    clashing = _clashing_keys(rows, table.key).select(key, "rows_with_key")
     faults = [clashing.withColumn("check", _check(table, "unique_key", ",".join(table.key)))]
     failed = [F.when(rows[name].isNull(), _check(table, "not_null", name)) for name in required]
     failed += [F.when(longer_than(name, width), _check(table, "max_length", name)) for name, width in widths.items()]
