@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,10 +23,10 @@ from scorebook.llm.arrays import bounds_of, look_up, mix
 from scorebook.llm.corpus import Save, in_fold, long_id, read_corpus, readable, save_result, working_tables
 from scorebook.llm.text import chunks
 from scorebook.operators.joins import lookup, union_all
+from scorebook.operators.sequences import with_total_before
 
 UNDETERMINED = "und"
 MAX_GRAMS = 2_000_000
-MAX_CALIBRATION_TEXTS = 20_000
 FALSE_REJECTION_RATE = 0.002
 MIN_TOLERANCE_BITS = 0.5
 
@@ -37,10 +37,11 @@ _CHUNK_BYTES = 2 * 2**20
 # A block's bytes times the number of languages, since each language may send weights for all its grams.
 _BLOCK_BYTES = 4 * 2**20
 _MIN_DISCOUNT, _MAX_DISCOUNT = 0.1, 0.9
-_CALIBRATION_FOLDS = 10
 # At this many characters, chance doubles the variance of a text's cross-entropy.
 _SHORT_TEXT = 200
 _SHARPNESS_GRID = np.geomspace(0.02, 4, 24)
+# Losses are summed as whole multiples of this, so that the order of the texts cannot matter.
+_LOSS_UNIT = 1e-12
 
 
 def _folded(unit: int) -> int:
@@ -247,54 +248,63 @@ def _map_with_models(
         return save_result(dealt.groupBy("block").cogroup(fetched.groupBy("block")).applyInArrow(finish, schema))
 
 
-def _calibrated(
-    identifier: LanguageIdentifier, unseen: DataFrame, max_texts: int, false_rejection_rate: float
-) -> LanguageIdentifier:
-    """Set the rejection limits and the sharpness of scores from labelled texts that the models have not seen."""
+def _costs(identifier: LanguageIdentifier, unseen: DataFrame) -> DataFrame:
+    """Per labelled text: its language's number as ``group``, its ``bits`` there, its ``spread`` and its ``losses``."""
 
     def measure(chunk: pa.RecordBatch, loaded: LanguageIdentifier) -> pa.RecordBatch:
         entropies, lengths = _cross_entropies(loaded.models, chunk["text"])
-        columns = {"lang": chunk["lang"], "draw": chunk["draw"], "bits": list(entropies), "length": lengths}
-        return pa.record_batch(columns)
+        truth = pc.index_in(chunk["lang"], pa.array(loaded.languages)).to_numpy()
+        own = np.arange(len(truth)), truth
+        chances = np.column_stack([_posteriors(entropies, lengths, value)[own] for value in _SHARPNESS_GRID])
+        losses = np.rint(-np.log(chances + 1e-6) / _LOSS_UNIT).astype(np.int64)
+        columns = {"group": truth, "bits": entropies[own], "spread": _spread(lengths), "losses": list(losses)}
+        return pa.record_batch(columns).filter(lengths > 0)
+
+    return _map_with_models(unseen, identifier, measure, "group int, bits double, spread double, losses array<long>")
+
+
+def _quantiles(values: DataFrame, share: float) -> list[Row]:
+    """For each ``group``, the two of its ``value``s that enclose an exact quantile. No task gets a whole group."""
+    ranked = with_total_before(values, ["group"], ["value"], F.lit(1), "rank")
+    ranked, place = ranked.join(F.broadcast(values.groupBy("group").count()), "group"), (F.col("count") - 1) * share
+    enclosing = ranked.where(F.col("rank").between(F.floor(place), F.ceil(place)))
+    return enclosing.groupBy("group").agg(F.min("value"), F.max("value")).collect()
+
 
-    drawn = unseen.where(unseen.lang.isin(identifier.languages)).withColumn("draw", F.xxhash64("text", "lang"))
-    measured = _map_with_models(drawn, identifier, measure, "lang string, draw long, bits array<double>, length long")
-    sample = measured.where("length > 0").orderBy("draw").limit(max_texts).collect()
-    if not sample:
+def _calibrated(identifier: LanguageIdentifier, costs: DataFrame, false_rejection_rate: float) -> LanguageIdentifier:
+    """Set the rejection limits and the sharpness of scores from the ``_costs`` of all labelled texts."""
+    if costs.isEmpty():
         return identifier
-    truth = np.array([identifier.languages.index(row.lang) for row in sample])
-    entropies, lengths = np.array([row.bits for row in sample]), np.array([row.length for row in sample])
-    rows = np.arange(len(sample))
-    own = entropies[rows, truth]
     typical = np.full(len(identifier.languages), np.inf)
-    for language in np.unique(truth):
-        typical[language] = np.median(own[truth == language])
-    tolerance = np.quantile((own - typical[truth]) / _spread(lengths), 1 - false_rejection_rate, method="lower")
-    losses = [-np.log(_posteriors(entropies, lengths, value)[rows, truth] + 1e-6).mean() for value in _SHARPNESS_GRID]
-    sharpness = _SHARPNESS_GRID[np.argmin(losses)]
+    for language, lower, upper in _quantiles(costs.select("group", costs.bits.alias("value")), 0.5):
+        typical[language] = (lower + upper) / 2
+    excess = (costs.bits - F.lit(typical.tolist())[costs["group"]]) / costs.spread
+    pooled = costs.select(F.lit(0).alias("group"), excess.alias("value"))
+    ((_, tolerance, _),) = _quantiles(pooled, 1 - false_rejection_rate)
+    losses = costs.agg(*(F.sum(costs.losses[step].cast("decimal(20)")) for step in range(len(_SHARPNESS_GRID)))).first()
+    sharpness = _SHARPNESS_GRID[losses.index(min(losses))]
     return replace(identifier, typical=typical, tolerance=max(tolerance, MIN_TOLERANCE_BITS), sharpness=sharpness)
 
 
 def train_identifier(
-    labelled: DataFrame,
-    max_grams: int = MAX_GRAMS,
-    max_calibration_texts: int = MAX_CALIBRATION_TEXTS,
-    false_rejection_rate: float = FALSE_REJECTION_RATE,
+    labelled: DataFrame, max_grams: int = MAX_GRAMS, false_rejection_rate: float = FALSE_REJECTION_RATE
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang``. Rows without a language or a letter teach nothing; repeated rows count.
 
     The models keep all grams of all texts. Up to ``max_grams`` they are held in memory, and beyond that in a table,
     with the same results.
 
-    For calibration a tenth of the texts is set aside, and at most ``max_calibration_texts`` of these are held against
-    models of the rest. The limit is set to reject ``false_rejection_rate`` of them, but lies at least half a bit per
-    character above a language's median. A language that has no text among them rejects nothing.
+    Every text also calibrates: they are divided into two halves, and each is held against models of the other. The
+    limit is set to reject ``false_rejection_rate`` of them, but lies at least half a bit per character above a
+    language's median. A language whose texts all fall into one half cannot be tried that way, and rejects nothing.
     """
     labelled = labelled.select(F.col("lang").cast("string"), readable()).where("lang IS NOT NULL")
-    labelled = labelled.withColumn("set_aside", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0)
+    labelled = labelled.withColumn("set_aside", F.pmod(F.xxhash64("text"), F.lit(2)) == 0)
     with working_tables(labelled.sparkSession) as save:
-        counts = save(_gram_counts(labelled))
-        sizes = dict(counts.groupBy("lang").count().collect())
+        counts = save(_gram_counts(labelled)).withColumn("in_aside", F.col("in_all") - F.col("in_rest"))
+        in_both = (F.max("in_rest") > 0) & (F.max("in_aside") > 0)
+        found = counts.groupBy("lang").agg(F.count("*"), in_both).collect()
+        sizes = {language: size for language, size, _ in found}
         languages = sorted(sizes)
 
         def models(column: str, keep: Save) -> list[KneserNey] | DataFrame:
@@ -304,9 +314,11 @@ def train_identifier(
             tables = (collected.filter(pc.field("lang") == language) for language in languages)
             return [KneserNey(table["gram"].to_numpy().view(np.uint64), table[column].to_numpy()) for table in tables]
 
-        trial = LanguageIdentifier(languages, models("in_rest", save), np.full(len(languages), np.inf))
-        trial = _calibrated(trial, labelled.where("set_aside"), max_calibration_texts, false_rejection_rate)
-        return replace(trial, models=models("in_all", save_result))
+        whole = LanguageIdentifier(languages, models("in_all", save_result), np.full(len(languages), np.inf))
+        tried = labelled.where(labelled.lang.isin([language for language, _, is_in_both in found if is_in_both]))
+        unseen = {"in_rest": tried.where("set_aside"), "in_aside": tried.where("NOT set_aside")}
+        costs = (_costs(replace(whole, models=models(column, save)), texts) for column, texts in unseen.items())
+        return _calibrated(whole, save(union_all(costs)), false_rejection_rate)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:

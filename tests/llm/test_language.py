@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.llm import language
 from scorebook.llm.corpus import in_fold, read_corpus
 from scorebook.llm.language import (
     KneserNey,
@@ -132,3 +133,20 @@ def test_the_labels_of_held_out_documents_change_nothing(spark, small_dir, tmp_p
     relabelled = F.when(in_fold(4, 2), "other").otherwise(F.col("lang"))
     read_corpus(spark, small_dir).withColumn("lang", relabelled).write.parquet(f"{tmp_path}/documents.parquet")
     assert values(predicted_languages(spark, str(tmp_path))) == values(predicted_languages(spark, small_dir))
+
+
+def test_every_labelled_text_sets_the_limits_however_many_there_are(spark, monkeypatch):
+    measured, calibrated = [], language._calibrated
+
+    def recording(identifier, costs, *options):
+        measured.append(costs.toPandas())
+        return calibrated(identifier, costs, *options)
+
+    monkeypatch.setattr(language, "_calibrated", recording)
+    monkeypatch.setattr(language, "MIN_TOLERANCE_BITS", 0)
+    rows = [{"lang": name, "text": prose(4, number, name)} for name in LEARNED for number in range(7000)]
+    found, (costs,) = train_identifier(frame("lang string, text string", rows)), measured
+    assert len(costs) == len(rows)
+    assert list(found.typical) == list(costs.groupby("group").bits.median())
+    excess = (costs.bits - found.typical[costs.group]) / costs.spread
+    assert found.tolerance == np.quantile(excess, 1 - language.FALSE_REJECTION_RATE, method="lower")
