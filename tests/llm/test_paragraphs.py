@@ -228,3 +228,17 @@ def test_consecutive_short_lines_and_whole_short_texts_are_paragraphs_and_a_shor
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_paragraphs(documents([])).isEmpty()
+
+
+def test_buckets_reach_their_home_as_lists_and_lose_no_holder(spark, monkeypatch):
+    joined, lookup = [], passages.lookup
+
+    def recording(*arguments):
+        joined.append(lookup(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(passages, "lookup", recording)
+    holders = spark.range(2000 * 30).selectExpr("id div 30 AS partner", "id % 30 AS key", "46L AS size")
+    buckets = spark.range(20).selectExpr("id AS key", "46L AS size", "id % 2 AS home")
+    assert values(passages._holders_by_home(holders, buckets)) == list(product(range(2), range(2000)))
+    assert [rows.count() for rows in joined] == [2 * 20]
