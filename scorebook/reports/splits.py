@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.stats import batting_average, row_count, sums
+from scorebook.operators import partitions
 from scorebook.operators.joins import lookup
 from scorebook.operators.ranking import first_rows
 from scorebook.schemas import BATTING_LOG, DIM_GAMES, DIM_PLAYERS, PITCHING_LOG
@@ -37,6 +38,31 @@ def splits_by_hand(batting: DataFrame, pitching: DataFrame, games: DataFrame, pl
     )
 
 
+def _staffs(pitchers: DataFrame, crowds: DataFrame, crowd_count: int) -> DataFrame:
+    """The pitchers that each side faced, as a list named ``staff``. A crowded side has several short ones."""
+    part = F.pmod(F.xxhash64("pitcher_id"), F.ceil(F.col("crowd") / CROWDED_SIDE)).alias("part")
+    by_side = lookup(pitchers, crowds, SIDE, at_most=crowd_count).groupBy(*SIDE, part)
+    return by_side.agg(F.collect_list("pitcher_id").alias("staff")).drop("part")
+
+
+def _meetings(lines: DataFrame, batting: DataFrame) -> DataFrame:
+    """One row for each pitcher on a line's ``staff``, partitioned by batter and ``lane``.
+
+    Lines are shuffled before they are multiplied, and the meetings then need not be. A batter with too many lines in
+    the ``batting`` log for one task is divided into lanes by pitcher.
+    """
+    needed = F.ceil(F.count("*") / partitions.ROWS_PER_TASK).alias("lanes")
+    busy = batting.groupBy(F.col("player_id").alias("batter_id")).agg(needed).where("lanes > 1")
+
+    def lane_of(pitcher: Column) -> Column:
+        return F.pmod(F.xxhash64(pitcher), F.coalesce("lanes", F.lit(1)))
+
+    lanes = F.explode(F.array_distinct(F.transform("staff", lane_of)))
+    dealt = lines.join(F.broadcast(busy), "batter_id", "left").withColumn("lane", lanes)
+    dealt = dealt.repartition(partitions.tasks_for(lines.sparkSession, batting.count()), "batter_id", "lane")
+    return dealt.withColumn("pitcher_id", F.explode("staff")).where(lane_of(F.col("pitcher_id")) == F.col("lane"))
+
+
 def head_to_head(
     batting: DataFrame, pitching: DataFrame, games: DataFrame, min_games: int = 3, crowded_side: int = CROWDED_SIDE
 ) -> DataFrame:
@@ -49,19 +75,20 @@ def head_to_head(
     measures = ["ab", "bb", "hits", "hr", "k"]
     pair = ["batter_id", "pitcher_id"]
     pitchers = _facing(pitching).drop("ip")
-    lines = counted_lines(batting, games).selectExpr(
-        *SIDE, "player_id AS batter_id", "1L AS games", "game_date AS first_date", "game_date AS last_date", *measures
-    )
+    lines = counted_lines(batting, games).selectExpr(*SIDE, "player_id AS batter_id", "game_date", *measures)
+    one_game = {"games": F.lit(1), "first_date": F.col("game_date"), "last_date": F.col("game_date")}
+    crowds = checkpoint(pitchers.groupBy(*SIDE).agg(row_count("crowd")).where(F.col("crowd") > crowded_side))
+    crowd_count = crowds.count()
 
-    def totals(meetings: DataFrame) -> DataFrame:
+    def totals(meetings: DataFrame, *within: str) -> DataFrame:
         dates = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
-        return meetings.groupBy(*pair).agg(*sums("games"), *dates, *sums(*measures))
+        return meetings.groupBy(*pair, *within).agg(*sums("games"), *dates, *sums(*measures)).drop(*within)
 
     def met(batters: DataFrame) -> DataFrame:
-        return totals(batters.join(pitchers, SIDE).where("batter_id <> pitcher_id"))
+        faced = batters.join(_staffs(pitchers, crowds, crowd_count).hint("merge"), SIDE)
+        return totals(_meetings(faced, batting).where("batter_id <> pitcher_id").withColumns(one_game), "lane")
 
-    crowds = checkpoint(pitchers.groupBy(*SIDE).agg(row_count("crowd")).where(F.col("crowd") > crowded_side))
-    if crowds.isEmpty():
+    if not crowd_count:
         pairs = met(lines)
     else:
         crowded = lookup(lines, crowds, SIDE, "inner")
@@ -69,7 +96,7 @@ def head_to_head(
         held_back = materialize(worst.select(*lines.columns))
         found = materialize(met(lines.join(held_back, ["batter_id", "game_id"], "left_anti")))
         confirmed = found.select(*pair).join(held_back, "batter_id").join(pitchers, pitchers.columns, "left_semi")
-        pairs = totals(found.unionByName(confirmed.drop(*SIDE)))
+        pairs = totals(found.unionByName(confirmed.withColumns(one_game).drop(*SIDE, "game_date")))
     return pairs.where(F.col("games") >= min_games).withColumn("bat_avg", batting_average())
 
 

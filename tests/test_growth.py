@@ -12,7 +12,7 @@ from scorebook.operators import joins, partitions
 from scorebook.schemas import BATTING_LOG
 from tests.builders import boxscore, frame, games, july, line, schedule, values, write_tables
 from tests.comparison import assert_matches_definition
-from tests.costs import logged_events, plan_of
+from tests.costs import logged_events, plan_of, work_done
 
 PLAYERS, GAMES = 400, 30
 
@@ -63,3 +63,20 @@ def test_repeated_keys_are_listed_without_broadcasting_the_table(spark):
 
 def test_keys_are_counted_in_small_tasks(spark, league_dir, as_if_large):
     assert_no_task_gets_much_of_the_log(spark, "stored_constraint_audit", league_dir)
+
+
+def test_meetings_are_totalled_without_being_shuffled(spark, tmp_path):
+    batted = [line(100 * number + player, number) for number in range(1, 11) for player in range(100)]
+    pitched = [line(-player, number, is_home=0) for number in range(1, 11) for player in range(1, 21)]
+    data_dir = write_tables(tmp_path, dim_games=games(10), batting_log=batted, pitching_log=pitched)
+    with work_done(spark) as work:
+        assert values(JOBS["batter_pitcher_history"](spark, data_dir)) == []
+    assert work.shuffled < 4 * len(batted)
+
+
+def test_a_batter_who_is_divided_into_lanes_loses_no_meeting(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 3)
+    batted = [line(1, number, hits=1) for number in range(1, 11)]
+    pitched = [line(player, number, is_home=0) for number in range(1, 11) for player in range(number)]
+    data_dir = write_tables(tmp_path, dim_games=games(10), batting_log=batted, pitching_log=pitched)
+    assert_matches_definition(spark, JOBS["batter_pitcher_history"], data_dir)
