@@ -9,6 +9,7 @@ from scorebook.functions.dates import season_of
 from scorebook.functions.stats import row_count, sums
 from scorebook.operators.graphs import connected_components, hops_from
 from scorebook.operators.joins import lookup
+from scorebook.operators.partitions import tasks_for
 from scorebook.schemas import BATTING_LOG, PITCHING_LOG
 from scorebook.sources.scratch import checkpoint
 from scorebook.sources.tables import read_tables
@@ -46,8 +47,9 @@ def separation(batting: DataFrame, pitching: DataFrame, min_games: int = 5) -> D
 
     Teammates have ``min_games`` games each for one team in one season.
     """
+    lines = all_lines(batting, pitching)
     # A game counts toward a player's total once, even where the two logs put it on different rosters.
-    by_game = all_lines(batting, pitching).repartition("player_id", "game_id").distinct()
+    by_game = lines.repartition(tasks_for(lines.sparkSession, lines.count()), "player_id", "game_id").distinct()
     turn = F.row_number().over(Window.partitionBy("player_id", "game_id").orderBy("team_id", "season"))
     rosters = checkpoint(
         by_game.withColumn("is_first", turn == 1)

@@ -80,3 +80,7 @@ def test_a_batter_who_is_divided_into_lanes_loses_no_meeting(spark, tmp_path, mo
     pitched = [line(player, number, is_home=0) for number in range(1, 11) for player in range(number)]
     data_dir = write_tables(tmp_path, dim_games=games(10), batting_log=batted, pitching_log=pitched)
     assert_matches_definition(spark, JOBS["batter_pitcher_history"], data_dir)
+
+
+def test_rosters_are_counted_in_small_tasks(spark, league_dir, as_if_large):
+    assert_no_task_gets_much_of_the_log(spark, "teammate_separation", league_dir)
