@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scorebook.functions.dates import season_of
-from scorebook.functions.stats import row_count, sums
+from scorebook.functions.stats import sums
+from scorebook.operators import partitions
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -25,6 +26,30 @@ def accumulate(rows: DataFrame, keys: Sequence[str], order: str, measures: Seque
     return rows.withColumns({name: F.sum(name).over(window) for name in measures})
 
 
+def daily_totals(
+    lines: DataFrame, keys: Sequence[str], measures: Sequence[str], seeds: DataFrame | None = None
+) -> DataFrame:
+    """The sums for each key and ``game_date``, ready for a window over the key. ``seeds`` become days without a date.
+
+    Few lines share a day, so totalling them as they are read would hold a whole scan in memory and save nothing. Many
+    lines are counted instead, and shuffled once, into small ranges of keys. Only if one key alone would overfill a
+    task are they shuffled by day first.
+    """
+    rows = lines.select(*keys, "game_date", *measures)
+    rows = rows if seeds is None else rows.unionByName(seeds, allowMissingColumns=True)
+
+    def by_day(placed: DataFrame) -> DataFrame:
+        return placed.groupBy(*keys, "game_date").agg(*sums(*measures))
+
+    if partitions.reads_little(lines):
+        return by_day(rows)
+    total, most = lines.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    tasks = partitions.tasks_for(lines.sparkSession, total or 0)
+    if total and most > partitions.ROWS_PER_TASK:
+        return by_day(rows.repartition(tasks, *keys, "game_date")).repartitionByRange(tasks, *keys)
+    return by_day(rows.repartitionByRange(tasks, *keys))
+
+
 def season_to_date(
     lines: DataFrame, keys: Sequence[str], measures: Sequence[str], earlier: DataFrame | None = None
 ) -> DataFrame:
@@ -33,14 +58,14 @@ def season_to_date(
     Lines are totalled by day before the window, so however many lines a key has, its window holds at
     most 366 rows. ``earlier`` holds rows of this kind from before a key's lines; the sums go on from its last.
     """
-    season, totals = [*keys, "season"], ["games_played", *measures]
-    days = lines.groupBy(*keys, season_of(), "game_date").agg(row_count("games_played"), *sums(*measures))
-    if earlier is None:
-        return accumulate(days, season, "game_date", totals)
+    season, totals = ["season", *keys], ["games_played", *measures]
+    lines = lines.withColumns({"season": season_of(), "games_played": F.lit(1)})
+    lasts = (F.expr(f"max_by({name}, game_date) AS {name}") for name in totals)
     # A seed has no date, which sorts it before all the days.
-    seeds = earlier.groupBy(*season).agg(*(F.expr(f"max_by({name}, game_date) AS {name}") for name in totals))
-    seeded = accumulate(days.unionByName(seeds, allowMissingColumns=True), season, "game_date", totals)
-    return seeded.where("game_date IS NOT NULL")
+    seeds = None if earlier is None else earlier.groupBy(*season).agg(*lasts)
+    days = daily_totals(lines, season, totals, seeds).select(*keys, "season", "game_date", *totals)
+    running = accumulate(days, season, "game_date", totals)
+    return running if earlier is None else running.where("game_date IS NOT NULL")
 
 
 def totals_before(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

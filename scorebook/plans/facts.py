@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.dates import season_of
 from scorebook.operators.joins import KeySet, broadcast_if_few, is_broadcast_anyway, lookup
+from scorebook.operators.partitions import reads_little
 from scorebook.schemas import DIM_GAMES
 from scorebook.sources.scratch import staged
 from scorebook.sources.tables import trial_warehouse
@@ -81,7 +82,10 @@ def build_fact(change: Change, role: Role, player_id: int | None = None, season:
     """Recompute a whole fact, which makes it current, or replace just the rows of one player, one season or both."""
     match player_id, season:
         case None, None:
-            change.replace(role.fact, fact_rows(counted_lines(change.read(role.log), change.read(DIM_GAMES)), role))
+            lines = counted_lines(change.read(role.log), change.read(DIM_GAMES))
+            # Many lines are summed in ranges of one season's players, so each task has only a few months to write.
+            arranged = not reads_little(lines) and not change.is_bucketed(role.fact)
+            change.replace(role.fact, fact_rows(lines, role), arranged)
             change.marks.update(_currency_mark(change, role))
             if keeps_latest_totals(change, role):
                 keep_latest_totals(change, role)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scorebook.audits.constraints import Constraints, constraint_faults
 from scorebook.catalog import JOBS
 from scorebook.operators import joins, partitions
+from scorebook.operators.running import season_to_date
 from scorebook.schemas import BATTING_LOG
 from tests.builders import boxscore, frame, games, july, line, schedule, values, write_tables
 from tests.comparison import assert_matches_definition
@@ -84,3 +85,14 @@ def test_a_batter_who_is_divided_into_lanes_loses_no_meeting(spark, tmp_path, mo
 
 def test_rosters_are_counted_in_small_tasks(spark, league_dir, as_if_large):
     assert_no_task_gets_much_of_the_log(spark, "teammate_separation", league_dir)
+
+
+def test_a_fact_is_built_in_small_tasks(spark, league_dir, as_if_large):
+    assert_no_task_gets_much_of_the_log(spark, "batting_season_to_date", league_dir)
+
+
+def test_a_crowded_player_season_is_totalled_by_day_before_it_meets_in_one_task(spark, as_if_large):
+    lines = numbered_lines("game_id", 6000).withColumn("game_date", F.expr("make_date(2025, 7, 1 + game_id % 30)"))
+    with logged_events(spark) as events:
+        assert values(season_to_date(lines, ["player_id"], ["hits"]), "hits") == [*range(200, 6001, 200)]
+    assert max(task_figures(events, "Shuffle Read Metrics", "Total Records Read")) < 3000
