@@ -96,3 +96,7 @@ def test_a_crowded_player_season_is_totalled_by_day_before_it_meets_in_one_task(
     with logged_events(spark) as events:
         assert values(season_to_date(lines, ["player_id"], ["hits"]), "hits") == [*range(200, 6001, 200)]
     assert max(task_figures(events, "Shuffle Read Metrics", "Total Records Read")) < 3000
+
+
+def test_standard_rates_are_summed_in_small_tasks(spark, league_dir, as_if_large):
+    assert_no_task_gets_much_of_the_log(spark, "batting_standard_rates", league_dir)
