@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorebook.functions.dates import utc_date
 from scorebook.functions.stats import batting_average, row_count, standard_batting_rates, sums, total_bases
 from scorebook.operators.joins import as_of_join
-from scorebook.operators.running import season_to_date, so_far
+from scorebook.operators.running import daily_totals, season_to_date, so_far
 from scorebook.operators.sequences import with_runs, with_total_before
 from scorebook.schemas import BATTING_LOG, DIM_GAMES, REFRESH_REQUESTS
 from scorebook.sources.tables import read_tables
@@ -72,7 +72,7 @@ def career_totals(log: DataFrame, games: DataFrame) -> DataFrame:
 def recent_form(log: DataFrame, games: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFrame:
     """After each date a batter played, their totals over the last so many calendar days, that date included."""
     measures = ["ab", "bb", "hits", "hr"]
-    days = counted_lines(log, games).groupBy("player_id", "game_date").agg(row_count("games"), *sums(*measures))
+    days = daily_totals(counted_lines(log, games).withColumn("games", F.lit(1)), ["player_id"], ["games", *measures])
     calendar = Window.partitionBy("player_id").orderBy("day")
     columns = []
     for span in spans:

@@ -100,3 +100,7 @@ def test_a_crowded_player_season_is_totalled_by_day_before_it_meets_in_one_task(
 
 def test_standard_rates_are_summed_in_small_tasks(spark, league_dir, as_if_large):
     assert_no_task_gets_much_of_the_log(spark, "batting_standard_rates", league_dir)
+
+
+def test_recent_form_is_summed_in_small_tasks(spark, league_dir, as_if_large):
+    assert_no_task_gets_much_of_the_log(spark, "rolling_batting_form", league_dir)
