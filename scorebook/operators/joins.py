@@ -51,6 +51,25 @@ def lookup(
     return rows.join(broadcast_if_few(table, at_most), keys, how)
 
 
+def sifted(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Without a shuffle, the rows that may match one of ``keys`` in all its columns; with 'left_anti', the others.
+
+    Every row that matches passes, and so do a few more, so an exact join must follow. However many the keys are, they
+    are broadcast as a Bloom filter of at most ``BROADCAST_ROWS`` words, in one of which each key sets three bits.
+    """
+    kinds = dict(rows.dtypes)
+    digest = "xxhash64(" + ", ".join(f"try_cast(`{name}` AS {kinds[name]})" for name in keys.columns) + ")"
+    word = f"pmod(shiftright({digest}, 18), {max(BROADCAST_ROWS, 1)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
+    sieve = keys.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), how)
+
+
+def sifted_if_many(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """Ahead of a join to keys that are too many to broadcast, drop most of the rows that it would shuffle in vain."""
+    return sifted(rows, keys) if count > BROADCAST_ROWS else rows
+
+
 def among(column: str, ids: Iterable[int]) -> Column:
     """Like ``isin``, which would make a call to the JVM for every id."""
     listed = ", ".join(f"{value:d}L" for value in sorted(set(ids)))

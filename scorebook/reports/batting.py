@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.dates import utc_date
 from scorebook.functions.stats import batting_average, row_count, standard_batting_rates, sums, total_bases
-from scorebook.operators.joins import as_of_join
+from scorebook.operators.joins import as_of_join, sifted
 from scorebook.operators.running import daily_totals, season_to_date, so_far
 from scorebook.operators.sequences import with_runs, with_total_before
 from scorebook.schemas import BATTING_LOG, DIM_GAMES, REFRESH_REQUESTS
@@ -31,7 +31,8 @@ def standard_rates(log: DataFrame, games: DataFrame) -> DataFrame:
 def figures_before_requests(requests: DataFrame, log: DataFrame, games: DataFrame) -> DataFrame:
     """For each request, the batter's season totals as they stood before the UTC day of the request."""
     measures = ["ab", "hits", "hr", "bb"]
-    totals = season_to_date(counted_lines(log, games), ["player_id"], measures)
+    lines = sifted(counted_lines(log, games), requests.select(*PLAYER_SEASON))
+    totals = season_to_date(lines, ["player_id"], measures)
     dated = requests.withColumn("eve", F.date_sub(utc_date("requested_at"), 1))
     return as_of_join(dated, totals, PLAYER_SEASON, "eve", "game_date").select(
         "request_id",

@@ -104,3 +104,14 @@ def test_standard_rates_are_summed_in_small_tasks(spark, league_dir, as_if_large
 
 def test_recent_form_is_summed_in_small_tasks(spark, league_dir, as_if_large):
     assert_no_task_gets_much_of_the_log(spark, "rolling_batting_form", league_dir)
+
+
+def test_requests_are_answered_in_small_tasks(spark, league_dir, as_if_large):
+    assert_no_task_gets_much_of_the_log(spark, "batting_as_of_requests", league_dir)
+
+
+def test_a_sieve_passes_every_match_and_few_others_whatever_the_width_of_the_keys(spark, as_if_large):
+    rows, keys = spark.range(-5000, 5000), spark.range(-5000, 5000, 50).selectExpr("int(id) AS id")
+    passed, others = (values(joins.sifted(rows, keys, how), "id") for how in ("left_semi", "left_anti"))
+    assert set(passed) >= set(range(-5000, 5000, 50)) and len(passed) < 500
+    assert sorted(passed + others) == [*range(-5000, 5000)]
