@@ -12,6 +12,7 @@ from scorebook.functions.dates import each_day, season_of
 from scorebook.functions.stats import row_count, sums
 from scorebook.operators.joins import union_all
 from scorebook.operators.latest import latest_fetch
+from scorebook.operators.partitions import tasks_for
 from scorebook.schemas import BATTING_LOG, BATTING_TOTALS, BOXSCORE_FEED, DIM_GAMES, SCHEDULE_FEED
 from scorebook.sources.scratch import materialize
 from scorebook.sources.tables import read_tables
@@ -119,15 +120,20 @@ def stale_seasons(stored_fact: DataFrame, log: DataFrame, games: DataFrame, role
             return stored.eqNullSafe(due)
         return stored.eqNullSafe(due) | (F.abs(stored - due) <= NOISE * (1 + F.abs(due)))
 
+    tasks = tasks_for(log.sparkSession, log.count() + stored_fact.count())
     current = fact_rows(counted_lines(log, games), role).select(*key, F.struct(*figures).alias("due"))
-    versions = stored_fact.groupBy(*key, F.struct(*figures).alias("stored")).agg(row_count("copies"))
+    by_version = stored_fact.repartition(tasks, *key).groupBy(*key, F.struct(*figures).alias("stored"))
+    is_due, is_right = F.col("due").isNotNull().cast("int"), reduce(and_, map(agrees, figures))
     days = (
-        versions.join(current, key, "full")
+        by_version.agg(row_count("copies"))
+        .join(current.repartition(tasks, *key), key, "full")
+        .select(*key, "copies", is_due.alias("is_due"), is_right.alias("is_right"))
+        .repartition(tasks, *PLAYER_SEASON)
         .groupBy(*key)
         .agg(
             F.zeroifnull(F.sum("copies")).alias("held"),
-            F.max(F.col("due").isNotNull().cast("int")).alias("owed"),
-            F.count_if(reduce(and_, map(agrees, figures))).alias("correct"),
+            F.max("is_due").alias("owed"),
+            F.count_if("is_right").alias("correct"),
         )
     )
     return (

@@ -115,3 +115,7 @@ def test_a_sieve_passes_every_match_and_few_others_whatever_the_width_of_the_key
     passed, others = (values(joins.sifted(rows, keys, how), "id") for how in ("left_semi", "left_anti"))
     assert set(passed) >= set(range(-5000, 5000, 50)) and len(passed) < 500
     assert sorted(passed + others) == [*range(-5000, 5000)]
+
+
+def test_stored_facts_are_compared_in_small_tasks(spark, league_dir, as_if_large):
+    assert_no_task_gets_much_of_the_log(spark, "stale_fact_audit", league_dir)
