@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from scorebook.functions.parsing import read_as
 from scorebook.functions.rules import first_broken, longer_than
 from scorebook.functions.stats import all_present
-from scorebook.operators.joins import lookup
+from scorebook.operators.joins import lookup, sifted
 from scorebook.operators.latest import latest_fetch
+from scorebook.operators.partitions import reads_little, tasks_for
 from scorebook.schemas import BOXSCORE_FEED, POSITION_WIDTH
 from scorebook.transforms.roles import Role
 
 FETCH_KEY = ("game_id", "fetched_at")
 GAME_CONTEXT = ("game_date", "home_team_id", "away_team_id")
+# A box score, with every figure as text, takes about as much room as this many log lines.
+_LINES_PER_BOXSCORE = 100
 _TO_THE_END = 2**31 - 2
 _LISTS = tuple(name for name in BOXSCORE_FEED.columns if name not in FETCH_KEY)
 
@@ -42,7 +45,15 @@ def with_game_context(boxscores: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def latest_boxscores(boxscores: DataFrame, games: DataFrame) -> DataFrame:
-    """The latest box score of each given game, with the game's date and teams."""
+    """The latest box score of each given game, with the game's date and teams.
+
+    In a large feed the latest times are found first. Most older fetches are then dropped as they are read, unsorted,
+    and the rest go to as many partitions as keep each of them small, also in a cache.
+    """
+    if not reads_little(boxscores):
+        latest = boxscores.groupBy("game_id").agg(F.max("fetched_at").alias("fetched_at"))
+        tasks = tasks_for(boxscores.sparkSession, latest.count() * _LINES_PER_BOXSCORE)
+        boxscores = sifted(boxscores, latest).repartition(tasks, "game_id")
     return latest_fetch(boxscores, "game_id").join(games.select("game_id", *GAME_CONTEXT), "game_id")
 
 

@@ -119,3 +119,14 @@ def test_a_sieve_passes_every_match_and_few_others_whatever_the_width_of_the_key
 
 def test_stored_facts_are_compared_in_small_tasks(spark, league_dir, as_if_large):
     assert_no_task_gets_much_of_the_log(spark, "stale_fact_audit", league_dir)
+
+
+def assert_box_scores_are_cached_in_small_parts(spark, name: str, data_dir: str) -> None:
+    with logged_events(spark) as events:
+        assert_matches_definition(spark, JOBS[name], data_dir)
+    held = [rdd for event in events if "Stage Info" in event for rdd in event["Stage Info"]["RDD Info"]]
+    assert min(rdd["Number of Partitions"] for rdd in held if rdd["Storage Level"]["Use Memory"]) >= 8
+
+
+def test_sides_are_appended_from_small_parts_of_the_feed(spark, league_dir, as_if_large):
+    assert_box_scores_are_cached_in_small_parts(spark, "append_batting_log", league_dir)
