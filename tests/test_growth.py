@@ -130,3 +130,7 @@ def assert_box_scores_are_cached_in_small_parts(spark, name: str, data_dir: str)
 
 def test_sides_are_appended_from_small_parts_of_the_feed(spark, league_dir, as_if_large):
     assert_box_scores_are_cached_in_small_parts(spark, "append_batting_log", league_dir)
+
+
+def test_missing_batters_are_appended_from_small_parts_of_the_feed(spark, league_dir, as_if_large):
+    assert_box_scores_are_cached_in_small_parts(spark, "append_missing_batters", league_dir)
