@@ -137,12 +137,16 @@ class KeySet:
         """Drop whatever rows the scan itself can tell to have other ids."""
         return table.where(self.may_hold)
 
+    def sift(self, table: DataFrame) -> DataFrame:
+        """Prune a table ahead of a join to these ids, so that it shuffles few other rows even if they are very many."""
+        return sifted_if_many(self.prune(table), self.keys, self.size)
+
     def narrow(self, table: DataFrame) -> DataFrame:
-        """The table's rows with these ids. Unless the ids are very many, all others are dropped as they are read."""
+        """The table's rows with these ids. All others, or nearly all, are dropped as they are read."""
         if self.are_few:
             return self.prune(table)
         keys = self.keys if self.size <= BROADCAST_ROWS else self.keys.distinct()
-        return lookup(self.prune(table), keys, keys.columns, "left_semi", self.size).select(*table.columns)
+        return lookup(self.sift(table), keys, keys.columns, "left_semi", self.size).select(*table.columns)
 
 
 def join_stored(batch: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.dates import utc_month
 from scorebook.operators.execution import aggregates_of
-from scorebook.operators.joins import KeySet
+from scorebook.operators.joins import KeySet, sifted
+from scorebook.operators.partitions import reads_little
 from scorebook.schemas import Table
 from scorebook.sources.files import Folder
 
@@ -208,7 +209,7 @@ class Change(Snapshot):
 
         In the column ``onward``, any value from the scope's on matches. Only the folders that lose a row are
         rewritten, so with nothing to delete this is an append. The search for them is narrowed to ``partitions`` and
-        by ``may_match``, a filter for the scan. ``scope`` is read twice.
+        by ``may_match``, a filter for the scan. ``scope`` is read several times.
         """
 
         def join(stored_rows: DataFrame, how: str) -> DataFrame:
@@ -220,7 +221,11 @@ class Change(Snapshot):
 
         stored = self.stored(table)
         touched, still_attached = self._touched(stored, partitions, matching)
-        kept = join(self._rows(touched), "left_anti")
+        former, keys = self._rows(touched), scope.select(*(name for name in scope.columns if name != onward))
+        if reads_little(former):
+            kept = join(former, "left_anti")
+        else:
+            kept = join(sifted(former, keys), "left_anti").union(sifted(former, keys, "left_anti"))
         written = self._write(stored.table, kept.unionByName(rows.select(*stored.table.columns)))
         untouched = tuple(sorted(set(stored.folders) - set(touched.folders)))
         self.tables[table.name] = StoredTable(stored.table, untouched + written, still_attached)

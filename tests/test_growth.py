@@ -14,6 +14,7 @@ from scorebook.schemas import BATTING_LOG
 from tests.builders import boxscore, frame, games, july, line, schedule, values, write_tables
 from tests.comparison import assert_matches_definition
 from tests.costs import logged_events, plan_of, work_done
+from tests.settings import NO_BROADCAST, overridden
 
 PLAYERS, GAMES = 400, 30
 
@@ -134,3 +135,14 @@ def test_sides_are_appended_from_small_parts_of_the_feed(spark, league_dir, as_i
 
 def test_missing_batters_are_appended_from_small_parts_of_the_feed(spark, league_dir, as_if_large):
     assert_box_scores_are_cached_in_small_parts(spark, "append_missing_batters", league_dir)
+
+
+def test_narrowing_to_very_many_ids_shuffles_few_other_rows(spark, as_if_large):
+    ids = joins.KeySet.of(spark.range(0, 100_000, 90), "id")
+    with overridden(spark, NO_BROADCAST), work_done(spark) as work:
+        assert values(ids.narrow(spark.range(100_000)), "id") == [*range(0, 100_000, 90)]
+    assert work.shuffled < 50_000
+
+
+def test_corrections_of_a_large_log_give_the_same_lines(spark, awkward_dir, as_if_large):
+    assert_matches_definition(spark, JOBS["correct_batting_lines"], awkward_dir)
