@@ -66,7 +66,7 @@ def changed_seasons(before: Snapshot, after: Snapshot, role: Role, games: KeySet
     """The player-seasons whose counting lines of these games differ, with the lines added, removed and changed."""
 
     def counting(stored: Snapshot, name: str) -> DataFrame:
-        lines = few_counted_lines(games.prune(stored.read(role.log)), stored.read(DIM_GAMES), games)
+        lines = few_counted_lines(games.sift(stored.read(role.log)), stored.read(DIM_GAMES), games)
         return lines.select(*PLAYER_SEASON, "game_id", F.struct(*role.log.columns).alias(name))
 
     pairs = counting(before, "old").join(counting(after, "new"), [*PLAYER_SEASON, "game_id"], "full")

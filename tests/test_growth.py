@@ -146,3 +146,14 @@ def test_narrowing_to_very_many_ids_shuffles_few_other_rows(spark, as_if_large):
 
 def test_corrections_of_a_large_log_give_the_same_lines(spark, awkward_dir, as_if_large):
     assert_matches_definition(spark, JOBS["correct_batting_lines"], awkward_dir)
+
+
+def test_replacing_a_line_of_an_adopted_log_shuffles_the_others_only_into_their_folders(
+    spark, warehouse, league_dir, as_if_large
+):
+    with overridden(spark, NO_BROADCAST), work_done(spark) as work, warehouse.change("test") as change:
+        change.attach(BATTING_LOG, f"{league_dir}/batting_log.parquet")
+        new = frame(BATTING_LOG, [line(7, 1, july(1), ab=9)])
+        change.replace_scope(BATTING_LOG, new.select(*BATTING_LOG.key), new, may_match="game_id = 1")
+    assert values(warehouse.read(BATTING_LOG).groupBy("ab").count()) == [(4, PLAYERS * GAMES - 1), (9, 1)]
+    assert work.shuffled < 1.1 * PLAYERS * GAMES
