@@ -222,7 +222,7 @@ def refresh_fact_after_load(change: Change, role: Role, games: KeySet) -> None:
 
     versions = games.narrow(flagged("new_game", change.base.read(DIM_GAMES), change.read(DIM_GAMES)))
     accepted = versions.groupBy("game_id").agg(F.every("new_game").alias("new_game"))
-    lines = flagged("new_line", games.prune(change.base.read(role.log)), change.added_to(role.log))
+    lines = flagged("new_line", games.sift(change.base.read(role.log)), change.added_to(role.log))
     _keep_current(change, role, lookup(lines, accepted, "game_id", "inner", games.size).where("new_line OR new_game"))
 
 

@@ -223,10 +223,13 @@ class Change(Snapshot):
         touched, still_attached = self._touched(stored, partitions, matching)
         former, keys = self._rows(touched), scope.select(*(name for name in scope.columns if name != onward))
         if reads_little(former):
-            kept = join(former, "left_anti")
+            kept, copied = join(former, "left_anti"), ()
         else:
-            kept = join(sifted(former, keys), "left_anti").union(sifted(former, keys, "left_anti"))
-        written = self._write(stored.table, kept.unionByName(rows.select(*stored.table.columns)))
+            # Rows that cannot match skip the join, and those that lie in their folders already skip every shuffle.
+            own, outside = (self._rows(replace(touched, **{others: ()})) for others in ("attached", "folders"))
+            kept = join(sifted(former, keys), "left_anti").union(sifted(outside, keys, "left_anti"))
+            copied = self._write(stored.table, sifted(own, keys, "left_anti"), True) if touched.folders else ()
+        written = copied + self._write(stored.table, kept.unionByName(rows.select(*stored.table.columns)))
         untouched = tuple(sorted(set(stored.folders) - set(touched.folders)))
         self.tables[table.name] = StoredTable(stored.table, untouched + written, still_attached)
 

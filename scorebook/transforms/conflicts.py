@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.rules import first_broken
-from scorebook.operators.joins import lookup, union_all
+from scorebook.operators.joins import broadcast_if_few, lookup, union_all
+from scorebook.operators.partitions import reads_little
 from scorebook.operators.running import before
-from scorebook.sources.scratch import loop_checkpoints
+from scorebook.sources.scratch import checkpoint, loop_checkpoints
 from scorebook.transforms.games import rows_of_games, storable
 from scorebook.transforms.lines import (
     FETCH_KEY,
@@ -51,11 +52,18 @@ def _claims(boxscores: DataFrame, role: Role) -> DataFrame:
     )
 
 
-def _with_blocks(boxscores: DataFrame, role: Role, lost_claims: DataFrame) -> DataFrame:
-    """Add each side's roster, and whether it is blocked because it lost a claim."""
-    blocked = lost_claims.groupBy(*FETCH_KEY).agg(
+def _blocks(lost_claims: DataFrame) -> DataFrame:
+    """The fetches in which a side is blocked because it lost a claim."""
+    return lost_claims.groupBy(*FETCH_KEY).agg(
         (F.max("is_home") == 1).alias("home_blocked"), (F.min("is_home") == 0).alias("away_blocked")
     )
+
+
+def _with_blocks(boxscores: DataFrame, role: Role, blocked: DataFrame) -> DataFrame:
+    """Add each side's roster, and whether it is blocked. Counting the blocks can spare many box scores a shuffle."""
+    if not reads_little(boxscores):
+        blocked = checkpoint(blocked)
+        blocked = broadcast_if_few(blocked, blocked.count())
     return (
         boxscores.join(blocked, list(FETCH_KEY), "left")
         .fillna(False, ["home_blocked", "away_blocked"])
@@ -80,7 +88,7 @@ def _with_reasons(boxscores: DataFrame, role: Role) -> DataFrame:
 
 
 def _blocked_by_log(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame:
-    return _with_blocks(boxscores, role, _claims(boxscores, role).join(log.select(*LINE_KEY), LINE_KEY))
+    return _with_blocks(boxscores, role, _blocks(_claims(boxscores, role).join(log.select(*LINE_KEY), LINE_KEY)))
 
 
 def screen_sides(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame:
@@ -138,7 +146,7 @@ def screen_many_fetches(boxscores: DataFrame, role: Role, log: DataFrame) -> Dat
         firsts = unsettled.groupBy(*LINE_KEY).agg(earliest.alias("first")).select(*LINE_KEY, "first.*")
         won = firsts.withColumn("firsts", F.count("*").over(side)).where("firsts = roster_size")
         passes.append(settle(unsettled, won.select(*LINE_KEY, F.col("fetched_at").alias("taken_at"))))
-    return _with_reasons(_with_blocks(boxscores, role, union_all(passes).where("lost")), role)
+    return _with_reasons(_with_blocks(boxscores, role, _blocks(union_all(passes).where("lost"))), role)
 
 
 def _incoming(boxscores: DataFrame, role: Role) -> DataFrame:

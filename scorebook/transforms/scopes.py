@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.dates import season_of
-from scorebook.operators.joins import KeySet, among, first_few, lookup
+from scorebook.operators.joins import KeySet, among, first_few, lookup, sifted_if_many
 from scorebook.transforms.facts import PLAYER_SEASON
 
 
@@ -78,6 +78,7 @@ class Scope:
 
     def _narrow(self, table: DataFrame, test: str) -> DataFrame:
         firsts = self.rows.withColumnRenamed("game_date", "first_date")
+        table = sifted_if_many(table, self.rows.select(*PLAYER_SEASON), self.players.size)
         found = lookup(table, firsts, PLAYER_SEASON, "inner", self.players.size)
         return found.where(test).drop("first_date") if self.onward else found
 

@@ -157,3 +157,12 @@ def test_replacing_a_line_of_an_adopted_log_shuffles_the_others_only_into_their_
         change.replace_scope(BATTING_LOG, new.select(*BATTING_LOG.key), new, may_match="game_id = 1")
     assert values(warehouse.read(BATTING_LOG).groupBy("ab").count()) == [(4, PLAYERS * GAMES - 1), (9, 1)]
     assert work.shuffled < 1.1 * PLAYERS * GAMES
+
+
+def test_the_rows_that_stay_in_a_rewritten_folder_are_not_shuffled(spark, warehouse, as_if_large):
+    with warehouse.change("test") as change:
+        change.append(BATTING_LOG, numbered_lines("player_id", 5000))
+    with work_done(spark) as work, warehouse.change("test") as change:
+        change.merge(BATTING_LOG, frame(BATTING_LOG, [line(7, 1, hits=3)]))
+    assert values(warehouse.read(BATTING_LOG).groupBy("hits").count()) == [(1, 4999), (3, 1)]
+    assert work.shuffled < 50
