@@ -10,8 +10,10 @@ from scorebook.audits.constraints import Constraints, constraint_faults
 from scorebook.catalog import JOBS
 from scorebook.operators import joins, partitions
 from scorebook.operators.running import season_to_date
-from scorebook.schemas import BATTING_LOG
-from tests.builders import boxscore, frame, games, july, line, schedule, values, write_tables
+from scorebook.schemas import BATTING_LOG, BOXSCORE_FEED
+from scorebook.transforms.conflicts import screen_few_fetches
+from scorebook.transforms.roles import BATTING
+from tests.builders import at, boxscore, frame, games, july, line, schedule, values, write_tables
 from tests.comparison import assert_matches_definition
 from tests.costs import logged_events, plan_of, work_done
 from tests.settings import NO_BROADCAST, overridden
@@ -166,3 +168,13 @@ def test_the_rows_that_stay_in_a_rewritten_folder_are_not_shuffled(spark, wareho
         change.merge(BATTING_LOG, frame(BATTING_LOG, [line(7, 1, hits=3)]))
     assert values(warehouse.read(BATTING_LOG).groupBy("hits").count()) == [(1, 4999), (3, 1)]
     assert work.shuffled < 50
+
+
+def test_many_box_scores_are_screened_in_order_without_shuffling_their_lines(spark, as_if_large):
+    context = {"game_date": F.lit(july(1)), "home_team_id": F.lit(1), "away_team_id": F.lit(2)}
+    fetches = frame(BOXSCORE_FEED, [boxscore(1), boxscore(1, fetched_at=at(9))]).withColumns(context)
+    with overridden(spark, NO_BROADCAST):
+        screened = screen_few_fetches(fetches, BATTING, frame(BATTING_LOG, [line(10, 1)]))
+        assert " Exchange" not in plan_of(screened)
+    assert values(screened.where("reason IS NULL"), "player_id", "fetched_at") == [(20, at(1)), (21, at(1))]
+    assert values(screened.dropna(subset="reason"), "reason") == ["already_stored"] * 6
