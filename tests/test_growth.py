@@ -178,3 +178,7 @@ def test_many_box_scores_are_screened_in_order_without_shuffling_their_lines(spa
         assert " Exchange" not in plan_of(screened)
     assert values(screened.where("reason IS NULL"), "player_id", "fetched_at") == [(20, at(1)), (21, at(1))]
     assert values(screened.dropna(subset="reason"), "reason") == ["already_stored"] * 6
+
+
+def test_a_large_stream_leaves_the_same_latest_totals(spark, awkward_dir, as_if_large):
+    assert_matches_definition(spark, JOBS["stream_latest_totals"], awkward_dir)
