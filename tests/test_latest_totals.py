@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from scorebook.operators import partitions
 from scorebook.operators.joins import LISTED_IDS
 from scorebook.plans.facts import build_fact, keep_latest_totals, refresh_fact_after_corrections
 from scorebook.plans.loads import Feeds, load_day
@@ -17,16 +20,16 @@ from scorebook.transforms.facts import counted_lines, fact_rows
 from scorebook.transforms.games import latest_games
 from scorebook.transforms.roles import BATTING
 from tests.builders import DAY, boxscore, frame, game, line, schedule, side, values
-from tests.costs import rows_written, work_done
+from tests.costs import eager_plans, rows_written, work_done
 
 PLAYED = {100 * month + day: date(2025, month, day) for month in (4, 5, 6) for day in range(1, 11)}
 # Too many for a scan filter to name. Batter 11 played only the first game.
 REGULARS = range(100, 300 + LISTED_IDS)
 
 
-def built(spark, location) -> Warehouse:
+def built(spark, location, buckets: int = 2) -> Warehouse:
     batted = [line(player, *dated, ab=4, hits=player % 3) for dated in PLAYED.items() for player in REGULARS]
-    warehouse = Warehouse(spark, str(location), buckets=2)
+    warehouse = Warehouse(spark, str(location), buckets=buckets)
     with warehouse.change("test") as change:
         change.append(DIM_GAMES, frame(DIM_GAMES, [game(*dated) for dated in PLAYED.items()]))
         change.append(BATTING.log, frame(BATTING.log, [*batted, line(11, 401, PLAYED[401], ab=3, hits=3, bb=1)]))
@@ -118,3 +121,32 @@ def test_a_refresh_that_began_before_the_totals_were_kept_is_refused(spark, tmp_
 def test_a_reset_empties_the_totals_with_their_fact(warehouse):
     create_tables(warehouse, reset=True)
     assert assert_latest_totals_end_the_fact(warehouse) == []
+
+
+def test_many_restated_rows_are_written_where_they_are_summed_into_small_files(spark, tmp_path, monkeypatch):
+    warehouse = start_keeping(built(spark, tmp_path, buckets=1))
+    monkeypatch.setattr(partitions, "LITTLE_BYTES", 0)
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 4000)
+    with work_done(spark) as work, rows_written(warehouse) as written:
+        load(warehouse, 800, date(2025, 3, 1), *REGULARS)
+    assert written["batting_fact"] > len(PLAYED) * len(REGULARS)
+    assert work.shuffled < 2 * written["batting_fact"]
+    files = [pq.read_metadata(file.removeprefix("file:")) for file in warehouse.read(BATTING.fact).inputFiles()]
+    assert max(file.num_rows for file in files) <= 1000
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+    assert_equal_to_a_rebuild(warehouse)
+
+
+def test_the_totals_of_a_current_fact_are_found_without_reading_its_rates(spark, tmp_path):
+    warehouse = built(spark, tmp_path)
+    with eager_plans(spark) as plans:
+        start_keeping(warehouse)
+    (scanned,) = (row for plan in plans for row in plan.splitlines() if row.startswith("ReadSchema"))
+    assert "hits" in scanned and "slg" not in scanned
+    assert_equal_to_a_rebuild(warehouse)
+
+
+def test_the_totals_of_an_adopted_fact_keep_its_own_rates(warehouse):
+    with warehouse.change("test") as change:
+        change.replace(BATTING.fact, change.read(BATTING.fact).withColumn("slg", F.lit(9.0)))
+    assert_latest_totals_end_the_fact(start_keeping(warehouse))
