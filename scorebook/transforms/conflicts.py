@@ -22,6 +22,7 @@ from scorebook.transforms.lines import (
     line_fault,
     log_lines,
     sides,
+    tasks_for_boxscores,
     without_header,
 )
 from scorebook.transforms.roles import Role
@@ -159,9 +160,15 @@ def _incoming(boxscores: DataFrame, role: Role) -> DataFrame:
 
 
 def missing_lines(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame:
-    """Each player's first storable line in a game, where the log has none for that player and game."""
-    logged = rows_of_games(log, boxscores)
-    return _incoming(boxscores, role).join(logged, LINE_KEY, "left_anti").select(*role.log.columns)
+    """Each player's first storable line in a game, where the log has none for that player and game.
+
+    The lines of many box scores meet the log in a counted number of tasks, so a longer feed makes none of them larger.
+    """
+    lines, logged = storable(log_lines(boxscores, role)), rows_of_games(log.select(*LINE_KEY), boxscores)
+    if not reads_little(boxscores):
+        tasks = tasks_for_boxscores(boxscores)
+        lines, logged = (rows.repartition(tasks, *LINE_KEY) for rows in (lines, logged))
+    return first_line_per_player(lines).join(logged, LINE_KEY, "left_anti").select(*role.log.columns)
 
 
 def line_changes(boxscores: DataFrame, role: Role, log: DataFrame) -> DataFrame:

@@ -44,6 +44,11 @@ def with_game_context(boxscores: DataFrame, games: DataFrame, at_most: int | Non
     return lookup(boxscores, games.select("game_id", *GAME_CONTEXT), "game_id", "inner", at_most)
 
 
+def tasks_for_boxscores(fetches: DataFrame) -> int:
+    """Count rows that each stand for a box score, and choose enough tasks to hold these or their lines."""
+    return tasks_for(fetches.sparkSession, fetches.count() * _LINES_PER_BOXSCORE)
+
+
 def latest_boxscores(boxscores: DataFrame, games: DataFrame) -> DataFrame:
     """The latest box score of each given game, with the game's date and teams.
 
@@ -52,8 +57,7 @@ def latest_boxscores(boxscores: DataFrame, games: DataFrame) -> DataFrame:
     """
     if not reads_little(boxscores):
         latest = boxscores.groupBy("game_id").agg(F.max("fetched_at").alias("fetched_at"))
-        tasks = tasks_for(boxscores.sparkSession, latest.count() * _LINES_PER_BOXSCORE)
-        boxscores = sifted(boxscores, latest).repartition(tasks, "game_id")
+        boxscores = sifted(boxscores, latest).repartition(tasks_for_boxscores(latest), "game_id")
     return latest_fetch(boxscores, "game_id").join(games.select("game_id", *GAME_CONTEXT), "game_id")
 
 

@@ -13,7 +13,7 @@ from scorebook.operators.running import season_to_date
 from scorebook.schemas import BATTING_LOG, BOXSCORE_FEED
 from scorebook.transforms.conflicts import screen_few_fetches
 from scorebook.transforms.roles import BATTING
-from tests.builders import at, boxscore, frame, games, july, line, schedule, values, write_tables
+from tests.builders import at, boxscore, frame, games, july, line, schedule, side, values, write_tables
 from tests.comparison import assert_matches_definition
 from tests.costs import logged_events, plan_of, work_done
 from tests.settings import NO_BROADCAST, overridden
@@ -139,6 +139,22 @@ def test_missing_batters_are_appended_from_small_parts_of_the_feed(spark, league
     assert_box_scores_are_cached_in_small_parts(spark, "append_missing_batters", league_dir)
 
 
+def test_missing_batters_meet_the_log_in_small_tasks(spark, tmp_path, as_if_large):
+    numbers, batters = range(1, 81), range(1, 51)
+    data_dir = write_tables(
+        tmp_path,
+        batting_log=[line(1, number) for number in numbers],
+        schedule_feed=[*map(schedule, numbers)],
+        boxscore_feed=[boxscore(number, home_batters=side(*batters), away_batters=side(2, 99)) for number in numbers],
+    )
+    with logged_events(spark) as events:
+        assert_matches_definition(spark, JOBS["append_missing_batters"], data_dir)
+    taken = task_figures(events, "Shuffle Read Metrics", "Total Records Read")
+    stored = task_figures(events, "Output Metrics", "Records Written")
+    # Spark sizes the tasks of the write by bytes, so these few lines share one.
+    assert max(rows for rows, written in zip(taken, stored) if not written) < len(numbers) * len(batters) / 4
+
+
 def test_narrowing_to_very_many_ids_shuffles_few_other_rows(spark, as_if_large):
     ids = joins.KeySet.of(spark.range(0, 100_000, 90), "id")
     with overridden(spark, NO_BROADCAST), work_done(spark) as work:
